@@ -1,0 +1,79 @@
+"""The few file operations that Spark's writers lack, on whatever file system a path names."""
+
+import uuid
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on HDFS, an object store or a local disk. Names are relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path.rstrip("/")
+        self._path_type = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
+        configuration = spark.sparkContext._jsc.hadoopConfiguration()
+        self._system = self._path_type(self.path).getFileSystem(configuration)
+        self._made: set[str] = set()
+
+    def _at(self, name: str) -> JavaObject:
+        return self._path_type(f"{self.path}/{name}")
+
+    def full_path(self) -> str:
+        """The folder's path with its scheme, as Spark reports the files in it."""
+        return self._system.makeQualified(self._at("")).toString().rstrip("/")
+
+    def exists(self, name: str = "") -> bool:
+        """Whether there is a file or folder of that name."""
+        return self._system.exists(self._at(name))
+
+    def names(self, folder: str = "") -> list[str]:
+        """The sorted entries of a sub-folder; none if it is missing."""
+        if not self.exists(folder):
+            return []
+        return sorted(e.getPath().getName() for e in self._system.listStatus(self._at(folder)))
+
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._system.open(self._at(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Make a small file appear whole or not at all. Fails if the name is taken."""
+        parent, slash, _ = name.rpartition("/")
+        draft = f"{parent}{slash}.draft-{uuid.uuid4().hex}"
+        stream = self._system.create(self._at(draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.move(draft, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder. Fails if the new name is taken."""
+        destination = self._at(new_name)
+        self._system.mkdirs(destination.getParent())
+        if self.exists(new_name):
+            raise FileExistsError(f"{self.path}/{new_name} exists")
+        if not self._system.rename(self._at(name), destination):
+            raise OSError(f"could not move {name} to {new_name} in {self.path}")
+
+    def new_name(self, prefix: str) -> str:
+        """An unused name for a sub-folder, which this object may later `discard`."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._made.add(name)
+        return name
+
+    def is_own(self, name: str) -> bool:
+        """Whether `name` lies in a sub-folder that this very object named."""
+        steps = name.split("/")
+        return steps[0] in self._made and ".." not in steps
+
+    def discard(self, name: str) -> None:
+        """Remove something that this object made. Anything else is refused."""
+        if not self.is_own(name):
+            raise PermissionError(f"{self.path}/{name} was not made by this run")
+        self._system.delete(self._at(name), True)

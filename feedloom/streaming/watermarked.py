@@ -1,0 +1,135 @@
+"""Streaming jobs whose memory Spark empties as time moves on.
+
+Both need their feeds in `fetched_at` order, give or take `lateness`.
+"""
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from feedloom.functions.times import (
+    DAY,
+    HOUR,
+    SECOND,
+    days_between,
+    floor_time,
+    parse_local,
+    seconds_between,
+    to_instant,
+    wall_clock,
+)
+from feedloom.operators.folds import Newest
+from feedloom.operators.projection import stack, with_columns_once
+from feedloom.plans.chat import MESSAGE_LOOKBACK_DAYS
+from feedloom.sinks.keyed import KeyedTable
+from feedloom.sinks.warehouse import Warehouse
+from feedloom.sources.feeds import CHAT_MESSAGES, SHOP_INVOICE_DETAILS, SHOP_INVOICES
+from feedloom.streaming.runner import Streams, replay
+
+# How long a read of an invoice waits for its lines.
+PATIENCE = HOUR
+
+_SOONEST_ANSWER = Newest(["invoice_id", "queued_at"])
+
+
+def _interval(span: timedelta) -> str:
+    return f"{span // SECOND} seconds"
+
+
+def _message_log(warehouse: Warehouse) -> str:
+    return f"{warehouse.path}/logs/messages"
+
+
+def start_message_log(streams: Streams, lateness: timedelta = DAY) -> StreamingQuery:
+    """Append each message to a log once, although overlapping look-backs deliver it several times.
+
+    A message is forgotten when no run can look back to it any more.
+    """
+    timed = with_columns_once(
+        streams.source(CHAT_MESSAGES), inserted_at=floor_time(parse_local("inserted_at"))
+    )
+    memory = (MESSAGE_LOOKBACK_DAYS + 1) * DAY + lateness
+    new_messages = (
+        timed.where(days_between("inserted_at", "fetched_at").between(0, MESSAGE_LOOKBACK_DAYS))
+        .select("message_id", "conversation_id", "page_id", to_instant("inserted_at").alias("sent"))
+        .withWatermark("sent", _interval(memory))
+        .dropDuplicates()
+        .withColumn("inserted_at", wall_clock("sent"))
+        .drop("sent")
+    )
+    writer = streams.writer("message_log", new_messages)
+    return writer.start(_message_log(streams.warehouse), "parquet")
+
+
+def read_message_log(warehouse: Warehouse) -> DataFrame:
+    """Every message that `start_message_log` has let through."""
+    schema = "message_id string, conversation_id string, page_id string, inserted_at timestamp_ntz"
+    return warehouse.spark.read.schema(schema).parquet(_message_log(warehouse))
+
+
+def _matches(warehouse: Warehouse) -> KeyedTable:
+    return warehouse.keyed("curated/detail_matches", _SOONEST_ANSWER)
+
+
+def start_detail_matches(streams: Streams, lateness: timedelta = HOUR) -> StreamingQuery:
+    """Record for every read of an invoice the first answer that came within `PATIENCE`.
+
+    A read is stored as unanswered at once and is updated when the join finds an answer, so reads
+    that still wait are never missing. Both sides are cut to one row per invoice and run, and are
+    joined hour by hour, so even the busiest invoice meets only the answers of two hours' runs.
+    """
+
+    def runs(rows: DataFrame, time: str) -> DataFrame:
+        timed = rows.select("invoice_id", to_instant("fetched_at").alias(time))
+        return timed.withWatermark(time, _interval(lateness)).dropDuplicates()
+
+    def slot(time: str) -> Column:
+        return F.floor(F.unix_seconds(time) / (PATIENCE // SECOND))
+
+    invoices = streams.source(SHOP_INVOICES)
+    reads = runs(invoices, "queued").withColumn("slot", slot("queued"))
+    answers = runs(streams.source(SHOP_INVOICE_DETAILS), "detailed").select(
+        F.col("invoice_id").alias("answered_id"),
+        "detailed",
+        F.explode(F.array(slot("detailed") - 1, slot("detailed"))).alias("served_slot"),
+    )
+    in_time = F.expr(
+        f"""invoice_id = answered_id AND slot = served_slot
+        AND detailed >= queued AND detailed <= queued + INTERVAL {_interval(PATIENCE)}"""
+    )
+    answered = reads.join(answers, in_time).select(
+        "invoice_id",
+        wall_clock("queued").alias("queued_at"),
+        wall_clock("detailed").alias("detailed_at"),
+    )
+    waiting = invoices.select("invoice_id", F.col("fetched_at").alias("queued_at"))
+    sooner = seconds_between("detailed_at", "queued_at").alias("sooner")
+    outcomes = _SOONEST_ANSWER.stamp(stack([answered, waiting]), sooner)
+    return streams.start("detail_matches", outcomes, _matches(streams.warehouse).upsert)
+
+
+def read_detail_matches(warehouse: Warehouse) -> DataFrame:
+    """Every read with its answer. Until one has come in time, the read counts as `timed_out`."""
+    stored = _matches(warehouse).read(
+        "invoice_id string, queued_at timestamp_ntz, detailed_at timestamp_ntz"
+    )
+    return stored.select(
+        "invoice_id",
+        "queued_at",
+        "detailed_at",
+        seconds_between("queued_at", "detailed_at").cast("bigint").alias("wait_seconds"),
+        F.isnull("detailed_at").alias("timed_out"),
+    )
+
+
+def stream_message_dedup(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each message within its run's look-back exactly once, after streaming all runs in order."""
+    return read_message_log(replay(spark, feed_dir, start_message_log, CHAT_MESSAGES))
+
+
+def stream_detail_match(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every read of an invoice, flagged if its lines did not come within an hour."""
+    warehouse = replay(spark, feed_dir, start_detail_matches, SHOP_INVOICES, SHOP_INVOICE_DETAILS)
+    return read_detail_matches(warehouse)
