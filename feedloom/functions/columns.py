@@ -2,10 +2,11 @@
 
 import operator
 from collections.abc import Iterable
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 ColumnOrName = Column | str
 
@@ -15,6 +16,12 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+@cache
+def schema_of(columns: str) -> StructType:
+    """The schema that text such as 'id string, seen boolean' declares."""
+    return StructType.fromDDL(columns)
+
+
 def quoted(name: str) -> str:
     """A name that Spark reads as one column even if it holds dots or backticks."""
     return "`" + name.replace("`", "``") + "`"

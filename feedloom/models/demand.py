@@ -26,10 +26,10 @@ def _demand_index(learned: DataFrame, first_day: date, last_day: date, horizon:
     all_days, same_weekday = Window.partitionBy(), Window.partitionBy(F.weekday("sale_date"))
     observed = F.when(F.col("id") < days, or_zero("count"))
     adjusted = F.try_divide("observed", "usual")
-    trend = F.regr_intercept(adjusted, "id").over(all_days) + F.col("id") * F.regr_slope(
-        adjusted, "id"
-    ).over(all_days)
-    index = F.try_divide(F.col("usual") * F.coalesce(trend, F.lit(1)), F.avg("observed").over(all_days))
+    intercept = F.regr_intercept(adjusted, "id").over(all_days)
+    slope = F.regr_slope(adjusted, "id").over(all_days)
+    trend = F.coalesce(intercept + slope * F.col("id"), F.lit(1))
+    index = F.try_divide(F.col("usual") * trend, F.avg("observed").over(all_days))
     return (
         calendar.join(chain, "sale_date", "left")
         .withColumn("observed", observed)
@@ -40,8 +40,10 @@ def _demand_index(learned: DataFrame, first_day: date, last_day: date, horizon:
     )
 
 
-def forecast_demand(invoices: DataFrame, first_day: date, last_day: date, horizon: int) -> DataFrame:
-    """Learn from the curated invoices of `first_day` through `last_day`, and forecast the days after.
+def forecast_demand(
+    invoices: DataFrame, first_day: date, last_day: date, horizon: int = 14
+) -> DataFrame:
+    """Forecast `horizon` days from the curated invoices of `first_day` through `last_day`.
 
     `baseline` is the branch's mean learning day, and `actual` what is known of the forecast day.
     """
@@ -73,4 +75,4 @@ def branch_demand_forecast(
     last_day: date = date(2025, 5, 17),
 ) -> DataFrame:
     """Each branch's invoices per day for the two weeks after `last_day`, to plan staff."""
-    return forecast_demand(current_invoices(Feeds(spark, feed_dir)), first_day, last_day, horizon=14)
+    return forecast_demand(current_invoices(Feeds(spark, feed_dir)), first_day, last_day)

@@ -70,10 +70,11 @@ class NaiveBayes:
         sums = F.array(*(total(F.get("weights", number)) for number in range(self.classes)))
         odds = F.transform("sums", lambda value: F.exp((value - F.array_max("sums")) / _SCALE))
         all_odds = F.aggregate("odds", F.lit(0.0), lambda so_far, value: so_far + value)
+        shares = F.transform("odds", lambda value: value / all_odds)
         return (
             features.join(weights, "feature", "left")
             .groupBy("item")
             .agg(sums.alias("sums"))
             .select("item", odds.alias("odds"))
-            .select("item", F.transform("odds", lambda value: value / all_odds).alias("probabilities"))
+            .select("item", shares.alias("probabilities"))
         )

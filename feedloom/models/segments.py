@@ -19,7 +19,7 @@ SEGMENTS = 5
 
 
 def buying_habits(invoices: DataFrame, buyers: DataFrame, today: date) -> DataFrame:
-    """`HABITS` per customer from the sales before `today`. `buyers` names each invoice's customer."""
+    """`HABITS` per customer from the sales before `today`. `buyers` has their `customer_id`."""
     known = buyers.where("customer_id IS NOT NULL").select("invoice_id", "customer_id")
     return (
         sales(invoices)
@@ -42,11 +42,10 @@ def _with_point(habits: DataFrame) -> DataFrame:
 
 def fit_segments(habits: DataFrame, model_path: str, segments: int = SEGMENTS) -> PipelineModel:
     """Learn the scaling and the segment centres, and save both to a path that is still free."""
-    stages = [
-        StandardScaler(inputCol="point", outputCol="scaled", withMean=True),
-        KMeans(featuresCol="scaled", predictionCol="segment", k=segments, seed=1, tol=0.01),
-    ]
-    model = Pipeline(stages=stages).fit(_with_point(habits))
+    scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True)
+    # The default block solver fails when there are fewer distinct points than segments.
+    means = KMeans(predictionCol="segment", k=segments, seed=1, tol=0.01, solver="row")
+    model = Pipeline(stages=[scaler, means]).fit(_with_point(habits))
     model.save(model_path)
     return model
 

@@ -23,7 +23,8 @@ def conversation_features(conversations: DataFrame, messages: DataFrame) -> Data
 
     Pairs matter because most Vietnamese words are written as two separate syllables.
     """
-    worded = with_columns_once(messages.where(~sent_by_staff()), words=plain_words("original_message"))
+    from_outside = messages.where(~sent_by_staff())
+    worded = with_columns_once(from_outside, words=plain_words("original_message"))
     pairs = F.transform("words", lambda word, i: F.concat_ws(" ", word, F.get("words", i + 1)))
     tokens = worded.select("conversation_id", F.explode(F.array_union("words", pairs)))
     return item_features(conversations.select("conversation_id"), tokens)
@@ -44,7 +45,8 @@ class TopicTagger:
         """Each `conversation_id` with its likeliest topic as `predicted`."""
         best = F.array_position("probabilities", F.array_max("probabilities")).cast("int")
         return self._model.probabilities(features).select(
-            F.col("item").alias("conversation_id"), F.get(F.lit(TOPICS), best - 1).alias("predicted")
+            F.col("item").alias("conversation_id"),
+            F.get(F.lit(TOPICS), best - 1).alias("predicted"),
         )
 
 

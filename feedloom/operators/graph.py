@@ -3,27 +3,28 @@
 Every pass is stored in the shared folder, which keeps plans short and survives lost executors.
 """
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.numbers import or_zero
-from feedloom.session import materialize
+from feedloom.session import write_scratch
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    return materialize(edges.where("a != b").select(*ends).distinct())
+    return edges.where("a != b").select(*ends).distinct()
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each `node`, the one among itself and its neighbours with the least hash."""
-    better = F.least(
-        *(F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in "ab")
+
+    def ranked(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id"))
+
+    offers = edges.select(
+        F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("offer")
     )
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), better.alias("offer"))
-    return materialize(offers.groupBy("node").agg(F.min("offer")["id"].alias("component")))
+    return offers.groupBy("node").agg(F.min("offer")["id"].alias("component"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -34,24 +35,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Choosing is a
     partial aggregation, so no task ever holds all neighbours of a hub.
     """
-    remaining = _distinct_edges(edges.toDF("a", "b"))
-    passes = []
-    for seed in count():
-        leaders = _choose_leaders(remaining, seed)
+    remaining, count = write_scratch(_distinct_edges(edges.toDF("a", "b")))
+    passes: list[DataFrame] = []
+    while count or not passes:
+        leaders, _ = write_scratch(_choose_leaders(remaining, seed=len(passes)))
         passes.append(leaders)
-        remaining = _distinct_edges(
+        contracted = (
             remaining.join(leaders.toDF("a", "new_a"), "a")
             .join(leaders.toDF("b", "new_b"), "b")
             .selectExpr("new_a AS a", "new_b AS b")
         )
-        if remaining.isEmpty():
-            break
+        remaining, count = write_scratch(_distinct_edges(contracted))
 
     components = passes.pop()
     for earlier in reversed(passes):
-        components = earlier.join(components.toDF("component", "final"), "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
+        followed = earlier.join(components.toDF("component", "final"), "component", "left")
+        components = followed.select("node", F.coalesce("final", "component").alias("component"))
     return components
 
 
@@ -61,12 +60,11 @@ def follow_parents(links: DataFrame) -> DataFrame:
     Returns each child as `node`, the `root` where its walk stops and the steps taken as `depth`.
     Both are null if the walk runs into a circle. Each pass doubles how far the walks reach.
     """
-    walks = materialize(
-        links.toDF("node", "reached").selectExpr("*", "1L AS depth", "false AS done")
-    )
-    walking = walks.count()
+    first_steps = links.toDF("node", "reached").selectExpr("*", "1L AS depth", "false AS done")
+    walks, walking = write_scratch(first_steps)
+    ended = walks.limit(0)
     while walking:
-        onward = walks.toDF("reached", "further", "more_depth", "ends")
+        onward = walks.unionByName(ended).toDF("reached", "further", "more_depth", "ends")
         extended = (
             walks.where("NOT done")
             .join(onward, "reached", "left")
@@ -77,11 +75,10 @@ def follow_parents(links: DataFrame) -> DataFrame:
                 F.coalesce("ends", F.lit(True)).alias("done"),
             )
         )
-        walks = materialize(walks.where("done").unionByName(extended).hint("rebalance", "node"))
-        before, walking = walking, walks.where("NOT done").count()
-        # Every pass ends the shortest walk that can end, so only circles are left.
-        if walking == before:
-            break
-    return walks.selectExpr(
+        ended = ended.unionByName(walks.where("done"))
+        walks, still_walking = write_scratch(extended, counted="NOT done")
+        # Every pass ends the shortest walk that can end. If none did, only circles are left.
+        walking = still_walking if still_walking < walking else 0
+    return walks.unionByName(ended).selectExpr(
         "node", "if(done, reached, NULL) AS root", "if(done, depth, NULL) AS depth"
     )

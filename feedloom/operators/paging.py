@@ -34,6 +34,15 @@ def paginate(rows: DataFrame, order: Sequence[ColumnOrName], size: int) -> DataF
     return ordered.scan(number="_number").rows.withColumns(columns).drop("_number")
 
 
+def page_after(rows: DataFrame, key: str, last_key: object | None, size: int) -> DataFrame:
+    """The next page by a unique `key`, or the first if `last_key` is None.
+
+    Unlike an offset, the bound is pushed into the scan, so late pages cost no more than the first.
+    """
+    remaining = rows if last_key is None else rows.where(F.col(key) > last_key)
+    return top_rows(remaining, [key], size)
+
+
 def keyset_batches(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], id_column: str, size: int
 ) -> DataFrame:

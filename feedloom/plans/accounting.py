@@ -4,8 +4,9 @@ from abc import abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructField
 
+from feedloom.functions.columns import schema_of
 from feedloom.functions.json_text import parse_document
 from feedloom.functions.numbers import cast_matching, parse_whole_number
 from feedloom.functions.times import parse_before_offset
@@ -141,12 +142,11 @@ def unwrap_partners(pages: DataFrame) -> DataFrame:
     partners = good_pages(each_delivery_once(pages)).select(
         "seq", "company", F.posexplode(documents_at(inner, "$")).alias("index", "record")
     )
-    fields = StructType.fromDDL(PARTNER_COLUMNS)
     return partners.select(
         "seq",
         (F.col("index") + 1).alias("position"),
         "company",
-        *(_typed(F.col("record")[field.name], field) for field in fields),
+        *(_typed(F.col("record")[field.name], field) for field in schema_of(PARTNER_COLUMNS)),
     )
 
 

@@ -126,7 +126,7 @@ class Employees(Entity):
 
 
 def quarantine_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Set the bad check-in lines aside, log how many are good and bad, and return the quarantine."""
+    """Set bad check-in lines aside, log the counts of good and bad, and return the quarantine."""
     bad = materialize(Checkins().rejected(lines))
     store_rejected(warehouse, Checkins.name, bad)
     bad_lines = bad.count()

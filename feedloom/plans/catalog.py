@@ -1,11 +1,13 @@
-"""All curated tables, and SQL over them."""
+"""All curated tables: loading the daily ones together, and SQL over any of them."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.plans import accounting, attendance, chat, crm, sheets, shop, spa
-from feedloom.plans.sync import Run
+from feedloom.plans.sync import Run, SyncReport
+from feedloom.session import run_together
 from feedloom.sinks.warehouse import Warehouse
 
 ENTITIES = (
@@ -29,6 +31,13 @@ ENTITIES = (
     *spa.EXPORTS,
 )
 
+DAILY_JOBS = (
+    accounting.sync_accounting,
+    attendance.sync_attendance,
+    crm.sync_crm,
+    sheets.sync_sheets,
+)
+
 VIEW_PREFIX = "curated_"
 
 SALES_BY_CATEGORY = f"""
@@ -49,6 +58,21 @@ SALES_BY_CATEGORY = f"""
 """
 
 
+def sync_daily(run: Run) -> list[SyncReport]:
+    """Run the accounting, attendance, CRM and sheet jobs side by side."""
+    results = run_together(run.feeds.spark, *(partial(job, run) for job in DAILY_JOBS))
+    return [report for reports in results for report in reports]
+
+
+def daily_sync_run(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """A first load by `sync_daily`: per table, the feed rows read and the curated rows made."""
+    reports = sync_daily(Run.fresh(spark, feed_dir))
+    return spark.createDataFrame(
+        [(report.entity, report.extracted_rows, report.inserted) for report in reports],
+        "entity string, extracted_rows bigint, curated_rows bigint",
+    )
+
+
 def run_sql(
     warehouse: Warehouse, statement: str, parameters: Mapping[str, object] | None = None
 ) -> DataFrame:
@@ -65,8 +89,10 @@ def run_sql(
     return warehouse.spark.sql(statement, dict(parameters or {}))
 
 
-def curated_sql(spark: SparkSession, feed_dir: str, statement: str = SALES_BY_CATEGORY) -> DataFrame:
-    """Sync the shop and run `statement` on the result; by default, sales per branch and category."""
+def curated_sql(
+    spark: SparkSession, feed_dir: str, statement: str = SALES_BY_CATEGORY
+) -> DataFrame:
+    """Sync the shop and run `statement` on it; by default, sales per branch and category."""
     run = Run.fresh(spark, feed_dir)
     shop.sync_shop(run)
     return run_sql(run.warehouse, statement)

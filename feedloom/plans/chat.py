@@ -103,7 +103,6 @@ class Conversations(PageEntity):
 
     def transform(self, extracted: DataFrame, feeds: Feeds) -> DataFrame:
         shaped = {
-            "id": F.col("conversation_id"),
             "tags": pluck("tags", "text"),
             "customers": keep_fields("sender", "id", "name"),
             "last_sent_by": keep_fields("last_sent_by", "admin_id", "admin_name"),
@@ -111,9 +110,10 @@ class Conversations(PageEntity):
             "page_customer": keep_fields(
                 "page_customer", "id", "name", "customer_id", "psid", "global_id"
             ),
-            "link": F.concat("page_url", F.lit("?c_id="), "conversation_id"),
+            "link": F.concat("page_url", F.lit("?c_id="), "id"),
         }
-        return self.newest(self.with_page(extracted, feeds).withColumns(shaped))
+        latest = self.newest(extracted.withColumnRenamed("conversation_id", "id"))
+        return self.with_page(latest, feeds).withColumns(shaped)
 
     def ids_by_run(self, feeds: Feeds) -> DataFrame:
         """The conversations that each run took on each page, to hand to the message load."""
@@ -132,7 +132,7 @@ class Customers(PageEntity):
 
     def transform(self, extracted: DataFrame, feeds: Feeds) -> DataFrame:
         named = extracted.withColumnsRenamed({"page_customer_id": "id", "customer_name": "name"})
-        return self.newest(self.with_page(named, feeds))
+        return self.with_page(self.newest(named), feeds)
 
 
 class Messages(Entity):

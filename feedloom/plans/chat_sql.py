@@ -36,7 +36,8 @@ CURATED_CUSTOMERS = f"""
 def _customer_messages(conversations: str) -> str:
     return f"""(
         FROM chat_messages SEMI JOIN {conversations} USING (page_id, conversation_id, fetched_at)
-        WHERE {MESSAGE_AGE} <= 3 AND NOT {BY_STAFF} AND {SENDER_ID} IS NOT NULL AND {NOT_EXCLUDED})"""
+        WHERE {MESSAGE_AGE} <= 3 AND NOT {BY_STAFF}
+            AND {SENDER_ID} IS NOT NULL AND {NOT_EXCLUDED})"""
 
 
 # DuckDB has no BLAKE2b, so `id` is the message id before it is hashed.

@@ -12,8 +12,7 @@ from feedloom.functions.nested import element_count, entries_as_columns, has_ele
 from feedloom.functions.numbers import parse_number, parse_whole_number
 from feedloom.functions.text import is_non_empty
 from feedloom.functions.times import days_between, parse_instant_as_local
-from feedloom.operators.dedupe import latest_per_key
-from feedloom.operators.folds import VERSION
+from feedloom.operators.dedupe import DELIVERY_ORDER, latest_per_key
 from feedloom.operators.joins import with_match_flag
 from feedloom.operators.projection import with_columns_once
 from feedloom.plans.sync import Entity, Run, SyncReport, load_fresh, sync, sync_together
@@ -52,7 +51,9 @@ def is_reachable() -> Column:
 
 def matching_contacts(targets: ColumnOrName, type_id: Column | int) -> Column:
     """The contact ids in a lookup answer that are linked by `type_id`, in order, as text."""
-    linked = F.filter(targets, lambda t: F.array_contains(t["association_types"]["type_id"], type_id))
+    linked = F.filter(
+        targets, lambda target: F.array_contains(target["association_types"]["type_id"], type_id)
+    )
     return pluck(linked, "to_object_id").cast("array<string>")
 
 
@@ -72,7 +73,8 @@ class CrmEntity(Entity):
             "created_datetime": F.col("created_at"),
             **entries_as_columns("properties", self.properties),
         }
-        latest = self.newest(versions.withColumns({**texts, **others}))
+        named = (column.alias(name) for name, column in {**texts, **others}.items())
+        latest = self.newest(versions.select(*DELIVERY_ORDER, *named))
         types = {field.name: field.dataType.simpleString() for field in self.schema}
         return latest.withColumns(
             {name: _CONVERSIONS[types[name]](name) for name in texts if types[name] != "string"}
@@ -143,11 +145,8 @@ class LinkedEntity(CrmEntity):
     def transform(self, extracted: DataFrame, feeds: Feeds) -> DataFrame:
         own_contact = F.get("associations.contacts.results", 0)["id"]
         records = self.latest_typed(extracted, contact_id=own_contact)
-        return (
-            records.withColumn("fetched_at", F.col(VERSION)["fetched_at"])
-            .join(self._looked_up(feeds), ["id", "fetched_at"], "left")
-            .withColumn("contact_id", F.coalesce("looked_up", "contact_id"))
-        )
+        looked_up = records.join(self._looked_up(feeds), ["id", "fetched_at"], "left")
+        return looked_up.withColumn("contact_id", F.coalesce("looked_up", "contact_id"))
 
     def _looked_up(self, feeds: Feeds) -> DataFrame:
         answers = feeds.read(CRM_ASSOCIATIONS).where(F.col("object_type") == self.name)
@@ -239,11 +238,9 @@ def attach_contacts(objects: DataFrame, lookups: DataFrame) -> DataFrame:
     matches = latest_per_key(answers, record).select(
         *record, matching_contacts("targets", type_ids[F.col("object_type")]).alias("matches")
     )
-    last_match = F.struct(
-        F.try_element_at("matches", F.lit(-1)).alias("id"),
-        F.regexp_replace("object_type", r"s\z", "_to_contact").alias("label"),
-    )
-    associations = F.struct(F.struct(F.array(last_match).alias("results")).alias("contacts"))
+    label = F.regexp_replace("object_type", r"s\z", "_to_contact")
+    results = F.array(F.struct(F.try_element_at("matches", F.lit(-1)), label))
+    associations = F.struct(F.struct(results)).cast(CRM_OBJECTS.schema["associations"].dataType)
     records = objects.where(linked).select(*record).distinct()
     return records.join(matches, record, "left").select(
         *record,

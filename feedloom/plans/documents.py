@@ -70,8 +70,13 @@ class DocumentStore:
         )
 
 
+def track_crm_documents(feeds: Feeds, warehouse: Warehouse) -> DocumentStore:
+    """Patch the stored CRM documents with the deliveries in `feeds`."""
+    store = DocumentStore(warehouse, "crm", ["object_type", "object_id"])
+    store.patch(feeds.read(CRM_OBJECTS))
+    return store
+
+
 def document_patch_upsert(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every property of every CRM record, known or not, after patching in all its versions."""
-    store = DocumentStore(Warehouse.scratch(spark), "crm", ["object_type", "object_id"])
-    store.patch(Feeds(spark, feed_dir).read(CRM_OBJECTS))
-    return store.read()
+    return track_crm_documents(Feeds(spark, feed_dir), Warehouse.scratch(spark)).read()

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from feedloom.functions.columns import schema_of
 from feedloom.operators.folds import Newest, Summed
 from feedloom.operators.periods import validity_periods
 from feedloom.sinks.warehouse import Warehouse
@@ -23,7 +23,7 @@ class InvoiceHistory:
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self._columns = StructType.fromDDL(HISTORY_COLUMNS).names
+        self._columns = schema_of(HISTORY_COLUMNS).names
         self._per_run = Newest(["invoice_id", "fetched_at"])
         self._copies = Summed(self._columns)
         self._reads = warehouse.keyed("state/invoice_reads", self._per_run)
@@ -49,8 +49,13 @@ class InvoiceHistory:
         return self._periods.read(HISTORY_COLUMNS).select(*self._columns)
 
 
+def track_invoice_history(feeds: Feeds, warehouse: Warehouse) -> InvoiceHistory:
+    """Extend the stored history with the reads in `feeds`."""
+    history = InvoiceHistory(warehouse)
+    history.load(feeds.read(SHOP_INVOICES))
+    return history
+
+
 def invoice_history(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The periods in which each invoice kept its payment status, amounts and branch."""
-    history = InvoiceHistory(Warehouse.scratch(spark))
-    history.load(Feeds(spark, feed_dir).read(SHOP_INVOICES))
-    return history.read()
+    return track_invoice_history(Feeds(spark, feed_dir), Warehouse.scratch(spark)).read()

@@ -21,10 +21,11 @@ from feedloom.sources.sheets import (
     FILE,
     cell_at,
     columns_at_positions,
-    data_rows_with,
     describe_files,
     header_positions,
     in_folder,
+    is_data_row,
+    with_file_columns,
 )
 
 log = logging.getLogger(__name__)
@@ -118,7 +119,7 @@ def by_entity(
 
 
 def route_files(rows: DataFrame, entities: Sequence[SheetEntity]) -> DataFrame:
-    """Every file with the `entity` that its path leads to, and its required columns' `positions`."""
+    """Every file with the `entity` that its path leads to, and its columns' `positions`."""
     route = F.coalesce(*(F.when(in_folder(e.folder, e.suffix), e.folder) for e in entities))
     positions = by_entity(entities, lambda entity: header_positions("header", entity.headers))
     routed = describe_files(rows).withColumn("entity", route)
@@ -131,19 +132,20 @@ def check_files(rows: DataFrame, entities: Sequence[SheetEntity]) -> DataFrame:
     `status` is 'Skip' for a file of no entity, 'Fail' with the `reason` 'header' or 'date', or
     else 'Success'. `keyed_rows` counts the rows that an accepted file brings.
     """
-    files = route_files(rows, entities)
-    keyed = ~is_blank(by_entity(entities, lambda entity: entity.cell(entity.keys[0])))
-    contents = (
-        data_rows_with(rows, files)
-        .groupBy(*FILE)
+    code = by_entity(entities, lambda entity: entity.cell(entity.keys[0]))
+    keyed = is_data_row() & ~is_blank(code)
+    files = (
+        with_file_columns(rows, route_files(rows, entities))
+        .groupBy(*FILE, "entity", "positions", "last_row_no")
         .agg(
+            F.count_if(is_data_row()).alias("data_rows"),
             F.count_if(keyed).alias("keyed_rows"),
             F.bool_or(keyed & by_entity(entities, SheetEntity.has_bad_time)).alias("bad_time"),
         )
     )
     reason = F.when(F.array_contains("positions", 0), "header").when(F.col("bad_time"), "date")
     status = F.when(F.isnull("entity"), "Skip").when(reason.isNull(), "Success").otherwise("Fail")
-    return files.join(contents, list(FILE), "left").select(
+    return files.select(
         *FILE,
         "entity",
         status.alias("status"),

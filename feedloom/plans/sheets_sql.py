@@ -25,7 +25,7 @@ def cells_by_header(path_pattern: str, headers: Mapping[str, str]) -> str:
 
 
 def _checked_rows(entity: type[sheets.SheetEntity]) -> str:
-    """A subquery with all rows of an entity, whether they are `keyed`, and their file's `reason`."""
+    """A subquery with an entity's rows, whether they are `keyed`, and their file's `reason`."""
     required = ", ".join(f"'{header}'" for header in entity.headers)
     time = entity.strict_time
     bad_time = f"{time} <> '' AND {_TIME_READERS[time](time)} IS NULL" if time else "false"
@@ -42,7 +42,13 @@ def _export_cell(name: str) -> str:
     return f"coalesce({text}, 'total')" if name == "ma_dv_sp" else text
 
 
-def winning_rows(entity: type[sheets.SheetEntity], cell: Callable[[str], str] = _export_cell) -> str:
+def _text_cell(name: str) -> str:
+    return f"coalesce({name}, '')"
+
+
+def winning_rows(
+    entity: type[sheets.SheetEntity], cell: Callable[[str], str] = _export_cell
+) -> str:
     """A subquery with an entity's curated rows and the `file_path` and `row_no` of each."""
     readers = _TIME_READERS | dict.fromkeys(entity.numbers, sql.number)
     names = dict.fromkeys([*entity.keys, *entity.headers.values()])
@@ -56,7 +62,7 @@ def winning_rows(entity: type[sheets.SheetEntity], cell: Callable[[str], str] =
 _CURATED = "SELECT * EXCLUDE (file_path, row_no) FROM "
 
 CURATED_LEADS = _CURATED + winning_rows(sheets.Leads, str)
-CURATED_SATISFACTION = _CURATED + winning_rows(sheets.SatisfactionAnswers, "coalesce({}, '')".format)
+CURATED_SATISFACTION = _CURATED + winning_rows(sheets.SatisfactionAnswers, _text_cell)
 CURATED_SPA_CUSTOMERS = _CURATED + winning_rows(spa.SpaCustomers)
 CURATED_SPA_ORDERS = _CURATED + winning_rows(spa.SpaOrders)
 CURATED_SPA_LEVELS = _CURATED + winning_rows(spa.SpaLevels)

@@ -10,9 +10,9 @@ from feedloom.functions.numbers import non_zero_or
 from feedloom.functions.text import empty_to_null
 from feedloom.functions.times import parse_before_offset
 from feedloom.operators.dedupe import DELIVERY_ORDER, latest_per_key
-from feedloom.operators.folds import VERSION
+from feedloom.operators.joins import keep_matching
 from feedloom.operators.projection import flatten
-from feedloom.plans.sync import Entity, Run, SyncReport, load_fresh, sync
+from feedloom.plans.sync import Entity, Run, SyncReport, load_fresh, sync, sync_together
 from feedloom.session import run_together
 from feedloom.sinks.warehouse import Warehouse
 from feedloom.sources.feeds import SHOP_INVENTORY, SHOP_INVOICE_DETAILS, SHOP_INVOICES, Feeds
@@ -47,7 +47,8 @@ class Invoices(Entity):
 class InvoiceDetails(Entity):
     """Invoice lines, one per sku. An answer without lines leaves one line whose sku is null.
 
-    If `known_invoices` is given, answers for other invoice ids are not taken.
+    If `known_invoices` is given, answers for other invoice ids are not taken. The stored lines are
+    also what marks an invoice as done; see `invoices_awaiting_lines`.
     """
 
     name = "invoice_details"
@@ -64,23 +65,12 @@ class InvoiceDetails(Entity):
         answers = feeds.read(SHOP_INVOICE_DETAILS)
         if self.known_invoices is None:
             return answers
-        return answers.join(self.known_invoices, "invoice_id", "left_semi")
+        return keep_matching(answers, self.known_invoices.select("invoice_id"))
 
     def transform(self, extracted: DataFrame, feeds: Feeds) -> DataFrame:
         lines = flatten(extracted, "invoice_details")
         return self.newest(lines, *DELIVERY_ORDER, "sort_order", "position")
 
-    def stored_answers(self, warehouse: Warehouse) -> DataFrame:
-        """`invoice_id` and `fetched_at` of the answers whose lines are in the curated table.
-
-        Marking invoices as done from this, not from the feed, means that a job which stops
-        between fetching and loading leaves them on the work list.
-        """
-        lines = self.table(warehouse).read(
-            f"invoice_id string, {VERSION} struct<fetched_at timestamp_ntz>"
-        )
-        return lines.select("invoice_id", f"{VERSION}.fetched_at")
-
 
 class InventoryItems(Entity):
     """Products per branch. The latest modification wins, whenever it was delivered.
@@ -140,8 +130,7 @@ def sync_shop(run: Run, last_sync: datetime | None = None) -> list[SyncReport]:
 
     def invoices_then_details() -> list[SyncReport]:
         invoices = sync(run, Invoices())
-        known = Invoices().read(run.warehouse).select("invoice_id")
-        return [invoices, sync(run, InvoiceDetails(known))]
+        return [invoices, sync(run, InvoiceDetails(Invoices().read(run.warehouse)))]
 
     documents, inventory = run_together(
         run.feeds.spark, invoices_then_details, lambda: [sync(run, InventoryItems(last_sync))]
@@ -149,6 +138,37 @@ def sync_shop(run: Run, last_sync: datetime | None = None) -> list[SyncReport]:
     return documents + inventory
 
 
+def stored_deliveries(warehouse: Warehouse, entity: Entity) -> DataFrame:
+    """An entity's curated rows, each with the `fetched_at` and `seq` of the delivery that won."""
+    return entity.read_with_version(warehouse, "fetched_at timestamp_ntz, seq bigint")
+
+
+def invoices_awaiting_lines(warehouse: Warehouse) -> DataFrame:
+    """The curated invoices that have no stored lines from their latest read or later.
+
+    An invoice counts as done only once its lines are in the curated table. So a job that stops
+    between fetching and loading them leaves it on this list.
+    """
+    detailed = (
+        stored_deliveries(warehouse, InvoiceDetails())
+        .groupBy("invoice_id")
+        .agg(F.max("fetched_at").alias("detailed_at"))
+    )
+    return (
+        stored_deliveries(warehouse, Invoices())
+        .select("invoice_id", F.col("fetched_at").alias("queued_at"))
+        .join(detailed, "invoice_id", "left")
+        .where("detailed_at IS NULL OR detailed_at < queued_at")
+    )
+
+
+def pending_invoice_details(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The invoices whose lines are still to be fetched once everything that landed is loaded."""
+    run = Run.fresh(spark, feed_dir)
+    sync_together(run, Invoices(), InvoiceDetails())
+    return invoices_awaiting_lines(run.warehouse)
+
+
 def shop_invoices_sync(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The curated invoices after loading all of the shop's overlapping extracts."""
     return load_fresh(spark, feed_dir, Invoices())

@@ -1,7 +1,6 @@
 """What the shop's jobs produce, in DuckDB SQL."""
 
 from feedloom.functions.duckdb_sql import LAST_DELIVERY, latest, time_before_offset
-from feedloom.plans.catalog import SALES_BY_CATEGORY
 
 
 def elements(table: str, items: str) -> str:
@@ -81,13 +80,6 @@ RUN_ACCOUNTS = f"""
     FROM counts
 """
 
-CATEGORY_SALES = f"""
-    WITH curated_invoices AS ({CURATED_INVOICES}),
-        curated_invoice_details AS ({CURATED_INVOICE_LINES}),
-        curated_inventory_items AS ({CURATED_INVENTORY})
-    SELECT * FROM ({SALES_BY_CATEGORY})
-"""
-
 INVOICE_PERIODS = f"""
     WITH openings AS (
         SELECT *, row(payment_status, total_amount, actual_amount, branch_id) AS tracked
@@ -112,3 +104,7 @@ DETAIL_QUEUE = """
     ) USING (invoice_id)
     GROUP BY invoice_id, detailed_at
 """
+
+INVOICES_AWAITING_LINES = f"""
+    SELECT invoice_id, queued_at, detailed_at FROM ({DETAIL_QUEUE}) WHERE status <> 'done'
+"""

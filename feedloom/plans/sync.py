@@ -18,10 +18,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedloom.functions.columns import ColumnOrName
+from feedloom.functions.columns import ColumnOrName, schema_of
 from feedloom.operators.dedupe import DELIVERY_ORDER
-from feedloom.operators.folds import Newest
-from feedloom.operators.projection import select_available
+from feedloom.operators.folds import VERSION, Newest
 from feedloom.session import run_together
 from feedloom.sinks.keyed import KeyedTable
 from feedloom.sinks.staging import ReplacedStaging
@@ -114,7 +113,7 @@ class Entity(ABC):
     @property
     def schema(self) -> StructType:
         """The curated table's columns."""
-        return StructType.fromDDL(self.columns)
+        return schema_of(self.columns)
 
     @property
     def fold(self) -> Newest:
@@ -123,11 +122,11 @@ class Entity(ABC):
 
     def newest(self, rows: DataFrame, *order: ColumnOrName) -> DataFrame:
         """The winning row of each key by `order`, which defaults to the order of delivery."""
-        return self.fold.combine(self.as_stored(self.fold.stamp(rows, *order or DELIVERY_ORDER)))
+        return self.fold.combine(self.fold.stamp(rows, *(order or DELIVERY_ORDER)))
 
     def as_stored(self, rows: DataFrame) -> DataFrame:
-        """Those of the curated columns and stamps that `rows` has, in the table's order."""
-        return select_available(rows, [*self.schema.names, *self.fold.stamps])
+        """Transformed rows cut down to the curated columns and their stamps."""
+        return rows.select(*self.schema.names, *self.fold.stamps)
 
     def staging_of(self, run: Run) -> ReplacedStaging:
         """Where a run stages this entity."""
@@ -141,6 +140,12 @@ class Entity(ABC):
         """The curated rows; none if nothing has been loaded yet."""
         return self.table(warehouse).read(self.columns).select(*self.schema.names)
 
+    def read_with_version(self, warehouse: Warehouse, fields: str) -> DataFrame:
+        """`read`, plus the declared `fields` of the version with which each row won."""
+        stored = self.table(warehouse).read(f"{self.columns}, {VERSION} struct<{fields}>")
+        parts = (f"{VERSION}.{name}" for name in schema_of(fields).names)
+        return stored.select(*self.schema.names, *parts)
+
     def compute(self, feeds: Feeds) -> DataFrame:
         """The rows that loading `feeds` into an empty table would give, without writing them."""
         return self.transform(self.extract(feeds), feeds).select(*self.schema.names)

@@ -12,6 +12,8 @@ QUEUE_COLUMNS = """
     invoice_id string, status string, queued_at timestamp_ntz, detailed_at timestamp_ntz,
     pending_since timestamp_ntz"""
 
+_EVENT = Distinct(["invoice_id", "fetched_at", "event"])
+
 
 class DetailQueue:
     """Every read of an invoice queues it; an answer at or after that read marks it 'done'.
@@ -21,20 +23,17 @@ class DetailQueue:
 
     def __init__(self, warehouse: Warehouse) -> None:
         self._fold = Newest(["invoice_id"])
-        self._events = warehouse.keyed(
-            "state/detail_queue_events", Distinct(["invoice_id", "fetched_at", "event"])
-        )
+        self._events = warehouse.keyed("state/detail_queue_events", _EVENT)
         self._queue = warehouse.keyed("state/detail_queue", self._fold)
         self._work_list = warehouse.table("state/detail_work_list")
 
     def update(self, reads: DataFrame, answers: DataFrame) -> None:
         """Take in reads and answers, and write the next work list.
 
-        Both need `invoice_id` and `fetched_at`. Invoices that are in neither stay untouched. Pass
-        `InvoiceDetails.stored_answers` to count an answer only once its lines are loaded.
+        Both need `invoice_id` and `fetched_at`. Invoices that are in neither stay untouched.
         """
-        news = stack_tagged("event", {"read": reads, "answer": answers})
-        events = self._events.upsert_and_reread(news.select(*self._events.fold.keys), ["invoice_id"])
+        news = stack_tagged("event", {"read": reads, "answer": answers}).select(*_EVENT.keys)
+        events = self._events.upsert_and_reread(news, ["invoice_id"])
         update_no = F.lit(self._events.table.current().number).alias("update_no")
         self._queue.upsert_distinct(self._fold.stamp(_statuses(events), update_no))
         pending = self.read().where("status != 'done'")
@@ -53,7 +52,8 @@ def _statuses(events: DataFrame) -> DataFrame:
     """The queue rows of the invoices in `events`, which has at most two rows per run for each."""
     at = F.col("fetched_at")
     read_at = F.when(F.col("event") == "read", at)
-    last_answer = F.max(F.when(F.col("event") == "answer", at)).over(Window.partitionBy("invoice_id"))
+    answered_at = F.when(F.col("event") == "answer", at)
+    last_answer = F.max(answered_at).over(Window.partitionBy("invoice_id"))
     unanswered = F.isnull("detailed_at") | (at > F.col("detailed_at"))
     queued = (
         events.withColumn("detailed_at", last_answer)
@@ -69,9 +69,13 @@ def _statuses(events: DataFrame) -> DataFrame:
     return update_where(queued, F.isnull("pending_since"), status=F.lit("done"))
 
 
+def track_detail_queue(feeds: Feeds, warehouse: Warehouse) -> DetailQueue:
+    """Update the stored queue with the reads and answers in `feeds`."""
+    queue = DetailQueue(warehouse)
+    queue.update(feeds.read(SHOP_INVOICES), feeds.read(SHOP_INVOICE_DETAILS))
+    return queue
+
+
 def detail_work_queue(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every invoice with whether its lines are done, stale or were never fetched."""
-    feeds = Feeds(spark, feed_dir)
-    queue = DetailQueue(Warehouse.scratch(spark))
-    queue.update(feeds.read(SHOP_INVOICES), feeds.read(SHOP_INVOICE_DETAILS))
-    return queue.read()
+    return track_detail_queue(Feeds(spark, feed_dir), Warehouse.scratch(spark)).read()

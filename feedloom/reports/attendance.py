@@ -24,6 +24,7 @@ def timesheet(checkins: DataFrame, employees: DataFrame) -> DataFrame:
         )
     )
     names = employees.select("employee_code", F.col("name").alias("employee_name"))
+    minutes = F.floor(seconds_between("first_in", "last_out") / 60).cast("bigint")
     return days.join(names, "employee_code", "left").select(
         "employee_code",
         "work_date",
@@ -31,7 +32,7 @@ def timesheet(checkins: DataFrame, employees: DataFrame) -> DataFrame:
         "punches",
         "first_in",
         "last_out",
-        F.floor(seconds_between("first_in", "last_out") / 60).cast("bigint").alias("minutes_present"),
+        minutes.alias("minutes_present"),
     )
 
 

@@ -130,7 +130,9 @@ def surrogate_keys(spark: SparkSession, feed_dir: str, digits: int = 16) -> Data
 def name_slugs(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every chat customer's name as a plain search key, and how many customers have that key."""
     customers = latest_per_key(Feeds(spark, feed_dir).read(CHAT_CUSTOMERS), ["page_customer_id"])
-    named = customers.select("page_customer_id", "customer_name", slug("customer_name").alias("slug"))
+    named = customers.select(
+        "page_customer_id", "customer_name", slug("customer_name").alias("slug")
+    )
     return with_group_measures(
         named, ["slug"], ["page_customer_id"], namesakes=(F.sum, F.when(F.isnotnull("slug"), 1))
     )

@@ -53,7 +53,8 @@ KEYSET_BATCHES = f"""
             list(conversation_id ORDER BY place) AS ids
         FROM ranked GROUP BY ALL
     )
-    SELECT page_id, batch_no, lag(ids[-1]) OVER (PARTITION BY page_id ORDER BY batch_no) AS after_id,
+    SELECT page_id, batch_no,
+        lag(ids[-1]) OVER (PARTITION BY page_id ORDER BY batch_no) AS after_id,
         ids[-1] AS last_id, updated AS last_updated_at, ids AS conversation_ids
     FROM batches
 """

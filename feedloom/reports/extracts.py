@@ -97,6 +97,23 @@ def page_plan_gaps(spark: SparkSession, feed_dir: str) -> DataFrame:
     )
 
 
+def api_page_faults(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every page that failed or was unreadable, and whether a retry `recovered` it."""
+    pages = api_pages.open_pages(Feeds(spark, feed_dir).read(landed.API_PAGES))
+    fault = F.col("fault")
+    return (
+        pages.select(*LISTING, "page_no", "seq", "fault")
+        .distinct()
+        .groupBy(*LISTING, "page_no")
+        .agg(
+            F.count_if(fault == "failed").alias("failed"),
+            F.count_if(fault == "unreadable").alias("unreadable"),
+            F.bool_or(fault.isNull()).alias("recovered"),
+        )
+        .where("failed + unreadable > 0")
+    )
+
+
 def vanished_records(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Accounting records that the latest complete listing no longer has, which upserts would keep.
 
@@ -104,7 +121,7 @@ def vanished_records(spark: SparkSession, feed_dir: str) -> DataFrame:
     that it is still there.
     """
     id_field = F.coalesce(
-        *(F.when(F.col("entity") == entity.name, entity.keys[0]) for entity in (SupplyGoods, Stocks))
+        *(F.when(F.col("entity") == kind.name, kind.keys[0]) for kind in (SupplyGoods, Stocks))
     )
     pages = materialize(
         _listing_pages(Feeds(spark, feed_dir)).withColumn(
@@ -201,6 +218,30 @@ def merge_change_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
     return merge_effects(Feeds(spark, feed_dir).read(landed.CHAT_CUSTOMERS), "page_customer_id")
 
 
+def feed_delivery_audit(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per feed and day: the runs that delivered anything, their deliveries, and repeated rows.
+
+    A day with too few runs points to a stalled extract, and many repeats to a retrying one.
+    """
+    feeds = Feeds(spark, feed_dir)
+    delivered = {
+        feed.name: feeds.read(feed).select("fetched_at", "seq")
+        for feed in landed.ALL_FEEDS
+        if "seq" in feed.schema.names
+    }
+    return (
+        stack_tagged("feed", delivered)
+        .groupBy("feed", "fetched_at")
+        .agg(F.count("*").alias("rows"), F.count_distinct("seq").alias("deliveries"))
+        .groupBy("feed", F.to_date("fetched_at").alias("fetch_date"))
+        .agg(
+            F.count("*").alias("runs"),
+            F.sum("deliveries").alias("deliveries"),
+            F.sum(F.col("rows") - F.col("deliveries")).alias("repeated_rows"),
+        )
+    )
+
+
 def table_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The columns of the invoice feed, with their types and how well they are filled."""
     return profile(Feeds(spark, feed_dir).read(landed.SHOP_INVOICES))

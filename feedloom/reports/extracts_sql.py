@@ -3,7 +3,7 @@
 from feedloom.functions.duckdb_sql import blank, latest, local_time, time_before_offset
 from feedloom.plans.accounting_sql import PAGES
 from feedloom.plans.crm_sql import MODIFIED
-from feedloom.sources.feeds import SHOP_INVOICES
+from feedloom.sources.feeds import ALL_FEEDS, SHOP_INVOICES
 
 CHANGE_WINDOWS = f"""
     WITH changes AS (
@@ -50,6 +50,12 @@ PAGE_PLANS = f"""
     GROUP BY entity, company, fetched_at, page_no, total
 """
 
+PAGE_FAULTS = f"""
+    SELECT entity, company, fetched_at, page_no, count(answer) FILTER (NOT good) AS failed,
+        count(*) - count(answer) AS unreadable, bool_or(good) AS recovered
+    FROM ({PAGES}) GROUP BY ALL HAVING NOT bool_and(good)
+"""
+
 VANISHED_RECORDS = f"""
     WITH {_LISTINGS},
     checks AS (
@@ -104,6 +110,15 @@ MERGE_EFFECTS = f"""
     GROUP BY fetched_at, staged_rows
 """
 
+DELIVERIES_PER_DAY = " UNION ALL ".join(
+    f"""SELECT '{feed.name}' AS feed, fetched_at::DATE AS fetch_date,
+        count(DISTINCT fetched_at) AS runs, count(DISTINCT seq) AS deliveries,
+        count(*) - count(DISTINCT seq) AS repeated_rows
+    FROM {feed.name} GROUP BY ALL"""
+    for feed in ALL_FEEDS
+    if feed.ddl.startswith("seq ")
+)
+
 INVOICE_PROFILE = " UNION ALL ".join(
     f"""SELECT '{name}' AS column_name, {position} AS position, '{data_type}' AS data_type,
         count(*) AS row_count, count(*) - count({name}) AS null_count,

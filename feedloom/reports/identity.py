@@ -51,10 +51,9 @@ def sightings_of_people(feeds: Feeds) -> DataFrame:
         "properties.d_o_b AS birthday",
         "properties.b_n_thu_c_truong_nao AS place",
     )
-    spa = (
-        columns_by_header(exports, _SPA_HEADERS)
-        .where(~is_blank("record_id"))
-        .selectExpr("record_id", "fetched_at", "array(phone) AS phones", "name", "birthday", "place")
+    coded = columns_by_header(exports, _SPA_HEADERS).where(~is_blank("record_id"))
+    spa = coded.selectExpr(
+        "record_id", "fetched_at", "array(phone) AS phones", "name", "birthday", "place"
     )
     people = stack_tagged("source", dict(zip(SOURCES, (chat, crm, spa))))
     return people.withColumn("record", F.concat_ws(":", "source", "record_id"))

@@ -61,13 +61,22 @@ ORDER_BALANCES = f"""
     FROM sums WHERE NOT {blank("ma_don_hang")}
 """
 
-_RELATIONS = [
-    ("details_invoice", "shop_invoice_details", "invoice_id", "shop_invoices", "invoice_id"),
-    ("exchange_invoice", "shop_invoices", "return_exchange_ref_no", "shop_invoices", "invoice_number"),
-    ("message_conversation", "chat_messages", "conversation_id", "chat_conversations", "conversation_id"),
-    ("customer_page", "chat_customers", "page_id", "chat_pages", "page_id"),
-    ("association_contact", "crm_associations", "unnest(targets).to_object_id", CONTACTS, "object_id"),
-]
+_RELATIONS = {
+    "details_invoice": (("shop_invoice_details", "invoice_id"), ("shop_invoices", "invoice_id")),
+    "exchange_invoice": (
+        ("shop_invoices", "return_exchange_ref_no"),
+        ("shop_invoices", "invoice_number"),
+    ),
+    "message_conversation": (
+        ("chat_messages", "conversation_id"),
+        ("chat_conversations", "conversation_id"),
+    ),
+    "customer_page": (("chat_customers", "page_id"), ("chat_pages", "page_id")),
+    "association_contact": (
+        ("crm_associations", "unnest(targets).to_object_id"),
+        (CONTACTS, "object_id"),
+    ),
+}
 
 MISSING_PARENTS = " UNION ALL ".join(
     f"""SELECT '{relation}' AS relation, missing_key, count(DISTINCT seq) AS referring_rows,
@@ -75,5 +84,5 @@ MISSING_PARENTS = " UNION ALL ".join(
     FROM (SELECT seq, fetched_at, {foreign_key}::VARCHAR AS missing_key FROM {children})
     ANTI JOIN {parents} ON missing_key = {key}
     WHERE missing_key IS NOT NULL GROUP BY ALL"""
-    for relation, children, foreign_key, parents, key in _RELATIONS
+    for relation, ((children, foreign_key), (parents, key)) in _RELATIONS.items()
 )

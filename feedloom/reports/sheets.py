@@ -97,9 +97,9 @@ def merge_duplicate_keys(spark: SparkSession, feed_dir: str) -> DataFrame:
         )
     )
     arrival = F.struct("fetched_at", "file_path")
-    dated = with_group_measures(per_file, ["entity", "key_value"], FILE, first_file=(F.min, arrival))
+    dated = with_group_measures(per_file, ["entity", "key_value"], FILE, earliest=(F.min, arrival))
     return (
         dated.where("copies > 1")
-        .withColumn("seen_before", F.col("first_file") < arrival)
-        .drop("entity", "first_file")
+        .withColumn("seen_before", F.col("earliest") < arrival)
+        .drop("entity", "earliest")
     )

@@ -101,7 +101,7 @@ def product_margin(spark: SparkSession, feed_dir: str) -> DataFrame:
 def inventory_changes_since(
     spark: SparkSession, feed_dir: str, last_sync: datetime = datetime(2025, 4, 16)
 ) -> DataFrame:
-    """The products modified since `last_sync`, with their state before it and the next sync mark."""
+    """The products modified since `last_sync`, with their earlier state and the next sync mark."""
     versions = _dated_versions(Feeds(spark, feed_dir))
     mark = time_literal(last_sync)
     order = F.struct(*_PRODUCT_ORDER)
@@ -178,7 +178,9 @@ def exchange_chains(spark: SparkSession, feed_dir: str) -> DataFrame:
         "invoice_id AS node", "invoice_id AS root", "0L AS depth"
     )
     walks = follow_parents(links.where("parent IS NOT NULL")).unionByName(loose_ends)
-    status = F.when(F.isnull("root"), "cycle").when(F.col("loose"), "dangling").otherwise("resolved")
+    status = (
+        F.when(F.isnull("root"), "cycle").when(F.col("loose"), "dangling").otherwise("resolved")
+    )
     return with_match_flag(walks, loose_ends.select("root"), "loose").select(
         F.col("node").alias("invoice_id"),
         status.alias("status"),

@@ -24,7 +24,8 @@ DAILY_TAKINGS = f"""
 """
 
 INVOICE_PAGES = f"""
-    SELECT invoice_id, invoice_date, place // 100 + 1 AS page_no, (place % 100 + 1)::INT AS position,
+    SELECT invoice_id, invoice_date, place // 100 + 1 AS page_no,
+        (place % 100 + 1)::INT AS position,
         place // 100 = max(place) OVER () // 100 AS is_last_page
     FROM (
         SELECT *, row_number() OVER (ORDER BY invoice_date, invoice_id) - 1 AS place

@@ -64,17 +64,23 @@ class SenderSummaries:
         return groups.select("level", "page_id", "month", "senders")
 
 
+def track_senders(feeds: Feeds, warehouse: Warehouse) -> SenderSummaries:
+    """Add the senders of the messages in `feeds` to the stored summaries."""
+    summaries = SenderSummaries(warehouse)
+    summaries.add(feeds.read(CHAT_MESSAGES))
+    return summaries
+
+
 def approx_distinct_senders(spark: SparkSession, feed_dir: str) -> DataFrame:
     """About how many different people wrote, per page and month and overall."""
-    summaries = SenderSummaries(Warehouse.scratch(spark))
-    summaries.add(Feeds(spark, feed_dir).read(CHAT_MESSAGES))
-    return summaries.estimates()
+    return track_senders(Feeds(spark, feed_dir), Warehouse.scratch(spark)).estimates()
 
 
 def approx_arrival_delay(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Per branch, percentiles of the seconds from a sale to the first extract that had it."""
     first_reads = first_per_key(Feeds(spark, feed_dir).read(SHOP_INVOICES), ["invoice_id"])
-    delay = seconds_between(floor_time(parse_before_offset("invoice_date")), floor_time("fetched_at"))
+    sold_at = floor_time(parse_before_offset("invoice_date"))
+    delay = seconds_between(sold_at, floor_time("fetched_at"))
     quantiles = F.percentile_approx("delay", [p / 100 for p in PERCENTILES], PERCENTILE_ACCURACY)
     return (
         with_columns_once(first_reads, delay=delay.cast("bigint"))

@@ -7,7 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 Result = TypeVar("Result")
 
@@ -58,6 +59,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_scratch(rows: DataFrame, counted: str = "true") -> tuple[DataFrame, int]:
+    """`materialize` for loops: the stored rows, and how many of them meet the condition `counted`.
+
+    A checkpoint inherits its plan's size estimate, which every pass of a loop multiplies further.
+    Parquet files tell the next pass their real size.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "pass")
+    counter = Observation()
+    rows.observe(counter, F.count_if(F.expr(counted)).alias("rows")).write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), counter.get["rows"]
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Run independent jobs at once. All of them finish before the first failure is raised."""
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:

@@ -132,6 +132,9 @@ class RunStaging(ReplacedStaging):
     def begin(self) -> None:
         StagedRuns(self.table).expire(self.now)
 
+    def is_filled_by_this_run(self) -> bool:
+        return self.rows() is not None
+
     def put(self, rows: DataFrame) -> int:
         marks = {"staging_name": F.lit(self.name), "staged_at": time_literal(self.now)}
         staged = StagedRuns(self.table).stage(rows.withColumns(marks), self.run_id)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedloom.functions.columns import schema_of
 from feedloom.sinks.files import Folder
 
 WriteMode = Literal["append", "replace", "fail"]
@@ -48,7 +49,7 @@ class Version:
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    fields = schema_of(schema) if isinstance(schema, str) else schema
     return spark.range(0).select(F.lit(None).cast(fields).alias("row")).select("row.*").limit(0)
 
 
@@ -108,14 +109,13 @@ class Table:
         before = self.current()
         if mode == "fail" and before.number:
             raise FileExistsError(f"there is a table at {self.folder.path} already")
-        kept = before.parts if mode == "append" else []
-        if kept:
-            rows = self._conform(rows, before)
+        kept = before if mode == "append" else Version()
+        schema = self._schema_after(kept, rows.schema)
         part = self._store(rows)
         if part:
-            self._publish(before, [*kept, part], rows.schema.jsonValue(), label)
-        elif before.parts and not kept:
-            self._publish(before, [], rows.schema.jsonValue(), label)
+            self._publish(before, [*kept.parts, part], schema, label)
+        elif before.parts and mode == "replace":
+            self._publish(before, [], schema, label)
         return part.rows if part else 0
 
     def truncate(self) -> None:
@@ -150,13 +150,15 @@ class Table:
         stored = json.loads(self.folder.read_text(f"{_VERSIONS}/{names[-1]}"))
         return Version(**{**stored, "parts": [Part(*part) for part in stored["parts"]]})
 
-    def _conform(self, rows: DataFrame, version: Version) -> DataFrame:
-        """`rows` in the table's column order. Other names or types would corrupt the table."""
-        schema = StructType.fromJson(version.schema)
-        expected = {field.name: field.dataType.simpleString() for field in schema}
-        if dict(rows.dtypes) != expected:
-            raise ValueError(f"{self.folder.path} holds {expected}, not {dict(rows.dtypes)}")
-        return rows if rows.columns == schema.names else rows.select(*schema.names)
+    def _schema_after(self, version: Version, added: StructType) -> dict:
+        """The schema once rows join those of `version`: columns may be added, but not changed."""
+        if not version.parts:
+            return added.jsonValue()
+        stored = StructType.fromJson(version.schema)
+        lost = {f.simpleString() for f in stored} - {f.simpleString() for f in added}
+        if lost:
+            raise ValueError(f"rows for {self.folder.path} lack {', '.join(sorted(lost))}")
+        return StructType([*stored, *(f for f in added if f.name not in stored.names)]).jsonValue()
 
     def _store(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Part | None:
         """Write a new folder that no reader sees yet. An empty one is not kept."""
@@ -212,21 +214,18 @@ class PartitionedTable(Table):
     ) -> int:
         """Replace the partitions that `rows` fall into, keep the others, and count the rows.
 
-        The `partition_by` columns only name folders and are not read back. Spark's rebalancing
-        gives a small partition one file and spreads a large one over many tasks.
+        The `partition_by` columns only name folders and are not read back.
         """
         before = self.current()
-        stored = rows.drop(*partition_by)
-        if before.parts:
-            stored = self._conform(stored, before)
-        written = self._store(rows.hint("rebalance", *partition_by), partition_by)
+        schema = self._schema_after(before, rows.drop(*partition_by).schema)
+        written = self._store(rows, partition_by)
         if written is None:
             return 0
         paths = [written.path]
         for _ in partition_by:
             paths = [f"{p}/{name}" for p in paths for name in self.folder.names(p) if "=" in name]
         newest = {part.path.partition("/")[2]: part for part in (*before.parts, *map(Part, paths))}
-        self._publish(before, list(newest.values()), stored.schema.jsonValue(), label)
+        self._publish(before, list(newest.values()), schema, label)
         return written.rows
 
     def read_partitions(self, condition: Callable[[Partition], bool]) -> DataFrame | None:

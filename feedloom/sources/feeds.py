@@ -11,6 +11,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from feedloom.functions.columns import schema_of
 from feedloom.operators.projection import select_required
 from feedloom.windows import TimeWindow
 
@@ -26,7 +27,7 @@ class Feed:
     @property
     def schema(self) -> StructType:
         """The declared schema."""
-        return StructType.fromDDL(self.ddl)
+        return schema_of(self.ddl)
 
 
 SHOP_INVOICES = Feed(
@@ -117,6 +118,21 @@ SHEET_ROWS = Feed(
     "sheet_rows", "file_path string, fetched_at timestamp_ntz, row_no int, cells array<string>"
 )
 
+ALL_FEEDS = (
+    SHOP_INVOICES,
+    SHOP_INVOICE_DETAILS,
+    SHOP_INVENTORY,
+    API_PAGES,
+    CHECKIN_LINES,
+    CRM_OBJECTS,
+    CRM_ASSOCIATIONS,
+    CHAT_PAGES,
+    CHAT_CONVERSATIONS,
+    CHAT_MESSAGES,
+    CHAT_CUSTOMERS,
+    SHEET_ROWS,
+)
+
 
 @dataclass(frozen=True)
 class Feeds:

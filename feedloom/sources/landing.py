@@ -32,9 +32,9 @@ class LandingZone:
         leaves every day as it was.
         """
         folders = {"kind": F.col(kind), "day": F.to_date(at)}
-        return self._table.replace_partitions(
-            records.to(self._schema).withColumns(folders), list(folders)
-        )
+        # Rebalancing gives a small day one file and spreads a large one over many tasks.
+        balanced = records.to(self._schema).withColumns(folders).hint("rebalance", *folders)
+        return self._table.replace_partitions(balanced, list(folders))
 
     def read(self, kind: str | None = None, day: date | None = None) -> DataFrame:
         """The landed records, of one kind or day if given. Other folders are not opened."""

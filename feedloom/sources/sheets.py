@@ -44,32 +44,41 @@ def cell_at(position: ColumnOrName) -> Column:
     return F.get("cells", as_column(position) - 1)
 
 
+def is_data_row() -> Column:
+    """Whether a row comes after its file's header."""
+    return F.col("row_no") > HEADER_ROW
+
+
 def describe_files(rows: DataFrame) -> DataFrame:
-    """One row per file: its `header` (null without row 1), `data_rows` and `last_row_no`."""
+    """One row per file with its `header`, which is null without row 1, and its `last_row_no`."""
     header = F.when(F.col("row_no") == HEADER_ROW, F.col("cells")).alias("header")
+    # Grouping by the header first keeps the pass over all rows a hash aggregation, not a sort.
     return (
-        rows.select(*FILE, "row_no", header)
+        rows.groupBy(*FILE, header)
+        .agg(F.max("row_no").alias("last_row_no"))
         .groupBy(*FILE)
-        .agg(
-            F.first("header", ignorenulls=True).alias("header"),
-            F.count_if(F.col("row_no") > HEADER_ROW).alias("data_rows"),
-            F.max("row_no").alias("last_row_no"),
-        )
+        .agg(F.max("header").alias("header"), F.max("last_row_no").alias("last_row_no"))
     )
 
 
-def data_rows_with(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """The data rows of `files`, each with the columns that `files` has for its file.
+def with_file_columns(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows of the described `files`, each with the columns that `files` has for its file.
 
     A file's columns are repeated for every block of its rows and joined by block, so one huge
     file spreads over many tasks while small files cost nothing extra.
     """
-    blocks = F.sequence(F.lit(0), F.floor(F.col("last_row_no") / ROWS_PER_BLOCK))
-    data = rows.where(F.col("row_no") > HEADER_ROW).withColumn(
-        "_block", F.floor(F.col("row_no") / ROWS_PER_BLOCK)
-    )
-    per_block = files.withColumn("_block", F.explode(blocks)).drop("last_row_no")
-    return data.join(per_block, [*FILE, "_block"]).drop("_block")
+
+    def block_of(row_no: str) -> Column:
+        return F.floor(F.greatest(row_no, F.lit(0)) / ROWS_PER_BLOCK)
+
+    per_block = files.withColumn("_block", F.explode(F.sequence(F.lit(0), block_of("last_row_no"))))
+    in_blocks = rows.withColumn("_block", block_of("row_no"))
+    return in_blocks.join(per_block, [*FILE, "_block"]).drop("_block")
+
+
+def data_rows_with(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """`with_file_columns` for the data rows alone."""
+    return with_file_columns(rows.where(is_data_row()), files)
 
 
 def columns_at_positions(rows: DataFrame, files: DataFrame, names: Iterable[str]) -> DataFrame:

@@ -35,7 +35,15 @@ NumberedRows = Iterator[tuple[int, list[str | None]]]
 
 ROWS_PER_BATCH = 10_000
 
-_DAMAGE = (csv.Error, zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError)
+_DAMAGE = (
+    csv.Error,
+    zipfile.BadZipFile,
+    zlib.error,
+    ElementTree.ParseError,
+    EOFError,
+    LookupError,
+    ValueError,
+)
 _RELATION_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 _ESCAPED_CHARACTER = re.compile("_x([0-9A-Fa-f]{4})_")
 

@@ -45,7 +45,9 @@ class Streams:
             return writer.trigger(availableNow=True)
         return writer.trigger(processingTime=f"{self.every // SECOND} seconds")
 
-    def start(self, name: str, rows: DataFrame, take: Callable[[DataFrame], object]) -> StreamingQuery:
+    def start(
+        self, name: str, rows: DataFrame, take: Callable[[DataFrame], object]
+    ) -> StreamingQuery:
         """Hand every batch of `rows` to `take`, which must be safe to repeat after a stop."""
         return self.writer(name, rows).foreachBatch(lambda batch, _: take(batch)).start()
 

@@ -159,7 +159,7 @@ def start_chat_sessions(streams: Streams) -> StreamingQuery:
 
 
 def stream_branch_revenue(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Daily revenue per branch after streaming all reads, corrections and cancellations unordered."""
+    """Daily revenue per branch after streaming all reads and corrections in no order."""
     warehouse = replay(spark, feed_dir, start_branch_revenue, SHOP_INVOICES, shuffle_by=["seq"])
     return read_branch_revenue(warehouse)
 

@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedloom.operators.folds import VERSION
 from feedloom.operators.projection import stack_tagged
-from feedloom.plans.shop import InventoryItems, Invoices
+from feedloom.plans.shop import InventoryItems, Invoices, stored_deliveries
 from feedloom.plans.spa import EXPORTS, check_drop_folder
 from feedloom.plans.sync import Entity
 from feedloom.session import run_together
@@ -57,30 +56,24 @@ def start_drop_folder(streams: Streams) -> StreamingQuery:
 
 def export_origins(warehouse: Warehouse) -> DataFrame:
     """For every row of the six curated spa tables, the file and line that it came from."""
-    stamp = f"{VERSION} struct<file_path string, minus_row int>"
     origins = {}
-    for export in (kind() for kind in EXPORTS):
+    for export in EXPORTS:
         record_key, *line_key = export.keys
-        origins[export.folder] = (
-            export.table(warehouse)
-            .read(f"{export.columns}, {stamp}")
-            .select(
-                F.col(record_key).alias("record_key"),
-                F.concat_ws("", *line_key).alias("line_key"),
-                f"{VERSION}.file_path",
-                "ingested_at",
-                (-F.col(VERSION)["minus_row"]).alias("row_no"),
-            )
+        rows = export().read_with_version(warehouse, "file_path string, minus_row int")
+        origins[export.folder] = rows.select(
+            F.col(record_key).alias("record_key"),
+            F.concat_ws("", *line_key).alias("line_key"),
+            "file_path",
+            "ingested_at",
+            (-F.col("minus_row")).alias("row_no"),
         )
     return stack_tagged("entity", origins)
 
 
 def stream_invoices_upsert(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """The invoices after streaming all extracts in no order, with the delivery that each is from."""
+    """The invoices after streaming all extracts in no order, each with its winning delivery."""
     warehouse = replay(spark, feed_dir, start_invoices, SHOP_INVOICES, shuffle_by=["seq"])
-    stamp = f"{VERSION} struct<fetched_at timestamp_ntz, seq bigint>"
-    invoices = Invoices().table(warehouse).read(f"{Invoices.columns}, {stamp}")
-    return invoices.select(
+    return stored_deliveries(warehouse, Invoices()).select(
         "invoice_id",
         "invoice_number",
         "invoice_date",
@@ -89,7 +82,8 @@ def stream_invoices_upsert(spark: SparkSession, feed_dir: str) -> DataFrame:
         "actual_amount",
         "payment_status",
         "sale_staff",
-        f"{VERSION}.*",
+        "fetched_at",
+        "seq",
     )
 
 

@@ -37,9 +37,21 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, wanted {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, statement: str, feed_dir: str) -> None:
-    """The same columns, types and rows as DuckDB gives."""
+def assert_matches_sql(result: DataFrame, statement: str, feed_dir: str) -> int:
+    """The same columns, types and rows as DuckDB gives. Returns the number of rows."""
     expected = run_duckdb(statement, feed_dir)
     schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
     assert result.schema.simpleString() == schema, f"{result.schema.simpleString()} != {schema}"
     assert_same_rows(result.toArrow().to_pylist(), expected.to_pylist())
+    return expected.num_rows
+
+
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or some of their columns, sorted with nulls first."""
+    found = map(tuple, (rows.select(*columns) if columns else rows).collect())
+    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
