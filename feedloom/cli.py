@@ -38,7 +38,8 @@ from feedloom.reports import (
 from feedloom.session import build_session, materialize
 from feedloom.sinks.warehouse import Warehouse
 from feedloom.sources.feeds import SHEET_ROWS, Feeds
-from feedloom.sources.uploads import list_uploads, read_workbooks
+from feedloom.sources.uploads import list_uploads
+from feedloom.sources.workbooks import read_workbooks
 from feedloom.streaming import totals, upserts, watermarked
 from feedloom.streaming.runner import Streams
 from feedloom.windows import TimeWindow, local_now
@@ -162,6 +163,8 @@ def _deliver(rows: DataFrame, arguments: Arguments) -> None:
 
 def _sync(spark: SparkSession, arguments: Arguments) -> None:
     """Extract, transform and load one source system, and print a JSON line per table."""
+    if arguments.resume and not arguments.run_id:
+        raise SystemExit("--resume needs the --run-id of the run that stopped")
     stages: dict[str, Stages] = {}
     for tables, stage in arguments.skip:
         for table in tables:

@@ -20,10 +20,20 @@ _STRICT = {
 
 
 def parse_document(text: ColumnOrName) -> Column:
-    """One complete JSON value of any shape as a variant; null if the text is anything else."""
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",null]")))
-    values = F.try_variant_get(pair, "$", "array<variant>")
-    return F.when(F.array_size(values) == 2, F.get(values, 0))
+    """JSON text of any shape, parsed for `is_complete` and `value_at` to look into."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(",null]")))
+
+
+def is_complete(document: ColumnOrName) -> Column:
+    """Whether the document's text was exactly one complete JSON value. Never null."""
+    second, third = (F.try_variant_get(document, f"$[{index}]", "variant") for index in (1, 2))
+    return second.isNotNull() & third.isNull()
+
+
+def value_at(document: ColumnOrName, path: str, data_type: str) -> Column:
+    """What a complete document holds at a path such as '$.a.b', if that fits `data_type`."""
+    value = F.try_variant_get(document, path.replace("$", "$[0]", 1), data_type)
+    return F.when(is_complete(document), value)
 
 
 def parse_record(text: ColumnOrName, fields: Sequence[str]) -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from feedloom.functions.columns import ColumnOrName, as_column
+from feedloom.functions.text import matches_whole
 
 
 def cast_matching(text: ColumnOrName, pattern: str, data_type: str) -> Column:
@@ -11,8 +12,7 @@ def cast_matching(text: ColumnOrName, pattern: str, data_type: str) -> Column:
 
     A bare cast is too forgiving for typed-in data: it reads ' 1', '1d' and 'NaN' as numbers.
     """
-    text = as_column(text)
-    return F.when(text.rlike(rf"\A(?:{pattern})\z"), text.try_cast(data_type))
+    return F.when(matches_whole(text, pattern), as_column(text).try_cast(data_type))
 
 
 def parse_number(text: ColumnOrName) -> Column:

@@ -38,6 +38,11 @@ def is_blank(text: ColumnOrName) -> Column:
     return ~is_non_empty(strip(text))
 
 
+def matches_whole(text: ColumnOrName, pattern: str) -> Column:
+    """Whether the text matches from end to end. '$' would let a final line break through."""
+    return as_column(text).rlike(rf"\A(?:{pattern})\z")
+
+
 def empty_to_null(text: ColumnOrName) -> Column:
     """Null in place of empty text; white space stays."""
     return F.nullif(text, F.lit(""))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.columns import ColumnOrName, as_column
 from feedloom.functions.numbers import cast_matching
+from feedloom.functions.text import matches_whole
 
 UTC_OFFSET = timedelta(hours=7)
 SECOND = timedelta(seconds=1)
@@ -37,6 +38,12 @@ def parse_local(text: ColumnOrName) -> Column:
     return cast_matching(text, _ISO_TIME, "timestamp_ntz")
 
 
+def parse_local_seconds(text: ColumnOrName) -> Column:
+    """`parse_local`, cut to whole seconds."""
+    without_fraction = F.substring_index(text, ".", 1).try_cast("timestamp_ntz")
+    return F.when(matches_whole(text, _ISO_TIME), without_fraction)
+
+
 def parse_before_offset(text: ColumnOrName) -> Column:
     """A local time whose zone suffix, from the first '+' on, is ignored."""
     return parse_local(F.substring_index(text, "+", 1))
@@ -93,10 +100,10 @@ def to_instant(local: ColumnOrName) -> Column:
 
 def floor_time(moment: ColumnOrName, step: timedelta = SECOND) -> Column:
     """The start of the second, hour, day or other whole-second `step` that holds the time."""
-    epoch = time_literal(_EPOCH)
+    origin = time_literal(datetime.min)
     length = step // SECOND
-    steps = F.floor(F.floor(seconds_between(epoch, moment)) / length)
-    return F.timestamp_add("SECOND", steps * length, epoch)
+    steps = F.floor((as_column(moment) - origin).cast("bigint") / length)
+    return origin + (steps * length).cast("interval second")
 
 
 def last_moment(start: ColumnOrName, length: timedelta) -> Column:

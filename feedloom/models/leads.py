@@ -27,7 +27,7 @@ def lead_features(leads: DataFrame) -> DataFrame:
         "decade": F.floor(parse_whole_number(strip("nam_sinh")) / 10),
     }
     tokens = F.array(*(F.concat_ws("", F.lit(f"{name}="), value) for name, value in traits.items()))
-    return item_features(leads.select("sdt"), leads.select("sdt", F.explode(tokens)))
+    return item_features(leads.select("sdt"), leads.select("sdt", tokens))
 
 
 class LeadScorer:

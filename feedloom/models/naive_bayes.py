@@ -1,7 +1,7 @@
 """Naive Bayes over the tokens that items have, as one aggregation and one join.
 
-Items stay spread over rows, one per token, and are never assembled into vectors. So an item may be
-as large as a conversation that holds a third of all messages.
+An item's tokens may lie in any number of rows and are never assembled into one vector. So an item
+may be as large as a conversation that holds a third of all messages.
 """
 
 from dataclasses import dataclass
@@ -32,12 +32,17 @@ def split_by_time(label: ColumnOrName, at: ColumnOrName, test_from: datetime) ->
 
 
 def item_features(items: DataFrame, tokens: DataFrame) -> DataFrame:
-    """The distinct (item, feature) pairs of a frame of items and a frame of (item, token)."""
-    hashed = tokens.toDF("item", "token").select(
-        "item", F.pmod(F.hash("token"), F.lit(FEATURES)).alias("feature")
+    """The (item, feature) pairs of a frame of items and a frame of (item, list of tokens).
+
+    A feature counts once per item, so that one huge item cannot drown out the rest of its class.
+    """
+    found = (
+        tokens.toDF("item", "tokens")
+        .select("item", F.explode("tokens").alias("token"))
+        .select("item", F.pmod(F.hash("token"), F.lit(FEATURES)).alias("feature"))
     )
     always = items.toDF("item").withColumn("feature", F.lit(_PRIOR))
-    return materialize(hashed.unionByName(always).distinct())
+    return materialize(found.union(always).distinct())
 
 
 @dataclass(frozen=True)

@@ -26,7 +26,7 @@ def conversation_features(conversations: DataFrame, messages: DataFrame) -> Data
     from_outside = messages.where(~sent_by_staff())
     worded = with_columns_once(from_outside, words=plain_words("original_message"))
     pairs = F.transform("words", lambda word, i: F.concat_ws(" ", word, F.get("words", i + 1)))
-    tokens = worded.select("conversation_id", F.explode(F.array_union("words", pairs)))
+    tokens = worded.select("conversation_id", F.array_union("words", pairs))
     return item_features(conversations.select("conversation_id"), tokens)
 
 

@@ -11,7 +11,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.functions.columns import ColumnOrName, any_of, as_column
+from feedloom.functions.columns import ColumnOrName, any_of
 from feedloom.operators.dedupe import latest_per_key
 from feedloom.operators.joins import join_null_safe
 
@@ -98,15 +98,23 @@ class Patched:
 
     keys: Sequence[str]
 
-    @staticmethod
-    def patch(document: ColumnOrName, field: str, version: ColumnOrName) -> Column:
-        """A field of a map as `struct<version, value>`; null if the map lacks the field."""
-        document = as_column(document)
-        sent = F.struct(as_column(version).alias("version"), document[field].alias("value"))
-        return F.when(F.map_contains_key(document, field), sent).alias(field)
+    def gather(
+        self, records: DataFrame, document: str, fields: Sequence[str], version: Column
+    ) -> DataFrame:
+        """One row per key of records that hold a map in the column `document`.
+
+        Each of `fields` becomes a `struct<version, value>`, or null if no record had that field.
+        """
+        entries = F.col(document)
+
+        def last_sent(field: str) -> Column:
+            sent = F.struct(version.alias("version"), entries[field].alias("value"))
+            return F.max(F.when(F.map_contains_key(entries, field), sent)).alias(field)
+
+        return records.groupBy(*self.keys).agg(*map(last_sent, fields))
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        """One row per key of rows whose other columns were all made by `patch`."""
+        """One row per key of rows that `gather` made."""
         fields = [name for name in rows.columns if name not in self.keys]
         return rows.groupBy(*self.keys).agg(*(F.max(name).alias(name) for name in fields))
 

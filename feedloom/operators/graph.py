@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.numbers import or_zero
+from feedloom.operators.joins import join_null_safe
 from feedloom.session import write_scratch
 
 
@@ -16,24 +17,24 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each `node`, the one among itself and its neighbours with the least hash."""
+    """For each `node`, the node with the least hash that is at most two edges away."""
 
     def ranked(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id"))
 
-    offers = edges.select(
-        F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("offer")
-    )
-    return offers.groupBy("node").agg(F.min("offer")["id"].alias("component"))
+    both_ways = edges.union(edges.select("b", "a"))
+    one_away = both_ways.groupBy("b").agg(F.min(F.least(ranked("a"), ranked("b"))).alias("best"))
+    offers = join_null_safe(both_ways, one_away, ["b"], "inner")
+    return offers.groupBy(F.col("a").alias("node")).agg(F.min("best")["id"].alias("component"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` that the two columns of `edges` link to another, with its `component`.
 
-    A component is named after one of its nodes. In each pass every node joins a leader chosen by
-    hash, which shortens chains by about half whatever their ids, and finished components drop out
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Choosing is a
-    partial aggregation, so no task ever holds all neighbours of a hub.
+    A component is named after one of its nodes. In each pass, nodes with the same leader become
+    one. That collapses a star at once and cuts a chain to about a third whatever its ids, and
+    finished components drop out (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale
+    via Local Contractions", 2018). No task ever holds all neighbours of a hub.
     """
     remaining, count = write_scratch(_distinct_edges(edges.toDF("a", "b")))
     passes: list[DataFrame] = []

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.columns import ColumnOrName, all_of, as_column
+from feedloom.session import shuffle_partitions
 
 # An aggregate that can be applied to its own results (sum, min, max, bit_or), and its input.
 Measure = tuple[Callable[[ColumnOrName], Column], ColumnOrName]
@@ -18,7 +19,11 @@ SALTS_PER_PARTITION = 4
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner, left, semi or anti join on `keys` in which null equals null."""
+    """An inner, left, semi or anti join on `keys` in which null equals null.
+
+    Spark cannot split a skewed join if one side arrives already partitioned, as an aggregate on
+    the same keys does. This join partitions both sides afresh, so it can always be split.
+    """
     aliases = {key: f"_right_{key}" for key in keys}
     equal = all_of(F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items())
     return left.join(right.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
@@ -67,7 +72,7 @@ def with_group_measures(
     A group is cut into parts by a hash of `spread_by`, which should tell its rows apart. Only one
     subtotal per part meets the others, and the result goes back part by part.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     salt = F.pmod(F.xxhash64(*spread_by), F.lit(partitions * SALTS_PER_PARTITION))
     salted = rows.withColumn("_salt", salt)
     subtotals = salted.groupBy(*keys, "_salt").agg(

@@ -65,46 +65,53 @@ class OrderedGroups:
 
     def scan(
         self,
+        *,
         number: str | None = None,
+        running: Mapping[str, ColumnOrName] | None = None,
         previous: Mapping[str, ColumnOrName] | None = None,
         following: Mapping[str, ColumnOrName] | None = None,
     ) -> Self:
         """Add columns that depend on a row's place in its group.
 
-        `number` names a column that counts from 1. Each entry of `previous` and `following` adds
-        the nearest non-null value of its expression strictly before or after the row.
+        `number` names a column that counts from 1. Each entry of `running` adds the sum of its
+        expression up to and including the row. Each entry of `previous` and `following` adds the
+        nearest non-null value of its expression strictly before or after the row.
         """
+        sums = {name: or_zero(value) for name, value in (running or {}).items()}
+        if number:
+            sums[number] = F.lit(1)
         previous, following = previous or {}, following or {}
         shifts = dict.fromkeys(previous, "lag") | dict.fromkeys(following, "lead")
         rows = self.sliced.withColumns(
-            {name: as_column(value) for name, value in {**previous, **following}.items()}
+            {name: as_column(value) for name, value in {**sums, **previous, **following}.items()}
         )
         in_slice = Window.partitionBy(*self.keys, _SLICE).orderBy(_PLACE)
-        local = {name: _nearest(shift, name, in_slice) for name, shift in shifts.items()}
-        whole = {name: F.coalesce(name, F.col("_carried")[name]) for name in shifts}
-        if number:
-            local[number] = F.row_number().over(in_slice)
-            whole[number] = F.col(number) + or_zero("_carried._rows")
+        so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        local = {name: F.sum(name).over(so_far) for name in sums}
+        local |= {name: _nearest(shift, name, in_slice) for name, shift in shifts.items()}
+        whole = {name: F.col(name) + or_zero(F.col("_carried")[name]) for name in sums}
+        whole |= {name: F.coalesce(name, F.col("_carried")[name]) for name in shifts}
         # A slice shares only its first and its last group with other slices.
-        carried = F.broadcast(self._carried(rows, shifts))
+        carried = F.broadcast(self._carried(rows, list(sums), shifts))
         joined = join_null_safe(rows.withColumns(local), carried, [*self.keys, _SLICE], "left")
         return replace(self, sliced=joined.withColumns(whole).drop("_carried"))
 
-    def _carried(self, rows: DataFrame, shifts: Mapping[str, str]) -> DataFrame:
+    def _carried(self, rows: DataFrame, sums: list[str], shifts: Mapping[str, str]) -> DataFrame:
         """For each slice of a group that crosses a border, what its other slices contribute."""
         if self.keys:
             rows = join_null_safe(rows, F.broadcast(self.border_groups), self.keys, "left_semi")
         outermost = {"lag": F.max_by, "lead": F.min_by}
         summaries = rows.groupBy(*self.keys, _SLICE).agg(
-            F.count("*").alias("_rows"),
+            *(F.sum(name).alias(name) for name in sums),
             *(
                 outermost[shift](name, F.when(F.isnotnull(name), F.col(_PLACE))).alias(name)
                 for name, shift in shifts.items()
             ),
         )
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
         carried = F.struct(
-            F.sum("_rows").over(slices.rowsBetween(Window.unboundedPreceding, -1)).alias("_rows"),
+            *(F.sum(name).over(earlier).alias(name) for name in sums),
             *(_nearest(shift, name, slices).alias(name) for name, shift in shifts.items()),
         )
         return summaries.select(*self.keys, _SLICE, carried.alias("_carried"))

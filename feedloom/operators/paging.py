@@ -51,7 +51,8 @@ def keyset_batches(
     A batch has `batch_no` from 1, its `ids` in order, its `last_row` as a struct, and as
     `after_id` the last id of the batch before.
     """
-    numbered = OrderedGroups.of(rows, keys, order).scan("_number", {"_before": id_column}).rows
+    ordered = OrderedGroups.of(rows, keys, order)
+    numbered = ordered.scan(number="_number", previous={"_before": id_column}).rows
     members = F.sort_array(F.collect_list(F.struct("_number", id_column)))
     return numbered.groupBy(*keys, whole_groups("_number", size).alias("batch_no")).agg(
         F.min_by("_before", "_number").alias("after_id"),

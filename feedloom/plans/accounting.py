@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from feedloom.functions.columns import schema_of
-from feedloom.functions.json_text import parse_document
+from feedloom.functions.json_text import parse_document, value_at
 from feedloom.functions.numbers import cast_matching, parse_whole_number
 from feedloom.functions.times import parse_before_offset
 from feedloom.operators.dedupe import DELIVERY_ORDER, each_delivery_once, latest_per_key
 from feedloom.operators.folds import Patched, Recomputed
+from feedloom.operators.projection import with_columns_once
 from feedloom.plans.sync import Entity, Run, SyncReport, load_fresh, store_rejected, sync_together
 from feedloom.sources.api_pages import (
     LISTING_RECORDS,
@@ -62,7 +63,7 @@ class Listing(Entity):
         return faulty_pages(extracted)
 
     def transform(self, extracted: DataFrame, feeds: Feeds) -> DataFrame:
-        return self._derive(self.documents.combine(self._patches(extracted)), version=0)
+        return self._derive(self._patches(extracted), version=0)
 
     def prepare(self, run: Run, extracted: DataFrame) -> DataFrame:
         self.set_aside(run, extracted)
@@ -88,8 +89,8 @@ class Listing(Entity):
         (key,) = self.keys
         records = page_records(pages, LISTING_RECORDS).withColumn(key, F.col("record")[key])
         sent = F.struct(*DELIVERY_ORDER, "position")
-        patches = (Patched.patch("record", field.name, sent) for field in self.fields)
-        return records.where(F.isnotnull(key)).select(*self.documents.keys, *patches)
+        names = [field.name for field in self.fields]
+        return self.documents.gather(records.where(F.isnotnull(key)), "record", names, sent)
 
     def _derive(self, documents: DataFrame, version: int) -> DataFrame:
         return self.fold.stamp(self.states(documents), F.lit(version).alias("documents"))
@@ -138,9 +139,10 @@ class Stocks(Listing):
 
 def unwrap_partners(pages: DataFrame) -> DataFrame:
     """The trading partners in dictionary pages, whose `Data` is a JSON list inside a string."""
-    inner = parse_document(F.try_variant_get("answer", "$.Data", "string"))
-    partners = good_pages(each_delivery_once(pages)).select(
-        "seq", "company", F.posexplode(documents_at(inner, "$")).alias("index", "record")
+    answers = good_pages(each_delivery_once(pages))
+    lists = with_columns_once(answers, inner=parse_document(value_at("answer", "$.Data", "string")))
+    partners = lists.select(
+        "seq", "company", F.posexplode(documents_at("inner", "$")).alias("index", "record")
     )
     return partners.select(
         "seq",

@@ -1,6 +1,7 @@
 """The attendance system: door check-ins and the employee list."""
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,13 +126,22 @@ class Employees(Entity):
         return self.newest(listed, *DELIVERY_ORDER, "position")
 
 
-def quarantine_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Set bad check-in lines aside, log the counts of good and bad, and return the quarantine."""
-    bad = materialize(Checkins().rejected(lines))
-    store_rejected(warehouse, Checkins.name, bad)
-    bad_lines = bad.count()
-    log.info("check-in lines: %d good, %d bad", lines.count() - bad_lines, bad_lines)
-    return read_rejected(warehouse, Checkins.name, bad.schema)
+class Validation(NamedTuple):
+    """How many lines were good and bad, repeats included, and all lines now in quarantine."""
+
+    good: int
+    bad: int
+    quarantine: DataFrame
+
+
+def quarantine_lines(warehouse: Warehouse, lines: DataFrame) -> Validation:
+    """Set the check-in lines that cannot be loaded aside, each with its file and its reason."""
+    rejected = materialize(Checkins().rejected(lines))
+    store_rejected(warehouse, Checkins.name, rejected)
+    bad = rejected.count()
+    good = lines.count() - bad
+    log.info("check-in lines: %d good, %d bad", good, bad)
+    return Validation(good, bad, read_rejected(warehouse, Checkins.name, rejected.schema))
 
 
 def sync_attendance(run: Run) -> list[SyncReport]:
@@ -151,4 +161,5 @@ def attendance_employees_sync(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def landing_line_validation(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The landed check-in lines that cannot be loaded, each with its file and its reason."""
-    return quarantine_lines(Warehouse.scratch(spark), Feeds(spark, feed_dir).read(CHECKIN_LINES))
+    lines = Feeds(spark, feed_dir).read(CHECKIN_LINES)
+    return quarantine_lines(Warehouse.scratch(spark), lines).quarantine

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedloom.functions.keys import hex_key
 from feedloom.functions.nested import entry_or, has_elements, keep_fields, pluck
 from feedloom.functions.text import is_non_empty
-from feedloom.functions.times import days_between, floor_time, parse_local, time_literal
+from feedloom.functions.times import days_between, floor_time, parse_local_seconds, time_literal
 from feedloom.operators.joins import exclude_listed, keep_matching
 from feedloom.operators.projection import flatten, stack, stack_tagged, with_columns_once
 from feedloom.plans.sync import Entity, Run, SyncReport, load_fresh, sync, sync_together
@@ -74,13 +74,13 @@ class PageEntity(Entity):
         rows = feeds.read(self.feed)
         if self.lookback_days is None:
             return rows
-        age = days_between(parse_local("updated_at"), "fetched_at")
+        age = days_between(parse_local_seconds("updated_at"), "fetched_at")
         return rows.where(age.isin(*range(self.lookback_days + 1)))
 
     def with_page(self, rows: DataFrame, feeds: Feeds) -> DataFrame:
         """Add the page's name, platform and address, and read the times in whole seconds."""
         pages = feeds.read(CHAT_PAGES).select("page_id", "page_name", "platform", "page_url")
-        times = {name: floor_time(parse_local(name)) for name in ("inserted_at", "updated_at")}
+        times = {name: parse_local_seconds(name) for name in ("inserted_at", "updated_at")}
         timed = rows.withColumns({**times, "ingested_at": F.col("fetched_at")})
         return timed.join(pages, "page_id", "left")
 
@@ -155,7 +155,7 @@ class Messages(Entity):
     def accepted(self, messages: DataFrame, feeds: Feeds) -> DataFrame:
         """The fetched rows that pass all filters, with `inserted_at` as a time."""
         outside = messages.where(~sent_by_staff())
-        timed = with_columns_once(outside, inserted_at=parse_local("inserted_at"))
+        timed = with_columns_once(outside, inserted_at=parse_local_seconds("inserted_at"))
         recent = timed.where(days_between("inserted_at", "fetched_at") <= MESSAGE_LOOKBACK_DAYS)
         from_customers = exclude_listed(recent, sender_id(), excluded_senders(feeds))
         return keep_matching(from_customers, self.parents.ids_by_run(feeds))
@@ -166,7 +166,6 @@ class Messages(Entity):
             "sender": F.struct(
                 sender_id().alias("id"), sender_name().alias("name"), sent_by_staff().alias("admin")
             ),
-            "inserted_at": floor_time("inserted_at"),
             "attachments": has_elements("attachments"),
             "ingested_at": F.col("fetched_at"),
         }

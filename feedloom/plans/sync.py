@@ -194,7 +194,7 @@ def _stage(
         if stages.extract:
             report.extracted_rows = held.write(entity.extract(run.feeds), "replace", run.run_id)
         return
-    if not stages.extract and not held.exists():
+    if not stages.extract and not held.current().parts:
         return
     extracted = entity.extract(run.feeds) if stages.extract else held.read()
     report.extracted_rows = extracted.count()
@@ -202,6 +202,8 @@ def _stage(
         report.staged_rows = staging.put(entity.as_stored(entity.prepare(run, extracted)))
     else:
         staging.put_nothing()
+    if not stages.extract:
+        held.truncate()
 
 
 def _load(run: Run, entity: Entity, staged: DataFrame, report: SyncReport) -> None:

@@ -32,6 +32,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many tasks the session is set to split a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 

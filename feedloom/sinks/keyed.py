@@ -23,10 +23,14 @@ SMALL_CHANGE_SHARE = 0.05
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key. `fold` decides how a new row meets a stored one."""
+    """A table with one row per key. `fold` decides how a new row meets a stored one.
+
+    Rewrites give each file its own range of the key `cluster_by`, so that filters skip files.
+    """
 
     table: Table
     fold: Fold
+    cluster_by: str | None = None
 
     def read(self, if_missing: StructType | str | None = None) -> DataFrame:
         """The current row of every key."""
@@ -73,7 +77,10 @@ class KeyedTable:
         """Rewrite the table as one folder of current rows, which any Parquet reader can use."""
         version = self.table.current()
         if len(version.parts) > 1:
-            self.table.write(self.read(), "replace", version.label)
+            rows = self.read()
+            if self.cluster_by:
+                rows = rows.repartitionByRange(self.cluster_by, *self.fold.keys)
+            self.table.write(rows, "replace", version.label)
 
     def _compact_if_due(self) -> None:
         full, *appended = self.table.current().parts

@@ -40,9 +40,9 @@ class Warehouse:
         """A table that is replaced partition by partition."""
         return self._open(name, PartitionedTable)
 
-    def keyed(self, name: str, fold: Fold) -> KeyedTable:
+    def keyed(self, name: str, fold: Fold, cluster_by: str | None = None) -> KeyedTable:
         """A table that is upserted."""
-        return KeyedTable(self.table(name), fold)
+        return KeyedTable(self.table(name), fold, cluster_by)
 
     def unused(self) -> list[str]:
         """Paths that no table needs any more; see `Table.unused`."""

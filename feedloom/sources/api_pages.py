@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.columns import ColumnOrName
-from feedloom.functions.json_text import parse_document
+from feedloom.functions.json_text import is_complete, parse_document, value_at
 from feedloom.functions.numbers import parse_whole_number
 from feedloom.operators.projection import with_columns_once
 from feedloom.sources.feeds import API_PAGES, Feeds
@@ -25,8 +25,8 @@ def open_pages(pages: DataFrame) -> DataFrame:
     The fault is 'unreadable' unless the body is complete JSON, 'failed' unless it says
     `"Success": true`, and null for a good page.
     """
-    succeeded = F.to_json(F.try_variant_get("answer", "$.Success", "variant")).eqNullSafe("true")
-    fault = F.when(F.isnull("answer"), "unreadable").when(~succeeded, "failed")
+    succeeded = F.to_json(value_at("answer", "$.Success", "variant")).eqNullSafe("true")
+    fault = F.when(~is_complete("answer"), "unreadable").when(~succeeded, "failed")
     parsed = with_columns_once(pages, answer=parse_document("body"))
     return parsed.drop("body").withColumn("fault", fault)
 
@@ -46,12 +46,12 @@ def documents_at(answer: ColumnOrName, path: str) -> Column:
 
     An element that is no object becomes null.
     """
-    return F.try_variant_get(answer, path, "array<map<string, string>>")
+    return value_at(answer, path, "array<map<string, string>>")
 
 
 def stated_total(answer: ColumnOrName) -> Column:
     """The number of records that a listing's page says the whole listing has."""
-    return parse_whole_number(F.try_variant_get(answer, "$.Data.Total", "string"))
+    return parse_whole_number(value_at(answer, "$.Data.Total", "string"))
 
 
 def page_records(pages: DataFrame, path: str) -> DataFrame:

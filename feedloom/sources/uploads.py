@@ -1,104 +1,66 @@
-"""Reading uploaded CSV files and workbooks into rows of text cells, many files at once.
+"""Decoding uploaded files into rows of text cells, each file in the task that read it.
 
 The result has the shape of the `sheet_rows` feed, so the sheet and export loads take it as it is.
-
-Each task decodes its own files. Spark has no workbook reader, and its CSV reader needs a fixed
-number of columns and rewrites line breaks inside cells.
 """
 
-import csv
-import io
-import posixpath
-import re
-import sys
-import zipfile
-import zlib
 from collections.abc import Callable, Iterator
-from functools import partial
 from itertools import batched
-from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.functions.text import WHITE_SPACE
 from feedloom.functions.times import wall_clock
 from feedloom.sinks.files import Folder
 from feedloom.sources.feeds import SHEET_ROWS
-
-# The decoders travel with the job, so the executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from feedloom.sources.sheets import FILE, HEADER_ROW
 
 NumberedRows = Iterator[tuple[int, list[str | None]]]
 
+ERROR_ROW = 0
 ROWS_PER_BATCH = 10_000
 
-_DAMAGE = (
-    csv.Error,
-    zipfile.BadZipFile,
-    zlib.error,
-    ElementTree.ParseError,
-    EOFError,
-    LookupError,
-    ValueError,
-)
-_RELATION_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
-_ESCAPED_CHARACTER = re.compile("_x([0-9A-Fa-f]{4})_")
 
+def upload_identity(spark: SparkSession, folder: str) -> list[Column]:
+    """For a scan of `folder`: `file_path` relative to it, and the upload time as `fetched_at`."""
+    # Spark reports paths as URIs, in which a plus sign stands for itself.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    start = len(Folder(spark, folder).full_path()) + len("/") + 1
+    return [
+        F.substr(path, F.lit(start)).alias("file_path"),
+        wall_clock("_metadata.file_modification_time").alias("fetched_at"),
+    ]
 
-def list_uploads(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The files under `folder` whose names match the glob `pattern`, with their `content`.
 
-    `file_path` is relative to the folder, and `fetched_at` is the local time of the upload.
-    """
+def list_uploads(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The files under `folder` that match the glob `pattern`, with `length` and `content`."""
     files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    return files.select(
-        F.substr("path", F.lit(len(Folder(spark, folder).full_path()) + 2)).alias("file_path"),
-        wall_clock("modificationTime").alias("fetched_at"),
-        "content",
-    )
-
-
-def read_delimited(files: DataFrame, delimiter: str = ",") -> DataFrame:
-    """The records of UTF-8 CSV files, header included, exactly as they were written.
-
-    Blank records are skipped, and `row_no` counts the others. Trailing empty cells are removed.
-    """
-    return _decode(files, partial(_delimited_rows, delimiter=delimiter))
-
-
-def read_workbooks(files: DataFrame) -> DataFrame:
-    """The rows of each .xlsx file's first sheet, under the sheet's own row numbers.
-
-    Empty cells are null. Numbers, and dates stored as day numbers, keep their stored spelling.
-    """
-    return _decode(files, _workbook_rows)
+    return files.select(*upload_identity(spark, folder), "length", "content")
 
 
-def _decode(files: DataFrame, rows_of: Callable[[bytes], NumberedRows]) -> DataFrame:
-    """Apply `rows_of` to every file's content.
+def decode_uploads(
+    files: DataFrame, rows_of: Callable[[bytes], NumberedRows], damage: tuple[type[Exception], ...]
+) -> DataFrame:
+    """Apply `rows_of` to every file's content. It raises one of `damage` for a broken file.
 
-    A damaged file does not stop the others. It gets a row 0 whose only cell is the error, and it
+    Such a file does not stop the others. It gets a row 0 whose only cell is the error, and it
     loses its header, so that a load rejects it whole instead of taking its first part.
     """
 
     def guarded(content: bytes) -> NumberedRows:
         header = []
         try:
-            for row in rows_of(content):
-                if row[0] == 1:
-                    header = [row]
+            for number, cells in rows_of(content):
+                if number == HEADER_ROW:
+                    header = [(number, cells)]
                 else:
-                    yield row
-        except _DAMAGE as error:
-            header = [(0, [f"{type(error).__name__}: {error}"])]
+                    yield number, cells
+        except damage as error:
+            header = [(ERROR_ROW, [f"{type(error).__name__}: {error}"])]
         yield from header
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names = batch.select(["file_path", "fetched_at"])
             rows = (
                 (index, *row)
                 for index, content in enumerate(batch["content"])
@@ -107,74 +69,10 @@ def _decode(files: DataFrame, rows_of: Callable[[bytes], NumberedRows]) -> DataF
             for chunk in batched(rows, ROWS_PER_BATCH):
                 indexes, numbers, cells = zip(*chunk)
                 yield (
-                    names.take(list(indexes))
+                    batch.select(FILE)
+                    .take(list(indexes))
                     .append_column("row_no", pa.array(numbers, pa.int32()))
                     .append_column("cells", pa.array(cells, pa.list_(pa.string())))
                 )
 
-    return files.select("file_path", "fetched_at", "content").mapInArrow(decode, SHEET_ROWS.ddl)
-
-
-def _delimited_rows(content: bytes, delimiter: str) -> NumberedRows:
-    csv.field_size_limit(sys.maxsize)
-    text = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")
-    records = csv.reader(text, delimiter=delimiter, strict=True)
-    filled = (cells for cells in records if "".join(cells).strip(WHITE_SPACE))
-    for number, cells in enumerate(filled, start=1):
-        while not cells[-1]:
-            cells.pop()
-        yield number, cells
-
-
-def _elements(book: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
-    """The elements of one kind in a part of the workbook, held in memory one at a time."""
-    with book.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.rpartition("}")[2] == tag:
-                yield element
-                element.clear()
-
-
-def _rich_text(element: ElementTree.Element) -> str:
-    runs = element.findall("{*}t") + element.findall("{*}r/{*}t")
-    text = "".join(run.text or "" for run in runs)
-    return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)
-
-
-def _cell_text(cell: ElementTree.Element, shared: list[str]) -> str | None:
-    if (inline := cell.find("{*}is")) is not None:
-        return _rich_text(inline)
-    value = cell.findtext("{*}v")
-    if value and cell.get("t") == "s":
-        return shared[int(value)]
-    if value and cell.get("t") == "b":
-        return "TRUE" if value == "1" else "FALSE"
-    return value
-
-
-def _column_number(address: str) -> int:
-    """1 for 'A7' and 28 for 'AB7'; 0 for a cell that gives no address."""
-    letters = address.rstrip("0123456789")
-    if len(letters) > 3:
-        raise ValueError(f"{address} lies outside any sheet")
-    return sum((ord(letter) - ord("A") + 1) * 26**i for i, letter in enumerate(reversed(letters)))
-
-
-def _workbook_rows(content: bytes) -> NumberedRows:
-    with zipfile.ZipFile(io.BytesIO(content)) as book:
-        parts = {
-            relation.get("Id"): posixpath.join("xl", relation.get("Target", "")).lstrip("/")
-            for relation in _elements(book, "xl/_rels/workbook.xml.rels", "Relationship")
-        }
-        sheets = [sheet.get(_RELATION_ID) for sheet in _elements(book, "xl/workbook.xml", "sheet")]
-        shared = []
-        if "xl/sharedStrings.xml" in book.namelist():
-            shared = [_rich_text(item) for item in _elements(book, "xl/sharedStrings.xml", "si")]
-        number = 0
-        for row in _elements(book, parts[sheets[0]], "row"):
-            number = int(row.get("r", number + 1))
-            cells: list[str | None] = []
-            for cell in row.findall("{*}c"):
-                cells += [None] * (_column_number(cell.get("r", "")) - 1 - len(cells))
-                cells.append(_cell_text(cell, shared))
-            yield number, cells
+    return files.select(*FILE, "content").mapInArrow(decode, SHEET_ROWS.ddl)

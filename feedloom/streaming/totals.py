@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.functions.numbers import or_zero
-from feedloom.functions.times import HOUR, floor_time, parse_before_offset, parse_local
+from feedloom.functions.times import HOUR, floor_time, parse_before_offset, parse_local_seconds
 from feedloom.operators.dedupe import DELIVERY_ORDER
 from feedloom.operators.folds import Distinct, Newest, Summed
 from feedloom.operators.joins import drop_matching
@@ -95,7 +95,7 @@ def read_branch_revenue(warehouse: Warehouse) -> DataFrame:
 
 def add_checkin_lines(warehouse: Warehouse, batch: DataFrame) -> None:
     """Update the hourly counts with the check-ins and people that the lines bring anew."""
-    counted = warehouse.keyed("state/hourly_checkins_seen", Distinct(Checkins.keys))
+    counted = warehouse.keyed("state/checkins_seen", Distinct(Checkins.keys), "checkin_datetime")
     checkins = materialize(good_checkins(batch).select(*Checkins.keys).distinct())
     known = _counted_since(counted, checkins, "checkin_datetime")
     fresh = drop_matching(checkins, known)
@@ -118,9 +118,9 @@ def read_hourly_checkins(warehouse: Warehouse) -> DataFrame:
 def add_messages(warehouse: Warehouse, batch: DataFrame) -> None:
     """Update the sessions: a new message starts one, extends one or joins two."""
     message = Distinct(["conversation_id", "message_id", "inserted_at"])
-    counted = warehouse.keyed("state/chat_sessions_seen", message)
+    counted = warehouse.keyed("state/messages_seen", message, "inserted_at")
     sessions = warehouse.keyed("curated/chat_sessions", _SESSIONS)
-    timed = with_columns_once(batch, inserted_at=floor_time(parse_local("inserted_at")))
+    timed = with_columns_once(batch, inserted_at=parse_local_seconds("inserted_at"))
     messages = timed.where("inserted_at IS NOT NULL").select(*message.keys)
     known = _counted_since(counted, messages, "inserted_at")
     fresh = materialize(drop_matching(messages.distinct(), known))

@@ -48,7 +48,9 @@ def start_drop_folder(streams: Streams) -> StreamingQuery:
 
     def take(batch: DataFrame) -> None:
         files = check_drop_folder(streams.warehouse, batch)
-        loads = (partial(_upsert, streams, export(files), SHEET_ROWS, batch) for export in EXPORTS)
+        accepted = files.where("status = 'Success'").agg(F.collect_set("entity")).first()[0]
+        exports = [export(files) for export in EXPORTS if export.folder in accepted]
+        loads = (partial(_upsert, streams, export, SHEET_ROWS, batch) for export in exports)
         run_together(batch.sparkSession, *loads)
 
     return streams.start("drop_folder", streams.source(SHEET_ROWS), take)

@@ -14,8 +14,7 @@ from feedloom.functions.times import (
     HOUR,
     SECOND,
     days_between,
-    floor_time,
-    parse_local,
+    parse_local_seconds,
     seconds_between,
     to_instant,
     wall_clock,
@@ -48,7 +47,7 @@ def start_message_log(streams: Streams, lateness: timedelta = DAY) -> StreamingQ
     A message is forgotten when no run can look back to it any more.
     """
     timed = with_columns_once(
-        streams.source(CHAT_MESSAGES), inserted_at=floor_time(parse_local("inserted_at"))
+        streams.source(CHAT_MESSAGES), inserted_at=parse_local_seconds("inserted_at")
     )
     memory = (MESSAGE_LOOKBACK_DAYS + 1) * DAY + lateness
     new_messages = (

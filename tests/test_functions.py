@@ -98,6 +98,8 @@ def test_time_text(check):
     valid = {"2025-03-09T02:30:00.5": in_a_daylight_saving_gap}
     suffixed = "2025-03-09T02:30:00.5+07:00"
     check(times.parse_local, dict.fromkeys([*invalid, suffixed]) | valid)
+    cut = dict.fromkeys(valid, datetime(2025, 3, 9, 2, 30))
+    check(times.parse_local_seconds, dict.fromkeys([*invalid, suffixed]) | cut)
     check(times.parse_before_offset, valid | {suffixed: in_a_daylight_saving_gap})
 
 
@@ -197,7 +199,7 @@ BROKEN_JSON = [
 
 def test_only_one_complete_json_value_is_read(check):
     check(
-        lambda value: F.to_json(json_text.parse_document(value)),
+        lambda value: json_text.value_at(json_text.parse_document(value), "$", "string"),
         dict.fromkeys(BROKEN_JSON) | {' {"a": null} ': '{"a":null}', "[1]": "[1]"},
     )
     check(

@@ -86,7 +86,7 @@ def test_a_saved_topic_model_reads_whole_texts_of_customers_only(spark, warehous
     def features(*rows):
         schema = "conversation_id string, sender map<string,string>, original_message string"
         messages = spark.createDataFrame(rows, schema)
-        return topics.conversation_features(messages, messages)
+        return topics.conversation_features(messages.select("conversation_id").distinct(), messages)
 
     # Made-up chat turns.
     taught = features(("1", None, "giá bao nhiêu"), ("2", None, "khi nào giao"))

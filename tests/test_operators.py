@@ -92,16 +92,18 @@ def test_scans_cross_slices_like_a_plain_window(spark, like_a_cluster):
     data = [(at, skewed_key(dice), at if dice.random() < 0.01 else None) for at in range(900)]
     rows = spark.createDataFrame(dice.sample(data, len(data)), "at int, key string, mark int")
     ordered = OrderedGroups.of(rows, ["key"], ["at"])
-    scanned = ordered.scan("number", previous={"before": "mark"}, following={"after": "mark"})
+    scanned = ordered.scan(
+        number="n", running={"sum": "mark"}, previous={"back": "mark"}, following={"next": "mark"}
+    )
 
     def by_hand(at, key):
         earlier = [mark for other, k, mark in data if k == key and other < at]
         later = [mark for other, k, mark in data if k == key and other > at and mark is not None]
         before = max((mark for mark in earlier if mark is not None), default=None)
-        return at, len(earlier) + 1, before, min(later, default=None)
+        return at, len(earlier) + 1, sum(filter(None, earlier)), before, min(later, default=None)
 
     expected = [by_hand(at, key) for at, key, _ in data]
-    assert tuples(scanned.rows, "at", "number", "before", "after") == expected
+    assert tuples(scanned.rows, "at", "n", "sum", "back", "next") == expected
     assert ordered.sliced.where("key = 'hot'").select("_slice").distinct().count() >= 4
 
 

@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedloom.sources import sheets
+from feedloom.sources.delimited import read_delimited
 from feedloom.sources.feeds import CRM_OBJECTS, SHEET_ROWS, Feeds
 from feedloom.sources.landing import LandingZone
-from feedloom.sources.uploads import list_uploads, read_delimited, read_workbooks
+from feedloom.sources.uploads import list_uploads
+from feedloom.sources.workbooks import read_workbooks
 from tests.comparing import tuples
 from tests.made_up import april, delivery, sheet, write_workbook
 
@@ -43,23 +45,38 @@ def test_landing_a_day_again_replaces_only_that_day(spark, feeds_of, tmp_path):
     assert zone.read(kind="tickets").isEmpty()
 
 
-@pytest.mark.parametrize(("line_end", "encoding"), [("\n", "utf-8"), ("\r\n", "utf-8-sig")])
-def test_csv_cells_survive_whatever_they_hold(spark, tmp_path, line_end, encoding):
+@pytest.mark.parametrize("whole_up_to", [1 << 20, 100], ids=["whole", "split"])
+def test_csv_cells_survive_whatever_they_hold(spark, spark_settings, tmp_path, whole_up_to):
+    spark_settings(
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.files.maxPartitionBytes": "10000",
+        }
+    )
     dice = random.Random(1)
-    pieces = ["007", "+84", '"', ",", "\n", "\r", "\r\n", " ", "\\", "\0", "#", "đ", "🌸", "\u2028"]
-    rows = [["header"], ["x" * 300_000, *["wide"] * 900]]
-    for _ in range(900):
+    pieces = ["007", "+84", *'",\n\r \\\0#đ🌸\u2028', "\r\n"]
+    rows = [["header"], ["x" * 140_000, "many\nlines\n" * 3000, '"' * 9000, *["wide"] * 5000]]
+    for _ in range(3000):
         rows.append(["".join(dice.choices(pieces, k=dice.randrange(4))) for _ in range(3)])
+    files = {"khách hàng/a+b%.csv": ("\n", "utf-8"), "windows.csv": ("\r\n", "utf-8-sig")}
     (tmp_path / "khách hàng").mkdir()
-    with open(tmp_path / "khách hàng" / "a b%.csv", "w", newline="", encoding=encoding) as file:
-        csv.writer(file, lineterminator=line_end).writerows(rows)
+    for name, (line_end, encoding) in files.items():
+        with open(tmp_path / name, "w", newline="", encoding=encoding) as file:
+            csv.writer(file, lineterminator=line_end).writerows(rows)
+    (tmp_path / "z.csv").write_text("tiny")
 
     filled = [row for row in rows if "".join(row).strip()]
     trimmed = [row[: max(i for i, cell in enumerate(row, 1) if cell)] for row in filled]
-    records = read_delimited(list_uploads(spark, str(tmp_path), "*.csv"))
-    assert tuples(records, "file_path", "row_no", "cells") == [
-        ("khách hàng/a b%.csv", number, cells) for number, cells in enumerate(trimmed, 1)
-    ]
+    expected = [(name, *record) for name in files for record in enumerate(trimmed, 1)]
+    records = read_delimited(spark, str(tmp_path), max_whole_file_bytes=whole_up_to)
+    assert tuples(records, "file_path", "row_no", "cells") == [*expected, ("z.csv", 1, ["tiny"])]
+
+
+def test_a_broken_quote_is_never_read_as_data(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('h;i\n"open;1\n2;3\n')
+    assert tuples(read_delimited(spark, str(tmp_path), delimiter=";"), "row_no") == [(0,)]
+    with pytest.raises(Exception, match="a.csv has a malformed record at line 2"):
+        read_delimited(spark, str(tmp_path), delimiter=";", max_whole_file_bytes=1).collect()
 
 
 def test_workbook_cells_of_every_kind(spark, tmp_path):

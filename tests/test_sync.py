@@ -5,6 +5,7 @@ All records are made up for these tests.
 
 from dataclasses import astuple, replace
 from datetime import date, timedelta
+from functools import partial
 from hashlib import blake2b
 
 import pytest
@@ -18,8 +19,9 @@ from feedloom.plans.history import track_invoice_history
 from feedloom.plans.shop_sql import DETAIL_QUEUE, INVOICE_PERIODS
 from feedloom.plans.sync import Run, Stages, read_rejected, sync
 from feedloom.plans.work_queue import track_detail_queue
+from feedloom.session import run_together
 from feedloom.sinks.keyed import KeyedTable
-from feedloom.sources.feeds import API_PAGES, CHAT_CUSTOMERS, SHOP_INVOICES, Feeds
+from feedloom.sources.feeds import API_PAGES, CHAT_CUSTOMERS, CHECKIN_LINES, SHOP_INVOICES, Feeds
 from feedloom.windows import TimeWindow, local_now
 from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, run_duckdb, tuples
 from tests.made_up import april, delivery, sheet
@@ -36,9 +38,21 @@ def stop_at_the_load(*_):
     raise InterruptedError("stopped")
 
 
-@pytest.mark.parametrize(
-    "kind",
-    [
+def test_overlapping_loads_out_of_order_equal_one_load(spark, odd_dir, warehouse):
+    feeds = Feeds(spark, odd_dir)
+
+    def check(entity):
+        for window in (LATE, EARLY):
+            sync(Run(feeds.during(window), warehouse), entity)
+        expected = sorted(map(repr, entity.compute(feeds).collect()))
+        assert sorted(map(repr, entity.read(warehouse).collect())) == expected, entity.name
+
+        version = entity.table(warehouse).table.current()
+        again = sync(Run(feeds, warehouse), entity)
+        assert (again.inserted, again.updated, again.unchanged) == (0, 0, len(expected)), again
+        assert entity.table(warehouse).table.current() == version, entity.name
+
+    kinds = [
         shop.InvoiceDetails,
         shop.InventoryItems,
         accounting.SupplyGoods,
@@ -48,21 +62,11 @@ def stop_at_the_load(*_):
         crm.Tickets,
         chat.Conversations,
         chat.Messages,
+        chat.Users,
         sheets.SatisfactionAnswers,
         spa.SpaOrders,
-    ],
-)
-def test_overlapping_loads_out_of_order_equal_one_load(spark, odd_dir, warehouse, kind):
-    feeds, entity = Feeds(spark, odd_dir), kind()
-    for window in (LATE, EARLY):
-        sync(Run(feeds.during(window), warehouse), entity)
-    expected = entity.compute(feeds).collect()
-    assert sorted(map(repr, entity.read(warehouse).collect())) == sorted(map(repr, expected))
-
-    version = entity.table(warehouse).table.current()
-    again = sync(Run(feeds, warehouse), entity)
-    assert (again.inserted, again.updated, again.unchanged) == (0, 0, len(expected))
-    assert entity.table(warehouse).table.current() == version
+    ]
+    run_together(spark, *(partial(check, kind()) for kind in kinds))
 
 
 def test_entities_give_the_columns_that_they_declare(spark, empty_dir):
@@ -93,6 +97,7 @@ def test_each_stage_can_run_on_its_own(feeds_of, warehouse):
     assert only("extract", feeds_of(shop_invoices=[invoice(1, 1, "a")])).extracted_rows == 1
     assert only("load", feeds_of()).inserted == 0
     assert only("transform", feeds_of()).staged_rows == 1
+    assert only("transform", feeds_of()).staged_rows == 0
     assert not warehouse.table("curated/invoices").exists()
     assert only("load", feeds_of()).inserted == 1
 
@@ -181,6 +186,18 @@ def test_patches_keep_absent_fields_and_faulty_pages_are_reported(feeds_of, ware
     assert tuples(faults, "seq", "fault") == [(2, "unreadable"), (3, "failed")]
 
 
+def test_bad_lines_are_counted_and_quarantined_once(feeds_of, warehouse):
+    good = '{"FaceId": 1, "FacePersonId": "p", "CheckinTimeStr": "30/04/2025 08:00:00"}'
+    texts = [good, good[:-1], " ", good.replace("30/", "31/")]
+    lines = [delivery(seq, april(30), line_text=text) for seq, text in enumerate(texts)]
+    landed = feeds_of(checkin_lines=lines * 2).read(CHECKIN_LINES)
+    attendance.quarantine_lines(warehouse, landed)
+    result = attendance.quarantine_lines(warehouse, landed)
+    assert (result.good, result.bad) == (2, 6)
+    reasons = tuples(result.quarantine, "seq", "reason")
+    assert reasons == [(1, "corrupt"), (2, "blank"), (3, "checkin_time")]
+
+
 def test_a_failed_file_is_reported_and_stops_no_other(feeds_of, warehouse, caplog):
     header = list(spa.SpaPayments.headers)
     files = [
