@@ -11,6 +11,7 @@ from inspect import signature
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.models import demand, leads, segments, topics
+from feedloom.operators.projection import MissingColumnsError
 from feedloom.plans.accounting import sync_accounting
 from feedloom.plans.attendance import sync_attendance
 from feedloom.plans.catalog import ENTITIES, run_sql, sync_daily
@@ -40,7 +41,7 @@ from feedloom.sinks.warehouse import Warehouse
 from feedloom.sources.feeds import SHEET_ROWS, Feeds
 from feedloom.sources.uploads import list_uploads
 from feedloom.sources.workbooks import read_workbooks
-from feedloom.streaming import totals, upserts, watermarked
+from feedloom.streaming import detail_matches, message_log, totals, upserts
 from feedloom.streaming.runner import Streams
 from feedloom.windows import TimeWindow, local_now
 
@@ -57,8 +58,8 @@ STREAMS = {
     "invoices": upserts.start_invoices,
     "inventory": upserts.start_inventory,
     "drop-folder": upserts.start_drop_folder,
-    "message-log": watermarked.start_message_log,
-    "detail-matches": watermarked.start_detail_matches,
+    "message-log": message_log.start_message_log,
+    "detail-matches": detail_matches.start_detail_matches,
     "branch-revenue": totals.start_branch_revenue,
     "hourly-checkins": totals.start_hourly_checkins,
     "chat-sessions": totals.start_chat_sessions,
@@ -163,8 +164,6 @@ def _deliver(rows: DataFrame, arguments: Arguments) -> None:
 
 def _sync(spark: SparkSession, arguments: Arguments) -> None:
     """Extract, transform and load one source system, and print a JSON line per table."""
-    if arguments.resume and not arguments.run_id:
-        raise SystemExit("--resume needs the --run-id of the run that stopped")
     stages: dict[str, Stages] = {}
     for tables, stage in arguments.skip:
         for table in tables:
@@ -303,9 +302,27 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _contradiction(options: dict) -> str | None:
+    """What is wrong with options that are each valid alone, if anything."""
+    start, end = options.get("start_date"), options.get("end_date")
+    if start and end and start > end:
+        return "the start date lies after the end date"
+    if end and (options.get("day") or options.get("hour")):
+        return "--end-date does not go with --day or --hour"
+    if options.get("resume") and not options["run_id"]:
+        return "--resume needs the --run-id of the run that stopped"
+    return None
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that `argv`, or the process's own arguments, name."""
-    arguments = _parser().parse_args(argv)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    if problem := _contradiction(vars(arguments)):
+        parser.error(problem)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("feedloom").setLevel(logging.INFO)
-    arguments.handler(SparkSession.getActiveSession() or build_session(), arguments)
+    try:
+        arguments.handler(SparkSession.getActiveSession() or build_session(), arguments)
+    except (FileNotFoundError, MissingColumnsError) as error:
+        raise SystemExit(f"feedloom: {error}") from error

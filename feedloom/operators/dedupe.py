@@ -5,8 +5,9 @@ just its own best row per key, so a key with very many versions never gathers in
 columns that the caller does not use are still pruned from the scan.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,3 +38,18 @@ def latest_per_key(
 def each_delivery_once(rows: DataFrame) -> DataFrame:
     """Drop the copies that a delivery leaves when it lands more than once."""
     return first_per_key(rows, ["seq"], ["fetched_at"])
+
+
+def drop_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies among rows that a task reads together, without a shuffle.
+
+    On a stream, `dropDuplicates` does nothing of the kind before it shuffles, so all copies of a
+    much-repeated row would go to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

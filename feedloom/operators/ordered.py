@@ -59,6 +59,11 @@ class OrderedGroups:
         """The rows, with the columns that scans have added."""
         return self.sliced.drop(_SLICE, _PLACE)
 
+    def in_slices(self, name: str) -> DataFrame:
+        """The rows, partitioned by group and by their slice's number in the column `name`."""
+        numbered = self.sliced.withColumnRenamed(_SLICE, name).drop(_PLACE)
+        return numbered.repartition(*self.keys, name)
+
     def where(self, condition: Column) -> Self:
         """Keep some rows, still in order, so that another scan sees only those."""
         return replace(self, sliced=self.sliced.where(condition))

@@ -69,7 +69,7 @@ class Listing(Entity):
         self.set_aside(run, extracted)
         stored = run.warehouse.keyed(f"state/{self.name}_documents", self.documents)
         touched = stored.upsert_and_reread(self._patches(extracted), self.keys)
-        return self._derive(touched, stored.table.current().number)
+        return self._derive(touched, stored.current().number)
 
     @abstractmethod
     def states(self, documents: DataFrame) -> DataFrame:

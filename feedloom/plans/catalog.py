@@ -76,17 +76,23 @@ def daily_sync_run(spark: SparkSession, feed_dir: str) -> DataFrame:
 def run_sql(
     warehouse: Warehouse, statement: str, parameters: Mapping[str, object] | None = None
 ) -> DataFrame:
-    """Run Spark SQL in which each curated table is the view `curated_<name>`.
+    """Run a Spark SQL query in which each curated table goes by the name `curated_<name>`.
 
-    `parameters` fill `:name` markers. A table that has not been loaded yet is empty. A statement
-    that fails raises.
+    `parameters` fill `:name` markers. A table that has not been loaded yet is empty. A query that
+    fails raises. The names hold for this query only, so queries on other warehouses can run in
+    the same session at the same time.
     """
-    for entity in ENTITIES:
-        view = VIEW_PREFIX + entity.name
-        # Opening a table lists its files, so tables that the statement cannot mean stay closed.
-        if view in statement.lower():
-            entity().read(warehouse).createOrReplaceTempView(view)
-    return warehouse.spark.sql(statement, dict(parameters or {}))
+    # Opening a table lists its files, so tables that the query cannot mean stay closed.
+    tables = {
+        VIEW_PREFIX + entity.name: entity().read(warehouse)
+        for entity in ENTITIES
+        if VIEW_PREFIX + entity.name in statement.lower()
+    }
+    if tables:
+        definitions = ", ".join(f"{name} AS (TABLE {{{name}}})" for name in tables)
+        query = statement.rstrip("; \t\r\n").replace("{", "{{").replace("}", "}}")
+        statement = f"WITH {definitions} ({query}\n)"
+    return warehouse.spark.sql(statement, dict(parameters or {}), **tables)
 
 
 def curated_sql(

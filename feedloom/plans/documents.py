@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.operators.dedupe import DELIVERY_ORDER, each_delivery_once
 from feedloom.operators.folds import VERSION, Newest
 from feedloom.operators.ordered import OrderedGroups
+from feedloom.operators.projection import stack
 from feedloom.sinks.warehouse import Warehouse
 from feedloom.sources.feeds import CRM_OBJECTS, Feeds
 
@@ -30,14 +31,21 @@ class DocumentStore:
         An entry sets its property even to null, and an absent key leaves it alone. A write that
         is not newer than the stored one is ignored, so loading anything again changes nothing.
         """
-        entries = each_delivery_once(deliveries).select(
-            *self._keys, *DELIVERY_ORDER, F.explode(properties).alias("property", "value")
+        patches = each_delivery_once(deliveries).select(*self._keys, *DELIVERY_ORDER, properties)
+        slices = OrderedGroups.of(patches, self._keys, DELIVERY_ORDER).in_slices("slice")
+        key = list(self._fold.keys)
+        writes = (
+            self._fold.stamp(slices, *DELIVERY_ORDER)
+            .select("*", F.explode(properties).alias("property", "value"))
+            .selectExpr(*key, "slice", "value", VERSION, "1L AS writes", "0L AS changes")
         )
-        writes = self._fold.stamp(entries, *DELIVERY_ORDER).selectExpr(
-            *self._fold.keys, "value", VERSION, "1L AS writes", "0L AS changes"
-        )
-        stored = self._table.lookup(writes.select(*self._fold.keys), writes.schema)
-        return self._table.upsert_distinct(self._continued(stored, writes))
+        stored = self._table.lookup(writes.select(*key), writes.drop("slice").schema)
+        known = stored.select(*key, F.col(VERSION).alias("known"))
+        newer = writes.join(known, key, "left").where(f"known IS NULL OR {VERSION} > known")
+        # A document with very many deliveries spans many slices, and only their summaries meet.
+        per_slice = _chain(newer.withColumn("first_value", F.col("value")), [*key, "slice"])
+        continued = _chain(stack([stored, per_slice]), key)
+        return self._table.upsert_distinct(continued.drop("first_value"))
 
     def read(self) -> DataFrame:
         """All properties of all documents."""
@@ -49,25 +57,21 @@ class DocumentStore:
         set_at = F.col(VERSION)["fetched_at"].alias("set_at")
         return stored.select(*self._fold.keys, "value", set_at, "writes", "changes")
 
-    def _continued(self, stored: DataFrame, writes: DataFrame) -> DataFrame:
-        """The stored rows carried on by the writes that come after them."""
-        timeline = stored.withColumn("is_stored", F.lit(True)).unionByName(
-            writes, allowMissingColumns=True
-        )
-        neighboured = OrderedGroups.of(timeline, self._fold.keys, [VERSION, "is_stored"]).scan(
-            previous={"before": F.struct("value")}, following={"outdated": "is_stored"}
-        )
-        changed = F.isnull("is_stored") & (F.struct("value") != F.col("before"))
-        return (
-            neighboured.rows.where("outdated IS NULL")
-            .groupBy(*self._fold.keys)
-            .agg(
-                F.max_by("value", VERSION).alias("value"),
-                F.max(VERSION).alias(VERSION),
-                F.sum("writes").alias("writes"),
-                (F.sum("changes") + F.count_if(changed)).alias("changes"),
-            )
+
+def _chain(stretches: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Join a group's consecutive stretches of writes, each from `first_value` to `value`."""
+    before = F.lag(F.struct("value")).over(Window.partitionBy(*group).orderBy(VERSION))
+    return (
+        stretches.withColumn("breaks", before != F.struct("first_value"))
+        .groupBy(*group)
+        .agg(
+            F.min_by("first_value", VERSION).alias("first_value"),
+            F.max_by("value", VERSION).alias("value"),
+            F.max(VERSION).alias(VERSION),
+            F.sum("writes").alias("writes"),
+            (F.sum("changes") + F.count_if("breaks")).alias("changes"),
         )
+    )
 
 
 def track_crm_documents(feeds: Feeds, warehouse: Warehouse) -> DocumentStore:

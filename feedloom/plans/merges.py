@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feedloom.operators.merge import ACTION, MergeRules, NullKeys
 from feedloom.operators.projection import stack_tagged
 from feedloom.plans.sheets import SheetEntity, check_files
-from feedloom.session import run_together
+from feedloom.session import materialize, run_together
 from feedloom.sinks.merging import merge_into
 from feedloom.sinks.table import Table
 from feedloom.sinks.warehouse import Warehouse
@@ -25,33 +25,28 @@ def merge_file_strictly(table: Table, entity: SheetEntity, rows: DataFrame) -> D
     return merge_into(table, source, MergeRules(entity.keys, null_keys=NullKeys.NULL_SAFE))
 
 
-def merge_line_keys(
-    warehouse: Warehouse, answers: DataFrame, load_no: int, policy: NullKeys
-) -> DataFrame:
-    """Merge the (invoice, sku) pairs of detail answers into the table kept under `policy`.
-
-    Lines without a sku are what makes the policy matter. Returns the whole table.
-    """
-    pairs = (
+def line_keys(answers: DataFrame, load_no: int) -> DataFrame:
+    """The (invoice, sku) pairs in a load of detail answers, and when each was last seen."""
+    return (
         answers.select("invoice_id", "fetched_at", F.explode("invoice_details.sku").alias("sku"))
         .groupBy("invoice_id", "sku")
         .agg(F.lit(load_no).alias("load_no"), F.max("fetched_at").alias("last_seen_at"))
     )
-    merged = merge_into(
-        warehouse.table(f"curated/line_keys_{policy}"),
-        pairs,
-        MergeRules(["invoice_id", "sku"], null_keys=policy),
-        rejected=warehouse.table("audit/line_keys_rejected"),
-    )
-    return merged.drop(ACTION)
 
 
 def compare_null_key_policies(warehouse: Warehouse, loads: Sequence[DataFrame]) -> DataFrame:
-    """The tables that the same loads of detail answers leave under each `policy`, stacked."""
+    """The tables that the same loads of detail answers leave under each `policy`, stacked.
+
+    They differ only in the lines without a sku. Those that are rejected go to the audit table.
+    """
+    sources = [materialize(line_keys(load, number)) for number, load in enumerate(loads, start=1)]
+    rejected = warehouse.table("audit/line_keys_rejected")
 
     def merge_all(policy: NullKeys) -> DataFrame:
-        tables = [merge_line_keys(warehouse, load, no, policy) for no, load in enumerate(loads, 1)]
-        return tables[-1]
+        table = warehouse.table(f"curated/line_keys_{policy}")
+        rules = MergeRules(["invoice_id", "sku"], null_keys=policy)
+        states = [merge_into(table, source, rules, rejected) for source in sources]
+        return states[-1].drop(ACTION)
 
     results = run_together(warehouse.spark, *(partial(merge_all, policy) for policy in NullKeys))
     return stack_tagged("policy", {p.value: table for p, table in zip(NullKeys, results)})

@@ -161,7 +161,7 @@ def record_outcomes(warehouse: Warehouse, name: str, checked_files: DataFrame) -
     """Store checked files in `audit/<name>_files`, log the failures, and return what was stored."""
     fold = Newest(FILE)
     audit = warehouse.keyed(f"audit/{name}_files", fold)
-    check_no = F.lit(audit.table.current().number).alias("check_no")
+    check_no = F.lit(audit.current().number).alias("check_no")
     stored = audit.upsert_and_reread(fold.stamp(checked_files, check_no), FILE).drop(*fold.stamps)
     for failed in stored.where("status = 'Fail'").orderBy(*FILE).take(LOGGED_FAILURES):
         log.warning("%s of %s rejected: bad %s", failed.file_path, failed.fetched_at, failed.reason)

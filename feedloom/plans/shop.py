@@ -47,7 +47,7 @@ class Invoices(Entity):
 class InvoiceDetails(Entity):
     """Invoice lines, one per sku. An answer without lines leaves one line whose sku is null.
 
-    If `known_invoices` is given, answers for other invoice ids are not taken. The stored lines are
+    If a frame of `known_invoices` ids is given, other answers are not taken. The stored lines are
     also what marks an invoice as done; see `invoices_awaiting_lines`.
     """
 
@@ -65,7 +65,7 @@ class InvoiceDetails(Entity):
         answers = feeds.read(SHOP_INVOICE_DETAILS)
         if self.known_invoices is None:
             return answers
-        return keep_matching(answers, self.known_invoices.select("invoice_id"))
+        return keep_matching(answers, self.known_invoices)
 
     def transform(self, extracted: DataFrame, feeds: Feeds) -> DataFrame:
         lines = flatten(extracted, "invoice_details")
@@ -130,7 +130,11 @@ def sync_shop(run: Run, last_sync: datetime | None = None) -> list[SyncReport]:
 
     def invoices_then_details() -> list[SyncReport]:
         invoices = sync(run, Invoices())
-        return [invoices, sync(run, InvoiceDetails(Invoices().read(run.warehouse)))]
+        known = Invoices().read(run.warehouse).select("invoice_id")
+        if not run.stages_of(InvoiceDetails.name).load:
+            # By the time these lines are loaded, this run's invoices will have been too.
+            known = known.union(Invoices().extract(run.feeds).select("invoice_id"))
+        return [invoices, sync(run, InvoiceDetails(known))]
 
     documents, inventory = run_together(
         run.feeds.spark, invoices_then_details, lambda: [sync(run, InventoryItems(last_sync))]

@@ -23,7 +23,7 @@ from feedloom.operators.dedupe import DELIVERY_ORDER
 from feedloom.operators.folds import VERSION, Newest
 from feedloom.session import run_together
 from feedloom.sinks.keyed import KeyedTable
-from feedloom.sinks.staging import ReplacedStaging
+from feedloom.sinks.staging import ReplacedStaging, Staging
 from feedloom.sinks.warehouse import Warehouse
 from feedloom.sources.feeds import Feed, Feeds
 from feedloom.windows import local_now
@@ -61,6 +61,10 @@ class Run:
         """A run over everything in `feed_dir` into a new warehouse in the shared folder."""
         return cls(Feeds(spark, feed_dir), Warehouse.scratch(spark))
 
+    def stages_of(self, name: str) -> Stages:
+        """The switches of one entity."""
+        return self.stages.get(name, Stages())
+
     def reading(self, feed: Feed, rows: DataFrame) -> Self:
         """The same run with `rows` in place of one feed's files."""
         return replace(self, feeds=self.feeds.given(feed, rows))
@@ -85,7 +89,7 @@ class Entity(ABC):
     columns: str
     keys: Sequence[str]
     insert_only: Sequence[str] = ()
-    staging: type[ReplacedStaging] = ReplacedStaging
+    staging: type[Staging] = ReplacedStaging
 
     @abstractmethod
     def extract(self, feeds: Feeds) -> DataFrame:
@@ -128,7 +132,7 @@ class Entity(ABC):
         """Transformed rows cut down to the curated columns and their stamps."""
         return rows.select(*self.schema.names, *self.fold.stamps)
 
-    def staging_of(self, run: Run) -> ReplacedStaging:
+    def staging_of(self, run: Run) -> Staging:
         """Where a run stages this entity."""
         return self.staging(run.warehouse, self.name, self.fold, run.run_id, run.started_at)
 
@@ -153,10 +157,10 @@ class Entity(ABC):
 
 def store_rejected(warehouse: Warehouse, name: str, deliveries: DataFrame) -> int:
     """Keep deliveries that could not be loaded, each once however often it is seen."""
-    table = warehouse.keyed(f"audit/{name}_rejected", _REJECTED)
-    count = table.upsert(_REJECTED.stamp(deliveries, "fetched_at"))
+    audit = f"audit/{name}_rejected"
+    count = warehouse.keyed(audit, _REJECTED).upsert(_REJECTED.stamp(deliveries, "fetched_at"))
     if count:
-        log.warning("%s: %d deliveries set aside in %s", name, count, table.table.folder.path)
+        log.warning("%s: %d deliveries set aside in %s", name, count, audit)
     return count
 
 
@@ -167,32 +171,26 @@ def read_rejected(warehouse: Warehouse, name: str, schema: StructType | str) ->
 
 def sync(run: Run, entity: Entity) -> SyncReport:
     """Bring one curated table up to date. Later stages are skipped when there is nothing new."""
-    stages = run.stages.get(entity.name, Stages())
     staging = entity.staging_of(run)
+    staging.begin()
     report = SyncReport(entity.name)
-    already_staged = run.resume and staging.is_filled_by_this_run()
-    already_loaded = run.resume and entity.table(run.warehouse).table.current().label == run.run_id
-    if not (already_staged or already_loaded):
-        staging.begin()
-        _stage(run, entity, stages, staging, report)
-    if stages.load:
-        staged = None if already_loaded else staging.rows()
-        if staged is not None:
-            _load(run, entity, staged, report)
-        if staged is not None or already_staged:
-            staging.finish()
+    loaded_before = entity.table(run.warehouse).current().label == run.run_id
+    if not (run.resume and (loaded_before or staging.is_filled_by_this_run())):
+        _stage(run, entity, staging, report)
+    if run.stages_of(entity.name).load and (staged := staging.rows()) is not None:
+        _load(run, entity, staged, report)
+        staging.finish()
     log.info("%s", report)
     return report
 
 
-def _stage(
-    run: Run, entity: Entity, stages: Stages, staging: ReplacedStaging, report: SyncReport
-) -> None:
+def _stage(run: Run, entity: Entity, staging: Staging, report: SyncReport) -> None:
     """Extract and transform. Extracted rows are stored only if their transform comes later."""
+    stages = run.stages_of(entity.name)
     held = run.warehouse.table(f"extracted/{entity.name}")
     if not stages.transform:
         if stages.extract:
-            report.extracted_rows = held.write(entity.extract(run.feeds), "replace", run.run_id)
+            report.extracted_rows = held.write(entity.extract(run.feeds))
         return
     if not stages.extract and not held.current().parts:
         return
@@ -213,7 +211,8 @@ def _load(run: Run, entity: Entity, staged: DataFrame, report: SyncReport) -> No
         report.inserted = curated.upsert_distinct(staged, run.run_id)
         return
     effects = Observation()
-    compared = entity.fold.with_effect(staged, curated.lookup(staged.select(*entity.keys))).observe(
+    stored = curated.lookup(staged.select(*entity.keys))
+    compared = entity.fold.with_effect(staged, stored).observe(
         effects,
         F.count_if(F.col("_effect") == "inserted").alias("inserted"),
         F.count_if(F.col("_effect") == "unchanged").alias("unchanged"),

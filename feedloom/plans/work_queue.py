@@ -34,7 +34,7 @@ class DetailQueue:
         """
         news = stack_tagged("event", {"read": reads, "answer": answers}).select(*_EVENT.keys)
         events = self._events.upsert_and_reread(news, ["invoice_id"])
-        update_no = F.lit(self._events.table.current().number).alias("update_no")
+        update_no = F.lit(self._events.current().number).alias("update_no")
         self._queue.upsert_distinct(self._fold.stamp(_statuses(events), update_no))
         pending = self.read().where("status != 'done'")
         self._work_list.write(pending.select("invoice_id", "pending_since"), "replace")

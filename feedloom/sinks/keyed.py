@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from feedloom.operators.folds import Fold
 from feedloom.operators.joins import drop_matching, keep_matching
-from feedloom.sinks.table import Table
+from feedloom.sinks.table import Table, Version
 
 # A day of five-minute loads. More folders than this are slow to list, however small they are.
 MAX_APPENDS = 288
@@ -32,6 +32,10 @@ class KeyedTable:
     fold: Fold
     cluster_by: str | None = None
 
+    def current(self) -> Version:
+        """The table's last completed version."""
+        return self.table.current()
+
     def read(self, if_missing: StructType | str | None = None) -> DataFrame:
         """The current row of every key."""
         version = self.table.current()

@@ -1,5 +1,6 @@
 """Where a sync keeps its rows between transforming and loading them."""
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -34,10 +35,10 @@ class StagedRuns:
 
     table: PartitionedTable
 
-    def stage(self, rows: DataFrame, label: str | None = None) -> int:
+    def stage(self, rows: DataFrame) -> int:
         """Store rows with a `staging_name` and `staged_at`, replacing only those names."""
         named = rows.withColumn("run", F.col("staging_name"))
-        return self.table.replace_partitions(named, ["run"], label)
+        return self.table.replace_partitions(named, ["run"])
 
     def find(self, name: str) -> DataFrame | None:
         """One run's rows; None if it staged nothing or its staging has been removed."""
@@ -63,8 +64,8 @@ class StagedRuns:
 
 
 @dataclass(frozen=True)
-class ReplacedStaging:
-    """One staging table per entity, which every run replaces."""
+class Staging(ABC):
+    """The staging of one entity, as one run sees it."""
 
     warehouse: Warehouse
     entity: str
@@ -72,57 +73,79 @@ class ReplacedStaging:
     run_id: str
     now: datetime
 
-    @property
-    def table(self) -> Table:
-        """The table behind this staging."""
-        return self.warehouse.table(f"staging/{self.entity}")
-
     def begin(self) -> None:
         """Get ready for a run."""
 
+    @abstractmethod
     def is_filled_by_this_run(self) -> bool:
         """Whether an earlier attempt of this run got as far as staging its rows."""
-        return self.table.current().label == self.run_id
 
+    @abstractmethod
     def put(self, rows: DataFrame) -> int:
         """Stage rows that are one per key, and count them."""
-        return self.table.write(rows, "replace", self.run_id)
 
+    @abstractmethod
     def put_nothing(self) -> None:
         """Record that the run found no rows."""
-        self.table.truncate()
 
+    @abstractmethod
     def rows(self) -> DataFrame | None:
-        """What waits to be loaded, one row per key; None if nothing does."""
-        return self.table.read() if self.table.current().parts else None
+        """What this run should load, one row per key; None if there is nothing."""
 
     def finish(self) -> None:
         """Record that the rows are safely in the curated table."""
 
 
-class AppendedStaging(ReplacedStaging):
-    """A staging table that gathers the rows of several runs and is cleared after the merge."""
+class ReplacedStaging(Staging):
+    """One staging table per entity, which every run replaces.
+
+    Only rows that were never loaded, because their run stopped or had its load switched off, stay
+    and are loaded with the next run's. The table carries a run id as its label while any wait.
+    """
+
+    @property
+    def table(self) -> Table:
+        """The table behind this staging."""
+        return self.warehouse.table(f"staging/{self.entity}")
+
+    def is_filled_by_this_run(self) -> bool:
+        return self.table.current().label == self.run_id
 
     def put(self, rows: DataFrame) -> int:
-        return self.table.write(rows, "append", self.run_id)
+        return self.table.write(rows, "append" if self._waiting() else "replace", self.run_id)
 
     def put_nothing(self) -> None:
-        """What earlier runs staged keeps waiting."""
+        if not self._waiting():
+            self.table.truncate()
 
     def rows(self) -> DataFrame | None:
-        staged = super().rows()
-        return self.fold.combine(staged) if len(self.table.current().parts) > 1 else staged
+        batches = self._waiting()
+        if not batches:
+            return None
+        return self.table.read() if batches == 1 else self.fold.combine(self.table.read())
+
+    def finish(self) -> None:
+        self.table.relabel(None)
+
+    def _waiting(self) -> int:
+        version = self.table.current()
+        return 0 if version.label is None else len(version.parts)
+
+
+class AppendedStaging(ReplacedStaging):
+    """A staging table that gathers rows until they are merged, and is cleared right then."""
 
     def finish(self) -> None:
         self.table.truncate()
 
 
-class RunStaging(ReplacedStaging):
+class RunStaging(Staging):
     """Staging named after the run: a retry replaces it, and other runs leave it alone."""
 
     @property
-    def table(self) -> PartitionedTable:
-        return self.warehouse.partitioned(f"staging/{self.entity}")
+    def runs(self) -> StagedRuns:
+        """The staging of all of this entity's runs."""
+        return StagedRuns(self.warehouse.partitioned(f"staging/{self.entity}"))
 
     @property
     def name(self) -> str:
@@ -130,21 +153,21 @@ class RunStaging(ReplacedStaging):
         return f"{self.entity}{RUN_STAGING_INFIX}{sanitize_name(self.run_id)}"
 
     def begin(self) -> None:
-        StagedRuns(self.table).expire(self.now)
+        self.runs.expire(self.now)
 
     def is_filled_by_this_run(self) -> bool:
         return self.rows() is not None
 
     def put(self, rows: DataFrame) -> int:
         marks = {"staging_name": F.lit(self.name), "staged_at": time_literal(self.now)}
-        staged = StagedRuns(self.table).stage(rows.withColumns(marks), self.run_id)
+        staged = self.runs.stage(rows.withColumns(marks))
         if not staged:
             self.put_nothing()
         return staged
 
     def put_nothing(self) -> None:
-        StagedRuns(self.table).remove({self.name})
+        self.runs.remove({self.name})
 
     def rows(self) -> DataFrame | None:
-        staged = StagedRuns(self.table).find(self.name)
+        staged = self.runs.find(self.name)
         return None if staged is None else staged.drop("staging_name", "staged_at")

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedloom.files import Folder
 from feedloom.functions.columns import schema_of
-from feedloom.sinks.files import Folder
 
 WriteMode = Literal["append", "replace", "fail"]
 
@@ -50,7 +50,7 @@ class Version:
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
     fields = schema_of(schema) if isinstance(schema, str) else schema
-    return spark.range(0).select(F.lit(None).cast(fields).alias("row")).select("row.*").limit(0)
+    return spark.range(1).select(F.lit(None).cast(fields).alias("row")).select("row.*").limit(0)
 
 
 class Table:
@@ -118,6 +118,11 @@ class Table:
             self._publish(before, [], schema, label)
         return part.rows if part else 0
 
+    def relabel(self, label: str | None) -> None:
+        """Change the table's label and nothing else."""
+        before = self.current()
+        self._publish(before, before.parts, before.schema, label)
+
     def truncate(self) -> None:
         """Remove all rows and keep the schema."""
         self._drop(lambda part: True)
@@ -209,9 +214,7 @@ def _partition_of(part: Part) -> Partition:
 class PartitionedTable(Table):
     """A table whose partitions are replaced, read and dropped one by one."""
 
-    def replace_partitions(
-        self, rows: DataFrame, partition_by: Sequence[str], label: str | None = None
-    ) -> int:
+    def replace_partitions(self, rows: DataFrame, partition_by: Sequence[str]) -> int:
         """Replace the partitions that `rows` fall into, keep the others, and count the rows.
 
         The `partition_by` columns only name folders and are not read back.
@@ -225,7 +228,7 @@ class PartitionedTable(Table):
         for _ in partition_by:
             paths = [f"{p}/{name}" for p in paths for name in self.folder.names(p) if "=" in name]
         newest = {part.path.partition("/")[2]: part for part in (*before.parts, *map(Part, paths))}
-        self._publish(before, list(newest.values()), schema, label)
+        self._publish(before, list(newest.values()), schema, label=None)
         return written.rows
 
     def read_partitions(self, condition: Callable[[Partition], bool]) -> DataFrame | None:

@@ -4,9 +4,9 @@ from typing import Self, TypeVar
 
 from pyspark.sql import SparkSession
 
+from feedloom.files import Folder
 from feedloom.operators.folds import Fold
 from feedloom.session import scratch_folder
-from feedloom.sinks.files import Folder
 from feedloom.sinks.keyed import KeyedTable
 from feedloom.sinks.table import PartitionedTable, Table
 

@@ -11,6 +11,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from feedloom.files import Folder
 from feedloom.functions.columns import schema_of
 from feedloom.operators.projection import select_required
 from feedloom.windows import TimeWindow
@@ -29,6 +30,10 @@ class Feed:
         """The declared schema."""
         return schema_of(self.ddl)
 
+    def check(self, rows: DataFrame) -> None:
+        """Raise `MissingColumnsError` if `rows` lack a column that this feed must have."""
+        select_required(rows, self.required or self.schema.names, self.name)
+
 
 SHOP_INVOICES = Feed(
     "shop_invoices",
@@ -152,6 +157,7 @@ class Feeds:
 
     def given(self, feed: Feed, rows: DataFrame) -> Self:
         """The same feeds with `rows` in place of one feed's files, such as rows of workbooks."""
+        feed.check(rows)
         return replace(self, _opened={**self._opened, feed: rows.to(feed.schema)})
 
     def path(self, feed: Feed) -> str:
@@ -159,11 +165,13 @@ class Feeds:
         return f"{self.folder}/{feed.name}.parquet"
 
     def read(self, feed: Feed) -> DataFrame:
-        """The feed as it is now. Raises `MissingColumnsError` if it lacks a required column."""
+        """The feed as it is now, once it has been checked for its required columns."""
         if feed not in self._opened:
-            landed = self.spark.read.parquet(self.path(feed))
-            select_required(landed, feed.required or feed.schema.names, feed.name)
-            self._opened[feed] = self.spark.read.schema(feed.ddl).parquet(self.path(feed))
+            path = self.path(feed)
+            if not Folder(self.spark, path).exists():
+                raise FileNotFoundError(f"there is no feed at {path}")
+            feed.check(self.spark.read.parquet(path))
+            self._opened[feed] = self.spark.read.schema(feed.ddl).parquet(path)
         return self._in_window(self._opened[feed])
 
     def stream(self, feed: Feed, max_bytes_per_batch: int | None = None) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedloom.functions.times import wall_clock
 from feedloom.sinks.table import Partition, PartitionedTable, empty_frame
+from feedloom.sources.uploads import upload_identity
 
 # Explicit nulls are written out, and times keep their microseconds.
 _JSON_OPTIONS = {
@@ -48,14 +48,13 @@ class LandingZone:
 
 
 def read_landed_lines(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """Every line of the files that another system landed under `folder`, unparsed.
+    """The lines that another system landed under `folder`, like the `checkin_lines` feed.
 
     Lines stay text so that broken ones can be set aside as they came. `fetched_at` is the local
-    time at which their file was written.
+    time at which their file was written, and `seq` is a hash that only copies share.
     """
     reader = spark.readStream if streaming else spark.read
-    return reader.text(folder, recursiveFileLookup=True).select(
-        wall_clock("_metadata.file_modification_time").alias("fetched_at"),
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("value").alias("line_text"),
+    lines = reader.text(folder, recursiveFileLookup=True).select(
+        *upload_identity(spark, folder), F.col("value").alias("line_text")
     )
+    return lines.withColumn("seq", F.xxhash64(*lines.columns))

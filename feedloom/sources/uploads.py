@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.files import Folder
 from feedloom.functions.times import wall_clock
-from feedloom.sinks.files import Folder
 from feedloom.sources.feeds import SHEET_ROWS
 from feedloom.sources.sheets import FILE, HEADER_ROW
 

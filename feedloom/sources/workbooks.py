@@ -11,11 +11,13 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Iterator
+from datetime import timedelta
 from xml.etree import ElementTree
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from feedloom.functions.times import SERIAL_DAY_LIMIT, SERIAL_DAY_ZERO
 from feedloom.sources.uploads import NumberedRows, decode_uploads
 
 # These functions travel with the job, so the executors need not have this package installed.
@@ -31,12 +33,16 @@ _DAMAGE = (
 )
 _RELATION_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 _ESCAPED_CHARACTER = re.compile("_x([0-9A-Fa-f]{4})_")
+# The ids of the built-in date formats, and what marks a custom one outside its literal parts.
+_DATE_FORMAT_IDS = {"14", "15", "16", "17", "22"}
+_DATE_FORMAT_CODE = re.compile(r'(?:"[^"]*"|\[[^]]*]|\\.|[^"\[\\])*?[dy]', re.IGNORECASE)
 
 
 def read_workbooks(files: DataFrame) -> DataFrame:
     """The rows of the first sheet of each file from `list_uploads`, under their own row numbers.
 
-    Empty cells are null. Numbers, and dates stored as day numbers, keep their stored spelling.
+    Empty cells are null and numbers keep their stored spelling. A number that is formatted as a
+    date becomes `dd/MM/yyyy HH:mm:ss`, as the exports write their other times.
     """
     return decode_uploads(files, _workbook_rows, _DAMAGE)
 
@@ -56,14 +62,33 @@ def _rich_text(element: ElementTree.Element) -> str:
     return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)
 
 
-def _cell_text(cell: ElementTree.Element, shared: list[str]) -> str | None:
+def _date_styles(book: zipfile.ZipFile) -> set[str]:
+    """The numbers of the cell styles that show a date."""
+    if "xl/styles.xml" not in book.namelist():
+        return set()
+    styles = ElementTree.fromstring(book.read("xl/styles.xml"))
+    formats = _DATE_FORMAT_IDS | {
+        custom.get("numFmtId")
+        for custom in styles.findall("{*}numFmts/{*}numFmt")
+        if _DATE_FORMAT_CODE.match(custom.get("formatCode", ""))
+    }
+    cell_styles = enumerate(styles.findall("{*}cellXfs/{*}xf"))
+    return {str(number) for number, style in cell_styles if style.get("numFmtId") in formats}
+
+
+def _cell_text(cell: ElementTree.Element, shared: list[str], dates: set[str]) -> str | None:
     if (inline := cell.find("{*}is")) is not None:
         return _rich_text(inline)
-    value = cell.findtext("{*}v")
-    if value and cell.get("t") == "s":
+    value, kind = cell.findtext("{*}v"), cell.get("t", "n")
+    if not value:
+        return value
+    if kind == "s":
         return shared[int(value)]
-    if value and cell.get("t") == "b":
+    if kind == "b":
         return "TRUE" if value == "1" else "FALSE"
+    if kind == "n" and cell.get("s") in dates and 0 <= float(value) <= SERIAL_DAY_LIMIT:
+        moment = SERIAL_DAY_ZERO + timedelta(days=float(value), seconds=0.5)
+        return f"{moment:%d/%m/%Y %H:%M:%S}"
     return value
 
 
@@ -85,11 +110,12 @@ def _workbook_rows(content: bytes) -> NumberedRows:
         shared = []
         if "xl/sharedStrings.xml" in book.namelist():
             shared = [_rich_text(item) for item in _elements(book, "xl/sharedStrings.xml", "si")]
+        dates = _date_styles(book)
         number = 0
         for row in _elements(book, parts[sheets[0]], "row"):
             number = int(row.get("r", number + 1))
             cells: list[str | None] = []
             for cell in row.findall("{*}c"):
                 cells += [None] * (_column_number(cell.get("r", "")) - 1 - len(cells))
-                cells.append(_cell_text(cell, shared))
+                cells.append(_cell_text(cell, shared, dates))
             yield number, cells

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from feedloom.files import Folder
 from feedloom.functions.times import SECOND, to_instant
 from feedloom.operators.projection import stack
 from feedloom.session import scratch_folder
-from feedloom.sinks.files import Folder
 from feedloom.sinks.warehouse import Warehouse
 from feedloom.sources.feeds import Feed, Feeds
 

@@ -43,8 +43,8 @@ def _count_once(
     The totals note which version of `counted` the difference was taken against. If the job stops
     between the two writes, the repeated batch finds that note and does not add it again.
     """
-    basis = f"counted up to version {counted.table.current().number}"
-    if totals.table.current().label != basis:
+    basis = f"counted up to version {counted.current().number}"
+    if totals.current().label != basis:
         totals.upsert(difference, basis)
     counted.upsert_distinct(news)
 

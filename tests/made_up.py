@@ -47,7 +47,10 @@ def write_feeds(folder: Path, **rows: list[dict]) -> str:
 
 
 def write_workbook(path: Path, rows_xml: str, shared_xml: str = "") -> None:
-    """An .xlsx file whose first sheet, which is not the part called sheet1, has these rows."""
+    """An .xlsx file whose first sheet, which is not the part called sheet1, has these rows.
+
+    Its styles 1 and 2 show dates, and style 3 only looks as if it did.
+    """
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     links = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
     parts = {
@@ -58,6 +61,10 @@ def write_workbook(path: Path, rows_xml: str, shared_xml: str = "") -> None:
             <Relationship Id="b" Target="/xl/worksheets/sheet2.xml"/></Relationships>""",
         "worksheets/sheet1.xml": f"<worksheet {main}><sheetData/></worksheet>",
         "worksheets/sheet2.xml": f"<worksheet {main}><sheetData>{rows_xml}</sheetData></worksheet>",
+        "styles.xml": f"""<styleSheet {main}><numFmts>
+            <numFmt numFmtId="164" formatCode="dd/mm/yyyy hh:mm"/>
+            <numFmt numFmtId="165" formatCode='[Red]0 "days"'/></numFmts><cellXfs><xf numFmtId="0"/>
+            <xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>""",
         "sharedStrings.xml": f"<sst {main}>{shared_xml}</sst>",
     }
     path.parent.mkdir(parents=True, exist_ok=True)

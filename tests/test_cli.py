@@ -25,7 +25,7 @@ def test_sync_by_window_and_stage_then_query(spark, paths, warehouse, tmp_path,
         return report["staged_rows"], report["inserted"]
 
     assert sync_invoices("--day", "2025-04-01", "--skip", "invoices:load") == (1, 0)
-    assert sync_invoices("--lookback-days", "1", "--end-date", "2025-04-03") == (2, 2)
+    assert sync_invoices("--lookback-days", "1", "--end-date", "2025-04-03") == (2, 3)
     assert sync_invoices("--hour", "2025-04-04T09") == (1, 1)
 
     main(["compact", *paths[2:]])
@@ -34,7 +34,7 @@ def test_sync_by_window_and_stage_then_query(spark, paths, warehouse, tmp_path,
     assert "curated/invoices/data-" in capsys.readouterr().out
     output = str(tmp_path / "result")
     main(["sql", "SELECT invoice_id FROM curated_invoices", *paths[2:], "--output", output])
-    assert tuples(spark.read.parquet(output)) == [("i2",), ("i3",), ("i4",)]
+    assert tuples(spark.read.parquet(output)) == [("i1",), ("i2",), ("i3",), ("i4",)]
 
 
 def test_stream_and_track(paths, warehouse):
@@ -63,7 +63,21 @@ def test_workbooks_load_straight_from_a_drop_folder(warehouse, tmp_path):
     assert tuples(SpaProducts().read(warehouse), "ma_san_pham", "ten_san_pham") == [("007", "Kem")]
 
 
-@pytest.mark.parametrize("switch", ["invoice:load", "invoices:merge"])
-def test_a_misspelled_switch_is_refused(paths, switch):
-    with pytest.raises(SystemExit):
-        main(["sync", "shop", *paths, "--skip", switch])
+@pytest.mark.parametrize(
+    "options",
+    [
+        "--skip invoice:load",
+        "--skip invoices:merge",
+        "--resume",
+        "--start-date 2025-04-02 --end-date 2025-04-01",
+        "--day 2025-04-01 --end-date 2025-04-02",
+    ],
+)
+def test_wrong_options_are_refused_before_anything_runs(paths, options):
+    with pytest.raises(SystemExit, match="^2$"):
+        main(["sync", "shop", *paths, *options.split()])
+
+
+def test_a_missing_feed_is_named(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no feed at .*sheet_rows.parquet"):
+        main(["report", "header_drift", "--feeds", str(tmp_path)])

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedloom.operators import joins, paging, projection
-from feedloom.operators.dedupe import first_per_key, latest_per_key
+from feedloom.operators.dedupe import drop_nearby_copies, first_per_key, latest_per_key
 from feedloom.operators.graph import connected_components, follow_parents
 from feedloom.operators.ordered import OrderedGroups, join_as_of
 from feedloom.operators.periods import bursts, join_sessions, validity_periods
@@ -67,6 +67,11 @@ def test_latest_per_key_lets_nulls_lose_and_limits_before_the_shuffle(spark):
     assert "row_number(), 1, Partial" in plan_of(latest)
 
 
+def test_each_task_sends_on_one_copy(spark):
+    rows = spark.range(3000, numPartitions=2).selectExpr("nullif(id % 2, 0) AS key")
+    assert tuples(drop_nearby_copies(rows)) == [(None,), (None,), (1,), (1,)]
+
+
 @pytest.mark.parametrize(
     ("listed", "kept"), [([], [("a",), ("b",)]), (["a", "a"], [("b",)]), (["a", None], [])]
 )
@@ -96,13 +101,14 @@ def test_scans_cross_slices_like_a_plain_window(spark, like_a_cluster):
         number="n", running={"sum": "mark"}, previous={"back": "mark"}, following={"next": "mark"}
     )
 
-    def by_hand(at, key):
+    def by_hand(at, key, own):
         earlier = [mark for other, k, mark in data if k == key and other < at]
         later = [mark for other, k, mark in data if k == key and other > at and mark is not None]
         before = max((mark for mark in earlier if mark is not None), default=None)
-        return at, len(earlier) + 1, sum(filter(None, earlier)), before, min(later, default=None)
+        running = sum(filter(None, [*earlier, own]))
+        return at, len(earlier) + 1, running, before, min(later, default=None)
 
-    expected = [by_hand(at, key) for at, key, _ in data]
+    expected = [by_hand(*row) for row in data]
     assert tuples(scanned.rows, "at", "n", "sum", "back", "next") == expected
     assert ordered.sliced.where("key = 'hot'").select("_slice").distinct().count() >= 4
 

@@ -8,10 +8,11 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from feedloom.plans.attendance import Checkins
 from feedloom.sources import sheets
 from feedloom.sources.delimited import read_delimited
-from feedloom.sources.feeds import CRM_OBJECTS, SHEET_ROWS, Feeds
-from feedloom.sources.landing import LandingZone
+from feedloom.sources.feeds import CHECKIN_LINES, CRM_OBJECTS, SHEET_ROWS, Feeds
+from feedloom.sources.landing import LandingZone, read_landed_lines
 from feedloom.sources.uploads import list_uploads
 from feedloom.sources.workbooks import read_workbooks
 from tests.comparing import tuples
@@ -45,6 +46,16 @@ def test_landing_a_day_again_replaces_only_that_day(spark, feeds_of, tmp_path):
     assert zone.read(kind="tickets").isEmpty()
 
 
+def test_landed_files_can_stand_in_for_the_check_in_feed(spark, feeds_of, tmp_path):
+    line = '{"FaceId": 7, "FacePersonId": "p", "CheckinTimeStr": "01/04/2025 08:00:00"}'
+    (tmp_path / "2025").mkdir()
+    (tmp_path / "2025" / "door.json").write_text(f"{line}\n{line}\n{line[:-1]}\n")
+    feeds = feeds_of().given(CHECKIN_LINES, read_landed_lines(spark, str(tmp_path)))
+    assert tuples(Checkins().compute(feeds), *Checkins.keys) == [(7, "p", april(1, 8))]
+    bad = Checkins().rejected(feeds.read(CHECKIN_LINES))
+    assert tuples(bad, "file_path", "reason") == [("2025/door.json", "corrupt")]
+
+
 @pytest.mark.parametrize("whole_up_to", [1 << 20, 100], ids=["whole", "split"])
 def test_csv_cells_survive_whatever_they_hold(spark, spark_settings, tmp_path, whole_up_to):
     spark_settings(
@@ -86,7 +97,9 @@ def test_workbook_cells_of_every_kind(spark, tmp_path):
             <c r="A4"><f>1+1</f><v>45717.5</v></c><c t="b"><v>1</v></c><c s="3"/>
             <c r="AA4" t="inlineStr"><is><t xml:space="preserve"> a_x000D_&amp;</t></is></c>
         </row>
-        <row/>"""
+        <row/>
+        <row><c s="1"><v>45717</v></c><c s="2"><v>45717.9999999</v></c><c s="3"><v>2</v></c></row>
+    """
     shared = "<si><t>007</t></si><si><r><t>Mã </t></r><r><t>SP</t></r><rPh><t>no</t></rPh></si>"
     write_workbook(tmp_path / "product" / "a.xlsx", rows, shared)
     decoded = read_workbooks(list_uploads(spark, str(tmp_path), "*.xlsx"))
@@ -95,6 +108,7 @@ def test_workbook_cells_of_every_kind(spark, tmp_path):
         (1, ["Mã SP", None, "007"]),
         (4, ["45717.5", "TRUE", *[None] * 24, " a\r&"]),
         (5, []),
+        (6, ["01/03/2025 00:00:00", "02/03/2025 00:00:00", "2"]),
     ]
 
 

@@ -10,7 +10,7 @@ from feedloom.plans.shop import Invoices
 from feedloom.sinks.keyed import KeyedTable
 from feedloom.sources.feeds import CHAT_MESSAGES, SHOP_INVOICE_DETAILS, SHOP_INVOICES
 from feedloom.sources.landing import read_landed_lines
-from feedloom.streaming import totals, upserts, watermarked
+from feedloom.streaming import detail_matches, message_log, totals, upserts
 from feedloom.streaming.runner import Streams
 from tests.comparing import tuples
 from tests.made_up import april, delivery, land
@@ -27,10 +27,6 @@ def run_once(job, streams):
     return query
 
 
-def rows_in_state(query):
-    return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
-
-
 def sale(seq, day, invoice_id, branch, amount, status=3):
     return delivery(
         seq,
@@ -139,10 +135,10 @@ def test_the_message_log_remembers_across_stops_and_then_forgets(streams):
     ]
     for rows in batches:
         land(streams.feeds.folder, CHAT_MESSAGES, rows)
-        query = run_once(watermarked.start_message_log, streams)
-    logged = tuples(watermarked.read_message_log(streams.warehouse), "message_id")
+        query = run_once(message_log.start_message_log, streams)
+    logged = tuples(message_log.read_message_log(streams.warehouse), "message_id")
     assert logged == [("a",), ("b",), ("c",), ("d",)]
-    assert rows_in_state(query) == 1
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
 def test_reads_meet_answers_of_later_batches_and_are_then_forgotten(streams):
@@ -152,15 +148,15 @@ def test_reads_meet_answers_of_later_batches_and_are_then_forgotten(streams):
     reads = events(("a", april(1, 9)), ("a", april(1, 9, 55)), ("b", april(1, 9)))
     answers = events(("a", april(1, 10)), ("a", april(1, 10, 5)), ("b", april(1, 10, 1)))
     much_later = events(("c", april(9)))
-    for invoices, details in ((reads, []), (much_later, answers + much_later)):
+    for invoices, details in ((reads + much_later, []), ([], answers), ([], much_later)):
         land(streams.feeds.folder, SHOP_INVOICES, invoices)
         land(streams.feeds.folder, SHOP_INVOICE_DETAILS, details)
-        query = run_once(watermarked.start_detail_matches, streams)
-    assert tuples(watermarked.read_detail_matches(streams.warehouse)) == [
+        run_once(detail_matches.start_detail_matches, streams)
+    assert tuples(detail_matches.read_detail_matches(streams.warehouse)) == [
         ("a", april(1, 9), april(1, 10), 3600, False),
         ("a", april(1, 9, 55), april(1, 10), 300, False),
         ("b", april(1, 9), None, None, True),
         ("c", april(9), april(9), 0, False),
     ]
-    # Only invoice c is left: once on each side for copies, and three times in the join.
-    assert rows_in_state(query) == 5
+    still_open = streams.warehouse.table("state/detail_matches_open").read()
+    assert tuples(still_open, "invoice_id") == [("c",), ("c",)]

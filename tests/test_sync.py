@@ -47,10 +47,10 @@ def test_overlapping_loads_out_of_order_equal_one_load(spark, odd_dir, warehouse
         expected = sorted(map(repr, entity.compute(feeds).collect()))
         assert sorted(map(repr, entity.read(warehouse).collect())) == expected, entity.name
 
-        version = entity.table(warehouse).table.current()
+        version = entity.table(warehouse).current()
         again = sync(Run(feeds, warehouse), entity)
         assert (again.inserted, again.updated, again.unchanged) == (0, 0, len(expected)), again
-        assert entity.table(warehouse).table.current() == version, entity.name
+        assert entity.table(warehouse).current() == version, entity.name
 
     kinds = [
         shop.InvoiceDetails,
@@ -118,6 +118,15 @@ def test_a_stopped_run_resumes_from_its_staging(feeds_of, warehouse, monkeypatch
     assert shop.invoices_awaiting_lines(warehouse).isEmpty()
 
 
+def test_lines_staged_with_their_invoices_are_loaded_by_any_later_run(feeds_of, warehouse):
+    answers = [delivery(seq, april(1), invoice_id=name) for seq, name in enumerate(["a", "stray"])]
+    feeds = feeds_of(shop_invoices=[invoice(1, 1, "a")], shop_invoice_details=answers)
+    no_loads = dict.fromkeys(["invoices", "invoice_details"], Stages(load=False))
+    shop.sync_shop(Run(feeds, warehouse, stages=no_loads))
+    shop.sync_shop(Run(feeds_of(), warehouse))
+    assert tuples(shop.InvoiceDetails().read(warehouse), "invoice_id") == [("a",)]
+
+
 def test_shared_staging_is_cleared_only_after_the_merge(feeds_of, warehouse, monkeypatch):
     def customers(seq, *ids):
         rows = [delivery(seq + n, april(seq), page_customer_id=i) for n, i in enumerate(ids)]
@@ -268,6 +277,7 @@ def test_late_reads_split_the_periods_of_a_stored_history(spark, odd_dir, wareho
     assert_matches_sql(history.read(), INVOICE_PERIODS, odd_dir)
 
 
+@pytest.mark.usefixtures("like_a_cluster")
 def test_documents_patched_in_overlapping_loads_equal_one_load(spark, odd_dir, warehouse):
     for window in (EARLY, LATE, EARLY):
         documents = track_crm_documents(Feeds(spark, odd_dir, window), warehouse)
@@ -287,6 +297,9 @@ def test_sql_sees_curated_tables_and_raises_on_failure(feeds_of, warehouse):
     sync(Run(feeds, warehouse), shop.Invoices())
     large = "SELECT invoice_id FROM Curated_Invoices WHERE total_amount > :least"
     assert tuples(run_sql(warehouse, large, {"least": 6})) == [("b",)]
-    assert run_sql(warehouse, "SELECT amount FROM curated_deals").isEmpty()
+    braced = "SELECT '{' || invoice_id || '}' FROM curated_invoices ORDER BY 1 DESC;"
+    assert run_sql(warehouse, braced).collect() == [("{b}",), ("{a}",)]
+    assert run_sql(warehouse, "SELECT amount FROM curated_deals -- not loaded").isEmpty()
+    assert not warehouse.spark.catalog.dropTempView("curated_invoices")
     with pytest.raises(Exception, match="UNRESOLVED_COLUMN"):
         run_sql(warehouse, "SELECT nothing FROM curated_invoices")

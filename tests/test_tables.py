@@ -7,10 +7,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from feedloom.files import Folder
 from feedloom.operators.folds import Newest, Summed
 from feedloom.plans.intake import stage_records
 from feedloom.session import run_together, scratch_folder, shared_folder
-from feedloom.sinks.files import Folder
 from feedloom.sinks.staging import StagedRuns
 from feedloom.sinks.table import Table
 from feedloom.sinks.warehouse import Warehouse
@@ -40,7 +40,7 @@ def test_an_empty_batch_writes_nothing(spark, warehouse):
     table = warehouse.table("staging/numbers")
     assert table.write(spark.range(0)) == 0
     assert not table.exists() and not data_folders(table)
-    assert table.read("id bigint").count() == 0
+    assert "<empty>" in plan_of(table.read("id bigint"))
     with pytest.raises(FileNotFoundError):
         table.read()
 
