@@ -14,7 +14,7 @@ from feedloom.models import demand, leads, segments, topics
 from feedloom.operators.projection import MissingColumnsError
 from feedloom.plans.accounting import sync_accounting
 from feedloom.plans.attendance import sync_attendance
-from feedloom.plans.catalog import ENTITIES, run_sql, sync_daily
+from feedloom.plans.catalog import ENTITIES, sync_daily
 from feedloom.plans.chat import sync_chat
 from feedloom.plans.crm import backfill_contacts, sync_crm
 from feedloom.plans.documents import track_crm_documents
@@ -25,6 +25,7 @@ from feedloom.plans.spa import load_drop_folder
 from feedloom.plans.sync import Run, Stages, SyncReport
 from feedloom.plans.work_queue import track_detail_queue
 from feedloom.reports import (
+    adhoc,
     attendance,
     chat,
     crm,
@@ -58,6 +59,7 @@ STREAMS = {
     "invoices": upserts.start_invoices,
     "inventory": upserts.start_inventory,
     "drop-folder": upserts.start_drop_folder,
+    "workbooks": upserts.start_workbooks,
     "message-log": message_log.start_message_log,
     "detail-matches": detail_matches.start_detail_matches,
     "branch-revenue": totals.start_branch_revenue,
@@ -100,6 +102,7 @@ REPORTS = {
         sheets.export_stack_by_name,
         sheets.header_drift,
         sheets.merge_duplicate_keys,
+        sheets.sheet_folder_table,
         sheets.sheet_rectangle,
         shop.branch_daily_revenue,
         shop.exchange_chains,
@@ -206,6 +209,8 @@ def _parameters(report: Callable[..., DataFrame], settings: Sequence[str]) -> di
     """'NAME=VALUE' texts as arguments, each converted to the type of that parameter's default."""
 
     def convert(text: str, default: object) -> object:
+        if default is None:
+            return text
         if isinstance(default, tuple):
             return tuple(convert(part, default[0]) for part in text.split(","))
         return default.fromisoformat(text) if isinstance(default, date) else type(default)(text)
@@ -218,8 +223,8 @@ def _parameters(report: Callable[..., DataFrame], settings: Sequence[str]) -> di
 
 
 def _sql(spark: SparkSession, arguments: Arguments) -> None:
-    """Run SQL in which each curated table is the view curated_<name>."""
-    _deliver(run_sql(Warehouse(spark, arguments.warehouse), arguments.statement), arguments)
+    """Run a SQL query in which each curated table is called curated_<name>."""
+    _deliver(adhoc.run_sql(Warehouse(spark, arguments.warehouse), arguments.statement), arguments)
 
 
 def _compact(spark: SparkSession, arguments: Arguments) -> None:

@@ -47,9 +47,15 @@ class LeadScorer:
 
 
 def lead_scoring(
-    spark: SparkSession, feed_dir: str, test_from: datetime = datetime(2025, 5, 1)
+    spark: SparkSession,
+    feed_dir: str,
+    test_from: datetime = datetime(2025, 5, 1),
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Every lead's chance of buying, learned from the closed leads entered before `test_from`."""
+    """Every lead's chance of buying, learned from the closed leads entered before `test_from`.
+
+    The model is saved in the warehouse at `warehouse_dir`, or else in a new one.
+    """
     status = F.col("khach_hang_status")
     leads = materialize(
         Leads()
@@ -58,6 +64,6 @@ def lead_scoring(
         .withColumn("split", split_by_time("label", "ngay_input", test_from))
     )
     features = lead_features(leads)
-    scorer = LeadScorer(Warehouse.scratch(spark))
+    scorer = LeadScorer(Warehouse.at_or_scratch(spark, warehouse_dir))
     scorer.fit(features, leads.where("split = 'train'"))
     return leads.select("sdt", "split", "label").join(scorer.score(features), "sdt")

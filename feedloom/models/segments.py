@@ -56,11 +56,15 @@ def assign_segments(habits: DataFrame, model: PipelineModel) -> DataFrame:
 
 
 def customer_segments(
-    spark: SparkSession, feed_dir: str, today: date = date(2025, 6, 1)
+    spark: SparkSession, feed_dir: str, today: date = date(2025, 6, 1), model_dir: str | None = None
 ) -> DataFrame:
-    """Every known shop customer with their buying habits up to `today`, in one of five segments."""
+    """Every known shop customer with their buying habits up to `today`, in one of five segments.
+
+    The scaling and the centres are saved to `model_dir`, or else to the shared folder.
+    """
     feeds = Feeds(spark, feed_dir)
     habits = materialize(buying_habits(current_invoices(feeds), current_answers(feeds), today))
     if habits.isEmpty():
         return habits.withColumn("segment", F.lit(0))
-    return assign_segments(habits, fit_segments(habits, scratch_folder(spark, "segment-model")))
+    model = fit_segments(habits, model_dir or scratch_folder(spark, "segment-model"))
+    return assign_segments(habits, model)

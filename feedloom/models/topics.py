@@ -51,9 +51,15 @@ class TopicTagger:
 
 
 def conversation_tagging(
-    spark: SparkSession, feed_dir: str, test_from: datetime = datetime(2025, 5, 1)
+    spark: SparkSession,
+    feed_dir: str,
+    test_from: datetime = datetime(2025, 5, 1),
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """A topic for every conversation, learned from the tagged ones begun before `test_from`."""
+    """A topic for every conversation, learned from the tagged ones begun before `test_from`.
+
+    The model is saved in the warehouse at `warehouse_dir`, or else in a new one.
+    """
     feeds = Feeds(spark, feed_dir)
     conversations = (
         current_conversations(feeds)
@@ -62,6 +68,6 @@ def conversation_tagging(
         .select("conversation_id", "split", "label")
     )
     features = conversation_features(conversations, current_messages(feeds))
-    tagger = TopicTagger(Warehouse.scratch(spark))
+    tagger = TopicTagger(Warehouse.at_or_scratch(spark, warehouse_dir))
     tagger.fit(features, conversations.where("split = 'train'"))
     return conversations.join(tagger.predict(features), "conversation_id")

@@ -1,6 +1,5 @@
-"""All curated tables: loading the daily ones together, and SQL over any of them."""
+"""All synced tables, and loading the daily ones together."""
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from feedloom.plans import accounting, attendance, chat, crm, sheets, shop, spa
 from feedloom.plans.sync import Run, SyncReport
 from feedloom.session import run_together
-from feedloom.sinks.warehouse import Warehouse
 
 ENTITIES = (
     shop.Invoices,
@@ -38,25 +36,6 @@ DAILY_JOBS = (
     sheets.sync_sheets,
 )
 
-VIEW_PREFIX = "curated_"
-
-SALES_BY_CATEGORY = f"""
-    WITH categories AS (
-        SELECT item_code, max(item_category_name) AS category
-        FROM curated_inventory_items
-        GROUP BY item_code
-    )
-    SELECT invoice.branch_id, categories.category,
-           count(DISTINCT invoice_id) AS invoices,
-           coalesce(sum(line.quantity), 0) AS quantity,
-           coalesce(sum(line.total_amount), 0) AS revenue
-    FROM curated_invoices AS invoice
-    JOIN curated_invoice_details AS line USING (invoice_id)
-    LEFT JOIN categories ON categories.item_code = line.sku
-    WHERE invoice.payment_status IS DISTINCT FROM {shop.CANCELLED}
-    GROUP BY invoice.branch_id, categories.category
-"""
-
 
 def sync_daily(run: Run) -> list[SyncReport]:
     """Run the accounting, attendance, CRM and sheet jobs side by side."""
@@ -71,34 +50,3 @@ def daily_sync_run(spark: SparkSession, feed_dir: str) -> DataFrame:
         [(report.entity, report.extracted_rows, report.inserted) for report in reports],
         "entity string, extracted_rows bigint, curated_rows bigint",
     )
-
-
-def run_sql(
-    warehouse: Warehouse, statement: str, parameters: Mapping[str, object] | None = None
-) -> DataFrame:
-    """Run a Spark SQL query in which each curated table goes by the name `curated_<name>`.
-
-    `parameters` fill `:name` markers. A table that has not been loaded yet is empty. A query that
-    fails raises. The names hold for this query only, so queries on other warehouses can run in
-    the same session at the same time.
-    """
-    # Opening a table lists its files, so tables that the query cannot mean stay closed.
-    tables = {
-        VIEW_PREFIX + entity.name: entity().read(warehouse)
-        for entity in ENTITIES
-        if VIEW_PREFIX + entity.name in statement.lower()
-    }
-    if tables:
-        definitions = ", ".join(f"{name} AS (TABLE {{{name}}})" for name in tables)
-        query = statement.rstrip("; \t\r\n").replace("{", "{{").replace("}", "}}")
-        statement = f"WITH {definitions} ({query}\n)"
-    return warehouse.spark.sql(statement, dict(parameters or {}), **tables)
-
-
-def curated_sql(
-    spark: SparkSession, feed_dir: str, statement: str = SALES_BY_CATEGORY
-) -> DataFrame:
-    """Sync the shop and run `statement` on it; by default, sales per branch and category."""
-    run = Run.fresh(spark, feed_dir)
-    shop.sync_shop(run)
-    return run_sql(run.warehouse, statement)

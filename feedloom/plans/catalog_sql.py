@@ -1,14 +1,6 @@
-"""What the jobs that span several curated tables produce, in DuckDB SQL."""
+"""What a first load of the daily tables counts, in DuckDB SQL."""
 
-from feedloom.plans import accounting_sql, attendance_sql, crm_sql, sheets_sql, shop_sql
-from feedloom.plans.catalog import SALES_BY_CATEGORY
-
-CATEGORY_SALES = f"""
-    WITH curated_invoices AS ({shop_sql.CURATED_INVOICES}),
-        curated_invoice_details AS ({shop_sql.CURATED_INVOICE_LINES}),
-        curated_inventory_items AS ({shop_sql.CURATED_INVENTORY})
-    SELECT * FROM ({SALES_BY_CATEGORY})
-"""
+from feedloom.plans import accounting_sql, attendance_sql, crm_sql, sheets_sql
 
 _PAGES = "api_pages WHERE entity = '{}'"
 _OBJECTS = "crm_objects WHERE object_type = '{}'"

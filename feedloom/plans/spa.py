@@ -1,4 +1,7 @@
-"""The spa: exports that staff upload into a drop folder, one sub-folder per kind."""
+"""The spa: exports that staff upload into a drop folder, one sub-folder per kind.
+
+Each `headers` table lists the headers that the spa software writes, with their column names.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

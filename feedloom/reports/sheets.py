@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.text import empty_to_null, is_blank, slug
 from feedloom.operators.joins import with_group_measures
+from feedloom.operators.projection import clean_headers
 from feedloom.plans.sheets import by_entity, route_files
 from feedloom.plans.spa import EXPORTS, SpaCustomers
 from feedloom.sources import sheets
@@ -27,6 +28,12 @@ def sheet_rectangle(spark: SparkSession, feed_dir: str) -> DataFrame:
     return sheets.rectangle(Feeds(spark, feed_dir).read(SHEET_ROWS))
 
 
+def sheet_folder_table(spark: SparkSession, feed_dir: str, folder: str = "customer") -> DataFrame:
+    """A folder's files as one table under cleaned headers, with the columns that no load maps."""
+    rows = Feeds(spark, feed_dir).read(SHEET_ROWS).where(sheets.in_folder(folder))
+    return clean_headers(sheets.sheets_to_table(rows))
+
+
 def header_drift(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every header seen in a folder with a clean name, to show columns that come, go or move."""
     headers = (
@@ -76,7 +83,7 @@ def export_stack_by_name(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def merge_duplicate_keys(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """The keys that one export holds several times, for which a strict merge would refuse it.
+    """The keys that one export holds several times, for which `merge_file_strictly` refuses it.
 
     `conflicting` says whether the rows differ, and `seen_before` whether an earlier file of the
     folder has the key, so that they would hit a stored row. Orders repeat their code by design.

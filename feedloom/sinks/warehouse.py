@@ -32,6 +32,11 @@ class Warehouse:
         """A new, empty warehouse in the cluster's shared folder."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
+    @classmethod
+    def at_or_scratch(cls, spark: SparkSession, path: str | None) -> Self:
+        """The warehouse at `path` if one is given, else a new one."""
+        return cls(spark, path) if path else cls.scratch(spark)
+
     def table(self, name: str) -> Table:
         """A table that is appended to or replaced."""
         return self._open(name, Table)

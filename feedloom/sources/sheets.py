@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.columns import ColumnOrName, as_column
 from feedloom.functions.text import is_blank, null_to_empty
+from feedloom.operators.projection import with_columns_once
 
 FILE = ("file_path", "fetched_at")
 HEADER_ROW = 1
 ROWS_PER_BLOCK = 10_000
+MAX_COLUMNS = 2000
 
 
 def in_folder(folder: str, suffix: str = "") -> Column:
@@ -125,11 +127,19 @@ def rectangle(rows: DataFrame) -> DataFrame:
     )
 
 
-def sheet_to_table(rows: DataFrame) -> DataFrame:
-    """Sheets that all have the same header, as a table with one text column per header cell."""
+def sheets_to_table(rows: DataFrame) -> DataFrame:
+    """The data rows of all files as one table, with a text column for every header of any file.
+
+    Columns stand where they first occur in a header. A column that a file lacks is null there, and
+    of a repeated header the leftmost counts. Only the distinct headers are fetched to name them.
+    """
     table = rectangle(rows)
-    layouts = table.select("column_names").distinct().take(2)
-    if len(layouts) != 1:
-        raise ValueError("expected data rows under exactly one header")
-    names = layouts[0].column_names
-    return table.select(*(F.col("cells")[i].alias(name) for i, name in enumerate(names)))
+    layouts = table.select("column_names").distinct()
+    headers = layouts.select(F.posexplode("column_names").alias("place", "name"))
+    found = headers.groupBy("name").agg(F.min("place").alias("place")).orderBy("place", "name")
+    names = [header.name for header in found.take(MAX_COLUMNS + 1)]
+    if len(names) > MAX_COLUMNS:
+        raise ValueError(f"these files have over {MAX_COLUMNS} headers; use `rectangle` instead")
+    placed = with_columns_once(table, positions=header_positions("column_names", names))
+    cells = (cell_at(F.get("positions", index)).alias(name) for index, name in enumerate(names))
+    return placed.select(*FILE, "row_no", *cells)

@@ -20,6 +20,8 @@ NumberedRows = Iterator[tuple[int, list[str | None]]]
 ERROR_ROW = 0
 ROWS_PER_BATCH = 10_000
 
+_BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def upload_identity(spark: SparkSession, folder: str) -> list[Column]:
     """For a scan of `folder`: `file_path` relative to it, and the upload time as `fetched_at`."""
@@ -32,9 +34,12 @@ def upload_identity(spark: SparkSession, folder: str) -> list[Column]:
     ]
 
 
-def list_uploads(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+def list_uploads(
+    spark: SparkSession, folder: str, pattern: str, streaming: bool = False
+) -> DataFrame:
     """The files under `folder` that match the glob `pattern`, with `length` and `content`."""
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+    reader = (spark.readStream if streaming else spark.read).schema(_BINARY_FILE_COLUMNS)
+    files = reader.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
     return files.select(*upload_identity(spark, folder), "length", "content")
 
 

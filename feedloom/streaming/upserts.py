@@ -15,10 +15,12 @@ from feedloom.operators.projection import stack_tagged
 from feedloom.plans.shop import InventoryItems, Invoices, stored_deliveries
 from feedloom.plans.spa import EXPORTS, check_drop_folder
 from feedloom.plans.sync import Entity
-from feedloom.session import run_together
+from feedloom.session import materialize, run_together
 from feedloom.sinks.warehouse import Warehouse
 from feedloom.sources.feeds import SHEET_ROWS, SHOP_INVENTORY, SHOP_INVOICES, Feed
 from feedloom.sources.sheets import FILE
+from feedloom.sources.uploads import list_uploads
+from feedloom.sources.workbooks import read_workbooks
 from feedloom.streaming.runner import Streams, replay
 
 
@@ -40,20 +42,30 @@ def start_inventory(streams: Streams) -> StreamingQuery:
     return streams.start("inventory", streams.source(SHOP_INVENTORY), take)
 
 
+def _load_exports(streams: Streams, batch: DataFrame) -> None:
+    files = check_drop_folder(streams.warehouse, batch)
+    accepted = files.where("status = 'Success'").agg(F.collect_set("entity")).first()[0]
+    exports = [export(files) for export in EXPORTS if export.folder in accepted]
+    loads = (partial(_upsert, streams, export, SHEET_ROWS, batch) for export in exports)
+    run_together(batch.sparkSession, *loads)
+
+
 def start_drop_folder(streams: Streams) -> StreamingQuery:
     """Route arriving exports, each of which must arrive whole, into the six curated spa tables.
 
     A rejected file is recorded in the audit table and does not stop the stream.
     """
+    return streams.start("drop_folder", streams.source(SHEET_ROWS), partial(_load_exports, streams))
+
+
+def start_workbooks(streams: Streams) -> StreamingQuery:
+    """`start_drop_folder` for a feed folder into which the .xlsx files themselves are uploaded."""
+    uploads = list_uploads(streams.feeds.spark, streams.feeds.folder, "*.xlsx", streaming=True)
 
-    def take(batch: DataFrame) -> None:
-        files = check_drop_folder(streams.warehouse, batch)
-        accepted = files.where("status = 'Success'").agg(F.collect_set("entity")).first()[0]
-        exports = [export(files) for export in EXPORTS if export.folder in accepted]
-        loads = (partial(_upsert, streams, export, SHEET_ROWS, batch) for export in exports)
-        run_together(batch.sparkSession, *loads)
+    def decode_and_load(batch: DataFrame) -> None:
+        _load_exports(streams, materialize(read_workbooks(batch)))
 
-    return streams.start("drop_folder", streams.source(SHEET_ROWS), take)
+    return streams.start("workbooks", uploads, decode_and_load)
 
 
 def export_origins(warehouse: Warehouse) -> DataFrame:

@@ -5,9 +5,9 @@ import json
 import pytest
 
 from feedloom.cli import main
-from feedloom.plans.history import InvoiceHistory
 from feedloom.plans.shop import Invoices
 from feedloom.plans.spa import SpaProducts
+from feedloom.reports.adhoc import run_sql
 from tests.comparing import tuples
 from tests.made_up import april, delivery, write_workbook
 
@@ -41,7 +41,7 @@ def test_stream_and_track(paths, warehouse):
     main(["stream", "invoices", "--once", *paths])
     main(["track", "invoice-history", "--start-date", "2025-04-03", *paths])
     assert Invoices().read(warehouse).count() == 4
-    assert InvoiceHistory(warehouse).read().count() == 2
+    assert run_sql(warehouse, "TABLE curated_invoice_history").count() == 2
 
 
 def test_a_report_takes_parameters(spark, paths, tmp_path):
@@ -52,14 +52,15 @@ def test_a_report_takes_parameters(spark, paths, tmp_path):
         main(["report", "invoice_pages", *paths[:2], "--set", "size=3"])
 
 
-def test_workbooks_load_straight_from_a_drop_folder(warehouse, tmp_path):
+@pytest.mark.parametrize("command", ["sync spa --workbooks", "stream workbooks --once"])
+def test_workbooks_load_straight_from_a_drop_folder(warehouse, tmp_path, command):
     def row(*cells):
         return f"<row>{''.join(f'<c><is><t>{cell}</t></is></c>' for cell in cells)}</row>"
 
     drop = tmp_path / "drop"
     write_workbook(drop / "product" / "a.xlsx", row(*SpaProducts.headers) + row("007", "Kem"))
     (drop / "product" / "broken.xlsx").write_text("no workbook")
-    main(["sync", "spa", "--workbooks", "--feeds", str(drop), "--warehouse", warehouse.path])
+    main([*command.split(), "--feeds", str(drop), "--warehouse", warehouse.path])
     assert tuples(SpaProducts().read(warehouse), "ma_san_pham", "ten_san_pham") == [("007", "Kem")]
 
 

@@ -9,13 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedloom.plans.attendance import Checkins
+from feedloom.reports.sheets import sheet_folder_table
+from feedloom.reports.sheets_sql import RECTANGLES
 from feedloom.sources import sheets
 from feedloom.sources.delimited import read_delimited
 from feedloom.sources.feeds import CHECKIN_LINES, CRM_OBJECTS, SHEET_ROWS, Feeds
 from feedloom.sources.landing import LandingZone, read_landed_lines
 from feedloom.sources.uploads import list_uploads
 from feedloom.sources.workbooks import read_workbooks
-from tests.comparing import tuples
+from tests.comparing import run_duckdb, tuples
 from tests.made_up import april, delivery, sheet, write_workbook
 
 
@@ -127,13 +129,29 @@ def test_a_damaged_upload_loses_its_header_and_stops_no_other(spark, tmp_path):
     ]
 
 
-def test_a_sheet_becomes_a_table_under_its_header(feeds_of):
+def test_sheets_become_one_table_under_their_headers(feeds_of):
     ragged = sheet("a", april(1), ["SĐT", " "], ["1"], [None, "2", "cut"], [" ", "", "beyond"])
-    table = sheets.sheet_to_table(feeds_of(sheet_rows=ragged).read(SHEET_ROWS))
-    assert (table.columns, tuples(table)) == (["SĐT", "col_2"], [("", "2"), ("1", "")])
-    mixed = feeds_of(sheet_rows=ragged + sheet("b", april(1), ["other"], ["1"]))
-    with pytest.raises(ValueError, match="one header"):
-        sheets.sheet_to_table(mixed.read(SHEET_ROWS))
+    other = sheet("b", april(1), ["a.b", "SĐT", "SĐT"], ["x", "left", "right"])
+    table = sheets.sheets_to_table(feeds_of(sheet_rows=ragged + other).read(SHEET_ROWS))
+    assert table.columns[3:] == ["SĐT", "a.b", "col_2"]
+    cells = [row[3:] for row in tuples(table)]
+    assert cells == [("1", None, ""), ("", None, "2"), ("left", "x", None)]
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "empty_dir"])
+def test_a_folder_table_against_brute_force(spark, request, folder):
+    feed_dir = request.getfixturevalue(folder)
+    statement = f"FROM ({RECTANGLES}) WHERE file_path LIKE 'customer/%' ORDER BY 1, 2, 3"
+    rows = [tuple(row.values()) for row in run_duckdb(statement, feed_dir).to_pylist()]
+    places = sorted(place for row in rows for place in enumerate(row[3]))
+    headers = dict.fromkeys(name for _, name in places)
+    expected = [
+        (*line, *(cells[names.index(name)] if name in names else None for name in headers))
+        for *line, names, cells, _, _ in rows
+    ]
+    table = sheet_folder_table(spark, feed_dir)
+    assert tuples(table) == expected
+    assert ("ma_khach_hang" in table.columns) == bool(rows)
 
 
 def test_one_huge_file_is_spread_over_many_tasks(spark, like_a_cluster):

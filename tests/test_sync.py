@@ -12,13 +12,14 @@ import pytest
 
 from feedloom.operators.projection import MissingColumnsError
 from feedloom.plans import accounting, attendance, chat, chat_sql, crm, sheets, shop, spa
-from feedloom.plans.catalog import ENTITIES, run_sql
+from feedloom.plans.catalog import ENTITIES
 from feedloom.plans.crm_sql import PATCHED_PROPERTIES
 from feedloom.plans.documents import track_crm_documents
 from feedloom.plans.history import track_invoice_history
 from feedloom.plans.shop_sql import DETAIL_QUEUE, INVOICE_PERIODS
 from feedloom.plans.sync import Run, Stages, read_rejected, sync
 from feedloom.plans.work_queue import track_detail_queue
+from feedloom.reports.adhoc import run_sql
 from feedloom.session import run_together
 from feedloom.sinks.keyed import KeyedTable
 from feedloom.sources.feeds import API_PAGES, CHAT_CUSTOMERS, CHECKIN_LINES, SHOP_INVOICES, Feeds
