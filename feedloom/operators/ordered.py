@@ -17,7 +17,7 @@ from feedloom.functions.columns import ColumnOrName, as_column, quoted
 from feedloom.functions.numbers import or_zero
 from feedloom.operators.joins import join_null_safe
 from feedloom.operators.projection import stack
-from feedloom.session import materialize
+from feedloom.session import materialize, shuffle_partitions
 
 _SLICE = "_slice"
 _PLACE = "_place"
@@ -36,6 +36,7 @@ class OrderedGroups:
     sliced: DataFrame
     keys: tuple[str, ...]
     border_groups: DataFrame
+    partitioned: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> Self:
@@ -49,7 +50,7 @@ class OrderedGroups:
         )
         first_in_slice = F.col(_PLACE) % (1 << _COUNTER_BITS) == 0
         return cls(
-            sliced=placed.withColumn(_SLICE, F.shiftright(_PLACE, _COUNTER_BITS)),
+            sliced=placed.withColumn(_SLICE, F.shiftright(_PLACE, _COUNTER_BITS).cast("int")),
             keys=tuple(keys),
             border_groups=placed.where(first_in_slice).select(*keys),
         )
@@ -60,9 +61,8 @@ class OrderedGroups:
         return self.sliced.drop(_SLICE, _PLACE)
 
     def in_slices(self, name: str) -> DataFrame:
-        """The rows, partitioned by group and by their slice's number in the column `name`."""
-        numbered = self.sliced.withColumnRenamed(_SLICE, name).drop(_PLACE)
-        return numbered.repartition(*self.keys, name)
+        """The rows, partitioned by their slice's number, which is in the column `name`."""
+        return self._task_per_slice(self.sliced).withColumnRenamed(_SLICE, name).drop(_PLACE)
 
     def where(self, condition: Column) -> Self:
         """Keep some rows, still in order, so that another scan sees only those."""
@@ -98,8 +98,15 @@ class OrderedGroups:
         whole |= {name: F.coalesce(name, F.col("_carried")[name]) for name in shifts}
         # A slice shares only its first and its last group with other slices.
         carried = F.broadcast(self._carried(rows, list(sums), shifts))
-        joined = join_null_safe(rows.withColumns(local), carried, [*self.keys, _SLICE], "left")
-        return replace(self, sliced=joined.withColumns(whole).drop("_carried"))
+        within_slices = self._task_per_slice(rows).withColumns(local)
+        joined = join_null_safe(within_slices, carried, [*self.keys, _SLICE], "left")
+        return replace(self, sliced=joined.withColumns(whole).drop("_carried"), partitioned=True)
+
+    def _task_per_slice(self, rows: DataFrame) -> DataFrame:
+        """Slices are of equal size, whereas hashing would give some tasks several of them."""
+        if self.partitioned:
+            return rows
+        return rows.repartitionById(shuffle_partitions(rows.sparkSession), _SLICE)
 
     def _carried(self, rows: DataFrame, sums: list[str], shifts: Mapping[str, str]) -> DataFrame:
         """For each slice of a group that crosses a border, what its other slices contribute."""

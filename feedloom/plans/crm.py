@@ -13,6 +13,7 @@ from feedloom.functions.numbers import parse_number, parse_whole_number
 from feedloom.functions.text import is_non_empty
 from feedloom.functions.times import days_between, parse_instant_as_local
 from feedloom.operators.dedupe import DELIVERY_ORDER, latest_per_key
+from feedloom.operators.folds import VERSION
 from feedloom.operators.joins import with_match_flag
 from feedloom.operators.projection import with_columns_once
 from feedloom.plans.sync import Entity, Run, SyncReport, load_fresh, sync, sync_together
@@ -146,7 +147,10 @@ class LinkedEntity(CrmEntity):
         own_contact = F.get("associations.contacts.results", 0)["id"]
         records = self.latest_typed(extracted, contact_id=own_contact)
         looked_up = records.join(self._looked_up(feeds), ["id", "fetched_at"], "left")
-        return looked_up.withColumn("contact_id", F.coalesce("looked_up", "contact_id"))
+        # The lookup is part of the version, so that one which lands late still updates the record.
+        version = F.col(VERSION).withField("lookup_seq", F.col("lookup_seq"))
+        contact = F.coalesce("looked_up", "contact_id")
+        return looked_up.withColumns({"contact_id": contact, VERSION: version})
 
     def _looked_up(self, feeds: Feeds) -> DataFrame:
         answers = feeds.read(CRM_ASSOCIATIONS).where(F.col("object_type") == self.name)
@@ -155,7 +159,7 @@ class LinkedEntity(CrmEntity):
             with_columns_once(answers, last_match=F.try_element_at(matches, F.lit(-1)))
             .where("last_match IS NOT NULL")
             .groupBy(F.col("from_id").alias("id"), "fetched_at")
-            .agg(F.max_by("last_match", "seq").alias("looked_up"))
+            .agg(F.max_by("last_match", "seq").alias("looked_up"), F.max("seq").alias("lookup_seq"))
         )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedloom.operators.dedupe import DELIVERY_ORDER, each_delivery_once
 from feedloom.operators.folds import VERSION, Newest
+from feedloom.operators.joins import join_null_safe
 from feedloom.operators.ordered import OrderedGroups
 from feedloom.operators.projection import stack
 from feedloom.sinks.warehouse import Warehouse
@@ -41,7 +42,8 @@ class DocumentStore:
         )
         stored = self._table.lookup(writes.select(*key), writes.drop("slice").schema)
         known = stored.select(*key, F.col(VERSION).alias("known"))
-        newer = writes.join(known, key, "left").where(f"known IS NULL OR {VERSION} > known")
+        compared = join_null_safe(writes, known, key, "left")
+        newer = compared.where(f"known IS NULL OR {VERSION} > known")
         # A document with very many deliveries spans many slices, and only their summaries meet.
         per_slice = _chain(newer.withColumn("first_value", F.col("value")), [*key, "slice"])
         continued = _chain(stack([stored, per_slice]), key)

@@ -68,12 +68,8 @@ class SheetEntity(Entity):
         """What a cell of the column `name` stands for, before it is typed."""
         return cell
 
-    def own_rows(self, rows: DataFrame) -> DataFrame:
-        """The rows of this entity's files."""
-        return rows.where(in_folder(self.folder, self.suffix))
-
     def extract(self, feeds: Feeds) -> DataFrame:
-        return self.own_rows(feeds.read(SHEET_ROWS))
+        return feeds.read(SHEET_ROWS).where(in_folder(self.folder, self.suffix))
 
     def transform(self, extracted: DataFrame, feeds: Feeds) -> DataFrame:
         files = self.checked_files

@@ -20,10 +20,12 @@ CURATED_TABLES: Mapping[str, Callable[[Warehouse], DataFrame]] = {
     "curated_chat_sessions": totals.read_chat_sessions,
 }
 
+# The last join is null-safe so that Spark can split a best-selling sku; see `join_null_safe`.
 SALES_BY_CATEGORY = f"""
     WITH categories AS (
         SELECT item_code, max(item_category_name) AS category
         FROM curated_inventory_items
+        WHERE item_code IS NOT NULL
         GROUP BY item_code
     )
     SELECT invoice.branch_id, categories.category,
@@ -32,7 +34,7 @@ SALES_BY_CATEGORY = f"""
            coalesce(sum(line.total_amount), 0) AS revenue
     FROM curated_invoices AS invoice
     JOIN curated_invoice_details AS line USING (invoice_id)
-    LEFT JOIN categories ON categories.item_code = line.sku
+    LEFT JOIN categories ON categories.item_code IS NOT DISTINCT FROM line.sku
     WHERE invoice.payment_status IS DISTINCT FROM {shop.CANCELLED}
     GROUP BY invoice.branch_id, categories.category
 """

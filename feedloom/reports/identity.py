@@ -70,10 +70,8 @@ def _linked_records(sightings: DataFrame) -> DataFrame:
         F.transform(F.coalesce("phones", F.array()), phone_key),
         F.concat(F.lit("@"), email_key("email")),
     )
-    values = materialize(
-        sightings.select("record", F.explode_outer(F.array_compact(contacts)).alias("value"))
-        .distinct()
-    )
+    value = F.explode_outer(F.array_compact(contacts)).alias("value")
+    values = materialize(sightings.select("record", value).distinct())
     edges = with_group_measures(
         values.where("value IS NOT NULL"), ["value"], ["record"], least=(F.min, "record")
     )

@@ -15,12 +15,17 @@ from feedloom.operators.folds import Fold
 from feedloom.operators.joins import drop_matching, keep_matching
 from feedloom.sinks.table import Table, Version
 
-# A day of five-minute loads. More folders than this are slow to list, however small they are.
+# A day of five-minute loads. More folders than this are slow to list, so they are made into one.
 MAX_APPENDS = 288
 # Below this share of the full copy, appended rows are folded only with the rows that they touch.
 SMALL_CHANGE_SHARE = 0.05
 
 
+def _changed_share(version: Version) -> float:
+    full, *appended = version.parts
+    return sum(part.rows for part in appended) / full.rows
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key. `fold` decides how a new row meets a stored one.
@@ -44,7 +49,7 @@ class KeyedTable:
         full, *appended = version.parts
         base = self.table.read_parts(version, [full])
         changes = self.table.read_parts(version, appended)
-        if sum(part.rows for part in appended) > SMALL_CHANGE_SHARE * full.rows:
+        if _changed_share(version) > SMALL_CHANGE_SHARE:
             return self.fold.combine(base.unionByName(changes))
         keys = changes.select(*self.fold.keys)
         changed = self.fold.combine(keep_matching(base, keys).unionByName(changes))
@@ -84,9 +89,14 @@ class KeyedTable:
             rows = self.read()
             if self.cluster_by:
                 rows = rows.repartitionByRange(self.cluster_by, *self.fold.keys)
-            self.table.write(rows, "replace", version.label)
+            self.table.rewrite(version, version.parts, rows)
 
     def _compact_if_due(self) -> None:
-        full, *appended = self.table.current().parts
-        if len(appended) > MAX_APPENDS or sum(part.rows for part in appended) > full.rows:
+        version = self.table.current()
+        appended = version.parts[1:]
+        share, too_many = _changed_share(version), len(appended) > MAX_APPENDS
+        if share > 1 or (too_many and share > SMALL_CHANGE_SHARE):
             self.compact()
+        elif too_many:
+            changes = self.fold.combine(self.table.read_parts(version, appended))
+            self.table.rewrite(version, appended, changes)

@@ -118,6 +118,12 @@ class Table:
             self._publish(before, [], schema, label)
         return part.rows if part else 0
 
+    def rewrite(self, version: Version, parts: Sequence[Part], rows: DataFrame) -> None:
+        """Put `rows` in the place of the last `parts` of `version`, which must still be current."""
+        kept = [part for part in version.parts if part not in parts]
+        written = self._store(rows)
+        self._publish(version, [*kept, written] if written else kept, version.schema, version.label)
+
     def relabel(self, label: str | None) -> None:
         """Change the table's label and nothing else."""
         before = self.current()

@@ -19,7 +19,7 @@ from feedloom.operators.projection import with_columns_once
 from feedloom.sources.sheets import FILE, has_content
 from feedloom.sources.uploads import NumberedRows, decode_uploads, list_uploads, upload_identity
 
-MAX_WHOLE_FILE_BYTES = 64 << 20
+MAX_WHOLE_FILE_BYTES = 128 << 20
 # A record with more lines than this comes from a quote that was never closed.
 MAX_RECORD_LINES = 100_000
 

@@ -30,6 +30,14 @@ class Feed:
         """The declared schema."""
         return schema_of(self.ddl)
 
+    def only(self, *names: str) -> Self:
+        """The same feed with just these columns.
+
+        Spark prunes no columns across `foreachBatch`, so a stream has to say which ones it needs.
+        """
+        ddl = ", ".join(f"{name} {self.schema[name].dataType.simpleString()}" for name in names)
+        return replace(self, ddl=ddl)
+
     def check(self, rows: DataFrame) -> None:
         """Raise `MissingColumnsError` if `rows` lack a column that this feed must have."""
         select_required(rows, self.required or self.schema.names, self.name)

@@ -88,5 +88,5 @@ def read_detail_matches(warehouse: Warehouse) -> DataFrame:
 
 def stream_detail_match(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every read of an invoice, flagged if its lines did not come within an hour."""
-    warehouse = replay(spark, feed_dir, start_detail_matches, SHOP_INVOICES, SHOP_INVOICE_DETAILS)
-    return read_detail_matches(warehouse)
+    both = (feed.only("invoice_id", "fetched_at") for feed in (SHOP_INVOICES, SHOP_INVOICE_DETAILS))
+    return read_detail_matches(replay(spark, feed_dir, start_detail_matches, *both))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.functions import times
+from feedloom.functions.columns import schema_of
 from feedloom.operators.dedupe import drop_nearby_copies
 from feedloom.operators.projection import with_columns_once
 from feedloom.plans.chat import MESSAGE_LOOKBACK_DAYS
@@ -52,4 +53,5 @@ def read_message_log(warehouse: Warehouse) -> DataFrame:
 
 def stream_message_dedup(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Each message within its run's look-back exactly once, after streaming all runs in order."""
-    return read_message_log(replay(spark, feed_dir, start_message_log, CHAT_MESSAGES))
+    messages = CHAT_MESSAGES.only("fetched_at", *schema_of(LOG_COLUMNS).names)
+    return read_message_log(replay(spark, feed_dir, start_message_log, messages))

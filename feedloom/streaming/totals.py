@@ -30,6 +30,15 @@ from feedloom.streaming.runner import Streams, replay
 # A conversation's session ends after a silence longer than this.
 SESSION_GAP = timedelta(minutes=30)
 
+_SALE_COLUMNS = (
+    "invoice_id",
+    "branch_id",
+    "invoice_date",
+    "payment_status",
+    "total_amount",
+    "actual_amount",
+)
+_MESSAGE = Distinct(["conversation_id", "message_id", "inserted_at"])
 _REVENUE = Summed(["branch_id", "sale_date"])
 _HOURS = Summed(["face_id", "hour_start"])
 _SESSIONS = Summed(["conversation_id", "session_start", "session_end"])
@@ -69,16 +78,8 @@ def add_invoices(warehouse: Warehouse, batch: DataFrame) -> None:
     """Update the daily revenue: an invoice's newer version takes back what the older one added."""
     fold = Newest(["invoice_id"])
     counted = warehouse.keyed("state/branch_revenue_invoices", fold)
-    versions = fold.stamp(batch, *DELIVERY_ORDER).select(
-        "invoice_id",
-        "branch_id",
-        parse_before_offset("invoice_date").alias("invoice_date"),
-        "payment_status",
-        "total_amount",
-        "actual_amount",
-        *fold.stamps,
-    )
-    arrived = materialize(fold.combine(versions))
+    latest = fold.combine(fold.stamp(batch, *DELIVERY_ORDER).select(*_SALE_COLUMNS, *fold.stamps))
+    arrived = materialize(latest.withColumn("invoice_date", parse_before_offset("invoice_date")))
     before = counted.lookup(arrived.select("invoice_id"), arrived.schema)
     after = fold.combine(before.unionByName(arrived))
     difference = _takings(after).unionByName(_REVENUE.negate(_takings(before)))
@@ -117,11 +118,10 @@ def read_hourly_checkins(warehouse: Warehouse) -> DataFrame:
 
 def add_messages(warehouse: Warehouse, batch: DataFrame) -> None:
     """Update the sessions: a new message starts one, extends one or joins two."""
-    message = Distinct(["conversation_id", "message_id", "inserted_at"])
-    counted = warehouse.keyed("state/messages_seen", message, "inserted_at")
+    counted = warehouse.keyed("state/messages_seen", _MESSAGE, "inserted_at")
     sessions = warehouse.keyed("curated/chat_sessions", _SESSIONS)
     timed = with_columns_once(batch, inserted_at=parse_local_seconds("inserted_at"))
-    messages = timed.where("inserted_at IS NOT NULL").select(*message.keys)
+    messages = timed.where("inserted_at IS NOT NULL").select(*_MESSAGE.keys)
     known = _counted_since(counted, messages, "inserted_at")
     fresh = materialize(drop_matching(messages.distinct(), known))
 
@@ -142,25 +142,26 @@ def read_chat_sessions(warehouse: Warehouse) -> DataFrame:
 
 def start_branch_revenue(streams: Streams) -> StreamingQuery:
     """Keep the daily revenue per branch live."""
-    take = partial(add_invoices, streams.warehouse)
-    return streams.start("branch_revenue", streams.source(SHOP_INVOICES), take)
+    reads = streams.source(SHOP_INVOICES.only(*DELIVERY_ORDER, *_SALE_COLUMNS))
+    return streams.start("branch_revenue", reads, partial(add_invoices, streams.warehouse))
 
 
 def start_hourly_checkins(streams: Streams, lines: DataFrame | None = None) -> StreamingQuery:
     """Keep the hourly door counts live, from the feed or from any other stream of `line_text`."""
-    lines = streams.source(CHECKIN_LINES) if lines is None else lines
+    lines = streams.source(CHECKIN_LINES.only("line_text")) if lines is None else lines
     return streams.start("hourly_checkins", lines, partial(add_checkin_lines, streams.warehouse))
 
 
 def start_chat_sessions(streams: Streams) -> StreamingQuery:
     """Keep the conversations' sessions live."""
-    take = partial(add_messages, streams.warehouse)
-    return streams.start("chat_sessions", streams.source(CHAT_MESSAGES), take)
+    messages = streams.source(CHAT_MESSAGES.only(*_MESSAGE.keys))
+    return streams.start("chat_sessions", messages, partial(add_messages, streams.warehouse))
 
 
 def stream_branch_revenue(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Daily revenue per branch after streaming all reads and corrections in no order."""
-    warehouse = replay(spark, feed_dir, start_branch_revenue, SHOP_INVOICES, shuffle_by=["seq"])
+    reads = SHOP_INVOICES.only(*DELIVERY_ORDER, *_SALE_COLUMNS)
+    warehouse = replay(spark, feed_dir, start_branch_revenue, reads, shuffle_by=["seq"])
     return read_branch_revenue(warehouse)
 
 
@@ -171,4 +172,5 @@ def stream_checkins_hourly(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def stream_chat_sessions(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The bursts of activity in every conversation after streaming all messages."""
-    return read_chat_sessions(replay(spark, feed_dir, start_chat_sessions, CHAT_MESSAGES))
+    messages = CHAT_MESSAGES.only("fetched_at", *_MESSAGE.keys)
+    return read_chat_sessions(replay(spark, feed_dir, start_chat_sessions, messages))

@@ -81,6 +81,20 @@ def test_exclude_listed(spark, like_a_cluster, listed, kept):
     assert tuples(joins.exclude_listed(rows, "id", entries)) == kept
 
 
+def test_a_hot_key_is_split_even_when_it_meets_an_aggregate(spark, like_a_cluster, spark_settings):
+    spark_settings(
+        {
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        }
+    )
+    rows = spark.range(90_000, numPartitions=9).selectExpr("id", "if(id % 3 > 0, 0, id) AS key")
+    children = joins.keep_matching(rows, spark.range(9000).selectExpr("nullif(id, 1) AS key"))
+    assert len(children.collect()) == 63_000
+    assert "SortMergeJoin(skew=true)" in plan_of(children)
+
+
 def test_group_measures_reach_every_row_without_gathering_the_group(spark, like_a_cluster):
     dice = random.Random(1)
     data = [(i, skewed_key(dice)) for i in range(2000)]
@@ -110,7 +124,8 @@ def test_scans_cross_slices_like_a_plain_window(spark, like_a_cluster):
 
     expected = [by_hand(*row) for row in data]
     assert tuples(scanned.rows, "at", "n", "sum", "back", "next") == expected
-    assert ordered.sliced.where("key = 'hot'").select("_slice").distinct().count() >= 4
+    tasks = scanned.rows.select("n", F.spark_partition_id().alias("task"))
+    assert max(Counter(task for _, task in tuples(tasks)).values()) < len(data) / 8
 
 
 def test_as_of_join_against_brute_force(spark, like_a_cluster):

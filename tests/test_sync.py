@@ -172,6 +172,22 @@ def test_a_backfill_leaves_other_contacts_alone(feeds_of, warehouse):
     assert tuples(crm.Contacts().read(warehouse), "id") == [("1",), ("2",), ("3",)]
 
 
+def test_a_deal_keeps_its_creation_time_and_takes_a_lookup_that_lands_late(feeds_of, warehouse):
+    def load(day, lookups):
+        created = f"2025-04-0{day}T00:00:00+07:00"
+        deal = delivery(day, april(day), object_type="deals", object_id="1", created_at=created)
+        sync(Run(feeds_of(crm_objects=[deal], crm_associations=lookups), warehouse), crm.Deals())
+        return tuples(crm.Deals().read(warehouse), "contact_id", "created_datetime")
+
+    targets = [
+        {"to_object_id": contact_id, "association_types": [{"type_id": type_id}]}
+        for contact_id, type_id in ((7, 3), (8, 3), (9, 16))
+    ]
+    lookup = delivery(1, april(2), object_type="deals", from_id="1", targets=targets)
+    assert load(1, []) == load(2, []) == [(None, april(1))]
+    assert load(2, [lookup]) == [("8", april(1))]
+
+
 def test_inventory_can_start_from_the_last_sync(feeds_of):
     modified = ["2025-04-01T23:59:59.9+07:00", "2025-04-02T00:00:00", None]
     rows = [delivery(i, april(3), item_id=str(i), modified_date=m) for i, m in enumerate(modified)]

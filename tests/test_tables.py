@@ -120,6 +120,16 @@ def test_a_small_upsert_neither_rewrites_nor_shuffles_the_table(spark, warehouse
     assert tuples(keyed.table.read(), "id", "at") == expected
 
 
+def test_many_small_upserts_are_gathered_without_touching_the_rest(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("feedloom.sinks.keyed.MAX_APPENDS", 2)
+    totals = warehouse.keyed("curated/totals", Summed(["id"]))
+    for keys in (100, 1, 1, 2):
+        totals.upsert(spark.range(keys).withColumn("count", F.lit(1)), label=f"{keys} keys")
+    assert [part.rows for part in totals.current().parts] == [100, 2]
+    assert totals.current().label == "2 keys"
+    assert tuples(totals.read())[:3] == [(0, 4), (1, 2), (2, 1)]
+
+
 def test_totals_that_are_taken_back_disappear(spark, warehouse):
     fold = Summed(["key"])
     totals = warehouse.keyed("curated/totals", fold)
