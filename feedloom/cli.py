@@ -70,6 +70,7 @@ STREAMS = {
 REPORTS = {
     report.__name__: report
     for report in (
+        adhoc.curated_sql,
         attendance.employee_timesheet,
         chat.chat_response_times,
         chat.conversation_keyset_batches,

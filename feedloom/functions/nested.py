@@ -35,6 +35,11 @@ def keep_fields(record: ColumnOrName, *fields: str) -> Column:
     return F.when(record.isNotNull(), F.struct(*(record[name].alias(name) for name in fields)))
 
 
+def keep_element_fields(items: ColumnOrName, *fields: str) -> Column:
+    """A list of structs cut down to `fields`, so that Spark reads and shuffles no others."""
+    return F.arrays_zip(*(as_column(items).getField(name).alias(name) for name in fields))
+
+
 def entry_or(entries: ColumnOrName, key: str, fallback_key: str) -> Column:
     """The entry under `key` if the map has that key, even as null; else under `fallback_key`."""
     entries = as_column(entries)

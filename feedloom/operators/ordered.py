@@ -120,6 +120,7 @@ class OrderedGroups:
                 for name, shift in shifts.items()
             ),
         )
+        # These windows see one row per slice, even when the whole table is one group.
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
         earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
         carried = F.struct(

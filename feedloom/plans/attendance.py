@@ -76,7 +76,7 @@ def good_checkins(lines: DataFrame) -> DataFrame:
 
 
 class Checkins(Entity):
-    """Door check-ins. `inserted_datetime` is when one was first fetched, and is never updated."""
+    """Door check-ins. `inserted_datetime` is when one was first fetched; later reads leave it."""
 
     name = "checkins"
     keys = ("face_id", "face_person_id", "checkin_datetime")

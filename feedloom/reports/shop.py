@@ -6,7 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedloom.functions.nested import sum_elements
+from feedloom.functions.nested import keep_element_fields, sum_elements
 from feedloom.functions.numbers import total
 from feedloom.functions.text import is_blank
 from feedloom.functions.times import month_of, parse_before_offset, time_literal
@@ -34,7 +34,8 @@ _TAKINGS = {
 
 def _dated_versions(feeds: Feeds) -> DataFrame:
     """The product versions whose `modified_date` can be read, with it as a time."""
-    versions = feeds.read(SHOP_INVENTORY)
+    stock = keep_element_fields("inventories", "branch_id", "on_hand")
+    versions = feeds.read(SHOP_INVENTORY).withColumn("inventories", stock)
     dated = with_columns_once(versions, modified_date=parse_before_offset("modified_date"))
     return dated.where("modified_date IS NOT NULL")
 
@@ -70,7 +71,8 @@ def product_margin(spark: SparkSession, feed_dir: str) -> DataFrame:
     Lines sold before their product had a cost price count as uncosted and add no margin.
     """
     feeds = Feeds(spark, feed_dir)
-    lines = current_answers(feeds).select("invoice_id", F.inline("invoice_details"))
+    details = keep_element_fields("invoice_details", "sku", "quantity", "total_amount")
+    lines = current_answers(feeds).select("invoice_id", F.inline(details))
     sold = (
         lines.where("sku IS NOT NULL")
         .join(sales(current_invoices(feeds)).select("invoice_id", "invoice_date"), "invoice_id")

@@ -29,10 +29,11 @@ _DAMAGE = (
     ElementTree.ParseError,
     EOFError,
     LookupError,
+    RuntimeError,
     ValueError,
 )
 _RELATION_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
-_ESCAPED_CHARACTER = re.compile("_x([0-9A-Fa-f]{4})_")
+_ESCAPED_UTF16 = re.compile("(?:_x[0-9A-Fa-f]{4}_)+")
 # The ids of the built-in date formats, and what marks a custom one outside its literal parts.
 _DATE_FORMAT_IDS = {"14", "15", "16", "17", "22"}
 _DATE_FORMAT_CODE = re.compile(r'(?:"[^"]*"|\[[^]]*]|\\.|[^"\[\\])*?[dy]', re.IGNORECASE)
@@ -56,10 +57,19 @@ def _elements(book: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTre
                 element.clear()
 
 
+def _children(element: ElementTree.Element, tag: str) -> list[ElementTree.Element]:
+    """Children in the element's own namespace. A wildcard search is several times slower."""
+    return element.findall(element.tag[: element.tag.find("}") + 1] + tag)
+
+
+def _unescape(escapes: re.Match) -> str:
+    return bytes.fromhex(re.sub("[_x]", "", escapes[0])).decode("utf-16-be", "replace")
+
+
 def _rich_text(element: ElementTree.Element) -> str:
-    runs = element.findall("{*}t") + element.findall("{*}r/{*}t")
-    text = "".join(run.text or "" for run in runs)
-    return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)
+    runs = [element, *_children(element, "r")]
+    text = "".join([piece.text or "" for run in runs for piece in _children(run, "t")])
+    return _ESCAPED_UTF16.sub(_unescape, text)
 
 
 def _date_styles(book: zipfile.ZipFile) -> set[str]:
@@ -77,11 +87,12 @@ def _date_styles(book: zipfile.ZipFile) -> set[str]:
 
 
 def _cell_text(cell: ElementTree.Element, shared: list[str], dates: set[str]) -> str | None:
-    if (inline := cell.find("{*}is")) is not None:
-        return _rich_text(inline)
-    value, kind = cell.findtext("{*}v"), cell.get("t", "n")
-    if not value:
-        return value
+    if inline := _children(cell, "is"):
+        return _rich_text(inline[0])
+    stored = _children(cell, "v")
+    if not (stored and stored[0].text):
+        return None
+    value, kind = stored[0].text, cell.get("t", "n")
     if kind == "s":
         return shared[int(value)]
     if kind == "b":
@@ -93,7 +104,7 @@ def _cell_text(cell: ElementTree.Element, shared: list[str], dates: set[str]) ->
 
 
 def _column_number(address: str) -> int:
-    """1 for 'A7' and 28 for 'AB7'; 0 for a cell that gives no address."""
+    """1 for 'A7' and 28 for 'AB7'."""
     letters = address.rstrip("0123456789")
     if len(letters) > 3:
         raise ValueError(f"{address} lies outside any sheet")
@@ -114,8 +125,11 @@ def _workbook_rows(content: bytes) -> NumberedRows:
         number = 0
         for row in _elements(book, parts[sheets[0]], "row"):
             number = int(row.get("r", number + 1))
+            if not 0 < number < 2**31:
+                raise ValueError(f"row {number} lies outside any sheet")
             cells: list[str | None] = []
-            for cell in row.findall("{*}c"):
-                cells += [None] * (_column_number(cell.get("r", "")) - 1 - len(cells))
+            for cell in _children(row, "c"):
+                if address := cell.get("r"):
+                    cells += [None] * (_column_number(address) - 1 - len(cells))
                 cells.append(_cell_text(cell, shared, dates))
             yield number, cells

@@ -67,7 +67,8 @@ def test_hot_keys(spark, feed_dir):
 
 def test_hot_keys_among_far_more_keys_than_counters(spark):
     key = "CASE WHEN id % 100 = 0 THEN 'hot' WHEN id % 250 = 1 THEN 'warm' ELSE string(id) END"
-    found = sketches.hot_keys(spark.range(500_000, numPartitions=7), 0.0075, kind=F.expr(key))
+    rows = spark.range(500_000, numPartitions=7)
+    found = sketches.hot_keys(rows, 0.0075, kind=F.expr(key), absent=F.expr("string(NULL)"))
     ((_, name, estimate, total),) = tuples(found)
     assert (name, total) == ("hot", 500_000) and abs(estimate - 5000) <= 500
 

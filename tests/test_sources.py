@@ -97,7 +97,7 @@ def test_workbook_cells_of_every_kind(spark, tmp_path):
         <row r="1"><c r="A1" t="s"><v>1</v></c><c r="C1" t="s"><v>0</v></c></row>
         <row r="4">
             <c r="A4"><f>1+1</f><v>45717.5</v></c><c t="b"><v>1</v></c><c s="3"/>
-            <c r="AA4" t="inlineStr"><is><t xml:space="preserve"> a_x000D_&amp;</t></is></c>
+            <c r="AA4" t="inlineStr"><is><t> _x000D_&amp;_xD83C__xDF38_</t></is></c>
         </row>
         <row/>
         <row><c s="1"><v>45717</v></c><c s="2"><v>45717.9999999</v></c><c s="3"><v>2</v></c></row>
@@ -108,7 +108,7 @@ def test_workbook_cells_of_every_kind(spark, tmp_path):
     assert decoded.schema.simpleString() == SHEET_ROWS.schema.simpleString()
     assert tuples(decoded, "row_no", "cells") == [
         (1, ["Mã SP", None, "007"]),
-        (4, ["45717.5", "TRUE", *[None] * 24, " a\r&"]),
+        (4, ["45717.5", "TRUE", *[None] * 24, " \r&🌸"]),
         (5, []),
         (6, ["01/03/2025 00:00:00", "02/03/2025 00:00:00", "2"]),
     ]
