@@ -89,16 +89,19 @@ REPORTS = {
         extracts.page_plan_gaps,
         extracts.sync_windows,
         extracts.table_profile,
+        extracts.unreadable_values,
         extracts.vanished_records,
         identity.customer_fuzzy_match,
         identity.customer_identity_clusters,
         leads.lead_scoring,
         marketing.ad_revenue_attribution,
         marketing.lead_conversion,
+        marketing.staff_satisfaction,
         reconciliation.catalogue_reconciliation,
         reconciliation.invoice_line_reconciliation,
         reconciliation.orphan_references,
         reconciliation.spa_order_balances,
+        reconciliation.withdrawn_invoice_lines,
         segments.customer_segments,
         sheets.export_stack_by_name,
         sheets.header_drift,

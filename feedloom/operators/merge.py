@@ -124,7 +124,7 @@ def merge(target: DataFrame, source: DataFrame, rules: MergeRules) -> DataFrame:
     A left and an anti join stand in for a full outer join, which Spark can neither broadcast nor
     split when it is skewed.
     """
-    source = checked_source(source, rules)
+    target, source = target.drop(ACTION), checked_source(source, rules)
     hit = source.where(~rules.never_matches()).select(*rules.keys)
     kept = drop_matching(target, hit).withColumn(ACTION, F.lit("kept"))
     return written_rows(target, source, rules).unionByName(kept)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from feedloom.functions import times
 from feedloom.functions.nested import element_count
-from feedloom.functions.numbers import or_zero, total
+from feedloom.functions.numbers import or_zero, parse_number, parse_whole_number, total
+from feedloom.functions.text import empty_to_null
 from feedloom.operators.joins import join_null_safe
 from feedloom.operators.paging import plan_pages
 from feedloom.operators.profile import profile
@@ -23,6 +24,22 @@ _WINDOW_MODES = {
     "day": (times.DAY, times.format_day_path),
     "hour": (times.HOUR, times.format_hour_path),
 }
+_PARSED_FIELDS = {
+    landed.SHOP_INVOICES: {"invoice_date": times.parse_before_offset},
+    landed.SHOP_INVENTORY: {"modified_date": times.parse_before_offset},
+    landed.CHAT_CONVERSATIONS: dict.fromkeys(["inserted_at", "updated_at"], times.parse_local),
+    landed.CHAT_CUSTOMERS: dict.fromkeys(["inserted_at", "updated_at"], times.parse_local),
+    landed.CHAT_MESSAGES: {"inserted_at": times.parse_local},
+    landed.CRM_OBJECTS: {
+        "created_at": times.parse_instant,
+        "properties.createdate": times.parse_instant,
+        "properties.closed_date": times.parse_instant,
+        "properties.lastmodifieddate": times.parse_instant,
+        "properties.hs_lastmodifieddate": times.parse_instant,
+        "properties.amount": parse_number,
+        "properties.time_to_close": parse_whole_number,
+    },
+}
 
 
 def sync_windows(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -242,6 +259,31 @@ def feed_delivery_audit(spark: SparkSession, feed_dir: str) -> DataFrame:
     )
 
 
+def unreadable_values(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per feed and field, the non-empty times and numbers that the loads turn into null.
+
+    A sudden rise means that a source has changed its format. `example` is one such value.
+    """
+    feeds = Feeds(spark, feed_dir)
+    audits = {}
+    for feed, parsers in _PARSED_FIELDS.items():
+        per_field = []
+        for field, parse in parsers.items():
+            text = empty_to_null(field)
+            lost = F.when(parse(field).isNull(), text)
+            per_field.append(
+                F.struct(
+                    F.lit(field).alias("field"),
+                    F.count(text).alias("filled"),
+                    F.count(lost).alias("unreadable"),
+                    F.min(lost).alias("example"),
+                )
+            )
+        counts = feeds.read(feed).agg(F.array(*per_field).alias("fields"))
+        audits[feed.name] = counts.select(F.inline("fields"))
+    return stack_tagged("feed", audits)
+
+
 def table_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The columns of the invoice feed, with their types and how well they are filled."""
     return profile(Feeds(spark, feed_dir).read(landed.SHOP_INVOICES))

@@ -1,6 +1,14 @@
 """The extract audits in DuckDB SQL."""
 
-from feedloom.functions.duckdb_sql import blank, latest, local_time, time_before_offset
+from feedloom.functions.duckdb_sql import (
+    blank,
+    instant,
+    latest,
+    local_time,
+    number,
+    time_before_offset,
+    whole_number,
+)
 from feedloom.plans.accounting_sql import PAGES
 from feedloom.plans.crm_sql import MODIFIED
 from feedloom.sources.feeds import ALL_FEEDS, SHOP_INVOICES
@@ -119,6 +127,26 @@ DELIVERIES_PER_DAY = " UNION ALL ".join(
     if feed.ddl.startswith("seq ")
 )
 
+_PARSED_FIELDS = [
+    ("shop_invoices", "invoice_date", time_before_offset),
+    ("shop_inventory", "modified_date", time_before_offset),
+    ("chat_conversations", "inserted_at updated_at", local_time),
+    ("chat_customers", "inserted_at updated_at", local_time),
+    ("chat_messages", "inserted_at", local_time),
+    ("crm_objects", "created_at properties.createdate properties.closed_date", instant),
+    ("crm_objects", "properties.lastmodifieddate properties.hs_lastmodifieddate", instant),
+    ("crm_objects", "properties.amount", number),
+    ("crm_objects", "properties.time_to_close", whole_number),
+]
+
+UNREADABLE_VALUES = " UNION ALL ".join(
+    f"""SELECT '{feed}' AS feed, '{field}' AS field, count(*) AS filled,
+        count(*) - count(parsed) AS unreadable, min(text) FILTER (parsed IS NULL) AS example
+    FROM (SELECT {field} AS text, {parse("text")} AS parsed FROM {feed}) WHERE text <> ''"""
+    for feed, fields, parse in _PARSED_FIELDS
+    for field in fields.split()
+)
+
 INVOICE_PROFILE = " UNION ALL ".join(
     f"""SELECT '{name}' AS column_name, {position} AS position, '{data_type}' AS data_type,
         count(*) AS row_count, count(*) - count({name}) AS null_count,

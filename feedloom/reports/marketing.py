@@ -1,4 +1,4 @@
-"""Which lead sources and adverts bring the spa its money."""
+"""Which lead sources and adverts bring the spa its money, and what its customers think of it."""
 
 from datetime import timedelta
 
@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions.nested import pluck
-from feedloom.functions.numbers import total
+from feedloom.functions.numbers import parse_number, total
 from feedloom.functions.text import phone_key
 from feedloom.functions.times import SECOND, days_between, month_of, parse_local, seconds_between
 from feedloom.operators.dedupe import first_per_key
 from feedloom.operators.ordered import join_as_of
-from feedloom.plans.sheets import Leads
+from feedloom.plans.sheets import Leads, SatisfactionAnswers
 from feedloom.plans.spa import SpaOrders, SpaPayments, order_totals
 from feedloom.reports.chat import current_conversations
 from feedloom.sources.feeds import Feeds
@@ -19,6 +19,10 @@ from feedloom.sources.feeds import Feeds
 # How long after a lead or a conversation a purchase is still put down to it.
 CREDIT_PERIOD = timedelta(days=30)
 
+# The satisfaction sheet's rated questions, and its word for yes.
+RATINGS = ("co_so_vat_chat", "chat_luong_tu_van", "chat_luong_dich_vu")
+YES = "Có"
+
 
 def conversion_by_source(leads: DataFrame, orders: DataFrame) -> DataFrame:
     """Leads and the orders that followed them per source and month, from the curated tables.
@@ -81,3 +85,17 @@ def ad_revenue_attribution(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Spa payments per advert, by the last chat conversation that came from one."""
     feeds = Feeds(spark, feed_dir)
     return revenue_by_advert(current_conversations(feeds), SpaPayments().compute(feeds))
+
+
+def summarize_satisfaction(answers: DataFrame) -> DataFrame:
+    """Curated satisfaction answers per member of staff and month, with each rating's mean."""
+    return answers.groupBy("nhan_su", month_of("dau_thoi_gian").alias("month")).agg(
+        F.count("*").alias("answers"),
+        *(F.avg(parse_number(rating)).alias(rating) for rating in RATINGS),
+        F.count_if(F.col("san_sang_gioi_thieu") == YES).alias("would_recommend"),
+    )
+
+
+def staff_satisfaction(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """How customers rated the rooms, the advice and the service, by who looked after them."""
+    return summarize_satisfaction(SatisfactionAnswers().compute(Feeds(spark, feed_dir)))

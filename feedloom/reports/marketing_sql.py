@@ -1,7 +1,12 @@
 """The marketing reports in DuckDB SQL."""
 
-from feedloom.functions.duckdb_sql import latest, local_time, phone_key
-from feedloom.plans.sheets_sql import CURATED_LEADS, CURATED_SPA_ORDERS, CURATED_SPA_PAYMENTS
+from feedloom.functions.duckdb_sql import latest, local_time, number, phone_key
+from feedloom.plans.sheets_sql import (
+    CURATED_LEADS,
+    CURATED_SATISFACTION,
+    CURATED_SPA_ORDERS,
+    CURATED_SPA_PAYMENTS,
+)
 
 CONVERSION_BY_SOURCE = f"""
     WITH usable AS (
@@ -37,3 +42,12 @@ REVENUE_BY_ADVERT = f"""
     FROM {latest("candidates", "ma_thanh_toan", "touched_at DESC, conversation_id DESC")}
     GROUP BY ad_id
 """
+
+RATINGS_BY_STAFF = f"""
+    SELECT nhan_su, date_trunc('month', dau_thoi_gian)::DATE AS month, count(*) AS answers,
+        avg({number("co_so_vat_chat")}) AS co_so_vat_chat,
+        avg({number("chat_luong_tu_van")}) AS chat_luong_tu_van,
+        avg({number("chat_luong_dich_vu")}) AS chat_luong_dich_vu,
+        count(*) FILTER (san_sang_gioi_thieu = 'Có') AS would_recommend
+    FROM ({CURATED_SATISFACTION}) GROUP BY nhan_su, month
+"""

@@ -9,10 +9,11 @@ from feedloom.functions.numbers import or_zero, total
 from feedloom.functions.text import is_blank, strip
 from feedloom.functions.times import parse_before_offset
 from feedloom.operators.dedupe import DELIVERY_ORDER, latest_per_key
+from feedloom.operators.joins import join_null_safe
 from feedloom.operators.projection import select_renamed, stack, stack_tagged
 from feedloom.plans.accounting import SupplyGoods
 from feedloom.plans.crm import objects_of
-from feedloom.plans.shop import current_answers, current_invoices
+from feedloom.plans.shop import InvoiceDetails, current_answers, current_invoices
 from feedloom.plans.spa import SpaOrders, SpaPayments, order_totals
 from feedloom.sources import feeds as landed
 from feedloom.sources.feeds import Feeds
@@ -51,6 +52,26 @@ def invoice_line_reconciliation(spark: SparkSession, feed_dir: str) -> DataFrame
     )
 
 
+def withdrawn_invoice_lines(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The curated lines that their invoice's latest answer no longer has.
+
+    An upsert never removes a line, so these overstate any sum over the curated table.
+    """
+    feeds, details = Feeds(spark, feed_dir), InvoiceDetails()
+    answers = details.extract(feeds)
+    checks = answers.groupBy("invoice_id").agg(F.max(F.struct(*DELIVERY_ORDER)).alias("latest"))
+    lines = details.transform(answers, feeds).where("sku IS NOT NULL")
+    checked = join_null_safe(lines, checks, ["invoice_id"], "inner")
+    return checked.where("seq != latest.seq").selectExpr(
+        "invoice_id",
+        "sku",
+        "quantity",
+        "total_amount",
+        "fetched_at AS last_seen_at",
+        "latest.fetched_at AS checked_at",
+    )
+
+
 def catalogue_reconciliation(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The shop's products against the accounting goods, by code in any case and by price."""
     feeds = Feeds(spark, feed_dir)

@@ -4,7 +4,7 @@ from feedloom.functions.duckdb_sql import LAST_DELIVERY, blank, latest, stripped
 from feedloom.plans.accounting_sql import CURATED_GOODS
 from feedloom.plans.crm_sql import CONTACTS
 from feedloom.plans.sheets_sql import CURATED_SPA_ORDERS, CURATED_SPA_PAYMENTS
-from feedloom.plans.shop_sql import PRODUCT_VERSIONS
+from feedloom.plans.shop_sql import CURATED_INVOICE_LINES, PRODUCT_VERSIONS
 
 HEADERS_AGAINST_LINES = f"""
     WITH lines AS (
@@ -22,6 +22,17 @@ HEADERS_AGAINST_LINES = f"""
     FROM {latest("shop_invoices", "invoice_id")} FULL JOIN lines USING (invoice_id)
 """
 
+WITHDRAWN_LINES = f"""
+    WITH sightings AS (
+        SELECT invoice_id, sku, max(fetched_at) AS last_seen_at
+        FROM (SELECT *, unnest(invoice_details).sku AS sku FROM shop_invoice_details) GROUP BY ALL
+    )
+    SELECT invoice_id, sku, quantity, total_amount, last_seen_at, fetched_at AS checked_at
+    FROM ({CURATED_INVOICE_LINES}) JOIN sightings USING (invoice_id, sku)
+    JOIN {latest("shop_invoice_details", "invoice_id")} USING (invoice_id)
+    WHERE list_position([line.sku FOR line IN invoice_details], sku) IS NULL
+"""
+
 PRODUCTS_AGAINST_GOODS = f"""
     WITH shop AS (
         SELECT upper({stripped("item_code")}) AS code, count(*) AS products,

@@ -18,6 +18,8 @@ from feedloom.sinks.warehouse import Warehouse
 RUN_STAGING_INFIX = "__tmp_"
 RUN_STAGING_LIFETIME = timedelta(days=1)
 
+_RUN_FOLDER = "staging_run"
+
 
 def run_staging_name(entity: ColumnOrName, run_id: ColumnOrName) -> Column:
     """The name under which a run stages an entity."""
@@ -37,12 +39,12 @@ class StagedRuns:
 
     def stage(self, rows: DataFrame) -> int:
         """Store rows with a `staging_name` and `staged_at`, replacing only those names."""
-        named = rows.withColumn("run", F.col("staging_name"))
-        return self.table.replace_partitions(named, ["run"])
+        named = rows.withColumn(_RUN_FOLDER, F.col("staging_name"))
+        return self.table.replace_partitions(named, [_RUN_FOLDER])
 
     def find(self, name: str) -> DataFrame | None:
         """One run's rows; None if it staged nothing or its staging has been removed."""
-        return self.table.read_partitions(lambda partition: partition["run"] == name)
+        return self.table.read_partitions(lambda partition: partition[_RUN_FOLDER] == name)
 
     def read(self, name: str, schema: StructType | str) -> DataFrame:
         """One run's rows. Missing staging gives no rows and no error."""
@@ -51,7 +53,7 @@ class StagedRuns:
 
     def remove(self, names: set[str]) -> None:
         """Remove the staging of these runs."""
-        self.table.drop_partitions(lambda partition: partition["run"] in names)
+        self.table.drop_partitions(lambda partition: partition[_RUN_FOLDER] in names)
 
     def expire(self, now: datetime) -> None:
         """Remove the staging that has expired by `now`."""

@@ -3,6 +3,9 @@
 A feed is the Parquet file or folder `<name>.parquet`. Most carry `fetched_at`, the local time of
 the run that got a record, and `seq`, the number of the delivery. Runs overlap and deliveries land
 twice or late, so nothing may be read into file order.
+
+A large feed should land in sub-folders `fetch_date=<the date of fetched_at>`. A run that is limited
+to a window then opens no file of any other day.
 """
 
 from dataclasses import dataclass, field, replace
@@ -16,6 +19,8 @@ from feedloom.functions.columns import schema_of
 from feedloom.operators.projection import select_required
 from feedloom.windows import TimeWindow
 
+DAY_FOLDER = "fetch_date"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -180,7 +185,11 @@ class Feeds:
                 raise FileNotFoundError(f"there is no feed at {path}")
             feed.check(self.spark.read.parquet(path))
             self._opened[feed] = self.spark.read.schema(feed.ddl).parquet(path)
-        return self._in_window(self._opened[feed])
+        rows = self._opened[feed]
+        if DAY_FOLDER in rows.columns:
+            rows = rows.where(self.window.touches(DAY_FOLDER))
+        folder_columns = set(rows.columns) - set(feed.schema.names)
+        return self._in_window(rows.drop(*folder_columns))
 
     def stream(self, feed: Feed, max_bytes_per_batch: int | None = None) -> DataFrame:
         """The files that arrive in the feed's folder, as a stream."""

@@ -31,14 +31,14 @@ class LandingZone:
         A day that was landed before is replaced, and only that day. A failed write raises and
         leaves every day as it was.
         """
-        folders = {"kind": F.col(kind), "day": F.to_date(at)}
+        folders = {"ingest_kind": F.col(kind), "ingest_date": F.to_date(at)}
         # Rebalancing gives a small day one file and spreads a large one over many tasks.
         balanced = records.to(self._schema).withColumns(folders).hint("rebalance", *folders)
         return self._table.replace_partitions(balanced, list(folders))
 
     def read(self, kind: str | None = None, day: date | None = None) -> DataFrame:
         """The landed records, of one kind or day if given. Other folders are not opened."""
-        wanted = {"kind": kind, "day": day and day.isoformat()}
+        wanted = {"ingest_kind": kind, "ingest_date": day and day.isoformat()}
 
         def matches(partition: Partition) -> bool:
             return all(value in (None, partition[name]) for name, value in wanted.items())

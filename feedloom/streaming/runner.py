@@ -59,7 +59,7 @@ def _batch_in_time_order(tables: Sequence[DataFrame], batches: int) -> Column:
     first, last = times.agg(F.min("micros"), F.max("micros")).first()
     if first is None:
         return F.lit(0)
-    return F.floor((micros - first) / ((last - first) // batches + 1))
+    return F.call_function("div", micros - first, F.lit((last - first) // batches + 1))
 
 
 def replay(

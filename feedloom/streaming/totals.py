@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.functions.numbers import or_zero
-from feedloom.functions.times import HOUR, floor_time, parse_before_offset, parse_local_seconds
+from feedloom.functions.times import (
+    HOUR,
+    SECOND,
+    floor_time,
+    parse_before_offset,
+    parse_local_seconds,
+)
 from feedloom.operators.dedupe import DELIVERY_ORDER
 from feedloom.operators.folds import Distinct, Newest, Summed
 from feedloom.operators.joins import drop_matching
@@ -119,14 +125,16 @@ def read_hourly_checkins(warehouse: Warehouse) -> DataFrame:
 def add_messages(warehouse: Warehouse, batch: DataFrame) -> None:
     """Update the sessions: a new message starts one, extends one or joins two."""
     counted = warehouse.keyed("state/messages_seen", _MESSAGE, "inserted_at")
-    sessions = warehouse.keyed("curated/chat_sessions", _SESSIONS)
+    sessions = warehouse.keyed("curated/chat_sessions", _SESSIONS, "session_end")
     timed = with_columns_once(batch, inserted_at=parse_local_seconds("inserted_at"))
     messages = timed.where("inserted_at IS NOT NULL").select(*_MESSAGE.keys)
     known = _counted_since(counted, messages, "inserted_at")
     fresh = materialize(drop_matching(messages.distinct(), known))
 
     pieces = bursts(fresh, ["conversation_id"], "inserted_at", SESSION_GAP)
-    before = sessions.lookup(fresh.select("conversation_id"), pieces.schema)
+    reach = fresh.agg(F.min("inserted_at") - F.lit(SESSION_GAP // SECOND).cast("interval second"))
+    stored = sessions.lookup(fresh.select("conversation_id"), pieces.schema)
+    before = stored.where(F.col("session_end") >= reach.scalar())
     after = join_sessions(pieces.unionByName(before), ["conversation_id"], SESSION_GAP)
     _count_once(sessions, after.unionByName(_SESSIONS.negate(before)), counted, fresh)
 

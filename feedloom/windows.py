@@ -58,3 +58,9 @@ class TimeWindow:
         if self.end:
             inside &= as_column(moment) < time_literal(self.end)
         return inside
+
+    def touches(self, day: ColumnOrName) -> Column:
+        """Whether any part of a local date lies in the window."""
+        last = self.end and (self.end - timedelta.resolution).date()
+        whole_days = self.days(self.start and self.start.date(), last)
+        return whole_days.contains(as_column(day).cast("timestamp_ntz"))

@@ -261,6 +261,18 @@ def test_windows_and_unused_columns_reach_the_scan(spark, odd_dir, spark_setting
     assert "cashier" not in plan
 
 
+def test_a_window_opens_only_the_folders_of_its_days(spark, tmp_path):
+    feeds = Feeds(spark, str(tmp_path), TimeWindow(april(1, 12), april(3)))
+    times = [april(1, 11), april(1, 12), april(2, 23, 59), april(3)]
+    rows = spark.createDataFrame([delivery(*row) for row in enumerate(times)], CHECKIN_LINES.ddl)
+    dated = rows.selectExpr("*", "date(fetched_at) AS fetch_date")
+    dated.write.parquet(feeds.path(CHECKIN_LINES), partitionBy="fetch_date")
+    for outside in tmp_path.glob("*/fetch_date=2025-04-03/*.parquet"):
+        outside.write_text("spoiled on purpose, so that opening it would fail")
+    inside = feeds.read(CHECKIN_LINES)
+    assert (inside.columns, tuples(inside, "seq")) == (rows.columns, [(1,), (2,)])
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "empty_dir"])
 def test_messages_and_staff(spark, request, folder):
     feed_dir = request.getfixturevalue(folder)
