@@ -42,12 +42,16 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """`create` a small UTF-8 file."""
+        self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Make a small file appear whole or not at all. Fails if the name is taken."""
         parent, slash, _ = name.rpartition("/")
         draft = f"{parent}{slash}.draft-{uuid.uuid4().hex}"
         stream = self._system.create(self._at(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, name)

@@ -3,12 +3,32 @@
 Every pass is stored in the shared folder, which keeps plans short and survives lost executors.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.numbers import or_zero
 from feedloom.operators.joins import join_null_safe
-from feedloom.session import write_scratch
+from feedloom.session import Workspace, ship_library, write_scratch
+
+# Contraction goes on until at most this many edges are left, which are a few megabytes.
+LAST_EDGES = 250_000
+
+
+def least_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to `count` - 1, the least node that edges in memory connect it to."""
+    roots = np.arange(count)
+    while len(left):
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(further := roots[roots], roots):
+            roots = further
+        left, right = roots[left], roots[right]
+        apart = left != right
+        left, right = left[apart], right[apart]
+    return roots
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
@@ -28,31 +48,53 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy(F.col("a").alias("node")).agg(F.min("best")["id"].alias("component"))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def _settle(edges: DataFrame) -> DataFrame:
+    """The components of edges that are known to be few, in one step."""
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in held])
+            nodes, numbers = np.unique(ends.to_numpy(zero_copy_only=False), return_inverse=True)
+            least = nodes[least_reachable(len(nodes), *np.split(numbers, 2))]
+            columns = [pa.array(nodes, ends.type), pa.array(least, ends.type)]
+            yield pa.record_batch(columns, names=["node", "component"])
+
+    ship_library(edges.sparkSession)
+    return edges.coalesce(1).mapInArrow(label, edges.toDF("node", "component").schema)
+
+
+def connected_components(edges: DataFrame, last_edges: int = LAST_EDGES) -> DataFrame:
     """Each `node` that the two columns of `edges` link to another, with its `component`.
 
-    A component is named after one of its nodes. In each pass, nodes with the same leader become
-    one. That collapses a star at once and cuts a chain to about a third whatever its ids, and
-    finished components drop out (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale
-    via Local Contractions", 2018). No task ever holds all neighbours of a hub.
+    Nodes are numbers or text, and a component is named after its least node. In each pass, nodes
+    with the same leader become one. That collapses a star at once and cuts a chain to about a
+    third whatever its ids, and finished components drop out (Łącki, Mirrokni and Włodarczyk,
+    "Connected Components at Scale via Local Contractions", 2018). No task ever holds more than
+    the `last_edges` edges at which the passes stop.
     """
-    remaining, count = write_scratch(_distinct_edges(edges.toDF("a", "b")))
-    passes: list[DataFrame] = []
-    while count or not passes:
-        leaders, _ = write_scratch(_choose_leaders(remaining, seed=len(passes)))
-        passes.append(leaders)
-        contracted = (
-            remaining.join(leaders.toDF("a", "new_a"), "a")
-            .join(leaders.toDF("b", "new_b"), "b")
-            .selectExpr("new_a AS a", "new_b AS b")
-        )
-        remaining, count = write_scratch(_distinct_edges(contracted))
-
-    components = passes.pop()
-    for earlier in reversed(passes):
-        followed = earlier.join(components.toDF("component", "final"), "component", "left")
-        components = followed.select("node", F.coalesce("final", "component").alias("component"))
-    return components
+    with Workspace(edges.sparkSession, "components") as work:
+        remaining, count = work.store(_distinct_edges(edges.toDF("a", "b")))
+        passes: list[DataFrame] = []
+        while count > last_edges:
+            leaders, _ = work.store(_choose_leaders(remaining, seed=len(passes)))
+            passes.append(leaders)
+            contracted = (
+                remaining.join(leaders.toDF("a", "new_a"), "a")
+                .join(leaders.toDF("b", "new_b"), "b")
+                .selectExpr("new_a AS a", "new_b AS b")
+            )
+            remaining, count = work.store(_distinct_edges(contracted))
+
+        components = _settle(remaining)
+        for earlier in reversed(passes):
+            followed = earlier.join(components.toDF("component", "final"), "component", "left")
+            components = followed.selectExpr("node", "coalesce(final, component) AS component")
+        if passes:
+            components, _ = work.store(components)
+            least = components.groupBy("component").agg(F.min("node").alias("least"))
+            renamed = join_null_safe(components, least, ["component"], "inner")
+            components = renamed.selectExpr("node", "least AS component")
+        return write_scratch(components)[0]
 
 
 def follow_parents(links: DataFrame) -> DataFrame:

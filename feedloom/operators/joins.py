@@ -1,7 +1,7 @@
 """Joins with explicit rules for nulls and for hot keys.
 
-No side is forced into a broadcast. Spark broadcasts a side that it has measured as small, and
-otherwise shuffles both and splits the partitions that turn out skewed.
+A side is broadcast only if it was measured or counted as small. Otherwise Spark shuffles both and
+splits the partitions that turn out skewed.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,6 +16,13 @@ from feedloom.session import shuffle_partitions
 Measure = tuple[Callable[[ColumnOrName], Column], ColumnOrName]
 
 SALTS_PER_PARTITION = 4
+# So many rows of a few numbers take well under 100 MB as a hash table.
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_few(narrow_rows: DataFrame, count: int) -> DataFrame:
+    """Have `count` rows of fixed width broadcast if they are few, and else shuffled."""
+    return F.broadcast(narrow_rows) if count <= BROADCAST_ROWS else narrow_rows
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -1,15 +1,22 @@
 """The Spark session, its shared scratch folder, and running independent jobs side by side."""
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from functools import cache
+from importlib import resources
+from importlib.resources.abc import Traversable
+from typing import Self, TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.files import Folder
+
 Result = TypeVar("Result")
 
 SETTINGS = {
@@ -38,17 +45,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@cache
+def _folder_of_local_sessions() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="feedloom-", ignore_cleanup_errors=True)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out. It then gets a temporary folder, which goes
+    when the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="feedloom-")
+        folder = _folder_of_local_sessions().name
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -65,17 +78,66 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _write_counted(rows: DataFrame, path: str, counted: str) -> tuple[DataFrame, int]:
+    counter = Observation()
+    total = F.expr(f"sum(cast({counted} AS long)) AS total")
+    rows.observe(counter, total).write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), counter.get["total"] or 0
+
+
 def write_scratch(rows: DataFrame, counted: str = "true") -> tuple[DataFrame, int]:
     """`materialize` for loops: the stored rows, and how many of them meet the condition `counted`.
 
     A checkpoint inherits its plan's size estimate, which every pass of a loop multiplies further.
     Parquet files tell the next pass their real size.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "pass")
-    counter = Observation()
-    rows.observe(counter, F.count_if(F.expr(counted)).alias("rows")).write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path), counter.get["rows"]
+    return _write_counted(rows, scratch_folder(rows.sparkSession, "pass"), counted)
+
+
+class Workspace:
+    """A new place in the shared folder for a job's intermediate tables, removed when it is left.
+
+    Whatever is read after that must be stored elsewhere first, as by `write_scratch`.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._shared = Folder(spark, shared_folder(spark))
+        self._name = self._shared.new_name(purpose)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._shared.discard(self._name)
+
+    def store(self, rows: DataFrame, counted: str = "true") -> tuple[DataFrame, int]:
+        """The rows as a stored table, and the sum of the condition or number `counted`."""
+        path = f"{self._shared.path}/{self._name}/{uuid.uuid4().hex}"
+        return _write_counted(rows, path, counted)
+
+
+def _add_sources(archive: zipfile.ZipFile, folder: Traversable, name: str) -> None:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            _add_sources(archive, entry, f"{name}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            archive.writestr(f"{name}/{entry.name}", entry.read_bytes())
+
+
+_supplied_contexts: set[SparkContext] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send this package to the executors, once, so that tasks can import it."""
+    if spark.sparkContext in _supplied_contexts:
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        _add_sources(archive, resources.files(__package__), __package__)
+    shared, name = Folder(spark, shared_folder(spark)), f"library-{uuid.uuid4().hex}.zip"
+    shared.create(name, content.getvalue())
+    spark.sparkContext.addPyFile(f"{shared.full_path()}/{name}")
+    _supplied_contexts.add(spark.sparkContext)
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
