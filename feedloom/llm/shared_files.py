@@ -1,0 +1,50 @@
+"""Files in formats of their own, which tasks write and read in a folder that all of them share."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import SparkSession
+
+from feedloom.files import Folder
+
+
+def new_folder(spark: SparkSession, path: str) -> str:
+    """The full path of an output folder. Fails if it holds anything: nothing is overwritten."""
+    folder = Folder(spark, path)
+    if folder.names():
+        raise FileExistsError(f"{path} is not empty")
+    return folder.full_path()
+
+
+def _locate(path: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and name for a path as Hadoop writes it."""
+    if path.startswith(("/", "file:")):
+        return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
+def open_file(path: str) -> pa.NativeFile:
+    """The file, open for reading at any offset."""
+    system, name = _locate(path)
+    return system.open_input_file(name)
+
+
+@contextmanager
+def create_file(path: str) -> Iterator[pa.NativeFile]:
+    """A file that appears whole or not at all, and that a repeated task simply writes again."""
+    system, name = _locate(path)
+    parent = name.rpartition("/")[0]
+    draft = f"{parent}/.draft-{uuid.uuid4().hex}"
+    system.create_dir(parent)
+    stream = system.open_output_stream(draft, compression=None, buffer_size=1 << 20)
+    try:
+        with stream:
+            yield stream
+    except BaseException:
+        system.delete_file(draft)
+        raise
+    system.move(draft, name)
