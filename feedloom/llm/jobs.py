@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from feedloom.llm.byte_bpe import BytePairEncoding, decode_documents, encode_documents
 from feedloom.llm.corpus import is_held_out, read_table, tokenizer_file, training_labels
+from feedloom.llm.embedding_dedup import embedding_classes
+from feedloom.llm.jaccard_join import Similarity, jaccard_classes
+from feedloom.llm.neighbours import nearest_neighbours
 from feedloom.llm.packing import pack_documents, pieces_of
 from feedloom.llm.pseudo_likelihood import score_pseudo_likelihood, train_masked_model
 from feedloom.llm.secret_scan import PATTERN_KINDS, find_secrets
@@ -38,6 +41,12 @@ def stored_token_checksums(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def embedding_neighbours(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others found with the largest inner product."""
+    embeddings = read_table(spark, corpus_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"), k=20).neighbours
+
+
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of `docs` in sequences of 256, 512 and 1024 tokens, with ids and their checksum."""
     encoder = TextEncoder.from_file(tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
@@ -54,6 +63,11 @@ def packing_layout(
     return pieces.select(*in_document, "sequence_id", "offset", "tier", "step_id", "replica")
 
 
+def embedding_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every embedding with its links and its class at a cosine of 0.95."""
+    return embedding_classes(read_table(spark, corpus_dir, "embeddings"), threshold=0.95).classes
+
+
 def secret_spans(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every document's secrets as kind:start:end, with counts and a digest of the patterns' own."""
 
@@ -86,6 +100,12 @@ def archived_pages(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def shingle_classes(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document with its class at a Jaccard similarity of 85 % of four-word shingles."""
+    docs = read_table(spark, corpus_dir, "documents")
+    return jaccard_classes(docs, Similarity(shingle_words=4, percent=85)).drop("n_rows")
+
+
 def byte_bpe_digests(
     spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
