@@ -52,7 +52,7 @@ class SubsequenceKernel:
 
     orders: tuple[int, ...] = (3, 4)
     max_skips: int = 2
-    decay: float = 0.7
+    decay: float = 0.8
 
     def features(self, words: Sequence[str]) -> Iterator[Features]:
         """The unit feature vectors of the words, a bounded number of whole words at a time."""

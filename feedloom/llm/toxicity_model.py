@@ -40,6 +40,7 @@ class Training:
     kernel: SubsequenceKernel = SubsequenceKernel()
     landmarks: int = 1024
     clean_words_per_pass: int = 2000
+    disguised_words: int = 200
     passes: int = 4
     cost: float = 10.0
     seed: int = 0
@@ -95,7 +96,7 @@ class ToxicityModel:
         _, margins = buffers_of(found, np.float32)
         worst = reduce_runs(np.maximum, margins, words.offsets.to_numpy(), self.machine.bias)
         worst = np.maximum(worst, self.machine.bias, dtype=float)
-        return pa.array(_logistic(self.slope * worst + self.intercept))
+        return pa.array(_logistic(self.slope * _damped(worst) + self.intercept))
 
     def _new_cache(self) -> PieceCache:
         table = self.machine.weight_table()
@@ -107,6 +108,11 @@ class ToxicityModel:
         return PieceCache(margins_of)
 
 
+def _damped(margins: np.ndarray) -> np.ndarray:
+    """Training is indifferent to how far a margin exceeds 1, so that excess counts little."""
+    return np.minimum(margins, 1 + (margins - 1) / 10)
+
+
 def _logistic(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
 
@@ -174,15 +180,15 @@ def _evidence(in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
     return ratio * np.sign(in_toxic - total * share)
 
 
-def _disguised(word: str, random: np.random.Generator) -> str:
-    place = random.integers(1, max(len(word), 2))
-    return word[:place] + chr(random.integers(ord("a"), ord("z") + 1)) + word[place:]
+def _with_a_letter_inserted(word: str, random: np.random.Generator) -> list[str]:
+    letters = map(chr, random.integers(ord("a"), ord("z") + 1, len(word) - 1))
+    return [word[:place] + letter + word[place:] for place, letter in enumerate(letters, 1)]
 
 
 def _calibrate(toxic: np.ndarray, clean: np.ndarray, prior: float) -> tuple[float, float]:
     """Platt's logistic fit to the texts' margins, weighted back to the classes' real shares."""
     sizes = [len(toxic), len(clean)]
-    rows = np.column_stack([np.concatenate([toxic, clean]), np.ones(sum(sizes))])
+    rows = np.column_stack([_damped(np.concatenate([toxic, clean])), np.ones(sum(sizes))])
     targets = np.repeat([1 - 1 / (sizes[0] + 2), 1 / (sizes[1] + 2)], sizes)
     weights = np.repeat(np.array([prior, 1 - prior]) * sum(sizes) / sizes, sizes)
     curve, ridge = np.zeros(2), np.eye(2) * 0.1
@@ -197,7 +203,8 @@ def fit_model(toxic: pa.Array, clean: pa.Array, prior: float, training: Training
     """Fit to sampled texts, of which a share of `prior` was toxic before sampling.
 
     Each pass labels the sentences of the toxic texts anew and adds the clean words that the last
-    machine got most wrong. Without examples of both kinds, every text scores `prior`.
+    machine got most wrong. The surest toxic words are also shown with a letter inserted. Without
+    examples of both kinds, every text scores `prior`.
     """
     machine = KernelMachine(training.kernel)
     uninformed = ToxicityModel(machine, 0.0, float(np.log(prior / (1 - prior))))
@@ -227,12 +234,19 @@ def fit_model(toxic: pa.Array, clean: pa.Array, prior: float, training: Training
         hardest = innocent[np.argsort(-difficulty[innocent])[: training.clean_words_per_pass]]
         negatives = np.union1d(negatives, hardest)
         trust = np.minimum(evidence[positives] / significant, 1) ** 2
-        examples = [*words[positives], *(_disguised(word, random) for word in words[positives])]
+        certain = positives[(evidence[positives] > significant) & (in_clean[positives] == 0)]
+        disguises = [
+            disguise
+            for word in words[certain[: training.disguised_words]]
+            for disguise in _with_a_letter_inserted(word, random)
+        ]
+        examples = [*words[positives], *disguises]
+        costs = np.concatenate([trust, np.ones(len(disguises) + len(negatives))])
         machine = fit_machine(
             training.kernel,
             words=[*examples, *words[negatives]],
             signs=np.repeat([1.0, -1.0], [len(examples), len(negatives)]),
-            costs=training.cost * np.concatenate([trust, trust / 10, np.ones(len(negatives))]),
+            costs=training.cost * costs,
             landmarks=[*words[positives], *words[hardest]][: training.landmarks],
         )
         scores, bar = word_margins(machine, words, machine.weight_table()), 0.0
