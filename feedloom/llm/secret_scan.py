@@ -52,8 +52,9 @@ _ABOUT_WORDS = frozenset(
     "type uri url".split()
 )
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+_TEMPLATE = re.compile(r"\$?\{[\w.{} ]*\}|\$[A-Za-z_]+")
 _PLACEHOLDER = re.compile(
-    r"\$?\{.*\}|\$[a-z_]+|<.*>|\[.*\]|%.*[%s]|(.)\1*|(?:your|example|dummy|sample)[a-z_\- ]*"
+    rf"{_TEMPLATE.pattern}|<.*>|\[.*\]|%.*[%s]|(.)\1*|(?:your|example|dummy|sample)[a-z_\- ]*"
     r"|change_?me|placeholder|redacted|required|optional|undefined|string",
     re.IGNORECASE,
 )
@@ -61,6 +62,8 @@ _ORDINARY_WORDS = re.compile(r"[^\W\d]+(?:[ .\-]+[^\W\d]+)*+[.!?:]?")
 _SHORTEST_LITERAL = 6
 # Each step from a constant to its user leaves this share of the user's sensitivity.
 _PER_STEP = 0.95
+# Constants that double each other would grow without end. So much tells how random a value is.
+_CARRIED_CHARACTERS = 128
 
 _FINDING = pa.struct(
     {
@@ -106,30 +109,41 @@ def literal_plausibility(value: str, quoted: bool) -> float:
     return min(0.5 + entropy / 9, 1.0)
 
 
-def _reached_names(assignments: list[Assignment]) -> Iterator[tuple[Assignment, str, float]]:
-    """Each assignment that flows into a sensitive name, with the most sensitive such name."""
-    waiting = [(-name_sensitivity(each.name), n, each.name) for n, each in enumerate(assignments)]
-    waiting = sorted(entry for entry in waiting if entry[0])
-    seen = set()
-    while waiting:
-        negated, number, name = heapq.heappop(waiting)
-        if number not in seen:
-            seen.add(number)
-            yield assignments[number], name, -negated
-            for source in assignments[number].sources:
-                heapq.heappush(waiting, (negated * _PER_STEP, source, name))
+def _plausibilities(text: str, assignments: list[Assignment]) -> Iterator[float]:
+    """Of each assignment's value, joined from its literals and the constants before it."""
+    values: list[tuple[str, bool]] = []
+    for assignment in assignments:
+        parts = [values[source] for source in assignment.sources if source < len(values)]
+        parts += [(text[start:end], quoted) for start, end, quoted in assignment.literals]
+        value, quoted = "".join(part for part, _ in parts), any(quoted for _, quoted in parts)
+        yield literal_plausibility(value, quoted)
+        values.append((value[:_CARRIED_CHARACTERS], quoted))
 
 
 def _sensitive_literals(text: str, min_score: float) -> Iterator[Finding]:
-    for assignment, name, sensitivity in _reached_names(parse_assignments(text)):
-        values = [text[start:end] for start, end, _ in assignment.literals]
-        quoted = any(literal.quoted for literal in assignment.literals)
-        # A secret that is split over several literals is judged as a whole.
-        score = sensitivity * literal_plausibility("".join(values), quoted)
-        if score >= min_score:
-            for start, end, _ in assignment.literals:
-                if start < end:
-                    yield Finding("literal", start, end, name, score)
+    """Score the sensitive names, and hand each score back along the constants, the best first."""
+    assignments = parse_assignments(text)
+    plausible = list(_plausibilities(text, assignments))
+    waiting: list[tuple[float, int, float, str]] = []
+
+    def offer(number: int, sensitivity: float, name: str, inherited: float) -> None:
+        if sensitivity >= min_score:
+            score = max(sensitivity * plausible[number], inherited)
+            heapq.heappush(waiting, (-score, number, sensitivity, name))
+
+    for number, assignment in enumerate(assignments):
+        offer(number, name_sensitivity(assignment.name), assignment.name, inherited=0.0)
+    seen = set()
+    while waiting:
+        negated, number, sensitivity, name = heapq.heappop(waiting)
+        if number in seen:
+            continue
+        seen.add(number)
+        for source in assignments[number].sources:
+            offer(source, sensitivity * _PER_STEP, name, -negated * _PER_STEP)
+        for start, end, _ in assignments[number].literals:
+            if -negated >= min_score and start < end and not _TEMPLATE.fullmatch(text, start, end):
+                yield Finding("literal", start, end, name, -negated)
 
 
 def _texts_matching(texts: pa.Array, pattern: str) -> Iterator[tuple[int, str]]:
