@@ -167,13 +167,15 @@ def encode_documents(
     docs: DataFrame,
     encoding: BytePairEncoding,
     *,
+    round_trip: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """One row per row of `docs`: `doc_id`, `ids` and the byte `offsets` at which tokens start.
 
     Decoding `ids[i:j]` gives the text's UTF-8 bytes from `offsets[i]` up to `offsets[j]`. There are
-    no special tokens. Of pairs with equal rank the leftmost merges first.
+    no special tokens. Of pairs with equal rank the leftmost merges first. `round_trip` adds the
+    ids as `decoded` again, which saves the second Python worker that `decode_documents` would take.
 
     A null or empty text has no ids, and a long one is encoded whole. Null and repeated ids pass
     through, an empty table gives no row, and other columns are ignored.
@@ -182,9 +184,10 @@ def encode_documents(
     def encode(batches: Batches) -> Iterator[Columns]:
         for batch in sliced(batches):
             ids, offsets = encoding.encode(batch["text"])
-            yield {"doc_id": batch["doc_id"], "ids": ids, "offsets": offsets}
+            decoded = {"decoded": encoding.decode(ids)} if round_trip else {}
+            yield {"doc_id": batch["doc_id"], "ids": ids, "offsets": offsets} | decoded
 
-    columns = "doc_id long, ids array<int>, offsets array<int>"
+    columns = "doc_id long, ids array<int>, offsets array<int>" + ", decoded binary" * round_trip
     return map_batches(texts_of(docs, id_column, text_column), encode, columns)
 
 

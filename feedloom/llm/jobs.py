@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.llm.byte_bpe import BytePairEncoding, decode_documents, encode_documents
+from feedloom.llm.byte_bpe import BytePairEncoding, encode_documents
 from feedloom.llm.corpus import is_held_out, read_table, tokenizer_file, training_labels
 from feedloom.llm.embedding_dedup import embedding_classes
 from feedloom.llm.jaccard_join import Similarity, jaccard_classes
@@ -111,8 +111,8 @@ def byte_bpe_digests(
 ) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded bytes."""
     encoding = BytePairEncoding.from_file(tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
-    encoded = encode_documents(read_table(spark, corpus_dir, "documents"), encoding)
-    return decode_documents(encoded, encoding).select(
+    docs = read_table(spark, corpus_dir, "documents")
+    return encode_documents(docs, encoding, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
