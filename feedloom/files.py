@@ -1,11 +1,46 @@
 """The few file operations that Spark's writers lack, on whatever file system a path names."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
 
+import pyarrow as pa
 from py4j.java_gateway import JavaObject
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def _locate(path: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and name for a path as Hadoop writes it. Tasks have no JVM to ask."""
+    if path.startswith(("/", "file:")):
+        return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
+def open_file(path: str) -> pa.NativeFile:
+    """The file, open in a task for reading at any offset."""
+    system, name = _locate(path)
+    return system.open_input_file(name)
+
+
+@contextmanager
+def create_file(path: str) -> Iterator[pa.NativeFile]:
+    """A task's file, which appears whole or not at all. A repeated task simply writes it again."""
+    system, name = _locate(path)
+    parent = name.rpartition("/")[0]
+    draft = f"{parent}/.draft-{uuid.uuid4().hex}"
+    system.create_dir(parent)
+    stream = system.open_output_stream(draft, compression=None, buffer_size=1 << 20)
+    try:
+        with stream:
+            yield stream
+    except BaseException:
+        system.delete_file(draft)
+        raise
+    system.move(draft, name)
+
+
 class Folder:
     """A folder on HDFS, an object store or a local disk. Names are relative to it."""
 
@@ -27,6 +62,14 @@ class Folder:
         """Whether there is a file or folder of that name."""
         return self._system.exists(self._at(name))
 
+    def make(self) -> None:
+        """Create the folder if it is missing."""
+        self._system.mkdirs(self._at(""))
+
+    def is_file(self) -> bool:
+        """Whether the path is a single file and no folder."""
+        return self._system.getFileStatus(self._at("")).isFile()
+
     def names(self, folder: str = "") -> list[str]:
         """The sorted entries of a sub-folder; none if it is missing."""
         if not self.exists(folder):
@@ -81,3 +124,11 @@ class Folder:
         if not self.is_own(name):
             raise PermissionError(f"{self.path}/{name} was not made by this run")
         self._system.delete(self._at(name), True)
+
+
+def new_folder(spark: SparkSession, path: str) -> str:
+    """The full path of an output folder. Fails if it holds anything: nothing is overwritten."""
+    folder = Folder(spark, path)
+    if folder.names():
+        raise FileExistsError(f"{path} is not empty")
+    return folder.full_path()

@@ -78,6 +78,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def counted_in_passing(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """The same rows, and a function that gives their number after a job has read them.
+
+    If Spark found that the job did not need them, they are counted on their own.
+    """
+    counter = Observation()
+
+    def count() -> int:
+        observed = counter._jo.getRow().size() and counter.get["rows"]
+        return observed or rows.count()
+
+    return rows.observe(counter, F.count("*").alias("rows")), count
+
+
 def _write_counted(rows: DataFrame, path: str, counted: str) -> tuple[DataFrame, int]:
     counter = Observation()
     total = F.expr(f"sum(cast({counted} AS long)) AS total")
