@@ -12,11 +12,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.files import Folder
+from feedloom.files import Folder, create_file, new_folder, open_file
 from feedloom.llm.arrays import binary_array
 from feedloom.llm.batches import Batches, Columns, bounded_slices, map_batches, sliced, texts_of
 from feedloom.llm.plane_file import PlaneLayout, PlaneReader, PlaneWriter
-from feedloom.llm.shared_files import create_file, new_folder, open_file
 from feedloom.llm.tokenizing import TextEncoder
 from feedloom.operators.ordered import OrderedGroups
 from feedloom.session import Workspace, shuffle_partitions

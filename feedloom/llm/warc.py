@@ -12,8 +12,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.files import create_file, new_folder, open_file
 from feedloom.llm.batches import Batches, Columns, map_batches, sliced, whole_text
-from feedloom.llm.shared_files import create_file, new_folder, open_file
 from feedloom.llm.warc_records import Archive, Record, record_member, split_headers, with_headers
 from feedloom.operators.joins import broadcast_if_few
 from feedloom.session import Workspace, shuffle_partitions
