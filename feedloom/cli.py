@@ -11,18 +11,22 @@ from inspect import signature
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.models import demand, leads, segments, topics
+from feedloom.operators.paging import page_after
 from feedloom.operators.projection import MissingColumnsError
+from feedloom.plans import audit
 from feedloom.plans.accounting import sync_accounting
 from feedloom.plans.attendance import sync_attendance
 from feedloom.plans.catalog import ENTITIES, sync_daily
 from feedloom.plans.chat import sync_chat
-from feedloom.plans.crm import backfill_contacts, sync_crm
+from feedloom.plans.crm import backfill_contacts, reload_modified, sync_crm
 from feedloom.plans.documents import track_crm_documents
 from feedloom.plans.history import track_invoice_history
+from feedloom.plans.landed import sync_landed
 from feedloom.plans.sheets import sync_sheets
 from feedloom.plans.shop import sync_shop
 from feedloom.plans.spa import load_drop_folder
 from feedloom.plans.sync import Run, Stages, SyncReport
+from feedloom.plans.uploads import load_uploads
 from feedloom.plans.work_queue import track_detail_queue
 from feedloom.reports import (
     adhoc,
@@ -30,18 +34,19 @@ from feedloom.reports import (
     chat,
     crm,
     extracts,
+    feed_health,
     identity,
+    look_alikes,
     marketing,
     reconciliation,
     sheets,
     shop,
     sketches,
 )
-from feedloom.session import build_session, materialize
+from feedloom.session import build_session
 from feedloom.sinks.warehouse import Warehouse
-from feedloom.sources.feeds import SHEET_ROWS, Feeds
-from feedloom.sources.uploads import list_uploads
-from feedloom.sources.workbooks import read_workbooks
+from feedloom.sources.feeds import CRM_OBJECTS, Feeds
+from feedloom.sources.landing import LandingZone
 from feedloom.streaming import detail_matches, message_log, totals, upserts
 from feedloom.streaming.runner import Streams
 from feedloom.windows import TimeWindow, local_now
@@ -72,6 +77,7 @@ REPORTS = {
     for report in (
         adhoc.curated_sql,
         attendance.employee_timesheet,
+        audit.load_rejects_audit,
         chat.chat_response_times,
         chat.conversation_keyset_batches,
         chat.message_filter_audit,
@@ -83,17 +89,18 @@ REPORTS = {
         crm.ticket_stage_durations,
         demand.branch_demand_forecast,
         extracts.api_page_faults,
-        extracts.feed_delivery_audit,
         extracts.lookback_coverage,
         extracts.merge_change_counts,
         extracts.page_plan_gaps,
         extracts.sync_windows,
         extracts.table_profile,
-        extracts.unreadable_values,
         extracts.vanished_records,
-        identity.customer_fuzzy_match,
+        feed_health.feed_delivery_audit,
+        feed_health.unreadable_values,
         identity.customer_identity_clusters,
         leads.lead_scoring,
+        look_alikes.customer_fuzzy_match,
+        look_alikes.walkin_customer_match,
         marketing.ad_revenue_attribution,
         marketing.lead_conversion,
         marketing.staff_satisfaction,
@@ -121,15 +128,6 @@ REPORTS = {
     )
 }
 
-
-def _sync_spa(run: Run, arguments: Arguments) -> list[SyncReport]:
-    if arguments.workbooks:
-        workbooks = list_uploads(run.feeds.spark, arguments.feeds, "*.xlsx")
-        run = run.reading(SHEET_ROWS, materialize(read_workbooks(workbooks)))
-    _, reports = load_drop_folder(run, arguments.file)
-    return reports
-
-
 SYNCS: dict[str, Callable[[Run, Arguments], list[SyncReport]]] = {
     "shop": lambda run, arguments: sync_shop(run, arguments.last_sync),
     "accounting": lambda run, _: sync_accounting(run),
@@ -138,7 +136,9 @@ SYNCS: dict[str, Callable[[Run, Arguments], list[SyncReport]]] = {
     "sheets": lambda run, _: sync_sheets(run),
     "daily": lambda run, _: sync_daily(run),
     "chat": lambda run, _: sync_chat(run),
-    "spa": _sync_spa,
+    "spa": lambda run, arguments: load_drop_folder(run, arguments.file)[1],
+    "uploads": lambda run, arguments: load_uploads(run, arguments.file, arguments.sheet)[1],
+    "landed": lambda run, _: sync_landed(run),
 }
 
 
@@ -176,7 +176,8 @@ def _sync(spark: SparkSession, arguments: Arguments) -> None:
         for table in tables:
             stages[table] = replace(stages.get(table, Stages()), **{stage: False})
     feeds = Feeds(spark, arguments.feeds, _window(arguments))
-    run = Run(feeds, Warehouse(spark, arguments.warehouse), stages=stages, resume=arguments.resume)
+    switches = {name: getattr(arguments, name) for name in ("resume", "compare", "keep_staging")}
+    run = Run(feeds, Warehouse(spark, arguments.warehouse), stages=stages, **switches)
     if arguments.run_id:
         run = replace(run, run_id=arguments.run_id)
     for report in SYNCS[arguments.job](run, arguments):
@@ -196,6 +197,20 @@ def _backfill(spark: SparkSession, arguments: Arguments) -> None:
     _deliver(backfill_contacts(run, window, arguments.date_property), arguments)
 
 
+def _reload(spark: SparkSession, arguments: Arguments) -> None:
+    """Load the tickets, deals and feedback last modified on a day or in an hour."""
+    run = Run(Feeds(spark, arguments.feeds), Warehouse(spark, arguments.warehouse))
+    _deliver(reload_modified(run, _window(arguments)), arguments)
+
+
+def _land(spark: SparkSession, arguments: Arguments) -> None:
+    """Write CRM records as JSON lines in a folder per type and day, replacing those days."""
+    window = TimeWindow.day(arguments.day) if arguments.day else TimeWindow()
+    records = Feeds(spark, arguments.feeds, window).read(CRM_OBJECTS)
+    landed = LandingZone(spark, arguments.folder, CRM_OBJECTS.schema).land(records, "object_type")
+    print(json.dumps({"landed_rows": landed}))
+
+
 def _stream(spark: SparkSession, arguments: Arguments) -> None:
     """Keep tables current as feed files arrive."""
     every = None if arguments.once else timedelta(minutes=arguments.every)
@@ -227,8 +242,11 @@ def _parameters(report: Callable[..., DataFrame], settings: Sequence[str]) -> di
 
 
 def _sql(spark: SparkSession, arguments: Arguments) -> None:
-    """Run a SQL query in which each curated table is called curated_<name>."""
-    _deliver(adhoc.run_sql(Warehouse(spark, arguments.warehouse), arguments.statement), arguments)
+    """Run a SQL statement on the tables curated_<name> and audit_<name>; try SHOW TABLES."""
+    rows = adhoc.run_sql(Warehouse(spark, arguments.warehouse), arguments.statement)
+    if arguments.page_by:
+        rows = page_after(rows, arguments.page_by, arguments.after, arguments.page_size)
+    _deliver(rows, arguments)
 
 
 def _compact(spark: SparkSession, arguments: Arguments) -> None:
@@ -283,8 +301,10 @@ def _parser() -> argparse.ArgumentParser:
         help="switch off extract, transform or load, for one table or all",
     )
     sync.add_argument("--last-sync", type=datetime.fromisoformat, help="shop: products since then")
-    sync.add_argument("--file", help="spa: only this file of the drop folder")
-    sync.add_argument("--workbooks", action="store_true", help="spa: --feeds holds .xlsx files")
+    sync.add_argument("--compare", action="store_true", help="count inserted and updated rows")
+    sync.add_argument("--keep-staging", action="store_true", help="keep it after a load")
+    sync.add_argument("--file", help="spa, uploads: only this file of the drop folder")
+    sync.add_argument("--sheet", type=int, default=1, help="uploads: the workbooks' tab to read")
     _add_window_options(sync)
 
     track = command("track", _track, "--feeds", "--warehouse")
@@ -296,6 +316,15 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("end_date", type=date.fromisoformat)
     backfill.add_argument("--date-property", default="createdate")
 
+    reload = command("reload-crm", _reload, "--feeds", "--warehouse", "--output")
+    modified = reload.add_mutually_exclusive_group(required=True)
+    modified.add_argument("--day", type=date.fromisoformat)
+    modified.add_argument("--hour", type=datetime.fromisoformat, help="such as 2025-04-16T09")
+
+    land = command("land-crm", _land, "--feeds")
+    land.add_argument("folder")
+    land.add_argument("--day", type=date.fromisoformat)
+
     stream = command("stream", _stream, "--feeds", "--warehouse")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", type=float, default=5, metavar="MINUTES")
@@ -305,7 +334,12 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("name", choices=REPORTS, metavar="NAME", help=", ".join(sorted(REPORTS)))
     report.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
 
-    command("sql", _sql, "--warehouse", "--output").add_argument("statement")
+    sql = command("sql", _sql, "--warehouse", "--output")
+    sql.add_argument("statement")
+    sql.add_argument("--page-by", metavar="KEY", help="give one page, ordered by a unique column")
+    sql.add_argument("--after", help="the last key of the page before")
+    sql.add_argument("--page-size", type=int, default=20)
+
     command("compact", _compact, "--warehouse")
     command("unused", _unused, "--warehouse")
     return parser

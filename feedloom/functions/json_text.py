@@ -1,33 +1,40 @@
 """Strict reading of JSON text.
 
 Spark's parsers stop after the first value, so they accept `{"a": 1} junk` and two records glued
-together. Here the text is parsed as the first of two list elements, which works out only if it
-is exactly one complete value.
+together. Here the text is parsed as a list element that is followed by a marker. The marker comes
+second only if the text is exactly one complete value, and it is random, so no text can forge it.
 """
 
-from collections.abc import Sequence
+import uuid
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.functions.columns import ColumnOrName, quoted
+from feedloom.functions.columns import ColumnOrName
 
+_MARKER = uuid.uuid4().hex
 _STRICT = {
     "allowNonNumericNumbers": "false",
     "allowSingleQuotes": "false",
     "columnNameOfCorruptRecord": "unreadable",
 }
+# The kind of a JSON value by its first character. Any other begins a number.
+_KINDS = {'"': "string", "{": "object", "[": "list", "t": "boolean", "f": "boolean", "n": "null"}
 
 
 def parse_document(text: ColumnOrName) -> Column:
-    """JSON text of any shape, parsed for `is_complete` and `value_at` to look into."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(",null]")))
+    """JSON text of any shape, parsed for `is_complete` and `value_at` to look into.
+
+    Of a key that an object repeats, the last value counts. Spark offers that only as a setting of
+    the session, so it is switched on here.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',["{_MARKER}"]]')))
 
 
 def is_complete(document: ColumnOrName) -> Column:
     """Whether the document's text was exactly one complete JSON value. Never null."""
-    second, third = (F.try_variant_get(document, f"$[{index}]", "variant") for index in (1, 2))
-    return second.isNotNull() & third.isNull()
+    return F.try_variant_get(document, "$[1][0]", "string").eqNullSafe(_MARKER)
 
 
 def value_at(document: ColumnOrName, path: str, data_type: str) -> Column:
@@ -36,21 +43,33 @@ def value_at(document: ColumnOrName, path: str, data_type: str) -> Column:
     return F.when(is_complete(document), value)
 
 
-def parse_record(text: ColumnOrName, fields: Sequence[str]) -> Column:
-    """`fields` of one complete JSON object, each as text; null if the text is anything else.
+def kind_of(value: ColumnOrName) -> Column:
+    """Whether valid JSON text is a 'string', 'number', 'boolean', 'object', 'list' or 'null'."""
+    kinds = F.create_map(*(F.lit(item) for entry in _KINDS.items() for item in entry))
+    return F.coalesce(kinds[F.left(F.coalesce(value, F.lit("null")), F.lit(1))], F.lit("number"))
+
+
+def string_of(value: ColumnOrName) -> Column:
+    """The string that valid JSON text stands for; null if it is of another kind."""
+    unescaped = F.variant_get(F.parse_json(value), "$", "string")
+    return F.when(F.startswith(value, F.lit('"')), unescaped)
+
+
+def parse_record(text: ColumnOrName, fields: str) -> Column:
+    """The declared `fields` of one complete JSON object; null if the text is anything else.
 
-    Numbers keep their spelling, so that 5.0 can be told from 5 and long ids lose no digits.
+    A number keeps its spelling in a string field, so that 5.0 can be told from 5 and long ids lose
+    no digits.
     """
-    record = ", ".join(f"{quoted(name)} string" for name in fields)
     parsed = F.from_json(
-        F.concat(F.lit('{"pair":['), text, F.lit(",null]}")),
-        f"pair array<struct<{record}>>, unreadable string",
+        F.concat(F.lit('{"pair":['), text, F.lit(f',{{"_end":"{_MARKER}"}}]}}')),
+        f"pair array<struct<{fields}, _end string>>, unreadable string",
         _STRICT,
     )
 
     def only_record(result: Column) -> Column:
-        whole = result["unreadable"].isNull() & (F.array_size(result["pair"]) == 2)
-        return F.when(whole, F.get(result["pair"], 0))
+        whole = result["unreadable"].isNull() & (F.get(result["pair"], 1)["_end"] == _MARKER)
+        return F.when(whole, F.get(result["pair"], 0).dropFields("_end"))
 
     # Naming the result through a lambda makes Spark parse once, not once for every use.
     return F.get(F.transform(F.array(parsed), only_record), 0)

@@ -32,7 +32,8 @@ class Fold(Protocol):
 class Newest:
     """The row with the greatest version wins whole, nulls included.
 
-    Only the `insert_only` columns come from the row with the least version instead.
+    Only the `insert_only` columns come from the row with the least version instead, and once rows
+    are marked by `in_load`, from the earliest load.
     """
 
     keys: Sequence[str]
@@ -47,6 +48,13 @@ class Newest:
         """Record each row's version: the values of `order`, in which nulls lose."""
         return rows.withColumns(dict.fromkeys(self.stamps, F.struct(*order)))
 
+    def in_load(self, rows: DataFrame, number: int) -> DataFrame:
+        """Mark stamped rows so that no load with a greater number changes what they insert."""
+        if not self.insert_only:
+            return rows
+        load = F.lit(number).cast("bigint").alias("load")
+        return rows.withColumn(FIRST_VERSION, F.struct(load, F.col(FIRST_VERSION).alias("version")))
+
     def combine(self, rows: DataFrame) -> DataFrame:
         """One row per key of stamped rows."""
         if not self.insert_only:
@@ -72,11 +80,10 @@ class Newest:
         return paired.withColumn("_effect", effect).drop("_stored")
 
     def _compared(self, rows: DataFrame) -> list[str]:
-        return self.stamps
+        return [VERSION]
 
     def _changes(self, new: Column, old: Column) -> Column:
-        later = new[VERSION] > old[VERSION]
-        return later | (new[FIRST_VERSION] < old[FIRST_VERSION]) if self.insert_only else later
+        return new > old
 
 
 class Recomputed(Newest):
@@ -92,33 +99,6 @@ class Recomputed(Newest):
         return new != old
 
 
-@dataclass(frozen=True)
-class Patched:
-    """Every field keeps the last value sent for it: absent fields survive, nulls overwrite."""
-
-    keys: Sequence[str]
-
-    def gather(
-        self, records: DataFrame, document: str, fields: Sequence[str], version: Column
-    ) -> DataFrame:
-        """One row per key of records that hold a map in the column `document`.
-
-        Each of `fields` becomes a `struct<version, value>`, or null if no record had that field.
-        """
-        entries = F.col(document)
-
-        def last_sent(field: str) -> Column:
-            sent = F.struct(version.alias("version"), entries[field].alias("value"))
-            return F.max(F.when(F.map_contains_key(entries, field), sent)).alias(field)
-
-        return records.groupBy(*self.keys).agg(*map(last_sent, fields))
-
-    def combine(self, rows: DataFrame) -> DataFrame:
-        """One row per key of rows that `gather` made."""
-        fields = [name for name in rows.columns if name not in self.keys]
-        return rows.groupBy(*self.keys).agg(*(F.max(name).alias(name) for name in fields))
-
-
 @dataclass(frozen=True)
 class Summed:
     """All other columns add up. A key whose sums have all come back to 0 disappears."""

@@ -1,14 +1,46 @@
 """Turning observations over time into periods and sessions."""
 
 from collections.abc import Sequence
-from datetime import timedelta
+from dataclasses import dataclass
+from datetime import datetime, timedelta
+from typing import Self
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedloom.functions.times import SECOND, floor_time, seconds_between
+from feedloom.functions.columns import any_of
+from feedloom.functions.times import SECOND, floor_time, seconds_between, time_literal
 from feedloom.operators.ordered import OrderedGroups
 
+# A filter with more ranges than this would cost more than it saves, so the nearest ones are joined.
+MAX_SPANS = 32
+
+
+@dataclass(frozen=True)
+class Spans:
+    """A few stretches of time that hold all of a batch, for reading only those of a large table.
+
+    One stray old time adds a short stretch of its own, not everything since.
+    """
+
+    bounds: list[tuple[datetime, datetime]]
+
+    @classmethod
+    def of(cls, rows: DataFrame, at: str) -> Self:
+        """The stretches of the times in `at`. One row per calendar day is fetched for them."""
+        per_day = rows.where(F.isnotnull(at)).groupBy(F.to_date(at)).agg(F.min(at), F.max(at))
+        days = sorted(zip(*(times.to_pylist() for times in per_day.toArrow().columns[1:])))
+        widest = sorted(range(1, len(days)), key=lambda day: days[day - 1][1] - days[day][0])
+        cuts = [0, *sorted(widest[: MAX_SPANS - 1]), len(days)] if days else []
+        return cls([(days[start][0], days[end - 1][1]) for start, end in zip(cuts, cuts[1:])])
+
+    def contain(self, at: str, margin: timedelta = timedelta(0)) -> Column:
+        """Whether a time is within `margin` of a stretch, in a form that the scan can use."""
+        return any_of(
+            F.col(at).between(time_literal(first) - margin, time_literal(last) + margin)
+            for first, last in self.bounds
+        )
+
 
 def validity_periods(
     observations: DataFrame, keys: Sequence[str], at: str, values: Sequence[str]

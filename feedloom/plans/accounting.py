@@ -1,28 +1,32 @@
 """The accounting system: paged listings of goods and warehouses, and its partner dictionary."""
 
-from abc import abstractmethod
+from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from feedloom.functions.columns import schema_of
-from feedloom.functions.json_text import parse_document, value_at
+from feedloom.functions.json_text import kind_of, parse_document, string_of, value_at
 from feedloom.functions.numbers import cast_matching, parse_whole_number
 from feedloom.functions.times import parse_before_offset
 from feedloom.operators.dedupe import DELIVERY_ORDER, each_delivery_once, latest_per_key
-from feedloom.operators.folds import Patched, Recomputed
-from feedloom.operators.projection import with_columns_once
+from feedloom.operators.folds import VERSION, Newest, Recomputed
+from feedloom.operators.projection import stack_tagged
 from feedloom.plans.sync import Entity, Run, SyncReport, load_fresh, store_rejected, sync_together
+from feedloom.session import materialize
+from feedloom.sinks.warehouse import Warehouse
 from feedloom.sources.api_pages import (
     LISTING_RECORDS,
-    documents_at,
     faulty_pages,
-    good_pages,
+    json_documents_at,
     page_records,
     pages_of,
+    unwrap_pages,
 )
 from feedloom.sources.feeds import Feeds
+from feedloom.windows import TimeWindow
 
 PAGE_SIZE = 20
 
@@ -30,27 +34,31 @@ PARTNER_COLUMNS = """
     account_object_id string, account_object_code string, account_object_name string,
     inactive boolean, modified_date timestamp_ntz"""
 
-# How the text of a JSON value becomes each column type. A value that does not fit is null.
+# How a JSON value becomes each column type. A value of another kind is null.
 _CONVERSIONS = {
-    "string": lambda text: text,
+    "string": string_of,
     "bigint": parse_whole_number,
-    "double": lambda text: cast_matching(text, r"-?\d+(\.\d+)?([eE][+-]?\d+)?", "double"),
-    "boolean": lambda text: cast_matching(text, "true|false", "boolean"),
-    "timestamp_ntz": parse_before_offset,
+    "double": lambda value: cast_matching(value, r"-?\d+(\.\d+)?([eE][+-]?\d+)?", "double"),
+    "boolean": lambda value: cast_matching(value, "true|false", "boolean"),
+    "timestamp_ntz": lambda value: parse_before_offset(string_of(value)),
 }
 
 
-def _typed(text: Column, field: StructField) -> Column:
-    return _CONVERSIONS[field.dataType.simpleString()](text).alias(field.name)
+def typed(value: Column, field: StructField) -> Column:
+    """A value in JSON text as the column `field`."""
+    return _CONVERSIONS[field.dataType.simpleString()](value).alias(field.name)
 
 
 class Listing(Entity):
-    """Records that arrive as partial updates and are kept as patched documents between loads.
+    """Records that arrive as partial updates and are kept as whole documents between loads.
 
-    A load patches the stored documents, then derives the curated rows of the records it touched.
+    Documents are stored field by field, so an absent field keeps its value, a null overwrites it,
+    and fields that nobody declared are kept too. A load patches them and then derives the curated
+    rows of the records that it touched. Beside the typed columns, those hold the whole `document`.
     """
 
-    documents: Patched
+    # Which of a record's values replace each other.
+    entries: Newest
 
     @property
     def fold(self) -> Recomputed:
@@ -59,41 +67,62 @@ class Listing(Entity):
     def extract(self, feeds: Feeds) -> DataFrame:
         return pages_of(feeds, self.name)
 
-    def rejected(self, extracted: DataFrame) -> DataFrame:
-        return faulty_pages(extracted)
+    def parse(self, extracted: DataFrame) -> DataFrame:
+        return unwrap_pages(extracted, json_documents_at("answer", LISTING_RECORDS))
 
-    def transform(self, extracted: DataFrame, feeds: Feeds) -> DataFrame:
-        return self._derive(self._patches(extracted), version=0)
+    def rejected(self, parsed: DataFrame) -> DataFrame:
+        return faulty_pages(parsed)
 
-    def prepare(self, run: Run, extracted: DataFrame) -> DataFrame:
-        self.set_aside(run, extracted)
-        stored = run.warehouse.keyed(f"state/{self.name}_documents", self.documents)
-        touched = stored.upsert_and_reread(self._patches(extracted), self.keys)
+    def transform(self, parsed: DataFrame, feeds: Feeds) -> DataFrame:
+        return self._derive(self.entries.combine(self._patches(parsed)), version=0)
+
+    def prepare(self, run: Run, parsed: DataFrame) -> DataFrame:
+        self.set_aside(run, parsed)
+        stored = run.warehouse.keyed(f"state/{self.name}_documents", self.entries)
+        touched = stored.upsert_and_reread(self._patches(parsed), self.keys)
         return self._derive(touched, stored.current().number)
 
-    @abstractmethod
-    def states(self, documents: DataFrame) -> DataFrame:
-        """The curated row of each record, from all of its documents."""
+    def winning(self, entries: DataFrame) -> DataFrame:
+        """The one `value` of each `field` that a record's curated state has."""
+        return entries
+
+    def as_stored(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names, "document", *self.fold.stamps)
+
+    def read_for_sql(self, warehouse: Warehouse) -> DataFrame:
+        """`read` with the `document` as a variant, whose fields SQL reaches as `document:name`."""
+        stored = self.table(warehouse).read(f"{self.columns}, document string")
+        return stored.select(*self.schema.names, F.parse_json("document").alias("document"))
 
     @property
     def fields(self) -> list[StructField]:
-        """The columns that patches set."""
+        """The typed columns beside the key."""
         return [field for field in self.schema if field.name not in self.keys]
 
-    def values(self, documents: DataFrame) -> DataFrame:
-        """Documents with their fields as typed values."""
-        typed = (_typed(F.col(f"{field.name}.value"), field) for field in self.fields)
-        return documents.select(*self.documents.keys, *typed)
-
-    def _patches(self, pages: DataFrame) -> DataFrame:
+    def _patches(self, parsed: DataFrame) -> DataFrame:
         (key,) = self.keys
-        records = page_records(pages, LISTING_RECORDS).withColumn(key, F.col("record")[key])
-        sent = F.struct(*DELIVERY_ORDER, "position")
-        names = [field.name for field in self.fields]
-        return self.documents.gather(records.where(F.isnotnull(key)), "record", names, sent)
-
-    def _derive(self, documents: DataFrame, version: int) -> DataFrame:
-        return self.fold.stamp(self.states(documents), F.lit(version).alias("documents"))
+        sent = F.col("record")[key]
+        record_id = F.when(kind_of(sent) == "number", sent).otherwise(string_of(sent))
+        records = page_records(parsed).withColumn(key, record_id).where(F.isnotnull(key))
+        entries = self.entries.stamp(records, *DELIVERY_ORDER, "position").select(
+            key, "fetched_at", VERSION, F.explode("record").alias("field", "value")
+        )
+        return entries.select(*self.entries.keys, "value", VERSION)
+
+    def _derive(self, entries: DataFrame, version: int) -> DataFrame:
+        values = F.map_from_entries(F.collect_list(F.struct("field", "value"))).alias("values")
+        variants = F.transform_values("values", lambda _, value: F.parse_json(value))
+        rows = (
+            self.winning(entries)
+            .groupBy(*self.keys)
+            .agg(values)
+            .select(
+                *self.keys,
+                *(typed(F.col("values")[field.name], field) for field in self.fields),
+                F.to_json(F.to_variant_object(variants)).alias("document"),
+            )
+        )
+        return self.fold.stamp(rows, F.lit(version).alias("documents"))
 
 
 class SupplyGoods(Listing):
@@ -101,7 +130,7 @@ class SupplyGoods(Listing):
 
     name = "supply_goods"
     keys = ("inventory_item_id",)
-    documents = Patched(keys)
+    entries = Newest((*keys, "field"))
     columns = """
         inventory_item_id string, inventory_item_code string, inventory_item_name string,
         branch_id string, branch_name string, unit_id string, unit_name string, unit_price double,
@@ -109,9 +138,6 @@ class SupplyGoods(Listing):
         created_date timestamp_ntz, modified_by string, modified_date timestamp_ntz,
         edit_version bigint"""
 
-    def states(self, documents: DataFrame) -> DataFrame:
-        return self.values(documents)
-
 
 class Stocks(Listing):
     """Warehouses, each in the most recently modified state that any run left it in.
@@ -122,33 +148,65 @@ class Stocks(Listing):
 
     name = "stocks"
     keys = ("stock_id",)
-    documents = Patched(("stock_id", "fetched_at"))
+    entries = Newest((*keys, "fetched_at", "field"))
     columns = """
         stock_id string, stock_code string, stock_name string, branch_id string,
         branch_name string, inventory_account string, inactive boolean, created_by string,
         created_date timestamp_ntz, modified_by string, modified_date timestamp_ntz,
         edit_version bigint"""
 
-    def states(self, documents: DataFrame) -> DataFrame:
-        # A warehouse has one document per run, however often the runs listed it.
-        runs = Window.partitionBy("stock_id").orderBy("fetched_at")
-        carried = {f.name: F.last(f.name, ignorenulls=True).over(runs) for f in self.fields}
-        after_each_run = self.values(documents.withColumns(carried))
-        return latest_per_key(after_each_run, self.keys, ["modified_date", "fetched_at"])
+    def winning(self, entries: DataFrame) -> DataFrame:
+        # A warehouse has one entry per field and run, however often the runs listed it.
+        all_runs = Window.partitionBy("stock_id")
+        dated = F.when(F.col("field") == "modified_date", F.col("value"))
+        modified = _CONVERSIONS["timestamp_ntz"](dated)
+        last_sent = F.last(F.when(dated.isNotNull(), F.array(modified)), ignorenulls=True)
+        state = F.struct(F.get("modified", 0), "fetched_at")
+        so_far = (
+            entries.withColumn("modified", last_sent.over(all_runs.orderBy("fetched_at")))
+            .withColumn("best", F.max(state).over(all_runs))
+            .where("fetched_at <= best.fetched_at")
+        )
+        return latest_per_key(so_far, ["stock_id", "field"], ["fetched_at"])
+
+
+def document_fields(warehouse: Warehouse) -> DataFrame:
+    """One row per field of every curated document, with its JSON `kind` and its value."""
+    fields = {}
+    for listing in (SupplyGoods(), Stocks()):
+        entries = F.explode(F.col("document").cast("map<string, variant>")).alias("field", "value")
+        documents = listing.read_for_sql(warehouse)
+        fields[listing.name] = documents.select(F.col(*listing.keys).alias("record_id"), entries)
+    value = F.col("value")
+    as_sent = F.when(kind_of(value).isin("boolean", "object", "list"), value)
+    return (
+        stack_tagged("entity", fields)
+        .withColumn("value", F.to_json(value))
+        .select(
+            "entity",
+            "record_id",
+            "field",
+            kind_of(value).alias("kind"),
+            F.coalesce(string_of(value), as_sent).alias("text_value"),
+            _CONVERSIONS["double"](value).alias("number_value"),
+        )
+    )
 
 
-def unwrap_partners(pages: DataFrame) -> DataFrame:
-    """The trading partners in dictionary pages, whose `Data` is a JSON list inside a string."""
-    answers = good_pages(each_delivery_once(pages))
-    lists = with_columns_once(answers, inner=parse_document(value_at("answer", "$.Data", "string")))
-    partners = lists.select(
-        "seq", "company", F.posexplode(documents_at("inner", "$")).alias("index", "record")
-    )
-    return partners.select(
+def unwrap_dictionaries(pages: DataFrame) -> DataFrame:
+    """`unwrap_pages` for dictionary pages, whose `Data` is a JSON list inside a string."""
+    inner = F.array(parse_document(value_at("answer", "$.Data", "string")))
+    records = F.get(F.transform(inner, lambda document: json_documents_at(document, "$")), 0)
+    return unwrap_pages(each_delivery_once(pages), records)
+
+
+def partners_in(dictionaries: DataFrame) -> DataFrame:
+    """The trading partners in unwrapped dictionary pages."""
+    return page_records(dictionaries).select(
         "seq",
-        (F.col("index") + 1).alias("position"),
+        (F.col("position") + 1).alias("position"),
         "company",
-        *(_typed(F.col("record")[field.name], field) for field in schema_of(PARTNER_COLUMNS)),
+        *(typed(F.col("record")[field.name], field) for field in schema_of(PARTNER_COLUMNS)),
     )
 
 
@@ -167,9 +225,19 @@ def accounting_stocks_sync(spark: SparkSession, feed_dir: str) -> DataFrame:
     return load_fresh(spark, feed_dir, Stocks())
 
 
+def accounting_documents_sync(
+    spark: SparkSession, feed_dir: str, cutover: datetime = datetime(2025, 4, 16)
+) -> DataFrame:
+    """Every field of the goods and warehouses, after one load up to `cutover` and one from it."""
+    run = Run.fresh(spark, feed_dir)
+    for window in (TimeWindow(end=cutover), TimeWindow(start=cutover)):
+        sync_accounting(replace(run, feeds=run.feeds.during(window)))
+    return document_fields(run.warehouse)
+
+
 def dictionary_unwrap(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every trading partner of every good dictionary page. Faulty pages are set aside."""
     run = Run.fresh(spark, feed_dir)
-    pages = pages_of(run.feeds, "dictionary")
-    store_rejected(run.warehouse, "dictionary", faulty_pages(pages))
-    return unwrap_partners(pages)
+    dictionaries = materialize(unwrap_dictionaries(pages_of(run.feeds, "dictionary")))
+    store_rejected(run.warehouse, "dictionary", faulty_pages(dictionaries))
+    return partners_in(dictionaries)

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from feedloom.functions.duckdb_sql import latest, time_before_offset
 
 PAGES = """
-    SELECT *, if(json_valid(body), body, NULL)::JSON AS answer,
+    SELECT *, if(json_valid(body) AND regexp_matches(body, '^\\s*[{]'), body, NULL)::JSON AS answer,
         coalesce((answer -> 'Success')::VARCHAR = 'true', false) AS good
     FROM (SELECT DISTINCT * FROM api_pages)
 """
@@ -18,10 +18,14 @@ def records(entity: str, items: str) -> str:
         FROM ({PAGES}) WHERE good AND entity = '{entity}')"""
 
 
-def _typed(text: str, data_type: str) -> str:
-    if data_type == "TIMESTAMP":
-        return time_before_offset(text)
-    return f"try_cast({text} AS {data_type})"
+def typed(value: str, data_type: str) -> str:
+    """A JSON value as a column's type, if it is of the kind that the type calls for."""
+    text = f"if(json_type({value}) = 'VARCHAR', {value} ->> '$', NULL)"
+    if data_type in ("VARCHAR", "TIMESTAMP"):
+        return text if data_type == "VARCHAR" else time_before_offset(text)
+    kinds = {"BOOLEAN": "BOOLEAN", "BIGINT": "U?BIGINT", "DOUBLE": "U?BIGINT|DOUBLE"}[data_type]
+    fits = f"regexp_full_match(json_type({value}), '{kinds}')"
+    return f"try_cast(if({fits}, {value} ->> '$', NULL) AS {data_type})"
 
 
 def _states_after_runs(entity: str, key: str, fields: Mapping[str, str]) -> str:
@@ -32,7 +36,7 @@ def _states_after_runs(entity: str, key: str, fields: Mapping[str, str]) -> str:
         for name in fields
     )
     values = ", ".join(
-        _typed(f"({name} ->> '{name}')", data_type) + f" AS {name}"
+        typed(f"({name} -> '{name}')", data_type) + f" AS {name}"
         for name, data_type in fields.items()
     )
     patched = f"""(
@@ -77,12 +81,46 @@ CURATED_STOCKS = f"""
     FROM {latest(_STOCK_STATES, "stock_id", "modified_date DESC, fetched_at DESC")}
 """
 
+
+def _entries(entity: str, key: str) -> str:
+    return f"""
+        SELECT entity, record ->> '{key}' AS record_id, fetched_at, seq, place,
+            unnest(map_keys(record::MAP(VARCHAR, JSON))) AS field,
+            unnest(map_values(record::MAP(VARCHAR, JSON))) AS value
+        FROM {records(entity, "answer -> '$.Data.PageData'")} WHERE record_id IS NOT NULL"""
+
+
+_WINNING_ENTRIES = latest(
+    f"""({_entries("supply_goods", "inventory_item_id")}
+        UNION ALL
+        SELECT entry.* FROM ({_entries("stocks", "stock_id")}) AS entry
+        JOIN {latest(_STOCK_STATES, "stock_id", "modified_date DESC, fetched_at DESC")} AS best
+            ON record_id = stock_id AND entry.fetched_at <= best.fetched_at)""",
+    "entity, record_id, field",
+    "fetched_at DESC, seq DESC, place DESC",
+)
+
+DOCUMENT_FIELDS = f"""
+    SELECT entity, record_id, field,
+        CASE coalesce(json_type(value), 'NULL') WHEN 'VARCHAR' THEN 'string' WHEN 'NULL' THEN 'null'
+            WHEN 'BOOLEAN' THEN 'boolean' WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'list'
+            ELSE 'number' END AS kind,
+        if(kind = 'number', NULL, value ->> '$') AS text_value,
+        {typed("value", "DOUBLE")} AS number_value
+    FROM {_WINNING_ENTRIES}
+"""
+
+_PARTNER_FIELDS = {
+    **{f"account_object_{name}": "VARCHAR" for name in ("id", "code", "name")},
+    "inactive": "BOOLEAN",
+    "modified_date": "TIMESTAMP",
+}
+_PARTNER_VALUES = ", ".join(
+    typed(f"(record -> '{name}')", data_type) + f" AS {name}"
+    for name, data_type in _PARTNER_FIELDS.items()
+)
+
 PARTNERS = f"""
-    SELECT seq, place::INT AS position, company,
-        record ->> 'account_object_id' AS account_object_id,
-        record ->> 'account_object_code' AS account_object_code,
-        record ->> 'account_object_name' AS account_object_name,
-        try_cast(record ->> 'inactive' AS BOOLEAN) AS inactive,
-        {time_before_offset("(record ->> 'modified_date')")} AS modified_date
+    SELECT seq, place::INT AS position, company, {_PARTNER_VALUES}
     FROM {records("dictionary", "try_cast(answer ->> 'Data' AS JSON)")}
 """

@@ -25,7 +25,14 @@ from feedloom.plans.sync import (
 from feedloom.session import materialize
 from feedloom.sinks.staging import RunStaging
 from feedloom.sinks.warehouse import Warehouse
-from feedloom.sources.api_pages import LIST_RECORDS, faulty_pages, page_records, pages_of
+from feedloom.sources.api_pages import (
+    LIST_RECORDS,
+    documents_at,
+    faulty_pages,
+    page_records,
+    pages_of,
+    unwrap_pages,
+)
 from feedloom.sources.feeds import CHECKIN_LINES, Feeds
 
 log = logging.getLogger(__name__)
@@ -53,21 +60,27 @@ EMPLOYEE_FIELDS = {
     "avatar": "Avatar",
     "face_url": "FaceUrl",
 }
+CHECKIN_PARSERS = {"face_id": parse_whole_number, "checkin_datetime": parse_day_first_time}
+
+
+def checkin_texts(lines: DataFrame) -> DataFrame:
+    """Add each `line_text` as a `record`, null if it is corrupt, and its fields as text."""
+    fields = ", ".join(f"{field} string" for field in CHECKIN_FIELDS.values())
+    records = with_columns_once(lines, record=parse_record("line_text", fields))
+    return records.withColumns(entries_as_columns("record", CHECKIN_FIELDS))
 
 
 def parse_checkins(lines: DataFrame) -> DataFrame:
     """Add the typed fields of each `line_text`, and as `reason` the first fault that it has."""
-    records = with_columns_once(lines, record=parse_record("line_text", [*CHECKIN_FIELDS.values()]))
-    fields = entries_as_columns("record", CHECKIN_FIELDS)
-    fields["face_id"] = parse_whole_number(fields["face_id"])
-    fields["checkin_datetime"] = parse_day_first_time(fields["checkin_datetime"])
+    values = {name: parse(name) for name, parse in CHECKIN_PARSERS.items()}
+    typed = with_columns_once(checkin_texts(lines), **values)
     reason = (
         F.when(F.isnull("record"), F.when(is_blank("line_text"), "blank").otherwise("corrupt"))
         .when(F.isnull("face_id"), "face_id")
         .when(F.isnull("face_person_id"), "face_person_id")
         .when(F.isnull("checkin_datetime"), "checkin_time")
     )
-    return with_columns_once(records, **fields).withColumn("reason", reason).drop("record")
+    return typed.withColumn("reason", reason).drop("record")
 
 
 def good_checkins(lines: DataFrame) -> DataFrame:
@@ -76,7 +89,7 @@ def good_checkins(lines: DataFrame) -> DataFrame:
 
 
 class Checkins(Entity):
-    """Door check-ins. `inserted_datetime` is when one was first fetched; later reads leave it."""
+    """Door check-ins. `inserted_datetime` is the first fetch in the load that inserted one."""
 
     name = "checkins"
     keys = ("face_id", "face_person_id", "checkin_datetime")
@@ -89,12 +102,16 @@ class Checkins(Entity):
     def extract(self, feeds: Feeds) -> DataFrame:
         return feeds.read(CHECKIN_LINES)
 
-    def rejected(self, extracted: DataFrame) -> DataFrame:
-        bad = parse_checkins(extracted).where("reason IS NOT NULL")
+    def parse(self, extracted: DataFrame) -> DataFrame:
+        if_bad = F.when(F.isnotnull("reason"), F.col("line_text"))
+        return parse_checkins(extracted).withColumn("line_text", if_bad)
+
+    def rejected(self, parsed: DataFrame) -> DataFrame:
+        bad = parsed.where("reason IS NOT NULL")
         return bad.select("seq", "fetched_at", "file_path", "reason", "line_text")
 
-    def transform(self, extracted: DataFrame, feeds: Feeds) -> DataFrame:
-        good = good_checkins(extracted)
+    def transform(self, parsed: DataFrame, feeds: Feeds) -> DataFrame:
+        good = parsed.where("reason IS NULL").select(*DELIVERY_ORDER, *CHECKIN_FIELDS)
         return self.newest(good.withColumn("inserted_datetime", F.col("fetched_at")))
 
 
@@ -112,12 +129,15 @@ class Employees(Entity):
     def extract(self, feeds: Feeds) -> DataFrame:
         return pages_of(feeds, "employees")
 
-    def rejected(self, extracted: DataFrame) -> DataFrame:
-        return faulty_pages(extracted)
+    def parse(self, extracted: DataFrame) -> DataFrame:
+        return unwrap_pages(extracted, documents_at("answer", LIST_RECORDS))
+
+    def rejected(self, parsed: DataFrame) -> DataFrame:
+        return faulty_pages(parsed)
 
-    def transform(self, extracted: DataFrame, feeds: Feeds) -> DataFrame:
+    def transform(self, parsed: DataFrame, feeds: Feeds) -> DataFrame:
         listed = (
-            page_records(extracted, LIST_RECORDS)
+            page_records(parsed)
             .withColumns(entries_as_columns("record", EMPLOYEE_FIELDS))
             .where(~is_blank("employee_code"))
             .withColumn("avatar", absolute_url(PICTURE_HOST, first_non_empty("avatar", "face_url")))
@@ -136,7 +156,7 @@ class Validation(NamedTuple):
 
 def quarantine_lines(warehouse: Warehouse, lines: DataFrame) -> Validation:
     """Set the check-in lines that cannot be loaded aside, each with its file and its reason."""
-    rejected = materialize(Checkins().rejected(lines))
+    rejected = materialize(Checkins().rejected(parse_checkins(lines)))
     store_rejected(warehouse, Checkins.name, rejected)
     bad = rejected.count()
     good = lines.count() - bad

@@ -3,7 +3,7 @@
 from feedloom.functions.duckdb_sql import LAST_DELIVERY, blank, day_first_time, latest, whole_number
 from feedloom.plans.accounting_sql import records
 
-_LINES = f"""
+LINES = f"""
     SELECT *, {whole_number("(record ->> 'FaceId')")} AS face_id,
         record ->> 'FacePersonId' AS face_person_id,
         {day_first_time("(record ->> 'CheckinTimeStr')")} AS checkin_datetime,
@@ -19,7 +19,7 @@ _LINES = f"""
 """
 
 BAD_LINES = f"""
-    SELECT seq, fetched_at, file_path, reason, line_text FROM ({_LINES}) WHERE reason IS NOT NULL
+    SELECT seq, fetched_at, file_path, reason, line_text FROM ({LINES}) WHERE reason IS NOT NULL
 """
 
 CURATED_CHECKINS = f"""
@@ -28,7 +28,7 @@ CURATED_CHECKINS = f"""
         first(record ->> 'EmployeeIdStr' ORDER BY {LAST_DELIVERY}) AS employee_id,
         first(record ->> 'EmployeeName' ORDER BY {LAST_DELIVERY}) AS employee_name,
         min(fetched_at) AS inserted_datetime
-    FROM ({_LINES}) WHERE reason IS NULL GROUP BY ALL
+    FROM ({LINES}) WHERE reason IS NULL GROUP BY ALL
 """
 
 _LISTED = records("employees", "answer -> 'Data'")

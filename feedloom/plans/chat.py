@@ -101,7 +101,7 @@ class Conversations(PageEntity):
         ad_ids array<string>, platform string, page_name string, link string,
         ingested_at timestamp_ntz"""
 
-    def transform(self, extracted: DataFrame, feeds: Feeds) -> DataFrame:
+    def transform(self, parsed: DataFrame, feeds: Feeds) -> DataFrame:
         shaped = {
             "tags": pluck("tags", "text"),
             "customers": keep_fields("sender", "id", "name"),
@@ -112,7 +112,7 @@ class Conversations(PageEntity):
             ),
             "link": F.concat("page_url", F.lit("?c_id="), "id"),
         }
-        latest = self.newest(extracted.withColumnRenamed("conversation_id", "id"))
+        latest = self.newest(parsed.withColumnRenamed("conversation_id", "id"))
         return self.with_page(latest, feeds).withColumns(shaped)
 
     def ids_by_run(self, feeds: Feeds) -> DataFrame:
@@ -130,8 +130,8 @@ class Customers(PageEntity):
         phone_numbers array<string>, inserted_at timestamp_ntz, updated_at timestamp_ntz,
         customer_id string, platform string, page_name string, ingested_at timestamp_ntz"""
 
-    def transform(self, extracted: DataFrame, feeds: Feeds) -> DataFrame:
-        named = extracted.withColumnsRenamed({"page_customer_id": "id", "customer_name": "name"})
+    def transform(self, parsed: DataFrame, feeds: Feeds) -> DataFrame:
+        named = parsed.withColumnsRenamed({"page_customer_id": "id", "customer_name": "name"})
         return self.with_page(self.newest(named), feeds)
 
 
@@ -160,7 +160,7 @@ class Messages(Entity):
         from_customers = exclude_listed(recent, sender_id(), excluded_senders(feeds))
         return keep_matching(from_customers, self.parents.ids_by_run(feeds))
 
-    def transform(self, extracted: DataFrame, feeds: Feeds) -> DataFrame:
+    def transform(self, parsed: DataFrame, feeds: Feeds) -> DataFrame:
         shaped = {
             "id": F.col("message_id"),
             "sender": F.struct(
@@ -169,7 +169,7 @@ class Messages(Entity):
             "attachments": has_elements("attachments"),
             "ingested_at": F.col("fetched_at"),
         }
-        latest = self.newest(self.accepted(extracted, feeds).withColumns(shaped))
+        latest = self.newest(self.accepted(parsed, feeds).withColumns(shaped))
         return latest.withColumn("id", hex_key("id"))
 
 
@@ -189,8 +189,8 @@ class Users(Entity):
     def extract(self, feeds: Feeds) -> DataFrame:
         return feeds.read(CHAT_PAGES)
 
-    def transform(self, extracted: DataFrame, feeds: Feeds) -> DataFrame:
-        lists = {status: flatten(extracted, f"{status}_users") for status in ("active", "disabled")}
+    def transform(self, parsed: DataFrame, feeds: Feeds) -> DataFrame:
+        lists = {status: flatten(parsed, f"{status}_users") for status in ("active", "disabled")}
         loaded_at = time_literal(self.loaded_at)
         staff = stack_tagged("status", lists).where("id IS NOT NULL")
         return self.newest(

@@ -1,8 +1,9 @@
 """The CRM: contacts, and the tickets, deals and course feedback that belong to them."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,10 @@ from feedloom.functions.text import is_non_empty
 from feedloom.functions.times import days_between, parse_instant_as_local
 from feedloom.operators.dedupe import DELIVERY_ORDER, latest_per_key
 from feedloom.operators.folds import VERSION
-from feedloom.operators.joins import with_match_flag
-from feedloom.operators.projection import with_columns_once
+from feedloom.operators.joins import keep_matching, with_match_flag
+from feedloom.operators.projection import stack_tagged, with_columns_once
 from feedloom.plans.sync import Entity, Run, SyncReport, load_fresh, sync, sync_together
+from feedloom.session import materialize, run_together
 from feedloom.sinks.staging import RunStaging
 from feedloom.sinks.table import empty_frame
 from feedloom.sources.feeds import CRM_ASSOCIATIONS, CRM_OBJECTS, Feeds
@@ -67,19 +69,23 @@ class CrmEntity(Entity):
     def extract(self, feeds: Feeds) -> DataFrame:
         return objects_of(feeds, self.name)
 
+    @property
+    def texts(self) -> dict[str, Column]:
+        """The text of each column that comes straight from a version."""
+        own = {"id": F.col("object_id"), "created_datetime": F.col("created_at")}
+        return own | entries_as_columns("properties", self.properties)
+
+    @property
+    def parsers(self) -> dict[str, Callable[[ColumnOrName], Column]]:
+        """How each of `texts` is read whose column is not text."""
+        types = {name: self.schema[name].dataType.simpleString() for name in self.texts}
+        return {name: _CONVERSIONS[kind] for name, kind in types.items() if kind != "string"}
+
     def latest_typed(self, versions: DataFrame, **others: Column) -> DataFrame:
         """The winning version of each record. Only the winners' text is converted."""
-        texts = {
-            "id": F.col("object_id"),
-            "created_datetime": F.col("created_at"),
-            **entries_as_columns("properties", self.properties),
-        }
-        named = (column.alias(name) for name, column in {**texts, **others}.items())
+        named = (column.alias(name) for name, column in (self.texts | others).items())
         latest = self.newest(versions.select(*DELIVERY_ORDER, *named))
-        types = {field.name: field.dataType.simpleString() for field in self.schema}
-        return latest.withColumns(
-            {name: _CONVERSIONS[types[name]](name) for name in texts if types[name] != "string"}
-        )
+        return latest.withColumns({name: parse(name) for name, parse in self.parsers.items()})
 
 
 class Contacts(CrmEntity):
@@ -113,9 +119,9 @@ class Contacts(CrmEntity):
         """The versions that this load is about."""
         return versions.where(days_between(property_time("lastmodifieddate"), "fetched_at") == 1)
 
-    def transform(self, extracted: DataFrame, feeds: Feeds) -> DataFrame:
+    def transform(self, parsed: DataFrame, feeds: Feeds) -> DataFrame:
         return self.latest_typed(
-            self.candidates(extracted).where(is_reachable()),
+            self.candidates(parsed).where(is_reachable()),
             link=F.concat(F.lit(CONTACT_LINK), "object_id"),
             ingested_at=F.col("fetched_at"),
         )
@@ -135,17 +141,31 @@ class ContactsBackfill(Contacts):
 
 
 class LinkedEntity(CrmEntity):
-    """Records that belong to a contact. `created_datetime` keeps the first value seen.
+    """Records that belong to a contact. No load changes a stored `created_datetime`.
 
     The contact is the last match of the lookup made in the same run as the winning version, or
-    else the first contact that the version itself lists.
+    else the first contact that the version itself lists. If `modified` is given, only records whose
+    current version was modified in that window are taken.
     """
 
     insert_only = ("created_datetime",)
 
-    def transform(self, extracted: DataFrame, feeds: Feeds) -> DataFrame:
+    def __init__(self, modified: TimeWindow | None = None) -> None:
+        self.modified = modified
+
+    def extract(self, feeds: Feeds) -> DataFrame:
+        versions = super().extract(feeds)
+        if self.modified is None:
+            return versions
+        moment = property_time("hs_lastmodifieddate")
+        inside = moment.isNotNull() & self.modified.contains(moment)
+        # Only records with some version in the window need their versions compared.
+        changed = keep_matching(versions, versions.where(inside).select("object_id"))
+        return latest_per_key(changed, ["object_id"]).where(inside)
+
+    def transform(self, parsed: DataFrame, feeds: Feeds) -> DataFrame:
         own_contact = F.get("associations.contacts.results", 0)["id"]
-        records = self.latest_typed(extracted, contact_id=own_contact)
+        records = self.latest_typed(parsed, contact_id=own_contact)
         looked_up = records.join(self._looked_up(feeds), ["id", "fetched_at"], "left")
         # The lookup is part of the version, so that one which lands late still updates the record.
         version = F.col(VERSION).withField("lookup_seq", F.col("lookup_seq"))
@@ -229,6 +249,9 @@ class Feedback(LinkedEntity):
     }
 
 
+LINKED_ENTITIES = (Tickets, Deals, Feedback)
+
+
 def attach_contacts(objects: DataFrame, lookups: DataFrame) -> DataFrame:
     """Each deal, ticket and submission with the contacts that its latest lookup found.
 
@@ -259,19 +282,39 @@ def sync_crm(run: Run) -> list[SyncReport]:
     return sync_together(run, Contacts(), Tickets(), Deals(), Feedback())
 
 
+def _sync_and_list(run: Run, entity: CrmEntity) -> DataFrame:
+    """Sync, and return the records taken, each with whether it was `known` before."""
+    taken = [empty_frame(run.feeds.spark, f"{entity.columns}, known boolean")]
+
+    def note(staged: DataFrame) -> None:
+        known = entity.read(run.warehouse).select("id")
+        flagged = with_match_flag(staged.select(*entity.schema.names), known, "known")
+        taken.append(materialize(flagged))
+
+    sync(run, entity, before_load=note)
+    return taken[-1]
+
+
 def backfill_contacts(run: Run, window: TimeWindow, date_property: str = "createdate") -> DataFrame:
     """Upsert the contacts whose `date_property` lies in `window`, and leave the others alone.
 
     Returns the contacts taken, with `action` 'update' if they were curated before, else 'insert'.
     """
-    backfill = ContactsBackfill(window, date_property)
-    known = backfill.read(run.warehouse).select("id")
-    sync(run, backfill)
-    taken = backfill.staging_of(run).rows()
-    if taken is None:
-        taken = empty_frame(run.feeds.spark, backfill.columns)
-    action = F.when(F.col("known"), "update").otherwise("insert").alias("action")
-    return with_match_flag(taken, known, "known").select(*backfill.schema.names, action)
+    taken = _sync_and_list(run, ContactsBackfill(window, date_property))
+    return taken.withColumn("action", F.expr("if(known, 'update', 'insert')")).drop("known")
+
+
+def reload_modified(run: Run, window: TimeWindow) -> DataFrame:
+    """Upsert the tickets, deals and feedback last modified in `window`, whenever they were fetched.
+
+    Returns each `object_type` and `id` taken, with the `action` 'inserted' or 'updated'.
+    """
+    reloads = (partial(_sync_and_list, run, kind(window)) for kind in LINKED_ENTITIES)
+    taken = {
+        kind.name: rows.selectExpr("id", "if(known, 'updated', 'inserted') AS action")
+        for kind, rows in zip(LINKED_ENTITIES, run_together(run.feeds.spark, *reloads))
+    }
+    return stack_tagged("object_type", taken)
 
 
 def crm_contacts_sync(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -311,6 +354,31 @@ def crm_feedback_sync(spark: SparkSession, feed_dir: str) -> DataFrame:
     return load_fresh(spark, feed_dir, Feedback())
 
 
+def crm_modified_reload(
+    spark: SparkSession,
+    feed_dir: str,
+    day: date = date(2025, 5, 24),
+    hour: datetime = datetime(2025, 5, 31, 23),
+) -> DataFrame:
+    """Load what was fetched before `day`, then reload what changed on that day and in `hour`.
+
+    Returns every curated ticket, deal and submission, with the reload that took it as `mode`.
+    """
+    run = Run.fresh(spark, feed_dir)
+    windows = {"day": TimeWindow.day(day), "hour": TimeWindow.hour(hour)}
+    earlier = run.feeds.during(TimeWindow(end=windows["day"].start))
+    sync_together(replace(run, feeds=earlier), *(kind() for kind in LINKED_ENTITIES))
+    taken = stack_tagged("mode", {mode: reload_modified(run, at) for mode, at in windows.items()})
+
+    record, values = ["object_type", "id"], ["contact_id", "created_datetime", "updated_datetime"]
+    curated = {kind.name: kind().read(run.warehouse) for kind in LINKED_ENTITIES}
+    return (
+        stack_tagged("object_type", curated)
+        .join(latest_per_key(taken, record, ["mode"]), record, "left")
+        .select(*record, "mode", F.coalesce("action", F.lit("kept")).alias("action"), *values)
+    )
+
+
 def association_attach(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every deal, ticket and submission with the contact that its latest lookup found."""
     feeds = Feeds(spark, feed_dir)

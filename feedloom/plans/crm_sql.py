@@ -47,10 +47,10 @@ def _matches(answers: str) -> str:
             CASE object_type WHEN 'deals' THEN 3 WHEN 'tickets' THEN 16 ELSE 98 END))"""
 
 
-def _with_contact(object_type: str, columns: str) -> str:
+def _with_contact(object_type: str, columns: str, objects: str = "crm_objects") -> str:
     versions = f"""(
         SELECT *, first(created_at) OVER (PARTITION BY object_id ORDER BY fetched_at, seq) AS born
-        FROM crm_objects WHERE object_type = '{object_type}')"""
+        FROM {objects} WHERE object_type = '{object_type}')"""
     lookup = "object_type, object_id, fetched_at"
     return f"""
         SELECT object_id AS id, {columns},
@@ -93,6 +93,31 @@ CURATED_FEEDBACK = _with_contact(
     properties['dau_khoa___diem_an_tuong'] AS diem_an_tuong""",
 )
 
+
+def _linked_records(objects: str) -> str:
+    kinds = ("tickets", "deals", "feedback_submissions")
+    return " UNION ALL ".join(_with_contact(kind, "object_type", objects) for kind in kinds)
+
+
+RELOADED_RECORDS = f"""
+    WITH stored AS ({_linked_records("(FROM crm_objects WHERE fetched_at < '2025-05-24')")}),
+    reloaded AS (
+        SELECT *, CASE WHEN updated_datetime::DATE = '2025-05-24' THEN 'day'
+            WHEN date_trunc('hour', updated_datetime) = '2025-05-31 23:00:00' THEN 'hour'
+            END AS mode
+        FROM ({_linked_records(latest("crm_objects", "object_type, object_id"))})
+        WHERE mode IS NOT NULL
+    )
+    SELECT object_type, id, mode,
+        CASE WHEN mode IS NULL THEN 'kept' WHEN stored.id IS NULL THEN 'inserted'
+            ELSE 'updated' END AS action,
+        if(mode IS NULL, stored.contact_id, reloaded.contact_id) AS contact_id,
+        if(stored.id IS NULL, reloaded.created_datetime, stored.created_datetime)
+            AS created_datetime,
+        if(mode IS NULL, stored.updated_datetime, reloaded.updated_datetime) AS updated_datetime
+    FROM stored FULL JOIN reloaded USING (object_type, id)
+"""
+
 ATTACHED_CONTACTS = f"""
     SELECT object_type, object_id, count(DISTINCT contact) AS candidates,
         arg_min(contact, place) AS first_contact_id,

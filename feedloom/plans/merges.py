@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from feedloom.operators.merge import ACTION, MergeRules, NullKeys
 from feedloom.operators.projection import stack_tagged
-from feedloom.plans.sheets import SheetEntity, check_files
+from feedloom.plans.sheets import SheetEntity
 from feedloom.session import materialize, run_together
 from feedloom.sinks.merging import merge_into
 from feedloom.sinks.table import Table
@@ -21,7 +21,8 @@ def merge_file_strictly(table: Table, entity: SheetEntity, rows: DataFrame) -> D
     The regular loads keep a key's first line instead. `merge_duplicate_keys` lists the files that
     this function would refuse.
     """
-    source = entity.typed_rows(rows, check_files(rows, [entity])).select(*entity.schema.names)
+    parsed = entity.parse(rows)
+    source = entity.typed_rows(parsed, entity.files_of(parsed)).select(*entity.schema.names)
     return merge_into(table, source, MergeRules(entity.keys, null_keys=NullKeys.NULL_SAFE))
 
 

@@ -10,17 +10,18 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.functions.columns import schema_of
 from feedloom.functions.numbers import or_zero, parse_number
 from feedloom.functions.text import is_blank, is_non_empty, null_to_empty
 from feedloom.functions.times import parse_day_first_date, parse_serial_day
 from feedloom.operators.folds import Newest
+from feedloom.operators.joins import drop_matching
 from feedloom.plans.sync import Entity, Run, SyncReport, load_fresh, sync_together
 from feedloom.sinks.warehouse import Warehouse
 from feedloom.sources.feeds import SHEET_ROWS, Feeds
 from feedloom.sources.sheets import (
     FILE,
     cell_at,
-    columns_at_positions,
     describe_files,
     header_positions,
     in_folder,
@@ -30,8 +31,11 @@ from feedloom.sources.sheets import (
 
 log = logging.getLogger(__name__)
 
-# The audit table has every failed file; the log names only this many per load.
-LOGGED_FAILURES = 20
+_LAYOUT = (*FILE, "entity", "positions", "last_row_no")
+_LAST_CHECK = Newest(FILE)
+_OUTCOME_COLUMNS = """
+    file_path string, fetched_at timestamp_ntz, entity string, status string, reason string,
+    data_rows bigint, keyed_rows bigint"""
 
 
 class SheetEntity(Entity):
@@ -71,40 +75,60 @@ class SheetEntity(Entity):
     def extract(self, feeds: Feeds) -> DataFrame:
         return feeds.read(SHEET_ROWS).where(in_folder(self.folder, self.suffix))
 
-    def transform(self, extracted: DataFrame, feeds: Feeds) -> DataFrame:
-        files = self.checked_files
-        return self._winners(extracted, check_files(extracted, [self]) if files is None else files)
+    def parse(self, extracted: DataFrame) -> DataFrame:
+        """Every row with its cells under their column names, and with its file's layout."""
+        files = route_files(extracted, [self]) if self.checked_files is None else self.checked_files
+        placed = with_file_columns(extracted, files.select(*_LAYOUT))
+        cells = (self.cell(name).alias(name) for name in self.headers.values())
+        return placed.select(*_LAYOUT, "row_no", *cells)
 
-    def prepare(self, run: Run, extracted: DataFrame) -> DataFrame:
-        files = self.checked_files
-        if files is None:
-            files = record_outcomes(run.warehouse, self.name, check_files(extracted, [self]))
-        return self._winners(extracted, files)
+    def transform(self, parsed: DataFrame, feeds: Feeds) -> DataFrame:
+        return self._winners(parsed, self.files_of(parsed))
+
+    def prepare(self, run: Run, parsed: DataFrame) -> DataFrame:
+        files = self.files_of(parsed)
+        if self.checked_files is None:
+            files = record_outcomes(run.warehouse, self.name, files)
+        return self._winners(parsed, files)
 
     def cell(self, name: str) -> Column:
         """The untouched cell of a column, in a row that has its file's `positions`."""
         return cell_at(F.get("positions", list(self.headers.values()).index(name)))
 
-    def has_bad_time(self) -> Column:
-        """Whether a row with its file's `positions` fails that file."""
+    def has_bad_time(self, cell: Callable[[str], Column]) -> Column:
+        """Whether a row, whose cells `cell` gives by column name, fails its file."""
         if self.strict_time is None:
             return F.lit(False)
-        cell = self.cell(self.strict_time)
-        return is_non_empty(cell) & self.times[self.strict_time](cell).isNull()
+        text = cell(self.strict_time)
+        return is_non_empty(text) & self.times[self.strict_time](text).isNull()
+
+    def files_of(self, parsed: DataFrame) -> DataFrame:
+        """What `check_files` says of the files of parsed rows."""
+        if self.checked_files is not None:
+            return self.checked_files
+        return _judge_files(parsed, F.col(self.keys[0]), self.has_bad_time(F.col))
 
-    def typed_rows(self, rows: DataFrame, files: DataFrame) -> DataFrame:
+    @property
+    def parsers(self) -> dict[str, Callable[[Column], Column]]:
+        """How the text of each column that is not text is read."""
+        return {**dict.fromkeys(self.numbers, parse_number), **self.times}
+
+    def accepted_rows(self, parsed: DataFrame, files: DataFrame) -> DataFrame:
         """The keyed rows of the accepted ones among checked `files`, repeated keys included."""
-        accepted = files.where((F.col("entity") == self.folder) & (F.col("status") == "Success"))
-        names = list(self.headers.values())
-        keyed = columns_at_positions(rows, accepted, names).where(~is_blank(self.keys[0]))
-        values = {name: self.cell_text(name, F.col(name)) for name in names}
-        for name, parse in {**dict.fromkeys(self.numbers, parse_number), **self.times}.items():
-            values[name] = parse(values[name])
-        return keyed.withColumns({**values, "ingested_at": F.col("fetched_at")})
+        keyed = parsed.where(is_data_row() & ~is_blank(self.keys[0]))
+        own = keyed.where(F.col("entity") == self.folder)
+        return drop_matching(own, files.where("status = 'Fail'").select(*FILE))
+
+    def typed_rows(self, parsed: DataFrame, files: DataFrame) -> DataFrame:
+        """The `accepted_rows` with their cells as values."""
+        values = {name: self.cell_text(name, F.col(name)) for name in self.headers.values()}
+        values |= {name: parse(values[name]) for name, parse in self.parsers.items()}
+        values["ingested_at"] = F.col("fetched_at")
+        return self.accepted_rows(parsed, files).withColumns(values)
 
-    def _winners(self, rows: DataFrame, files: DataFrame) -> DataFrame:
-        first_line_wins = (-F.col("row_no")).alias("minus_row")
-        return self.newest(self.typed_rows(rows, files), "fetched_at", "file_path", first_line_wins)
+    def _winners(self, parsed: DataFrame, files: DataFrame) -> DataFrame:
+        typed, first_line_wins = self.typed_rows(parsed, files), -F.col("row_no")
+        return self.newest(typed, "fetched_at", "file_path", first_line_wins.alias("minus_row"))
 
 
 def by_entity(
@@ -129,15 +153,16 @@ def check_files(rows: DataFrame, entities: Sequence[SheetEntity]) -> DataFrame:
     else 'Success'. `keyed_rows` counts the rows that an accepted file brings.
     """
     code = by_entity(entities, lambda entity: entity.cell(entity.keys[0]))
+    bad_time = by_entity(entities, lambda entity: entity.has_bad_time(entity.cell))
+    return _judge_files(with_file_columns(rows, route_files(rows, entities)), code, bad_time)
+
+
+def _judge_files(rows: DataFrame, code: Column, bad_time: Column) -> DataFrame:
     keyed = is_data_row() & ~is_blank(code)
-    files = (
-        with_file_columns(rows, route_files(rows, entities))
-        .groupBy(*FILE, "entity", "positions", "last_row_no")
-        .agg(
-            F.count_if(is_data_row()).alias("data_rows"),
-            F.count_if(keyed).alias("keyed_rows"),
-            F.bool_or(keyed & by_entity(entities, SheetEntity.has_bad_time)).alias("bad_time"),
-        )
+    files = rows.groupBy(*_LAYOUT).agg(
+        F.count_if(is_data_row()).alias("data_rows"),
+        F.count_if(keyed).alias("keyed_rows"),
+        F.bool_or(keyed & bad_time).alias("bad_time"),
     )
     reason = F.when(F.array_contains("positions", 0), "header").when(F.col("bad_time"), "date")
     status = F.when(F.isnull("entity"), "Skip").when(reason.isNull(), "Success").otherwise("Fail")
@@ -155,13 +180,19 @@ def check_files(rows: DataFrame, entities: Sequence[SheetEntity]) -> DataFrame:
 
 def record_outcomes(warehouse: Warehouse, name: str, checked_files: DataFrame) -> DataFrame:
     """Store checked files in `audit/<name>_files`, log the failures, and return what was stored."""
-    fold = Newest(FILE)
-    audit = warehouse.keyed(f"audit/{name}_files", fold)
+    audit = warehouse.keyed(f"audit/{name}_files", _LAST_CHECK)
     check_no = F.lit(audit.current().number).alias("check_no")
-    stored = audit.upsert_and_reread(fold.stamp(checked_files, check_no), FILE).drop(*fold.stamps)
-    for failed in stored.where("status = 'Fail'").orderBy(*FILE).take(LOGGED_FAILURES):
-        log.warning("%s of %s rejected: bad %s", failed.file_path, failed.fetched_at, failed.reason)
-    return stored
+    stored = audit.upsert_and_reread(_LAST_CHECK.stamp(checked_files, check_no), FILE)
+    failed, example = stored.where("status = 'Fail'").agg(F.count("*"), F.min("file_path")).first()
+    if failed:
+        log.warning("%d files rejected, such as %s; see audit_%s_files", failed, example, name)
+    return stored.drop(*_LAST_CHECK.stamps)
+
+
+def read_outcomes(warehouse: Warehouse, name: str) -> DataFrame:
+    """What the last check said of every file that `record_outcomes` stored under `name`."""
+    stored = warehouse.keyed(f"audit/{name}_files", _LAST_CHECK).read(_OUTCOME_COLUMNS)
+    return stored.select(*schema_of(_OUTCOME_COLUMNS).names)
 
 
 class Leads(SheetEntity):

@@ -24,7 +24,7 @@ def cells_by_header(path_pattern: str, headers: Mapping[str, str]) -> str:
         WHERE file_path LIKE '{path_pattern}')"""
 
 
-def _checked_rows(entity: type[sheets.SheetEntity]) -> str:
+def checked_rows(entity: type[sheets.SheetEntity]) -> str:
     """A subquery with an entity's rows, whether they are `keyed`, and their file's `reason`."""
     required = ", ".join(f"'{header}'" for header in entity.headers)
     time = entity.strict_time
@@ -55,7 +55,7 @@ def winning_rows(
     columns = ", ".join(f"{readers.get(name, cell)(name)} AS {name}" for name in names)
     accepted = f"""(
         SELECT {columns}, fetched_at AS ingested_at, file_path, row_no
-        FROM {_checked_rows(entity)} WHERE keyed AND reason IS NULL)"""
+        FROM {checked_rows(entity)} WHERE keyed AND reason IS NULL)"""
     return sql.latest(accepted, ", ".join(entity.keys), "ingested_at DESC, file_path DESC, row_no")
 
 
@@ -73,7 +73,7 @@ CURATED_SPA_PAYMENTS = _CURATED + winning_rows(spa.SpaPayments)
 _VERDICTS = " UNION ALL ".join(
     f"""SELECT file_path, fetched_at, '{export.folder}' AS entity, reason,
         count(*) FILTER (keyed AND reason IS NULL) AS keyed_rows
-    FROM {_checked_rows(export)} GROUP BY ALL"""
+    FROM {checked_rows(export)} GROUP BY ALL"""
     for export in spa.EXPORTS
 )
 

@@ -10,6 +10,7 @@ from feedloom.functions.numbers import non_zero_or
 from feedloom.functions.text import empty_to_null
 from feedloom.functions.times import parse_before_offset
 from feedloom.operators.dedupe import DELIVERY_ORDER, latest_per_key
+from feedloom.operators.folds import VERSION
 from feedloom.operators.joins import keep_matching
 from feedloom.operators.projection import flatten
 from feedloom.plans.sync import Entity, Run, SyncReport, load_fresh, sync, sync_together
@@ -21,12 +22,15 @@ from feedloom.windows import TimeWindow
 # The payment_status of a cancelled invoice.
 CANCELLED = 4
 
+_INVOICE_KEY = f"invoice_id string, {VERSION} int"
+
 
 class Invoices(Entity):
     """Invoice headers. The latest read wins whole, even if it backdates the invoice."""
 
     name = "invoices"
     keys = ("invoice_id",)
+    searched = True
     columns = """
         invoice_id string, invoice_number string, invoice_type int, invoice_date timestamp_ntz,
         branch_id string, branch_name string, total_amount double, cost_amount double,
@@ -39,8 +43,8 @@ class Invoices(Entity):
     def extract(self, feeds: Feeds) -> DataFrame:
         return feeds.read(SHOP_INVOICES)
 
-    def transform(self, extracted: DataFrame, feeds: Feeds) -> DataFrame:
-        latest = self.newest(extracted)
+    def transform(self, parsed: DataFrame, feeds: Feeds) -> DataFrame:
+        latest = self.newest(parsed)
         return latest.withColumn("invoice_date", parse_before_offset("invoice_date"))
 
 
@@ -67,8 +71,8 @@ class InvoiceDetails(Entity):
             return answers
         return keep_matching(answers, self.known_invoices)
 
-    def transform(self, extracted: DataFrame, feeds: Feeds) -> DataFrame:
-        lines = flatten(extracted, "invoice_details")
+    def transform(self, parsed: DataFrame, feeds: Feeds) -> DataFrame:
+        lines = flatten(parsed, "invoice_details")
         return self.newest(lines, *DELIVERY_ORDER, "sort_order", "position")
 
 
@@ -95,8 +99,8 @@ class InventoryItems(Entity):
         versions = feeds.read(SHOP_INVENTORY)
         return versions.where(self.modified.contains(parse_before_offset("modified_date")))
 
-    def transform(self, extracted: DataFrame, feeds: Feeds) -> DataFrame:
-        items = extracted.withColumnRenamed("selling_price", "item_price").withColumns(
+    def transform(self, parsed: DataFrame, feeds: Feeds) -> DataFrame:
+        items = parsed.withColumnRenamed("selling_price", "item_price").withColumns(
             {
                 "modified_date": parse_before_offset("modified_date"),
                 **{name: empty_to_null(name) for name in ("color", "item_size", "description")},
@@ -130,7 +134,8 @@ def sync_shop(run: Run, last_sync: datetime | None = None) -> list[SyncReport]:
 
     def invoices_then_details() -> list[SyncReport]:
         invoices = sync(run, Invoices())
-        known = Invoices().read(run.warehouse).select("invoice_id")
+        asked = InvoiceDetails().extract(run.feeds).select("invoice_id")
+        known = Invoices().table(run.warehouse).lookup(asked, _INVOICE_KEY).select("invoice_id")
         if not run.stages_of(InvoiceDetails.name).load:
             # By the time these lines are loaded, this run's invoices will have been too.
             known = known.union(Invoices().extract(run.feeds).select("invoice_id"))
@@ -192,7 +197,7 @@ def shop_sync_run(
     spark: SparkSession, feed_dir: str, cutover: datetime = datetime(2025, 4, 16)
 ) -> DataFrame:
     """Load the shop's history up to `cutover`, catch up from there, and account for both runs."""
-    base = Run.fresh(spark, feed_dir)
+    base = replace(Run.fresh(spark, feed_dir), compare=True)
     accounts = []
     curated_rows: dict[str, int] = {}
     for run_no, window in enumerate([TimeWindow(end=cutover), TimeWindow(start=cutover)], start=1):

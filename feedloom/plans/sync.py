@@ -2,13 +2,14 @@
 
 Every stage ends in one write that either happens whole or not at all, and loading is decided by
 the version of each row. So a run can be stopped anywhere, repeated, or overlap with others in
-what it reads, and the curated table comes out the same.
+what it reads, and the curated table comes out the same. Only insert-only columns depend on which
+load came first.
 """
 
 import logging
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import partial
@@ -21,7 +22,7 @@ from pyspark.sql.types import StructType
 from feedloom.functions.columns import ColumnOrName, schema_of
 from feedloom.operators.dedupe import DELIVERY_ORDER
 from feedloom.operators.folds import VERSION, Newest
-from feedloom.session import run_together
+from feedloom.session import Workspace, counted_in_passing, run_together
 from feedloom.sinks.keyed import KeyedTable
 from feedloom.sinks.staging import ReplacedStaging, Staging
 from feedloom.sinks.warehouse import Warehouse
@@ -30,7 +31,7 @@ from feedloom.windows import local_now
 
 log = logging.getLogger(__name__)
 
-_REJECTED = Newest(["seq"])
+_REJECTED = Newest(["seq", "fetched_at"])
 
 
 @dataclass(frozen=True)
@@ -47,6 +48,9 @@ class Run:
     """One execution of a job: what it reads, where it writes, and its switches by entity name.
 
     With `resume`, the stages that an earlier attempt with this `run_id` finished are skipped.
+    With `compare`, a load reads the stored rows of its keys, to count and leave out those that it
+    would not change; otherwise it reads nothing of the table. `keep_staging` keeps loaded rows in
+    staging until they are replaced or expire.
     """
 
     feeds: Feeds
@@ -55,6 +59,8 @@ class Run:
     started_at: datetime = field(default_factory=local_now)
     stages: Mapping[str, Stages] = field(default_factory=dict)
     resume: bool = False
+    compare: bool = False
+    keep_staging: bool = False
 
     @classmethod
     def fresh(cls, spark: SparkSession, feed_dir: str) -> Self:
@@ -72,14 +78,18 @@ class Run:
 
 @dataclass
 class SyncReport:
-    """What a sync did. The last three counts divide the rows that were loaded from staging."""
+    """What a sync did.
+
+    The last three counts divide the rows that were loaded from staging. They are None if those
+    were added to an existing table without `Run.compare`.
+    """
 
     entity: str
     extracted_rows: int = 0
     staged_rows: int = 0
-    inserted: int = 0
-    updated: int = 0
-    unchanged: int = 0
+    inserted: int | None = 0
+    updated: int | None = 0
+    unchanged: int | None = 0
 
 
 class Entity(ABC):
@@ -90,27 +100,33 @@ class Entity(ABC):
     keys: Sequence[str]
     insert_only: Sequence[str] = ()
     staging: type[Staging] = ReplacedStaging
+    # Whether other jobs look up a few keys at a time in the curated table.
+    searched = False
 
     @abstractmethod
     def extract(self, feeds: Feeds) -> DataFrame:
         """The feed rows that belong to this entity, as they came."""
 
+    def parse(self, extracted: DataFrame) -> DataFrame:
+        """The extracted rows after any costly decoding. A sync does that once and stores it."""
+        return extracted
+
     @abstractmethod
-    def transform(self, extracted: DataFrame, feeds: Feeds) -> DataFrame:
+    def transform(self, parsed: DataFrame, feeds: Feeds) -> DataFrame:
         """One stamped row per key, with at least `columns`. Must not write anything."""
 
-    def rejected(self, extracted: DataFrame) -> DataFrame | None:
+    def rejected(self, parsed: DataFrame) -> DataFrame | None:
         """The deliveries that cannot be loaded, if this entity can have any."""
         return None
 
-    def prepare(self, run: Run, extracted: DataFrame) -> DataFrame:
+    def prepare(self, run: Run, parsed: DataFrame) -> DataFrame:
         """`transform` as a stage of a run, which may also keep records in the warehouse."""
-        self.set_aside(run, extracted)
-        return self.transform(extracted, run.feeds)
+        self.set_aside(run, parsed)
+        return self.transform(parsed, run.feeds)
 
-    def set_aside(self, run: Run, extracted: DataFrame) -> None:
+    def set_aside(self, run: Run, parsed: DataFrame) -> None:
         """Store the rejected deliveries where `read_rejected` finds them."""
-        rejected = self.rejected(extracted)
+        rejected = self.rejected(parsed)
         if rejected is not None:
             store_rejected(run.warehouse, self.name, rejected)
 
@@ -138,21 +154,30 @@ class Entity(ABC):
 
     def table(self, warehouse: Warehouse) -> KeyedTable:
         """The curated table, stamps included."""
-        return warehouse.keyed(f"curated/{self.name}", self.fold)
+        kind = warehouse.searched if self.searched else warehouse.keyed
+        return kind(f"curated/{self.name}", self.fold)
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The curated rows; none if nothing has been loaded yet."""
         return self.table(warehouse).read(self.columns).select(*self.schema.names)
 
+    def read_for_sql(self, warehouse: Warehouse) -> DataFrame:
+        """The curated rows as users' queries see them."""
+        return self.read(warehouse)
+
     def read_with_version(self, warehouse: Warehouse, fields: str) -> DataFrame:
         """`read`, plus the declared `fields` of the version with which each row won."""
         stored = self.table(warehouse).read(f"{self.columns}, {VERSION} struct<{fields}>")
         parts = (f"{VERSION}.{name}" for name in schema_of(fields).names)
         return stored.select(*self.schema.names, *parts)
 
+    def stamped_rows(self, feeds: Feeds) -> DataFrame:
+        """What a sync of `feeds` would stage, without writing anything."""
+        return self.as_stored(self.transform(self.parse(self.extract(feeds)), feeds))
+
     def compute(self, feeds: Feeds) -> DataFrame:
         """The rows that loading `feeds` into an empty table would give, without writing them."""
-        return self.transform(self.extract(feeds), feeds).select(*self.schema.names)
+        return self.stamped_rows(feeds).select(*self.schema.names)
 
 
 def store_rejected(warehouse: Warehouse, name: str, deliveries: DataFrame) -> int:
@@ -169,8 +194,13 @@ def read_rejected(warehouse: Warehouse, name: str, schema: StructType | str) ->
     return warehouse.keyed(f"audit/{name}_rejected", _REJECTED).read(schema).drop(*_REJECTED.stamps)
 
 
-def sync(run: Run, entity: Entity) -> SyncReport:
-    """Bring one curated table up to date. Later stages are skipped when there is nothing new."""
+def sync(
+    run: Run, entity: Entity, before_load: Callable[[DataFrame], object] = lambda staged: None
+) -> SyncReport:
+    """Bring one curated table up to date. Later stages are skipped when there is nothing new.
+
+    `before_load` gets to see the staged rows, if there are any.
+    """
     staging = entity.staging_of(run)
     staging.begin()
     report = SyncReport(entity.name)
@@ -178,8 +208,9 @@ def sync(run: Run, entity: Entity) -> SyncReport:
     if not (run.resume and (loaded_before or staging.is_filled_by_this_run())):
         _stage(run, entity, staging, report)
     if run.stages_of(entity.name).load and (staged := staging.rows()) is not None:
+        before_load(staged)
         _load(run, entity, staged, report)
-        staging.finish()
+        staging.finish(run.keep_staging)
     log.info("%s", report)
     return report
 
@@ -195,21 +226,30 @@ def _stage(run: Run, entity: Entity, staging: Staging, report: SyncReport) -> No
     if not stages.extract and not held.current().parts:
         return
     extracted = entity.extract(run.feeds) if stages.extract else held.read()
-    report.extracted_rows = extracted.count()
-    if report.extracted_rows:
-        report.staged_rows = staging.put(entity.as_stored(entity.prepare(run, extracted)))
-    else:
-        staging.put_nothing()
+    with Workspace(run.feeds.spark, "parsed") as work:
+        parsed = entity.parse(extracted)
+        if parsed is extracted:
+            counted, count = counted_in_passing(extracted)
+            report.staged_rows = staging.put(entity.as_stored(entity.prepare(run, counted)))
+            report.extracted_rows = count()
+        else:
+            parsed, report.extracted_rows = work.store(parsed)
+            report.staged_rows = staging.put(entity.as_stored(entity.prepare(run, parsed)))
     if not stages.extract:
         held.truncate()
 
 
 def _load(run: Run, entity: Entity, staged: DataFrame, report: SyncReport) -> None:
-    """Create the curated table from staging, or upsert the staged rows that change it."""
+    """Create the curated table from staging, or upsert the staged rows."""
     curated = entity.table(run.warehouse)
+    staged = entity.fold.in_load(staged, curated.current().number)
     if not curated.table.exists():
         report.inserted = curated.upsert_distinct(staged, run.run_id)
         return
+    if not run.compare:
+        curated.upsert_distinct(staged, run.run_id)
+        report.inserted = report.updated = report.unchanged = None
+        return
     effects = Observation()
     stored = curated.lookup(staged.select(*entity.keys))
     compared = entity.fold.with_effect(staged, stored).observe(

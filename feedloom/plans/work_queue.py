@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.operators.folds import Distinct, Newest
+from feedloom.operators.joins import drop_matching
 from feedloom.operators.projection import stack_tagged, update_where
+from feedloom.session import materialize
 from feedloom.sinks.warehouse import Warehouse
 from feedloom.sources.feeds import SHOP_INVOICE_DETAILS, SHOP_INVOICES, Feeds
 
@@ -23,7 +25,7 @@ class DetailQueue:
 
     def __init__(self, warehouse: Warehouse) -> None:
         self._fold = Newest(["invoice_id"])
-        self._events = warehouse.keyed("state/detail_queue_events", _EVENT)
+        self._events = warehouse.searched("state/detail_queue_events", _EVENT)
         self._queue = warehouse.keyed("state/detail_queue", self._fold)
         self._work_list = warehouse.table("state/detail_work_list")
 
@@ -35,9 +37,20 @@ class DetailQueue:
         news = stack_tagged("event", {"read": reads, "answer": answers}).select(*_EVENT.keys)
         events = self._events.upsert_and_reread(news, ["invoice_id"])
         update_no = F.lit(self._events.current().number).alias("update_no")
-        self._queue.upsert_distinct(self._fold.stamp(_statuses(events), update_no))
-        pending = self.read().where("status != 'done'")
-        self._work_list.write(pending.select("invoice_id", "pending_since"), "replace")
+        statuses = materialize(_statuses(events))
+        # The list says which queue it was made from. After a stop it may have fallen behind.
+        in_step = self._work_list.current().label == self._list_label()
+        self._queue.upsert_distinct(self._fold.stamp(statuses, update_no))
+        if in_step:
+            untouched = drop_matching(self.work_list(), statuses.select("invoice_id"))
+            pending = untouched.unionByName(_pending(statuses))
+        else:
+            pending = _pending(self.read())
+        if not self._work_list.write(pending, "replace", self._list_label()):
+            self._work_list.relabel(self._list_label(), pending.schema)
+
+    def _list_label(self) -> str:
+        return f"queue version {self._queue.current().number}"
 
     def read(self) -> DataFrame:
         """Every invoice that was ever read, with its status."""
@@ -48,6 +61,10 @@ class DetailQueue:
         return self._work_list.read("invoice_id string, pending_since timestamp_ntz")
 
 
+def _pending(statuses: DataFrame) -> DataFrame:
+    return statuses.where("status != 'done'").select("invoice_id", "pending_since")
+
+
 def _statuses(events: DataFrame) -> DataFrame:
     """The queue rows of the invoices in `events`, which has at most two rows per run for each."""
     at = F.col("fetched_at")

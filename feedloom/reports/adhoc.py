@@ -1,24 +1,30 @@
-"""Users' own SQL over the curated tables."""
+"""Users' own SQL over the curated and audit tables."""
 
+import threading
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedloom.plans import shop
+from feedloom.plans import audit, shop
 from feedloom.plans.catalog import ENTITIES
 from feedloom.plans.history import InvoiceHistory
 from feedloom.plans.sync import Run
 from feedloom.sinks.warehouse import Warehouse
-from feedloom.streaming import detail_matches, totals
+from feedloom.streaming import detail_matches, message_log, totals
 
-CURATED_TABLES: Mapping[str, Callable[[Warehouse], DataFrame]] = {
-    **{f"curated_{entity.name}": entity().read for entity in ENTITIES},
+TABLES: Mapping[str, Callable[[Warehouse], DataFrame]] = {
+    **{f"curated_{entity.name}": entity().read_for_sql for entity in ENTITIES},
     "curated_invoice_history": lambda warehouse: InvoiceHistory(warehouse).read(),
     "curated_detail_matches": detail_matches.read_detail_matches,
     "curated_branch_revenue": totals.read_branch_revenue,
     "curated_hourly_checkins": totals.read_hourly_checkins,
     "curated_chat_sessions": totals.read_chat_sessions,
+    "curated_message_log": message_log.read_message_log,
+    **audit.AUDIT_TABLES,
+    "audit_branch_revenue_rejected": totals.read_uncounted_invoices,
+    "audit_rejects": audit.all_rejects,
 }
+_naming_tables = threading.Lock()
 
 # The last join is null-safe so that Spark can split a best-selling sku; see `join_null_safe`.
 SALES_BY_CATEGORY = f"""
@@ -43,20 +49,25 @@ SALES_BY_CATEGORY = f"""
 def run_sql(
     warehouse: Warehouse, statement: str, parameters: Mapping[str, object] | None = None
 ) -> DataFrame:
-    """Run a Spark SQL query in which each curated table goes by the name `curated_<name>`.
+    """Run a Spark SQL statement, unchanged, that may name any of `TABLES`.
 
-    `parameters` fill `:name` markers. A table that has not been loaded yet is empty. A query that
-    fails raises. The names hold for this query only, so queries on other warehouses can run in
-    the same session at the same time.
+    `parameters` fill `:name` markers. A table that has not been loaded yet is empty, but a missing
+    warehouse raises, as does a statement that fails. The names hold for this statement only.
     """
-    # Opening a table lists its files, so tables that the query cannot mean stay closed.
-    text = statement.lower()
-    tables = {name: read(warehouse) for name, read in CURATED_TABLES.items() if name in text}
-    if tables:
-        definitions = ", ".join(f"{name} AS (TABLE {{{name}}})" for name in tables)
-        query = statement.rstrip("; \t\r\n").replace("{", "{{").replace("}", "}}")
-        statement = f"WITH {definitions} ({query}\n)"
-    return warehouse.spark.sql(statement, dict(parameters or {}), **tables)
+    if not warehouse.exists():
+        raise FileNotFoundError(f"there is no warehouse at {warehouse.path}")
+    # Opening a table lists its files, so tables that the statement cannot mean stay closed.
+    text = statement.lower().lstrip()
+    names = [name for name in TABLES if name in text or text.startswith("show")]
+    tables = {name: TABLES[name](warehouse) for name in names}
+    with _naming_tables:
+        try:
+            for name, rows in tables.items():
+                rows.createOrReplaceTempView(name)
+            return warehouse.spark.sql(statement, dict(parameters or {}))
+        finally:
+            for name in tables:
+                warehouse.spark.catalog.dropTempView(name)
 
 
 def curated_sql(

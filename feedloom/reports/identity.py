@@ -8,12 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions.columns import ColumnOrName
-from feedloom.functions.text import email_key, empty_to_null, is_blank, phone_key, plain_words
-from feedloom.functions.times import parse_day_first_date, parse_local
-from feedloom.operators.dedupe import latest_per_key
+from feedloom.functions.text import email_key, is_blank, phone_key
 from feedloom.operators.graph import connected_components
 from feedloom.operators.joins import with_group_measures
-from feedloom.operators.projection import stack_tagged, with_columns_once
+from feedloom.operators.projection import stack_tagged
 from feedloom.plans.crm import objects_of
 from feedloom.plans.spa import SpaCustomers
 from feedloom.session import materialize
@@ -59,12 +57,12 @@ def sightings_of_people(feeds: Feeds) -> DataFrame:
     return people.withColumn("record", F.concat_ws(":", "source", "record_id"))
 
 
-def _source_and_id(record: ColumnOrName, prefix: str = "") -> list[Column]:
+def source_and_id(record: ColumnOrName, prefix: str = "") -> list[Column]:
     halves = F.split(record, ":", 2)
     return [halves[0].alias(f"{prefix}source"), halves[1].alias(f"{prefix}record_id")]
 
 
-def _linked_records(sightings: DataFrame) -> DataFrame:
+def linked_records(sightings: DataFrame) -> DataFrame:
     """Each `record` with a `component` that it shares with all records that it is linked to."""
     contacts = F.array_append(
         F.transform(F.coalesce("phones", F.array()), phone_key),
@@ -82,7 +80,7 @@ def _linked_records(sightings: DataFrame) -> DataFrame:
 
 def identity_clusters(sightings: DataFrame) -> DataFrame:
     """Every record with its cluster: all that share a phone or email with it, through any chain."""
-    records = materialize(_linked_records(sightings)).select("*", *_source_and_id("record"))
+    records = materialize(linked_records(sightings)).select("*", *source_and_id("record"))
     source_bit = F.coalesce(*(F.when(F.col("source") == s, 1 << i) for i, s in enumerate(SOURCES)))
     clusters = with_group_measures(
         records,
@@ -100,83 +98,3 @@ def identity_clusters(sightings: DataFrame) -> DataFrame:
 def customer_identity_clusters(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Chat, CRM and spa customers grouped by the phones and emails that they have ever had."""
     return identity_clusters(sightings_of_people(Feeds(spark, feed_dir)))
-
-
-def _profiles(sightings: DataFrame) -> DataFrame:
-    """Each record's latest known name (as words), birthday and place, in comparable form."""
-    iso_date = parse_local(F.concat("birthday", F.lit("T00:00:00")))
-    traits = {
-        "name": F.nullif(plain_words("name"), F.array()),
-        "birthday": F.to_date(F.coalesce(iso_date, parse_day_first_date("birthday"))),
-        "place": empty_to_null(F.array_join(plain_words("place"), " ")),
-    }
-    has_phone = F.exists("phones", lambda phone: phone_key(phone).isNotNull())
-    latest_known = (
-        F.max(F.when(F.isnotnull(name), F.struct("fetched_at", name)))[name].alias(name)
-        for name in traits
-    )
-    return (
-        with_columns_once(sightings, **traits)
-        .groupBy("record")
-        .agg(*latest_known, (F.count_if(has_phone) > 0).alias("has_phone"))
-    )
-
-
-def _match_keys() -> Column:
-    """For each rule, the text on which two profiles must agree; null where a part is unknown."""
-    full_name = F.array_join(F.sort_array("name"), " ")
-    outer_names = F.array(F.get("name", 0), F.try_element_at("name", F.lit(-1)))
-    short_name = F.when(F.array_size("name") > 1, F.array_join(F.sort_array(outer_names), " "))
-    birthday = F.concat(F.lit("|"), F.col("birthday").cast("string"))
-    place = F.concat(F.lit("|"), "place")
-    rules = {
-        "name_birthday_place": F.concat(full_name, birthday, place),
-        "name_birthday": F.concat(full_name, birthday),
-        "short_name_birthday_place": F.concat(short_name, birthday, place),
-        "name_place": F.concat(full_name, place),
-    }
-    return F.map_from_arrays(F.lit(list(rules)), F.array(*rules.values()))
-
-
-def suggest_matches(sightings: DataFrame, min_score: float = 0.5) -> DataFrame:
-    """Pairs of records that look like one person although no phone or email links them.
-
-    Names are compared without accents, case, emoji or word order. A pair is reported under the
-    strictest `rule` that it meets, and never if its birthdays differ. Its `score` is that rule's
-    measured precision: among the rule's pairs where both have a phone, the share that phones or
-    emails do link. So a rule that is too loose for this many people drops out by itself.
-    """
-    people = materialize(_profiles(sightings).join(_linked_records(sightings), "record"))
-    keyed = people.select("*", F.posexplode(_match_keys()).alias("looseness", "rule", "key"))
-    grouped = with_group_measures(
-        keyed.where("key IS NOT NULL"),
-        ["rule", "key"],
-        ["record"],
-        other=(F.min, F.struct("record", "component", "birthday", "has_phone")),
-    )
-    candidates = grouped.where(
-        "record != other.record AND (birthday = other.birthday) IS NOT false"
-    ).selectExpr(
-        "record",
-        "other.record AS matched",
-        "rule",
-        "-looseness AS strictness",
-        "has_phone AND other.has_phone AS checkable",
-        "component = other.component AS linked",
-    )
-    pairs = materialize(latest_per_key(candidates, ["record", "matched"], ["strictness"]))
-    confirmed = F.count_if(F.col("checkable") & F.col("linked"))
-    one_row_per_rule = pairs.groupBy("rule").agg(
-        ((confirmed + 1) / (F.count_if("checkable") + 2)).alias("score")
-    )
-    return (
-        pairs.where("NOT linked")
-        .join(F.broadcast(one_row_per_rule), "rule")
-        .where(F.col("score") >= min_score)
-        .select(*_source_and_id("record"), *_source_and_id("matched", "matched_"), "rule", "score")
-    )
-
-
-def customer_fuzzy_match(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Customers who share no phone or email, but whose names, birthdays and places agree."""
-    return suggest_matches(sightings_of_people(Feeds(spark, feed_dir)))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feedloom.functions.text import empty_to_null, is_blank, slug
 from feedloom.operators.joins import with_group_measures
 from feedloom.operators.projection import clean_headers
-from feedloom.plans.sheets import by_entity, route_files
+from feedloom.plans.sheets import Leads, SatisfactionAnswers, by_entity, route_files
 from feedloom.plans.spa import EXPORTS, SpaCustomers
 from feedloom.sources import sheets
 from feedloom.sources.feeds import SHEET_ROWS, Feeds
@@ -29,9 +29,10 @@ def sheet_rectangle(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def sheet_folder_table(spark: SparkSession, feed_dir: str, folder: str = "customer") -> DataFrame:
-    """A folder's files as one table under cleaned headers, with the columns that no load maps."""
+    """A folder's files as one table: its load's headers cleaned, and all others in a map."""
     rows = Feeds(spark, feed_dir).read(SHEET_ROWS).where(sheets.in_folder(folder))
-    return clean_headers(sheets.sheets_to_table(rows))
+    loads = [load for load in (*EXPORTS, Leads, SatisfactionAnswers) if load.folder == folder]
+    return clean_headers(sheets.sheets_to_table(rows, [h for load in loads for h in load.headers]))
 
 
 def header_drift(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -2,23 +2,48 @@
 
 Record ids are random, so even a five-minute batch touches every file of a large table, however
 that is bucketed. An upsert therefore appends its rows beside the last full copy, and reading
-folds them in. The table is rewritten only once the appended rows outweigh that copy.
+folds them in. The table is rewritten once that would no longer be cheap.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedloom.functions.columns import any_of
 from feedloom.operators.folds import Fold
 from feedloom.operators.joins import drop_matching, keep_matching
 from feedloom.sinks.table import Table, Version
 
 # A day of five-minute loads. More folders than this are slow to list, so they are made into one.
 MAX_APPENDS = 288
-# Below this share of the full copy, appended rows are folded only with the rows that they touch.
-SMALL_CHANGE_SHARE = 0.05
+# Reading shuffles only the appended rows and those that they touch. Beyond this share of the full
+# copy that is too much, and the table is rewritten.
+MAX_CHANGE_SHARE = 0.25
+# Up to so many keys of a lookup are handed to the scan. More would touch most pages anyway.
+MAX_PUSHED_KEYS = 500
+# Spark turns a list into single comparisons, which can skip pages, only if it is this short.
+_KEYS_PER_LIST = 10
+
+
+def search_options(key: str) -> dict[str, str]:
+    """Parquet's own means for finding a few keys: a Bloom filter, and short pages to skip."""
+    return {
+        f"parquet.bloom.filter.enabled#{key}": "true",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        "parquet.page.row.count.limit": "500",
+    }
+
+
+def _among(keys: DataFrame, key: str) -> Column:
+    """A filter that the scan can use, and that every value of `key` in `keys` passes."""
+    values = [row[0] for row in keys.select(key).distinct().take(MAX_PUSHED_KEYS + 1)]
+    if len(values) > MAX_PUSHED_KEYS or None in values:
+        return F.lit(True)
+    return any_of(F.col(key).isin(*some) for some in batched(values, _KEYS_PER_LIST))
 
 
 def _changed_share(version: Version) -> float:
@@ -30,12 +55,14 @@ def _changed_share(version: Version) -> float:
 class KeyedTable:
     """A table with one row per key. `fold` decides how a new row meets a stored one.
 
-    Rewrites give each file its own range of the key `cluster_by`, so that filters skip files.
+    Rewrites give each file its own range of the key `cluster_by`, so that filters skip files. A
+    `searched` table has that layout from the start and is sorted, so `lookup` reads only pages.
     """
 
     table: Table
     fold: Fold
     cluster_by: str | None = None
+    searched: bool = False
 
     def current(self) -> Version:
         """The table's last completed version."""
@@ -49,15 +76,16 @@ class KeyedTable:
         full, *appended = version.parts
         base = self.table.read_parts(version, [full])
         changes = self.table.read_parts(version, appended)
-        if _changed_share(version) > SMALL_CHANGE_SHARE:
-            return self.fold.combine(base.unionByName(changes))
         keys = changes.select(*self.fold.keys)
         changed = self.fold.combine(keep_matching(base, keys).unionByName(changes))
         return drop_matching(base, keys).unionByName(changed)
 
     def lookup(self, keys: DataFrame, if_missing: StructType | str | None = None) -> DataFrame:
         """The current rows that match `keys`, a frame of some or all of the key columns."""
-        return self.fold.combine(keep_matching(self.table.read(if_missing), keys))
+        stored = self.table.read(if_missing)
+        if self.searched and self.table.exists():
+            stored = stored.where(_among(keys, self.cluster_by))
+        return self.fold.combine(keep_matching(stored, keys))
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> int:
         """Fold `rows` into the table, creating it if needed. Returns the keys written."""
@@ -65,7 +93,7 @@ class KeyedTable:
 
     def upsert_distinct(self, rows: DataFrame, label: str | None = None) -> int:
         """`upsert` without its shuffle, for rows that are one per key already."""
-        written = self.table.write(rows, "append", label)
+        written = self.table.write(self._laid_out(rows), "append", label)
         if written:
             self._compact_if_due()
         return written
@@ -73,7 +101,7 @@ class KeyedTable:
     def upsert_and_reread(self, rows: DataFrame, group: Sequence[str]) -> DataFrame:
         """Upsert, then return all current rows of each `group` of keys that was touched."""
         rows = self.fold.combine(rows)
-        if not self.table.write(rows, "append"):
+        if not self.table.write(self._laid_out(rows), "append"):
             return rows.limit(0)
         version = self.table.current()
         written = self.table.read_parts(version, version.parts[-1:])
@@ -86,17 +114,18 @@ class KeyedTable:
         """Rewrite the table as one folder of current rows, which any Parquet reader can use."""
         version = self.table.current()
         if len(version.parts) > 1:
-            rows = self.read()
-            if self.cluster_by:
-                rows = rows.repartitionByRange(self.cluster_by, *self.fold.keys)
-            self.table.rewrite(version, version.parts, rows)
+            self.table.rewrite(version, version.parts, self._laid_out(self.read(), whole=True))
+
+    def _laid_out(self, rows: DataFrame, whole: bool = False) -> DataFrame:
+        if self.cluster_by and (whole or self.searched and not self.table.exists()):
+            rows = rows.repartitionByRange(*dict.fromkeys([self.cluster_by, *self.fold.keys]))
+        return rows.sortWithinPartitions(self.cluster_by) if self.searched else rows
 
     def _compact_if_due(self) -> None:
         version = self.table.current()
         appended = version.parts[1:]
-        share, too_many = _changed_share(version), len(appended) > MAX_APPENDS
-        if share > 1 or (too_many and share > SMALL_CHANGE_SHARE):
+        if _changed_share(version) > MAX_CHANGE_SHARE:
             self.compact()
-        elif too_many:
+        elif len(appended) > MAX_APPENDS:
             changes = self.fold.combine(self.table.read_parts(version, appended))
-            self.table.rewrite(version, appended, changes)
+            self.table.rewrite(version, appended, self._laid_out(changes))

@@ -86,16 +86,16 @@ class Staging(ABC):
     def put(self, rows: DataFrame) -> int:
         """Stage rows that are one per key, and count them."""
 
-    @abstractmethod
-    def put_nothing(self) -> None:
-        """Record that the run found no rows."""
-
     @abstractmethod
     def rows(self) -> DataFrame | None:
         """What this run should load, one row per key; None if there is nothing."""
 
-    def finish(self) -> None:
-        """Record that the rows are safely in the curated table."""
+    @abstractmethod
+    def finish(self, keep: bool) -> None:
+        """Record that the rows are safely in the curated table, and clear them unless `keep`.
+
+        No later run may remove this one's files, so this is the moment to free them.
+        """
 
 
 class ReplacedStaging(Staging):
@@ -116,18 +116,17 @@ class ReplacedStaging(Staging):
     def put(self, rows: DataFrame) -> int:
         return self.table.write(rows, "append" if self._waiting() else "replace", self.run_id)
 
-    def put_nothing(self) -> None:
-        if not self._waiting():
-            self.table.truncate()
-
     def rows(self) -> DataFrame | None:
         batches = self._waiting()
         if not batches:
             return None
         return self.table.read() if batches == 1 else self.fold.combine(self.table.read())
 
-    def finish(self) -> None:
-        self.table.relabel(None)
+    def finish(self, keep: bool) -> None:
+        if keep:
+            self.table.relabel(None)
+        else:
+            self.table.truncate()
 
     def _waiting(self) -> int:
         version = self.table.current()
@@ -137,7 +136,7 @@ class ReplacedStaging(Staging):
 class AppendedStaging(ReplacedStaging):
     """A staging table that gathers rows until they are merged, and is cleared right then."""
 
-    def finish(self) -> None:
+    def finish(self, keep: bool) -> None:
         self.table.truncate()
 
 
@@ -164,12 +163,13 @@ class RunStaging(Staging):
         marks = {"staging_name": F.lit(self.name), "staged_at": time_literal(self.now)}
         staged = self.runs.stage(rows.withColumns(marks))
         if not staged:
-            self.put_nothing()
+            self.runs.remove({self.name})
         return staged
 
-    def put_nothing(self) -> None:
-        self.runs.remove({self.name})
-
     def rows(self) -> DataFrame | None:
         staged = self.runs.find(self.name)
         return None if staged is None else staged.drop("staging_name", "staged_at")
+
+    def finish(self, keep: bool) -> None:
+        if not keep:
+            self.runs.remove({self.name})

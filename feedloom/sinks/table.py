@@ -10,6 +10,7 @@ A run removes only folders that it wrote itself. What earlier runs left behind i
 
 import json
 import time
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Literal, NamedTuple, get_args
@@ -66,7 +67,7 @@ class Table:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._format = file_format
-        self._options = dict(options or {})
+        self.options = dict(options or {})
         self._known = Version()
         self._remove_at: dict[str, float] = {}
 
@@ -96,7 +97,7 @@ class Table:
         if not parts:
             return empty_frame(self.spark, schema)
         paths = [f"{self.folder.path}/{part.path}" for part in parts]
-        return self.spark.read.load(paths, self._format, schema, **self._options)
+        return self.spark.read.load(paths, self._format, schema, **self.options)
 
     def write(self, rows: DataFrame, mode: WriteMode = "append", label: str | None = None) -> int:
         """Store `rows` and return their number, counted while they are written.
@@ -124,10 +125,11 @@ class Table:
         written = self._store(rows)
         self._publish(version, [*kept, written] if written else kept, version.schema, version.label)
 
-    def relabel(self, label: str | None) -> None:
-        """Change the table's label and nothing else."""
+    def relabel(self, label: str | None, if_missing: StructType = StructType()) -> None:
+        """Change the label and nothing else. A missing table is created without rows for it."""
         before = self.current()
-        self._publish(before, before.parts, before.schema, label)
+        if before.label != label:
+            self._publish(before, before.parts, before.schema or if_missing.jsonValue(), label)
 
     def truncate(self) -> None:
         """Remove all rows and keep the schema."""
@@ -136,7 +138,7 @@ class Table:
     def unused(self) -> list[str]:
         """Paths that the table no longer needs, to be removed while nothing reads or writes it."""
         version = self.current()
-        live = {part.path for part in version.parts} | {self._version_file(version.number)}
+        live = {part.path for part in version.parts} | {_VERSIONS}
         parents = {path[:end] for path in live for end, step in enumerate(path) if step == "/"}
 
         def search(prefix: str) -> list[str]:
@@ -155,10 +157,18 @@ class Table:
         return f"{_VERSIONS}/{number:012d}.json"
 
     def _read_last_version(self) -> Version:
-        names = [name for name in self.folder.names(_VERSIONS) if not name.startswith(".")]
-        if not names:
+        """Versions are numbered without gaps, so bisection finds the last without listing them."""
+
+        def missing(number: int) -> bool:
+            return not self.folder.exists(self._version_file(number))
+
+        beyond = 1
+        while not missing(beyond):
+            beyond *= 2
+        number = bisect_left(range(beyond), True, beyond // 2 + 1, key=missing) - 1
+        if not number:
             return Version()
-        stored = json.loads(self.folder.read_text(f"{_VERSIONS}/{names[-1]}"))
+        stored = json.loads(self.folder.read_text(self._version_file(number)))
         return Version(**{**stored, "parts": [Part(*part) for part in stored["parts"]]})
 
     def _schema_after(self, version: Version, added: StructType) -> dict:
@@ -175,7 +185,7 @@ class Table:
         """Write a new folder that no reader sees yet. An empty one is not kept."""
         name = self.folder.new_name("data")
         counter = Observation()
-        writer = rows.observe(counter, F.count("*").alias("rows")).write.options(**self._options)
+        writer = rows.observe(counter, F.count("*").alias("rows")).write.options(**self.options)
         writer.save(f"{self.folder.path}/{name}", self._format, partitionBy=[*partition_by])
         if count := counter.get["rows"]:
             return Part(name, count)

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from feedloom.files import Folder
 from feedloom.operators.folds import Fold
 from feedloom.session import scratch_folder
-from feedloom.sinks.keyed import KeyedTable
+from feedloom.sinks.keyed import KeyedTable, search_options
 from feedloom.sinks.table import PartitionedTable, Table
 
 TableType = TypeVar("TableType", bound=Table)
@@ -30,7 +30,9 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
         """A new, empty warehouse in the cluster's shared folder."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+        folder = Folder(spark, scratch_folder(spark, "warehouse"))
+        folder.make()
+        return cls(spark, folder.path)
 
     @classmethod
     def at_or_scratch(cls, spark: SparkSession, path: str | None) -> Self:
@@ -49,6 +51,16 @@ class Warehouse:
         """A table that is upserted."""
         return KeyedTable(self.table(name), fold, cluster_by)
 
+    def searched(self, name: str, fold: Fold) -> KeyedTable:
+        """A table that is upserted, and in which small batches look up their first key."""
+        table, key = self.table(name), fold.keys[0]
+        table.options |= search_options(key)
+        return KeyedTable(table, fold, key, searched=True)
+
+    def exists(self) -> bool:
+        """Whether there is anything at the warehouse's path."""
+        return Folder(self.spark, self.path).exists()
+
     def unused(self) -> list[str]:
         """Paths that no table needs any more; see `Table.unused`."""
         root = Folder(self.spark, self.path)

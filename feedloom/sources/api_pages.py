@@ -22,23 +22,14 @@ def pages_of(feeds: Feeds, *entities: str) -> DataFrame:
 def open_pages(pages: DataFrame) -> DataFrame:
     """Replace `body` by the parsed `answer` and add the page's `fault`.
 
-    The fault is 'unreadable' unless the body is complete JSON, 'failed' unless it says
+    The fault is 'unreadable' unless the body is one complete JSON object, 'failed' unless it says
     `"Success": true`, and null for a good page.
     """
+    is_object = is_complete("answer") & F.col("body").rlike(r"\A\s*\{")
     succeeded = F.to_json(value_at("answer", "$.Success", "variant")).eqNullSafe("true")
-    fault = F.when(~is_complete("answer"), "unreadable").when(~succeeded, "failed")
+    fault = F.when(~is_object, "unreadable").when(~succeeded, "failed")
     parsed = with_columns_once(pages, answer=parse_document("body"))
-    return parsed.drop("body").withColumn("fault", fault)
-
-
-def good_pages(pages: DataFrame) -> DataFrame:
-    """The pages without a fault, each with its parsed `answer`."""
-    return open_pages(pages).where("fault IS NULL").drop("fault")
-
-
-def faulty_pages(pages: DataFrame) -> DataFrame:
-    """The pages that cannot be used, each with its `fault`."""
-    return open_pages(pages).where("fault IS NOT NULL").drop("answer")
+    return parsed.withColumn("fault", fault).drop("body")
 
 
 def documents_at(answer: ColumnOrName, path: str) -> Column:
@@ -54,7 +45,28 @@ def stated_total(answer: ColumnOrName) -> Column:
     return parse_whole_number(value_at(answer, "$.Data.Total", "string"))
 
 
-def page_records(pages: DataFrame, path: str) -> DataFrame:
-    """One row per list element of the good pages: the `record` and its `position` from 0."""
-    elements = F.posexplode(documents_at("answer", path)).alias("position", "record")
-    return good_pages(pages).select("*", elements).drop("answer")
+def json_documents_at(answer: ColumnOrName, path: str) -> Column:
+    """`documents_at` with each value as JSON text, which still tells the string "1" from 1."""
+
+    def as_json(_: Column, value: Column) -> Column:
+        return F.coalesce(F.to_json(value), F.lit("null"))
+
+    documents = value_at(answer, path, "array<map<string, variant>>")
+    return F.transform(documents, lambda document: F.transform_values(document, as_json))
+
+
+def unwrap_pages(pages: DataFrame, records: Column) -> DataFrame:
+    """Each page with its `fault` and, if it is good, the `records` taken from its `answer`."""
+    if_good = F.when(F.isnull("fault"), records)
+    return open_pages(pages).withColumn("records", if_good).drop("answer")
+
+
+def faulty_pages(unwrapped: DataFrame) -> DataFrame:
+    """The pages from `unwrap_pages` that cannot be used."""
+    return unwrapped.where("fault IS NOT NULL").drop("records")
+
+
+def page_records(unwrapped: DataFrame) -> DataFrame:
+    """One row per `record` of the pages from `unwrap_pages`, with its `position` from 0."""
+    elements = F.posexplode("records").alias("position", "record")
+    return unwrapped.select("*", elements).drop("records", "fault")

@@ -1,104 +1,131 @@
 """Reading CSV files that each have their own columns, without changing any cell.
 
 Spark's CSV reader needs a fixed number of columns, rewrites line breaks inside cells, and cannot
-split a file that has any. Here small files are decoded whole, which needs no shuffle. Large ones
-are read as lines by many tasks, and their records are put together from those.
+split a file that has any. Here every file, whatever its size, is read as lines by as many tasks as
+it needs, and its records are put together from those.
+
+The grammar is RFC 4180 as spreadsheets apply it: a record ends with CRLF, LF or CR, and a quote
+opens a quoted cell only at the start of a cell. Anywhere else it is text, as in `55" wide`.
 """
 
-import csv
-import io
 import re
-import sys
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.functions.text import WHITE_SPACE, matches_whole
+from feedloom.functions.numbers import or_zero
+from feedloom.functions.text import matches_whole
+from feedloom.operators.joins import drop_matching
 from feedloom.operators.ordered import OrderedGroups
 from feedloom.operators.projection import with_columns_once
+from feedloom.session import Workspace, materialize
 from feedloom.sources.sheets import FILE, has_content
-from feedloom.sources.uploads import NumberedRows, decode_uploads, list_uploads, upload_identity
+from feedloom.sources.uploads import ERROR_ROW, upload_identity
 
-MAX_WHOLE_FILE_BYTES = 128 << 20
-# A record with more lines than this comes from a quote that was never closed.
-MAX_RECORD_LINES = 100_000
+_LINE_END = r"(?:\r\n?|\n)"
+_QUOTED = '(?:"[^"]*+")'
 
 
 def read_delimited(
-    spark: SparkSession,
-    folder: str,
-    pattern: str = "*.csv",
-    delimiter: str = ",",
-    max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES,
+    spark: SparkSession, folder: str, pattern: str = "*.csv", delimiter: str = ","
 ) -> DataFrame:
     """The records of the UTF-8 files under `folder` as text, header included.
 
     Blank records are skipped, and `row_no` counts the others. Trailing empty cells are removed.
-    A broken small file is marked as `decode_uploads` describes. A large file fails the job if it
-    is not quoted strictly by RFC 4180, because its records cannot be told apart otherwise.
+    A file with invalid UTF-8, text after a closing quote or a quote that never closes gives only a
+    row 0 whose cell is the error. It stops no other file.
     """
-    files = list_uploads(spark, folder, pattern)
-    small = _decode_whole(files.where(F.col("length") <= max_whole_file_bytes), delimiter)
-    if files.where(F.col("length") > max_whole_file_bytes).isEmpty():
-        return small
-    lines = (
+    gap = re.escape(delimiter)
+    cell = f'(?:{_QUOTED}++|(?!")[^{gap}]*+)'
+    with Workspace(spark, "delimited") as work:
+        lines, _ = work.store(_in_records(_lines(spark, folder, pattern), cell, gap))
+        broken = materialize(_broken_files(lines))
+        written = F.regexp_extract_all(F.concat("text", F.lit(delimiter)), F.lit(f"({cell}){gap}"))
+        records = _records(drop_matching(lines, broken.select(*FILE)))
+        split = with_columns_once(records, cells=F.transform(written, _unquoted)).drop("text")
+        in_order = OrderedGroups.of(split.where(has_content("cells")), FILE, ["record"])
+    width = F.array_max(F.transform("cells", lambda text, i: F.when(text != "", i + 1)))
+    rows = in_order.scan(number="row_no").rows.select(
+        *FILE, F.col("row_no").cast("int"), F.slice("cells", 1, width).alias("cells")
+    )
+    return rows.unionByName(broken)
+
+
+def _lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """Each `line` with its line end, and what says where it stands in its file."""
+    pieces = F.regexp_extract_all(F.concat("value", F.lit("\n")), F.lit(rf"([^\r\n]*+{_LINE_END})"))
+    return (
         spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)
-        .where(F.col("_metadata.file_size") > max_whole_file_bytes)
         .select(*upload_identity(spark, folder), "_metadata.file_block_start", "value")
-        .withColumn("place", F.monotonically_increasing_id())
+        .withColumns({"place": F.monotonically_increasing_id(), "utf8": F.is_valid_utf8("value")})
+        .select("*", F.posexplode(pieces).alias("piece", "line"))
+        .drop("value")
     )
-    return small.unionByName(_assemble_records(lines, delimiter))
 
 
-def _decode_whole(files: DataFrame, delimiter: str) -> DataFrame:
-    def rows_of(content: bytes) -> NumberedRows:
-        csv.field_size_limit(sys.maxsize)
-        text = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")
-        records = csv.reader(text, delimiter=delimiter, strict=True)
-        filled = (cells for cells in records if "".join(cells).strip(WHITE_SPACE))
-        for number, cells in enumerate(filled, start=1):
-            while not cells[-1]:
-                cells.pop()
-            yield number, cells
+def _without_line_end(text: Column | str) -> Column:
+    return F.regexp_replace(text, rf"{_LINE_END}\z", "")
+
+
+def _in_records(lines: DataFrame, cell: str, gap: str) -> DataFrame:
+    """Give each line its `line_no`, the number of its `record`, and how it `ends`.
 
-    return decode_uploads(files, rows_of, (csv.Error, UnicodeDecodeError))
+    A line either keeps the state of being inside quotes, swaps it, or ends in one state whatever
+    came before. So the state before a line is the last such fixed state, with the swaps since.
+    """
 
+    def ending(text: Column) -> Column:
+        closed = matches_whole(text, f"(?:{cell}{gap})*+{cell}")
+        still_open = matches_whole(text, f'(?:{cell}{gap})*+{_QUOTED}*+"[^"]*+')
+        return F.when(closed, "closed").when(still_open, "open").otherwise("malformed")
 
-def _assemble_records(lines: DataFrame, delimiter: str) -> DataFrame:
-    """A line opens a record if an even number of quotes comes before it in its file."""
-    quotes = F.regexp_count("value", F.lit('"'))
-    opens_at = F.when((F.col("quotes") - quotes) % 2 == 0, F.col("line_no"))
+    body = _without_line_end("line")
+    both_ways = with_columns_once(
+        lines, from_outside=ending(body), from_inside=ending(F.concat(F.lit('"'), body))
+    )
+    opens, stays_open = F.col("from_outside") == "open", F.col("from_inside") == "open"
+    swap = (opens & ~stays_open).cast("int")
+    fixed = F.when(opens == stays_open, opens.cast("int") + F.col("swaps"))
+    outside = (or_zero("last_fixed") + F.col("swaps") - swap) % 2 == 0
     placed = (
-        OrderedGroups.of(lines, FILE, ["file_block_start", "place"])
-        .scan(number="line_no", running={"quotes": quotes})
-        .scan(previous={"opened_at": opens_at})
-        .rows.withColumn("first_line", F.coalesce(opens_at, "opened_at"))
+        OrderedGroups.of(both_ways, FILE, ["file_block_start", "place", "piece"])
+        .scan(number="line_no", running={"swaps": swap})
+        .scan(previous={"last_fixed": fixed})
+        .scan(running={"record": outside.cast("int")})
     )
-    closed = F.col("line_no") - F.col("first_line") < MAX_RECORD_LINES
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))
-    records = (
-        placed.where(F.when(closed, True).otherwise(_refuse("an unclosed quote")))
-        .groupBy(*FILE, "first_line")
-        .agg(F.regexp_replace(F.array_join(in_order["value"], "\n"), r"\r\z", "").alias("text"))
+    ends = F.when(~F.col("utf8"), "malformed").when(outside, F.col("from_outside"))
+    ends = ends.otherwise(F.col("from_inside")).alias("ends")
+    whole = (outside & (F.col("from_outside") == "closed")).alias("whole")
+    return placed.rows.select(*FILE, "line_no", "record", "line", ends, whole)
+
+
+def _broken_files(lines: DataFrame) -> DataFrame:
+    """The error row of each file that cannot be read."""
+
+    def numbers(ending: str) -> Column:
+        return F.when(F.col("ends") == ending, F.col("line_no"))
+
+    files = lines.groupBy(*FILE).agg(
+        F.min(numbers("malformed")).alias("malformed"),
+        (F.max(numbers("open")) == F.max("line_no")).alias("unclosed"),
+        (or_zero(F.max(numbers("closed"))) + 1).alias("last_record"),
     )
-    filled = with_columns_once(records, cells=_cells(delimiter)).where(has_content("cells"))
-    numbered = OrderedGroups.of(filled.drop("text"), FILE, ["first_line"]).scan(number="row_no")
-    width = F.array_max(F.transform("cells", lambda cell, i: F.when(cell != "", i + 1)))
-    return numbered.rows.select(
-        *FILE, F.col("row_no").cast("int"), F.slice("cells", 1, width).alias("cells")
+    error = F.when(F.isnotnull("malformed"), F.format_string("line %d is malformed", "malformed"))
+    error = error.when(F.col("unclosed"), F.format_string("line %d never closes", "last_record"))
+    return files.where(error.isNotNull()).select(
+        *FILE, F.lit(ERROR_ROW).alias("row_no"), F.array(error).alias("cells")
     )
 
 
-def _cells(delimiter: str) -> Column:
-    """The cells of the record in `text`, without their quoting."""
-    gap = re.escape(delimiter)
-    cell = f'(?:"[^"]*+")++|[^"{gap}]*+'
-    written = F.regexp_extract_all(F.concat("text", F.lit(delimiter)), F.lit(f"({cell}){gap}"))
-    cells = F.transform(written, lambda text: F.regexp_replace(text, r'\A"|"\z|"(")', "$1"))
-    well_formed = matches_whole("text", f"(?:{cell})(?:{gap}(?:{cell}))*+")
-    readable = well_formed & F.is_valid_utf8("text")
-    return F.when(readable, cells).otherwise(_refuse("a malformed record"))
+def _records(lines: DataFrame) -> DataFrame:
+    """Each record's `text`. Only those of several lines are shuffled for it."""
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
+    parts = lines.where("NOT whole").groupBy(*FILE, "record")
+    joined = parts.agg(F.array_join(in_order, "").alias("line"))
+    records = joined.unionByName(lines.where("whole").select(*joined.columns))
+    return records.select(*FILE, "record", _without_line_end("line").alias("text"))
 
 
-def _refuse(problem: str) -> Column:
-    return F.raise_error(F.format_string(f"%s has {problem} at line %d", "file_path", "first_line"))
+def _unquoted(cell: Column) -> Column:
+    inner = F.regexp_replace(cell, r'\A"|"\z|"(")', "$1")
+    return F.when(cell.startswith('"'), inner).otherwise(cell)

@@ -8,15 +8,22 @@ A large feed should land in sub-folders `fetch_date=<the date of fetched_at>`. A
 to a window then opens no file of any other day.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
+from functools import cache
 from typing import Self
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedloom.files import Folder
+from feedloom.files import Folder, open_file
 from feedloom.functions.columns import schema_of
-from feedloom.operators.projection import select_required
+from feedloom.operators.projection import MissingColumnsError, select_available, select_required
+from feedloom.session import ship_library
 from feedloom.windows import TimeWindow
 
 DAY_FOLDER = "fetch_date"
@@ -47,6 +54,30 @@ class Feed:
         """Raise `MissingColumnsError` if `rows` lack a column that this feed must have."""
         select_required(rows, self.required or self.schema.names, self.name)
 
+    def complaint(self, spark: SparkSession) -> Column:
+        """In a scan of the feed: which needed columns the row's file lacks; null if it has all.
+
+        Spark would read them as null, and a load would then wipe what is stored. Only the footer
+        of each file is read for this.
+        """
+        name, needed = self.name, self.required or self.schema.names
+
+        @F.arrow_udf("string")
+        def complaints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            @cache
+            def about(uri: str) -> str | None:
+                with open_file(unquote(uri)) as file:
+                    present = pq.read_schema(file).names
+                missing = ", ".join(column for column in needed if column not in present)
+                return f"{name} lacks the columns {missing} in {unquote(uri)}" if missing else None
+
+            for uris in map(pa.Array.dictionary_encode, batches):
+                per_file = pa.array(map(about, uris.dictionary.to_pylist()), pa.string())
+                yield per_file.take(uris.indices)
+
+        ship_library(spark)
+        return complaints(F.col("_metadata.file_path"))
+
 
 SHOP_INVOICES = Feed(
     "shop_invoices",
@@ -136,6 +167,15 @@ SHEET_ROWS = Feed(
     "sheet_rows", "file_path string, fetched_at timestamp_ntz, row_no int, cells array<string>"
 )
 
+UPLOAD_FILES = Feed(
+    "upload_files", "seq bigint, fetched_at timestamp_ntz, file_path string, content binary"
+)
+WALKIN_FORMS = Feed(
+    "walkin_forms",
+    """seq bigint, fetched_at timestamp_ntz, form_id string, full_name string, birthday string,
+    place string, phone string""",
+)
+
 ALL_FEEDS = (
     SHOP_INVOICES,
     SHOP_INVOICE_DETAILS,
@@ -149,6 +189,8 @@ ALL_FEEDS = (
     CHAT_MESSAGES,
     CHAT_CUSTOMERS,
     SHEET_ROWS,
+    UPLOAD_FILES,
+    WALKIN_FORMS,
 )
 
 
@@ -163,6 +205,8 @@ class Feeds:
     folder: str
     window: TimeWindow = TimeWindow()
     _opened: dict[Feed, DataFrame] = field(default_factory=dict, repr=False, compare=False)
+    # For each feed of several files, the windows whose files have been checked.
+    _checked: dict[Feed, set[TimeWindow]] = field(default_factory=dict, repr=False, compare=False)
 
     def during(self, window: TimeWindow) -> Self:
         """The same feeds under another window."""
@@ -171,32 +215,48 @@ class Feeds:
     def given(self, feed: Feed, rows: DataFrame) -> Self:
         """The same feeds with `rows` in place of one feed's files, such as rows of workbooks."""
         feed.check(rows)
-        return replace(self, _opened={**self._opened, feed: rows.to(feed.schema)})
+        others = {other: windows for other, windows in [*self._checked.items()] if other != feed}
+        return replace(self, _opened={**self._opened, feed: rows.to(feed.schema)}, _checked=others)
 
     def path(self, feed: Feed) -> str:
         """Where the feed's files land."""
         return f"{self.folder}/{feed.name}.parquet"
 
     def read(self, feed: Feed) -> DataFrame:
-        """The feed as it is now, once it has been checked for its required columns."""
+        """The feed as it is now. Raises `MissingColumnsError` if any file lacks a needed column."""
         if feed not in self._opened:
             path = self.path(feed)
             if not Folder(self.spark, path).exists():
                 raise FileNotFoundError(f"there is no feed at {path}")
-            feed.check(self.spark.read.parquet(path))
+            if Folder(self.spark, path).is_file():
+                feed.check(self.spark.read.parquet(path))
+            else:
+                self._checked.setdefault(feed, set())
             self._opened[feed] = self.spark.read.schema(feed.ddl).parquet(path)
-        rows = self._opened[feed]
-        if DAY_FOLDER in rows.columns:
-            rows = rows.where(self.window.touches(DAY_FOLDER))
-        folder_columns = set(rows.columns) - set(feed.schema.names)
-        return self._in_window(rows.drop(*folder_columns))
+        if feed in self._checked and self.window not in self._checked[feed]:
+            files = self._on_days(self.spark.read.load(self.path(feed), "binaryFile"))
+            if complaint := files.select(F.min(feed.complaint(self.spark))).first()[0]:
+                raise MissingColumnsError(complaint)
+            self._checked[feed].add(self.window)
+        rows = self._on_days(self._opened[feed])
+        return self._in_window(select_available(rows, feed.schema.names))
 
     def stream(self, feed: Feed, max_bytes_per_batch: int | None = None) -> DataFrame:
-        """The files that arrive in the feed's folder, as a stream."""
+        """The files that arrive in the feed's folder, as a stream.
+
+        Unless the feed may lack columns, a file that does fails its batch before that is stored.
+        """
         reader = self.spark.readStream.schema(feed.ddl)
         if max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-        return self._in_window(reader.parquet(self.path(feed), recursiveFileLookup=True))
+        rows = self._in_window(reader.parquet(self.path(feed), recursiveFileLookup=True))
+        if feed.required:
+            return rows
+        complaint = feed.complaint(self.spark)
+        return rows.where(F.assert_true(complaint.isNull(), complaint).isNull())
+
+    def _on_days(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self.window.touches(DAY_FOLDER)) if DAY_FOLDER in rows.columns else rows
 
     def _in_window(self, rows: DataFrame) -> DataFrame:
         if self.window == TimeWindow() or "fetched_at" not in rows.columns:

@@ -1,13 +1,23 @@
 """JSON lines in dated folders: landing records there, and reading what was landed."""
 
-from datetime import date
+from datetime import date, time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedloom.files import Folder
+from feedloom.functions.numbers import or_zero
+from feedloom.functions.times import DAY, HOUR, format_day_path, parse_local
+from feedloom.session import Workspace
 from feedloom.sinks.table import Partition, PartitionedTable, empty_frame
-from feedloom.sources.uploads import upload_identity
+from feedloom.sources.feeds import CHECKIN_LINES
+from feedloom.sources.lines import numbered_lines
+from feedloom.windows import TimeWindow
+
+# A landed line's `seq` is its line number in these low bits and its file's number above them.
+_LINE_BITS = 32
+_DATED_PATH = r"\A.*/(\d{4})/(\d\d)/(\d\d)/(?:(\d\d)/)?[^/]*\z"
 
 # Explicit nulls are written out, and times keep their microseconds.
 _JSON_OPTIONS = {
@@ -47,14 +57,54 @@ class LandingZone:
         return empty_frame(self._table.spark, self._schema) if found is None else found
 
 
-def read_landed_lines(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """The lines that another system landed under `folder`, like the `checkin_lines` feed.
+def _dated_folders(window: TimeWindow) -> list[str]:
+    """The sub-folders that can hold a window: whole days, or hours where it covers part of one."""
+    if not (window.start and window.end):
+        return [""]
+    folders, moment = [], TimeWindow.hour(window.start).start
+    while moment < window.end:
+        whole_day = moment.time() == time.min and moment + DAY <= window.end
+        folders.append(f"{moment:%Y/%m/%d}" if whole_day else f"{moment:%Y/%m/%d/%H}")
+        moment += DAY if whole_day else HOUR
+    return folders
+
 
-    Lines stay text so that broken ones can be set aside as they came. `fetched_at` is the local
-    time at which their file was written, and `seq` is a hash that only copies share.
+def read_dated_lines(
+    spark: SparkSession, work: Workspace, root: str, kind: str, window: TimeWindow = TimeWindow()
+) -> DataFrame:
+    """The lines that an extractor landed in `<root>/<kind>/yyyy/MM/dd[/HH]`, like `checkin_lines`.
+
+    `fetched_at` is the folder's day or hour. `seq` orders a folder's lines by the last number in
+    their file's name, which should be unique there, and then by position; see `line_location`.
+    Lines stay text so that broken ones can be set aside as they came. Only the window's folders
+    are opened, and a file outside any dated folder fails the job.
     """
-    reader = spark.readStream if streaming else spark.read
-    lines = reader.text(folder, recursiveFileLookup=True).select(
-        *upload_identity(spark, folder), F.col("value").alias("line_text")
+    landing = Folder(spark, f"{root}/{kind}")
+    folders = [f"{landing.path}/{name}" for name in _dated_folders(window) if landing.exists(name)]
+    if not folders:
+        return empty_frame(spark, CHECKIN_LINES.schema)
+    day = F.regexp_replace("file_path", _DATED_PATH, "$1-$2-$3T")
+    hour = F.lpad(F.regexp_extract("file_path", _DATED_PATH, 4), 2, "0")
+    undated = F.raise_error(F.concat("file_path", F.lit(" is in no dated folder")))
+    file_no = F.regexp_extract("file_path", r"(\d+)[^/\d]*\z", 1).try_cast("int")
+    lines = numbered_lines(spark, work, root, folders).select(
+        (F.shiftleft(or_zero(file_no).cast("bigint"), _LINE_BITS) + F.col("line_no")).alias("seq"),
+        F.coalesce(parse_local(F.concat(day, hour, F.lit(":00:00"))), undated).alias("fetched_at"),
+        "file_path",
+        "line_text",
     )
-    return lines.withColumn("seq", F.xxhash64(*lines.columns))
+    return lines.where(window.contains("fetched_at"))
+
+
+def line_location() -> list[Column]:
+    """`path_date`, `file_no` and `line_no` of a line, from its `fetched_at` and `seq`."""
+    return [
+        format_day_path("fetched_at").alias("path_date"),
+        F.shiftright("seq", _LINE_BITS).cast("int").alias("file_no"),
+        (F.col("seq") % (1 << _LINE_BITS)).cast("int").alias("line_no"),
+    ]
+
+
+def stream_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The `line_text` of the files that arrive anywhere under `folder`."""
+    return spark.readStream.text(folder, recursiveFileLookup=True).toDF("line_text")

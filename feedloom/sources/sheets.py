@@ -4,19 +4,17 @@ A file is the rows that share `file_path` and `fetched_at`. Row 1 is its header,
 after it are its data rows.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.columns import ColumnOrName, as_column
 from feedloom.functions.text import is_blank, null_to_empty
-from feedloom.operators.projection import with_columns_once
 
 FILE = ("file_path", "fetched_at")
 HEADER_ROW = 1
 ROWS_PER_BLOCK = 10_000
-MAX_COLUMNS = 2000
 
 
 def in_folder(folder: str, suffix: str = "") -> Column:
@@ -127,19 +125,18 @@ def rectangle(rows: DataFrame) -> DataFrame:
     )
 
 
-def sheets_to_table(rows: DataFrame) -> DataFrame:
-    """The data rows of all files as one table, with a text column for every header of any file.
+def sheets_to_table(rows: DataFrame, headers: Sequence[str]) -> DataFrame:
+    """The data rows of all files as one table, with a text column for each of `headers`.
 
-    Columns stand where they first occur in a header. A column that a file lacks is null there, and
-    of a repeated header the leftmost counts. Only the distinct headers are fetched to name them.
+    The cells under all further headers, however many, are in the map `other_columns`. A column
+    that a file lacks is null there, and of a repeated header the leftmost counts.
     """
-    table = rectangle(rows)
-    layouts = table.select("column_names").distinct()
-    headers = layouts.select(F.posexplode("column_names").alias("place", "name"))
-    found = headers.groupBy("name").agg(F.min("place").alias("place")).orderBy("place", "name")
-    names = [header.name for header in found.take(MAX_COLUMNS + 1)]
-    if len(names) > MAX_COLUMNS:
-        raise ValueError(f"these files have over {MAX_COLUMNS} headers; use `rectangle` instead")
-    placed = with_columns_once(table, positions=header_positions("column_names", names))
-    cells = (cell_at(F.get("positions", index)).alias(name) for index, name in enumerate(names))
-    return placed.select(*FILE, "row_no", *cells)
+
+    def other_entry(name: Column, index: Column) -> Column:
+        leftmost = F.array_position("column_names", name) == index + 1
+        return F.when(leftmost & ~name.isin(*headers), F.struct(name, F.get("cells", index)))
+
+    declared = (cell_at(F.array_position("column_names", name).cast("int")) for name in headers)
+    others = F.map_from_entries(F.array_compact(F.transform("column_names", other_entry)))
+    table = rectangle(rows).select(*FILE, "row_no", *declared, others)
+    return table.toDF(*FILE, "row_no", *headers, "other_columns")

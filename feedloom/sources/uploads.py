@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from feedloom.files import Folder
 from feedloom.functions.times import wall_clock
+from feedloom.session import ship_library
 from feedloom.sources.feeds import SHEET_ROWS
 from feedloom.sources.sheets import FILE, HEADER_ROW
 
@@ -80,4 +81,5 @@ def decode_uploads(
                     .append_column("cells", pa.array(cells, pa.list_(pa.string())))
                 )
 
+    ship_library(files.sparkSession)
     return files.select(*FILE, "content").mapInArrow(decode, SHEET_ROWS.ddl)

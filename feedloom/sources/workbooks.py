@@ -7,22 +7,19 @@ files are spread over the tasks, and each streams the XML of its own.
 import io
 import posixpath
 import re
-import sys
 import zipfile
 import zlib
 from collections.abc import Iterator
-from datetime import timedelta
+from datetime import datetime, timedelta
+from decimal import Decimal
+from functools import partial
 from xml.etree import ElementTree
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from feedloom.functions.times import SERIAL_DAY_LIMIT, SERIAL_DAY_ZERO
 from feedloom.sources.uploads import NumberedRows, decode_uploads
 
-# These functions travel with the job, so the executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
@@ -37,15 +34,18 @@ _ESCAPED_UTF16 = re.compile("(?:_x[0-9A-Fa-f]{4}_)+")
 # The ids of the built-in date formats, and what marks a custom one outside its literal parts.
 _DATE_FORMAT_IDS = {"14", "15", "16", "17", "22"}
 _DATE_FORMAT_CODE = re.compile(r'(?:"[^"]*"|\[[^]]*]|\\.|[^"\[\\])*?[dy]', re.IGNORECASE)
+# Workbooks made on older Macs count their days from here.
+_DAY_ZERO_1904 = datetime(1904, 1, 1)
 
 
-def read_workbooks(files: DataFrame) -> DataFrame:
-    """The rows of the first sheet of each file from `list_uploads`, under their own row numbers.
+def read_workbooks(files: DataFrame, sheet: int = 1) -> DataFrame:
+    """The rows of one sheet of each file from `list_uploads`, under their own row numbers.
 
-    Empty cells are null and numbers keep their stored spelling. A number that is formatted as a
-    date becomes `dd/MM/yyyy HH:mm:ss`, as the exports write their other times.
+    `sheet` counts the tabs from 1, and a file with fewer is damaged. Empty cells are null and
+    numbers are written without exponent. A number that is formatted as a date becomes
+    `dd/MM/yyyy HH:mm:ss`, as the exports write their other times.
     """
-    return decode_uploads(files, _workbook_rows, _DAMAGE)
+    return decode_uploads(files, partial(_workbook_rows, sheet), _DAMAGE)
 
 
 def _elements(book: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
@@ -86,7 +86,9 @@ def _date_styles(book: zipfile.ZipFile) -> set[str]:
     return {str(number) for number, style in cell_styles if style.get("numFmtId") in formats}
 
 
-def _cell_text(cell: ElementTree.Element, shared: list[str], dates: set[str]) -> str | None:
+def _cell_text(
+    cell: ElementTree.Element, shared: list[str], dates: set[str], day_zero: datetime
+) -> str | None:
     if inline := _children(cell, "is"):
         return _rich_text(inline[0])
     stored = _children(cell, "v")
@@ -98,8 +100,10 @@ def _cell_text(cell: ElementTree.Element, shared: list[str], dates: set[str]) ->
     if kind == "b":
         return "TRUE" if value == "1" else "FALSE"
     if kind == "n" and cell.get("s") in dates and 0 <= float(value) <= SERIAL_DAY_LIMIT:
-        moment = SERIAL_DAY_ZERO + timedelta(days=float(value), seconds=0.5)
+        moment = day_zero + timedelta(days=float(value), seconds=0.5)
         return f"{moment:%d/%m/%Y %H:%M:%S}"
+    if kind == "n" and "e" in value.lower():
+        return f"{Decimal(repr(float(value))).normalize():f}"
     return value
 
 
@@ -111,19 +115,22 @@ def _column_number(address: str) -> int:
     return sum((ord(letter) - ord("A") + 1) * 26**i for i, letter in enumerate(reversed(letters)))
 
 
-def _workbook_rows(content: bytes) -> NumberedRows:
+def _workbook_rows(sheet: int, content: bytes) -> NumberedRows:
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         parts = {
             relation.get("Id"): posixpath.join("xl", relation.get("Target", "")).lstrip("/")
             for relation in _elements(book, "xl/_rels/workbook.xml.rels", "Relationship")
         }
-        sheets = [sheet.get(_RELATION_ID) for sheet in _elements(book, "xl/workbook.xml", "sheet")]
+        tabs = [tab.get(_RELATION_ID) for tab in _elements(book, "xl/workbook.xml", "sheet")]
+        settings = _elements(book, "xl/workbook.xml", "workbookPr")
+        from_1904 = any(setting.get("date1904") in ("1", "true") for setting in settings)
+        day_zero = _DAY_ZERO_1904 if from_1904 else SERIAL_DAY_ZERO
         shared = []
         if "xl/sharedStrings.xml" in book.namelist():
             shared = [_rich_text(item) for item in _elements(book, "xl/sharedStrings.xml", "si")]
         dates = _date_styles(book)
         number = 0
-        for row in _elements(book, parts[sheets[0]], "row"):
+        for row in _elements(book, parts[tabs[sheet - 1]], "row"):
             number = int(row.get("r", number + 1))
             if not 0 < number < 2**31:
                 raise ValueError(f"row {number} lies outside any sheet")
@@ -131,5 +138,5 @@ def _workbook_rows(content: bytes) -> NumberedRows:
             for cell in _children(row, "c"):
                 if address := cell.get("r"):
                     cells += [None] * (_column_number(address) - 1 - len(cells))
-                cells.append(_cell_text(cell, shared, dates))
+                cells.append(_cell_text(cell, shared, dates, day_zero))
             yield number, cells

@@ -2,31 +2,37 @@
 
 A stream-stream join would pair every read of a busy invoice with every answer of the next hour.
 Only the first one matters, so both streams are merged into one timeline per invoice instead.
+
+No read is held open. Reads and answers are stored at once, and a batch looks again only at those
+within an hour of its own, so either feed may fall silent or land days late.
 """
 
-from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.functions.times import HOUR, SECOND, seconds_between
-from feedloom.operators.folds import Newest
+from feedloom.operators.folds import Distinct, Newest
+from feedloom.operators.joins import keep_matching
 from feedloom.operators.ordered import OrderedGroups
+from feedloom.operators.periods import Spans
+from feedloom.session import materialize
 from feedloom.sinks.keyed import KeyedTable
 from feedloom.sinks.warehouse import Warehouse
 from feedloom.sources.feeds import SHOP_INVOICE_DETAILS, SHOP_INVOICES
-from feedloom.streaming.runner import Streams, replay
+from feedloom.streaming.runner import Streams
 
 # How long a read of an invoice waits for its lines.
 PATIENCE = HOUR
 
 _SOONEST_ANSWER = Newest(["invoice_id", "queued_at"])
+_MATCH_COLUMNS = "invoice_id string, queued_at timestamp_ntz, detailed_at timestamp_ntz"
 
 
 def _matches(warehouse: Warehouse) -> KeyedTable:
-    return warehouse.keyed("curated/detail_matches", _SOONEST_ANSWER)
+    return warehouse.keyed("curated/detail_matches", _SOONEST_ANSWER, "queued_at")
 
 
 def _first_answers(timeline: OrderedGroups) -> DataFrame:
@@ -41,42 +47,36 @@ def _first_answers(timeline: OrderedGroups) -> DataFrame:
     return _SOONEST_ANSWER.stamp(reads, seconds_between("detailed_at", "queued_at").alias("sooner"))
 
 
-def _still_open(events: DataFrame, memory: timedelta) -> DataFrame:
-    """The events that are at most `memory` behind the slower stream. All, while one is silent."""
-    clocks = events.groupBy("is_answer").agg(F.max("fetched_at").alias("reached"))
-    slower = clocks.agg(F.when(F.count("*") == 2, F.min("reached"))).scalar()
-    passed = seconds_between("fetched_at", slower) > memory // SECOND
-    return events.where(~F.coalesce(passed, F.lit(False)))
-
-
-def add_events(warehouse: Warehouse, lateness: timedelta, batch: DataFrame) -> None:
-    """Match a batch of reads and answers with the open ones, and forget those that are over."""
-    open_events = warehouse.table("state/detail_matches_open")
-    events = batch.unionByName(open_events.read(batch.schema)).distinct()
-    timeline = OrderedGroups.of(events, ["invoice_id"], ["fetched_at", "is_answer"])
+def add_events(warehouse: Warehouse, batch: DataFrame) -> None:
+    """Match a batch of reads and answers with each other and with the stored ones near them."""
+    answers = warehouse.keyed("state/detail_answers", Distinct(batch.columns), "fetched_at")
+    events = materialize(batch.distinct())
+    reads = _matches(warehouse).table.read(_MATCH_COLUMNS).select(*_SOONEST_ANSWER.keys)
+    stored = answers.table.read(batch.schema).union(reads.withColumn("is_answer", F.lit(False)))
+    near = stored.where(Spans.of(events, "fetched_at").contain("fetched_at", PATIENCE))
+    together = events.union(keep_matching(near, events.select("invoice_id"))).distinct()
+    timeline = OrderedGroups.of(together, ["invoice_id"], ["fetched_at", "is_answer"])
     _matches(warehouse).upsert_distinct(_first_answers(timeline))
-    open_events.write(_still_open(timeline.rows, PATIENCE + lateness), "replace")
+    answers.upsert_distinct(events.where("is_answer"))
 
 
-def start_detail_matches(streams: Streams, lateness: timedelta = HOUR) -> StreamingQuery:
+def start_detail_matches(streams: Streams) -> StreamingQuery:
     """Record for every read of an invoice the first answer that came within `PATIENCE`.
 
     A read is stored as unanswered at once and updated when its answer comes, so reads that still
-    wait are never missing. Each feed must arrive in order, give or take `lateness`.
+    wait are never missing.
     """
     reads, answers = (
-        streams.source(feed).select("invoice_id", "fetched_at", F.lit(is_answer).alias("is_answer"))
-        for feed, is_answer in ((SHOP_INVOICES, False), (SHOP_INVOICE_DETAILS, True))
+        streams.source(feed.only("invoice_id", "fetched_at")).withColumn("is_answer", F.lit(answer))
+        for feed, answer in ((SHOP_INVOICES, False), (SHOP_INVOICE_DETAILS, True))
     )
-    take = partial(add_events, streams.warehouse, lateness)
+    take = partial(add_events, streams.warehouse)
     return streams.start("detail_matches", reads.union(answers), take)
 
 
 def read_detail_matches(warehouse: Warehouse) -> DataFrame:
     """Every read with its answer. Until one has come in time, the read counts as `timed_out`."""
-    stored = _matches(warehouse).read(
-        "invoice_id string, queued_at timestamp_ntz, detailed_at timestamp_ntz"
-    )
+    stored = _matches(warehouse).read(_MATCH_COLUMNS)
     return stored.select(
         "invoice_id",
         "queued_at",
@@ -84,9 +84,3 @@ def read_detail_matches(warehouse: Warehouse) -> DataFrame:
         seconds_between("queued_at", "detailed_at").cast("bigint").alias("wait_seconds"),
         F.isnull("detailed_at").alias("timed_out"),
     )
-
-
-def stream_detail_match(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Every read of an invoice, flagged if its lines did not come within an hour."""
-    both = (feed.only("invoice_id", "fetched_at") for feed in (SHOP_INVOICES, SHOP_INVOICE_DETAILS))
-    return read_detail_matches(replay(spark, feed_dir, start_detail_matches, *both))

@@ -1,57 +1,52 @@
-"""A log that has every chat message once, although overlapping look-backs deliver it again."""
+"""A log that has every chat message once, although overlapping look-backs deliver it again.
 
-from datetime import timedelta
+A watermark would drop a run that lands days late. Instead nothing is remembered between batches:
+each is compared with just the stretch of the log that its own look-back covers.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.functions import times
-from feedloom.functions.columns import schema_of
-from feedloom.operators.dedupe import drop_nearby_copies
+from feedloom.operators.folds import Distinct
+from feedloom.operators.joins import drop_matching
+from feedloom.operators.periods import Spans
 from feedloom.operators.projection import with_columns_once
 from feedloom.plans.chat import MESSAGE_LOOKBACK_DAYS
+from feedloom.session import materialize
+from feedloom.sinks.keyed import KeyedTable
 from feedloom.sinks.warehouse import Warehouse
 from feedloom.sources.feeds import CHAT_MESSAGES
-from feedloom.streaming.runner import Streams, replay
+from feedloom.streaming.runner import Streams
 
 LOG_COLUMNS = "message_id string, conversation_id string, page_id string, inserted_at timestamp_ntz"
 
+_MESSAGE = Distinct(["message_id", "conversation_id", "page_id", "inserted_at"])
 
-def _log_path(warehouse: Warehouse) -> str:
-    return f"{warehouse.path}/logs/messages"
 
+def _log(warehouse: Warehouse) -> KeyedTable:
+    return warehouse.keyed("curated/message_log", _MESSAGE, "inserted_at")
 
-def start_message_log(streams: Streams, lateness: timedelta = times.DAY) -> StreamingQuery:
-    """Append the messages within their run's look-back that the log does not have yet.
 
-    A watermark forgets a message when no run can look back to it any more. So runs must arrive in
-    order, give or take `lateness`.
-    """
-    timed = with_columns_once(
-        streams.source(CHAT_MESSAGES), inserted_at=times.parse_local_seconds("inserted_at")
-    )
+def add_to_log(warehouse: Warehouse, batch: DataFrame) -> None:
+    """Append the messages within their run's look-back that the log does not have yet."""
+    timed = with_columns_once(batch, inserted_at=times.parse_local_seconds("inserted_at"))
     age = times.days_between("inserted_at", "fetched_at")
-    messages = timed.where(age.between(0, MESSAGE_LOOKBACK_DAYS)).select(
-        "message_id", "conversation_id", "page_id", times.to_instant("inserted_at").alias("sent")
-    )
-    memory = (MESSAGE_LOOKBACK_DAYS + 1) * times.DAY + lateness
-    new_messages = (
-        drop_nearby_copies(messages)
-        .withWatermark("sent", f"{memory // times.SECOND} seconds")
-        .dropDuplicates()
-        .withColumn("inserted_at", times.wall_clock("sent"))
-        .drop("sent")
-    )
-    writer = streams.writer("message_log", new_messages)
-    return writer.start(_log_path(streams.warehouse), "parquet")
+    recent = timed.where(age.between(0, MESSAGE_LOOKBACK_DAYS))
+    messages = materialize(recent.select(*_MESSAGE.keys).distinct())
+    covered = Spans.of(messages, "inserted_at").contain("inserted_at")
+    known = read_message_log(warehouse).where(covered)
+    _log(warehouse).upsert_distinct(drop_matching(messages, known))
 
 
-def read_message_log(warehouse: Warehouse) -> DataFrame:
-    """Every message that `start_message_log` has let through."""
-    return warehouse.spark.read.schema(LOG_COLUMNS).parquet(_log_path(warehouse))
+def start_message_log(streams: Streams) -> StreamingQuery:
+    """Keep the log current. Runs may arrive in any order and however late."""
+    messages = streams.source(CHAT_MESSAGES.only("fetched_at", *_MESSAGE.keys))
+    return streams.start("message_log", messages, partial(add_to_log, streams.warehouse))
 
 
-def stream_message_dedup(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Each message within its run's look-back exactly once, after streaming all runs in order."""
-    messages = CHAT_MESSAGES.only("fetched_at", *schema_of(LOG_COLUMNS).names)
-    return read_message_log(replay(spark, feed_dir, start_message_log, messages))
+def read_message_log(warehouse: Warehouse) -> DataFrame:
+    """Every message that `start_message_log` has let through."""
+    return _log(warehouse).table.read(LOG_COLUMNS)

@@ -1,22 +1,17 @@
-"""Starting streaming jobs, and replaying stored feeds through them."""
+"""Starting streaming jobs."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from feedloom.files import Folder
-from feedloom.functions.times import SECOND, to_instant
-from feedloom.operators.projection import stack
-from feedloom.session import scratch_folder
+from feedloom.functions.times import SECOND
 from feedloom.sinks.warehouse import Warehouse
 from feedloom.sources.feeds import Feed, Feeds
 
 FIVE_MINUTES = timedelta(minutes=5)
-REPLAY_BATCHES = 3
 
 
 @dataclass(frozen=True)
@@ -50,48 +45,3 @@ class Streams:
     ) -> StreamingQuery:
         """Hand every batch of `rows` to `take`, which must be safe to repeat after a stop."""
         return self.writer(name, rows).foreachBatch(lambda batch, _: take(batch)).start()
-
-
-def _batch_in_time_order(tables: Sequence[DataFrame], batches: int) -> Column:
-    """Equal spans of `fetched_at`, the same for all tables."""
-    micros = F.unix_micros(to_instant("fetched_at"))
-    times = stack(table.select(micros.alias("micros")) for table in tables)
-    first, last = times.agg(F.min("micros"), F.max("micros")).first()
-    if first is None:
-        return F.lit(0)
-    return F.call_function("div", micros - first, F.lit((last - first) // batches + 1))
-
-
-def replay(
-    spark: SparkSession,
-    feed_dir: str,
-    job: Callable[[Streams], StreamingQuery],
-    *feeds: Feed,
-    shuffle_by: Sequence[str] = (),
-    batches: int = REPLAY_BATCHES,
-) -> Warehouse:
-    """Rebuild a job's tables in a new warehouse by letting stored feeds arrive again.
-
-    The rows land unchanged, in several batches: in `fetched_at` order, or in no order if
-    `shuffle_by` names the columns of what arrives together. The job stops after each batch and
-    resumes from its saved progress.
-    """
-    stored = Feeds(spark, feed_dir)
-    inbox = Feeds(spark, scratch_folder(spark, "inbox"))
-    if shuffle_by:
-        batch_no = F.pmod(F.xxhash64(*shuffle_by), F.lit(batches))
-    else:
-        batch_no = _batch_in_time_order([stored.read(feed) for feed in feeds], batches)
-    for feed in feeds:
-        # Streams do not look into folders whose names begin with an underscore.
-        waiting = stored.read(feed).withColumn("batch", batch_no)
-        waiting.write.parquet(f"{inbox.path(feed)}/_waiting", partitionBy="batch")
-
-    streams = Streams(inbox, Warehouse.scratch(spark), every=None)
-    folders = [Folder(spark, inbox.path(feed)) for feed in feeds]
-    for batch in (f"batch={number}" for number in range(batches)):
-        for folder in folders:
-            if folder.exists(f"_waiting/{batch}"):
-                folder.move(f"_waiting/{batch}", batch)
-        job(streams).awaitTermination()
-    return streams.warehouse

@@ -8,10 +8,11 @@ with that, and only the difference it makes is added to the stored totals.
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedloom.functions.columns import any_of
 from feedloom.functions.numbers import or_zero
 from feedloom.functions.times import (
     HOUR,
@@ -23,20 +24,21 @@ from feedloom.functions.times import (
 from feedloom.operators.dedupe import DELIVERY_ORDER
 from feedloom.operators.folds import Distinct, Newest, Summed
 from feedloom.operators.joins import drop_matching
-from feedloom.operators.periods import bursts, join_sessions
+from feedloom.operators.periods import Spans, bursts, join_sessions
 from feedloom.operators.projection import with_columns_once
 from feedloom.plans.attendance import Checkins, good_checkins
 from feedloom.plans.shop import sales
-from feedloom.session import materialize
+from feedloom.plans.sync import read_rejected, store_rejected
+from feedloom.session import Workspace, materialize
 from feedloom.sinks.keyed import KeyedTable
 from feedloom.sinks.warehouse import Warehouse
 from feedloom.sources.feeds import CHAT_MESSAGES, CHECKIN_LINES, SHOP_INVOICES
-from feedloom.streaming.runner import Streams, replay
+from feedloom.streaming.runner import Streams
 
 # A conversation's session ends after a silence longer than this.
 SESSION_GAP = timedelta(minutes=30)
 
-_SALE_COLUMNS = (
+SALE_COLUMNS = (
     "invoice_id",
     "branch_id",
     "invoice_date",
@@ -44,6 +46,7 @@ _SALE_COLUMNS = (
     "total_amount",
     "actual_amount",
 )
+_AMOUNTS = {"revenue": "total_amount", "paid": "actual_amount"}
 _MESSAGE = Distinct(["conversation_id", "message_id", "inserted_at"])
 _REVENUE = Summed(["branch_id", "sale_date"])
 _HOURS = Summed(["face_id", "hour_start"])
@@ -64,32 +67,45 @@ def _count_once(
     counted.upsert_distinct(news)
 
 
-def _counted_since(counted: KeyedTable, batch: DataFrame, at: str) -> DataFrame:
-    """The counted rows from the batch's first hour on. Older Parquet row groups are skipped."""
-    first_hour = batch.agg(floor_time(F.min(at), HOUR)).scalar()
-    return counted.table.read(batch.schema).where(F.col(at) >= first_hour)
+def _counted_near(counted: KeyedTable, batch: DataFrame, at: str) -> DataFrame:
+    """The counted rows within an hour of the batch's times. Other row groups are skipped."""
+    return counted.table.read(batch.schema).where(Spans.of(batch, at).contain(at, HOUR))
+
+
+def _exact(amount: str) -> Column:
+    """Decimals, unlike doubles, leave no trace when they are taken back. Sums get more digits."""
+    return F.col(amount).try_cast("decimal(30,12)")
+
+
+def _is_uncountable() -> Column:
+    return any_of(F.isnotnull(name) & _exact(name).isNull() for name in _AMOUNTS.values())
 
 
 def _takings(invoices: DataFrame) -> DataFrame:
-    """What each invoice adds. Decimals, unlike doubles, leave no trace when they are taken back."""
-    return sales(invoices).select(
-        *_REVENUE.keys,
-        F.lit(1).cast("bigint").alias("invoices"),
-        or_zero(F.col("total_amount").try_cast("decimal(38,12)")).alias("revenue"),
-        or_zero(F.col("actual_amount").try_cast("decimal(38,12)")).alias("paid"),
-    )
+    """What each invoice adds."""
+    amounts = (or_zero(_exact(amount)).alias(name) for name, amount in _AMOUNTS.items())
+    return sales(invoices).select(*_REVENUE.keys, F.expr("1L AS invoices"), *amounts)
 
 
 def add_invoices(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Update the daily revenue: an invoice's newer version takes back what the older one added."""
+    """Update the daily revenue: an invoice's newer version takes back what the older one added.
+
+    A read with an amount that is not finite, or has over 18 digits, is set aside instead.
+    """
     fold = Newest(["invoice_id"])
-    counted = warehouse.keyed("state/branch_revenue_invoices", fold)
-    latest = fold.combine(fold.stamp(batch, *DELIVERY_ORDER).select(*_SALE_COLUMNS, *fold.stamps))
-    arrived = materialize(latest.withColumn("invoice_date", parse_before_offset("invoice_date")))
-    before = counted.lookup(arrived.select("invoice_id"), arrived.schema)
-    after = fold.combine(before.unionByName(arrived))
-    difference = _takings(after).unionByName(_REVENUE.negate(_takings(before)))
-    _count_once(warehouse.keyed("curated/branch_revenue", _REVENUE), difference, counted, arrived)
+    counted = warehouse.searched("state/branch_revenue_invoices", fold)
+    reads = batch.select(*DELIVERY_ORDER, *SALE_COLUMNS)
+    store_rejected(warehouse, "branch_revenue", reads.where(_is_uncountable()))
+    countable = fold.stamp(reads.where(~_is_uncountable()), *DELIVERY_ORDER)
+    latest = fold.combine(countable.drop(*DELIVERY_ORDER))
+    totals = warehouse.keyed("curated/branch_revenue", _REVENUE)
+    with Workspace(batch.sparkSession, "revenue") as work:
+        dated = latest.withColumn("invoice_date", parse_before_offset("invoice_date"))
+        arrived, _ = work.store(dated)
+        before = counted.lookup(arrived.select("invoice_id"), arrived.schema)
+        after = fold.combine(before.unionByName(arrived))
+        difference = _takings(after).unionByName(_REVENUE.negate(_takings(before)))
+        _count_once(totals, difference, counted, arrived)
 
 
 def read_branch_revenue(warehouse: Warehouse) -> DataFrame:
@@ -100,11 +116,17 @@ def read_branch_revenue(warehouse: Warehouse) -> DataFrame:
     return totals.withColumns({name: F.col(name).cast("double") for name in ("revenue", "paid")})
 
 
+def read_uncounted_invoices(warehouse: Warehouse) -> DataFrame:
+    """The reads that `add_invoices` set aside."""
+    reads = SHOP_INVOICES.only(*DELIVERY_ORDER, *SALE_COLUMNS)
+    return read_rejected(warehouse, "branch_revenue", reads.schema)
+
+
 def add_checkin_lines(warehouse: Warehouse, batch: DataFrame) -> None:
     """Update the hourly counts with the check-ins and people that the lines bring anew."""
     counted = warehouse.keyed("state/checkins_seen", Distinct(Checkins.keys), "checkin_datetime")
     checkins = materialize(good_checkins(batch).select(*Checkins.keys).distinct())
-    known = _counted_since(counted, checkins, "checkin_datetime")
+    known = _counted_near(counted, checkins, "checkin_datetime")
     fresh = drop_matching(checkins, known)
 
     hour = floor_time("checkin_datetime", HOUR).alias("hour_start")
@@ -127,9 +149,9 @@ def add_messages(warehouse: Warehouse, batch: DataFrame) -> None:
     counted = warehouse.keyed("state/messages_seen", _MESSAGE, "inserted_at")
     sessions = warehouse.keyed("curated/chat_sessions", _SESSIONS, "session_end")
     timed = with_columns_once(batch, inserted_at=parse_local_seconds("inserted_at"))
-    messages = timed.where("inserted_at IS NOT NULL").select(*_MESSAGE.keys)
-    known = _counted_since(counted, messages, "inserted_at")
-    fresh = materialize(drop_matching(messages.distinct(), known))
+    messages = materialize(timed.where("inserted_at IS NOT NULL").select(*_MESSAGE.keys).distinct())
+    known = _counted_near(counted, messages, "inserted_at")
+    fresh = materialize(drop_matching(messages, known))
 
     pieces = bursts(fresh, ["conversation_id"], "inserted_at", SESSION_GAP)
     reach = fresh.agg(F.min("inserted_at") - F.lit(SESSION_GAP // SECOND).cast("interval second"))
@@ -150,7 +172,7 @@ def read_chat_sessions(warehouse: Warehouse) -> DataFrame:
 
 def start_branch_revenue(streams: Streams) -> StreamingQuery:
     """Keep the daily revenue per branch live."""
-    reads = streams.source(SHOP_INVOICES.only(*DELIVERY_ORDER, *_SALE_COLUMNS))
+    reads = streams.source(SHOP_INVOICES.only(*DELIVERY_ORDER, *SALE_COLUMNS))
     return streams.start("branch_revenue", reads, partial(add_invoices, streams.warehouse))
 
 
@@ -164,21 +186,3 @@ def start_chat_sessions(streams: Streams) -> StreamingQuery:
     """Keep the conversations' sessions live."""
     messages = streams.source(CHAT_MESSAGES.only(*_MESSAGE.keys))
     return streams.start("chat_sessions", messages, partial(add_messages, streams.warehouse))
-
-
-def stream_branch_revenue(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Daily revenue per branch after streaming all reads and corrections in no order."""
-    reads = SHOP_INVOICES.only(*DELIVERY_ORDER, *_SALE_COLUMNS)
-    warehouse = replay(spark, feed_dir, start_branch_revenue, reads, shuffle_by=["seq"])
-    return read_branch_revenue(warehouse)
-
-
-def stream_checkins_hourly(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Check-ins and people per door device and hour after streaming all landed lines."""
-    return read_hourly_checkins(replay(spark, feed_dir, start_hourly_checkins, CHECKIN_LINES))
-
-
-def stream_chat_sessions(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """The bursts of activity in every conversation after streaming all messages."""
-    messages = CHAT_MESSAGES.only("fetched_at", *_MESSAGE.keys)
-    return read_chat_sessions(replay(spark, feed_dir, start_chat_sessions, messages))

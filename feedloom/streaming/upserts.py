@@ -7,26 +7,24 @@ after a stop changes nothing.
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.operators.projection import stack_tagged
-from feedloom.plans.shop import InventoryItems, Invoices, stored_deliveries
+from feedloom.plans.shop import InventoryItems, Invoices
 from feedloom.plans.spa import EXPORTS, check_drop_folder
 from feedloom.plans.sync import Entity
 from feedloom.session import materialize, run_together
 from feedloom.sinks.warehouse import Warehouse
 from feedloom.sources.feeds import SHEET_ROWS, SHOP_INVENTORY, SHOP_INVOICES, Feed
-from feedloom.sources.sheets import FILE
 from feedloom.sources.uploads import list_uploads
 from feedloom.sources.workbooks import read_workbooks
-from feedloom.streaming.runner import Streams, replay
+from feedloom.streaming.runner import Streams
 
 
 def _upsert(streams: Streams, entity: Entity, feed: Feed, batch: DataFrame) -> None:
-    feeds = streams.feeds.given(feed, batch)
-    rows = entity.as_stored(entity.transform(entity.extract(feeds), feeds))
+    rows = entity.stamped_rows(streams.feeds.given(feed, batch))
     entity.table(streams.warehouse).upsert_distinct(rows)
 
 
@@ -82,34 +80,3 @@ def export_origins(warehouse: Warehouse) -> DataFrame:
             (-F.col("minus_row")).alias("row_no"),
         )
     return stack_tagged("entity", origins)
-
-
-def stream_invoices_upsert(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """The invoices after streaming all extracts in no order, each with its winning delivery."""
-    warehouse = replay(spark, feed_dir, start_invoices, SHOP_INVOICES, shuffle_by=["seq"])
-    return stored_deliveries(warehouse, Invoices()).select(
-        "invoice_id",
-        "invoice_number",
-        "invoice_date",
-        "branch_id",
-        "total_amount",
-        "actual_amount",
-        "payment_status",
-        "sale_staff",
-        "fetched_at",
-        "seq",
-    )
-
-
-def stream_inventory_upsert(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Price and stock per product and branch after streaming all versions in no order."""
-    warehouse = replay(spark, feed_dir, start_inventory, SHOP_INVENTORY, shuffle_by=["seq"])
-    stock = InventoryItems().read(warehouse)
-    return stock.select(
-        "item_id", "branch_id", "item_code", "selling_price", "on_hand", "ordered", "modified_date"
-    )
-
-
-def stream_drop_folder(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Where each curated spa row came from, after streaming all files in no order."""
-    return export_origins(replay(spark, feed_dir, start_drop_folder, SHEET_ROWS, shuffle_by=FILE))

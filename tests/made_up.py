@@ -46,7 +46,7 @@ def write_feeds(folder: Path, **rows: list[dict]) -> str:
     return str(folder)
 
 
-def write_workbook(path: Path, rows_xml: str, shared_xml: str = "") -> None:
+def write_workbook(path: Path, rows_xml: str, shared_xml: str = "", settings: str = "") -> None:
     """An .xlsx file whose first sheet, which is not the part called sheet1, has these rows.
 
     Its styles 1 and 2 show dates, and style 3 only looks as if it did.
@@ -54,7 +54,7 @@ def write_workbook(path: Path, rows_xml: str, shared_xml: str = "") -> None:
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     links = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
     parts = {
-        "workbook.xml": f"""<workbook {main} {links}>
+        "workbook.xml": f"""<workbook {main} {links}><workbookPr {settings}/>
             <sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>""",
         "_rels/workbook.xml.rels": """<Relationships>
             <Relationship Id="a" Target="worksheets/sheet1.xml"/>
@@ -208,9 +208,9 @@ def _page(dice: _Dice, run: datetime) -> dict:
                 **dict.fromkeys(["inventory_item_id", "stock_id", "EmployeeCode"], code),
                 **dict.fromkeys(["branch_name", "Name", "account_object_name"], dice.choice(TEXTS)),
                 "inventory_item_code": dice.pick(None, "", "S1", "\u00a0s2", "s5"),
-                "sale_price1": dice.pick(None, 100, 2500.5, 1e21, "cheap"),
-                "edit_version": dice.pick(None, 3, 2**40, "new"),
-                "inactive": dice.pick(None, True, False, "perhaps"),
+                "sale_price1": dice.pick(None, 100, 2500.5, 1e21, "100"),
+                "edit_version": dice.pick(None, 3, 2**40, "7"),
+                "inactive": dice.pick(None, True, False, "true"),
                 "modified_date": dice.local(dice.choice(RUNS)),
                 "Avatar": dice.pick(None, "", "/a.png", "http://x.example/a.png", "HTTP.png"),
                 "FaceUrl": dice.pick(None, "", "f.png"),
@@ -393,4 +393,6 @@ def odd_rows(seed: int) -> dict[str, list[dict]]:
         "chat_messages": dice.deliveries(600, _message),
         "chat_customers": dice.deliveries(160, _customer),
         "sheet_rows": [row for rows in files for row in rows],
+        "upload_files": [],
+        "walkin_forms": [],
     }

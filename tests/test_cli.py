@@ -26,7 +26,8 @@ def test_sync_by_window_and_stage_then_query(spark, paths, warehouse, tmp_path,
 
     assert sync_invoices("--day", "2025-04-01", "--skip", "invoices:load") == (1, 0)
     assert sync_invoices("--lookback-days", "1", "--end-date", "2025-04-03") == (2, 3)
-    assert sync_invoices("--hour", "2025-04-04T09") == (1, 1)
+    assert sync_invoices("--hour", "2025-04-04T09", "--compare") == (1, 1)
+    assert sync_invoices("--hour", "2025-04-04T09") == (1, None)
 
     main(["compact", *paths[2:]])
     assert len(warehouse.table("curated/invoices").current().parts) == 1
@@ -35,6 +36,19 @@ def test_sync_by_window_and_stage_then_query(spark, paths, warehouse, tmp_path,
     output = str(tmp_path / "result")
     main(["sql", "SELECT invoice_id FROM curated_invoices", *paths[2:], "--output", output])
     assert tuples(spark.read.parquet(output)) == [("i1",), ("i2",), ("i3",), ("i4",)]
+    page = "--page-by invoice_id --after i2 --page-size 1".split()
+    main(["sql", "TABLE curated_invoices", *paths[2:], *page, "--output", f"{output}-page"])
+    assert tuples(spark.read.parquet(f"{output}-page"), "invoice_id") == [("i3",)]
+
+
+def test_landing_and_reloading_crm_records(feeds_of, warehouse, tmp_path, capsys):
+    sent = {"hs_lastmodifieddate": "2025-04-01T02:30:00Z"}
+    deal = delivery(1, april(5), object_type="deals", object_id="77", properties=sent)
+    feeds = ["--feeds", feeds_of(crm_objects=[deal]).folder]
+    main(["land-crm", str(tmp_path / "landed"), "--day", "2025-04-05", *feeds])
+    assert json.loads(capsys.readouterr().out) == {"landed_rows": 1}
+    main(["reload-crm", "--hour", "2025-04-01T09", *feeds, "--warehouse", warehouse.path])
+    assert tuples(run_sql(warehouse, "SELECT id FROM curated_deals")) == [("77",)]
 
 
 def test_stream_and_track(paths, warehouse):
@@ -52,7 +66,7 @@ def test_a_report_takes_parameters(spark, paths, tmp_path):
         main(["report", "invoice_pages", *paths[:2], "--set", "size=3"])
 
 
-@pytest.mark.parametrize("command", ["sync spa --workbooks", "stream workbooks --once"])
+@pytest.mark.parametrize("command", ["sync uploads", "stream workbooks --once"])
 def test_workbooks_load_straight_from_a_drop_folder(warehouse, tmp_path, command):
     def row(*cells):
         return f"<row>{''.join(f'<c><is><t>{cell}</t></is></c>' for cell in cells)}</row>"

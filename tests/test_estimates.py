@@ -7,7 +7,7 @@ from hashlib import blake2b
 import pytest
 from pyspark.sql import functions as F
 
-from feedloom.reports import identity, sketches, sketches_sql
+from feedloom.reports import identity, look_alikes, sketches, sketches_sql
 from feedloom.reports.chat import surrogate_keys
 from feedloom.sources.feeds import Feeds
 from feedloom.windows import TimeWindow
@@ -90,6 +90,7 @@ def test_look_alikes_are_suggested_unless_linked_or_contradicted(spark, feeds_of
         "a": ("Đỗ Thị Lệ", "1990-01-02", ["0910000001"]),
         "b": ("lệ do thi 🌸", "1990-01-02", None),
         "linked": ("Đỗ Thị Lệ", "1990-01-02", ["+84910000001"]),
+        "typo": ("Đỗ Thị Lợ", "01/02/1990", None),
         "namesake": ("Đỗ Thị Lệ", "1971-05-06", []),
         "nameless": ("🌸", "1990-01-02", None),
         "unknown": (None, None, [None]),
@@ -99,9 +100,30 @@ def test_look_alikes_are_suggested_unless_linked_or_contradicted(spark, feeds_of
         delivery(seq, april(1), page_customer_id=key, lives_in="Bến Mây") | dict(zip(names, facts))
         for seq, (key, facts) in enumerate(people.items())
     ]
-    pairs = identity.customer_fuzzy_match(spark, feeds_of(chat_customers=rows).folder)
-    assert tuples(pairs) == [("chat", "b", "chat", "a", "name_birthday_place", 2 / 3)]
-    assert identity.customer_fuzzy_match(spark, feeds_of().folder).isEmpty()
+    pairs = look_alikes.customer_fuzzy_match(spark, feeds_of(chat_customers=rows).folder)
+    assert tuples(pairs.where("score > 0.5"), "record_id", "matched_record_id", "name") == [
+        ("b", "a", "same"),
+        ("linked", "b", "same"),
+        *(("typo", other, "typo") for other in ("a", "b", "linked")),
+    ]
+    assert pairs.count() == 5
+    assert look_alikes.customer_fuzzy_match(spark, feeds_of().folder).isEmpty()
+
+
+def test_each_form_gets_the_customer_who_most_resembles_it(spark, feeds_of):
+    # Made-up people.
+    known = {"customer_name": "Trần Văn An", "birthday": "1990-01-02"}
+    customers = [
+        delivery(seq, april(1), page_customer_id=town, lives_in=town, **known)
+        for seq, town in enumerate(["Bến Mây", "Gò Sao"])
+    ]
+    forms = [
+        delivery(1, april(2), form_id="1", full_name="an tran", birthday="1990", place="go sao"),
+        delivery(2, april(2), form_id="2", full_name="Someone Else", birthday="02/01/1990"),
+    ]
+    folder = feeds_of(chat_customers=customers, walkin_forms=forms).folder
+    matches = look_alikes.walkin_customer_match(spark, folder)
+    assert tuples(matches, "form_id", "matched_record_id") == [("1", "Gò Sao"), ("2", None)]
 
 
 def test_suggestions_find_people_whose_phones_were_held_out(spark, large_dir):
@@ -109,7 +131,7 @@ def test_suggestions_find_people_whose_phones_were_held_out(spark, large_dir):
     clusters = identity.identity_clusters(sightings).where("cluster_size > 1")
     truth = {row[:2]: row[2] for row in tuples(clusters)}
     hidden = sightings.withColumn("phones", F.when(F.col("source") != "spa", F.col("phones")))
-    pairs = tuples(identity.suggest_matches(hidden).where("source = 'spa'"))
+    pairs = tuples(look_alikes.suggest_matches(hidden).where("source = 'spa' AND score > 0.5"))
     verdicts = [truth[p[:2]] == truth[p[2:4]] for p in pairs if p[:2] in truth and p[2:4] in truth]
     assert sum(verdicts) >= 0.9 * len(verdicts)
     assert sum(verdicts) >= 0.25 * sum(source == "spa" for source, _ in truth)

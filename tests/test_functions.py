@@ -194,6 +194,10 @@ BROKEN_JSON = [
     '{"a": NaN}',
     '{"b": tru, "a": 1}',
     '{"a": 1, "b": [1, }',
+    '{"a": 1},null]} junk',
+    '{"a": 1},0] junk',
+    '{"a": 1},["x"]] junk',
+    '{"a": 1},{"_end": "x"}]} junk',
 ]
 
 
@@ -203,12 +207,20 @@ def test_only_one_complete_json_value_is_read(check):
         dict.fromkeys(BROKEN_JSON) | {' {"a": null} ': '{"a":null}', "[1]": "[1]"},
     )
     check(
-        lambda value: json_text.parse_record(value, ["a"]),
+        lambda value: json_text.parse_record(value, "a string"),
         dict.fromkeys([*BROKEN_JSON, "null", "5", '[{"a": 1}]'])
         | {"{}": (None,), '{"a": 5.0}': ("5.0",), '{"a": "007", "z": {}}': ("007",)},
     )
 
 
+def test_the_last_of_a_repeated_key_counts_in_any_session(check, spark_settings):
+    spark_settings({"spark.sql.variant.allowDuplicateKeys": "false"})
+    check(
+        lambda value: json_text.value_at(json_text.parse_document(value), "$.a", "int"),
+        {'{"a": 1, "a": 2}': 2},
+    )
+
+
 def test_surrogate_keys_are_blake2b_digests(check):
     ids = ["m_1", " M_1", "Lệ 🌸"]
     digests = {key: blake2b(key.encode(), digest_size=16).hexdigest() for key in ids}

@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedloom.operators import joins, paging, projection
-from feedloom.operators.dedupe import drop_nearby_copies, first_per_key, latest_per_key
+from feedloom.operators.dedupe import first_per_key, latest_per_key
 from feedloom.operators.graph import connected_components, follow_parents
 from feedloom.operators.ordered import OrderedGroups, join_as_of
-from feedloom.operators.periods import bursts, join_sessions, validity_periods
+from feedloom.operators.periods import MAX_SPANS, Spans, bursts, join_sessions, validity_periods
 from feedloom.operators.profile import profile
 from tests.comparing import plan_of, tuples
 
@@ -67,9 +67,14 @@ def test_latest_per_key_lets_nulls_lose_and_limits_before_the_shuffle(spark):
     assert "row_number(), 1, Partial" in plan_of(latest)
 
 
-def test_each_task_sends_on_one_copy(spark):
-    rows = spark.range(3000, numPartitions=2).selectExpr("nullif(id % 2, 0) AS key")
-    assert tuples(drop_nearby_copies(rows)) == [(None,), (None,), (1,), (1,)]
+def test_spans_cover_a_batch_but_not_the_time_since_a_stray_row(spark):
+    days = spark.range(400).selectExpr("timestamp_ntz'2025-01-01' + make_dt_interval(int(id)) at")
+    batch = days.where("dayofyear(at) = 50 OR year(at) = 2026")
+    spans = Spans.of(batch, "at")
+    assert len(spans.bounds) == MAX_SPANS
+    assert tuples(days.where(spans.contain("at"))) == tuples(batch)
+    assert days.where(spans.contain("at", timedelta(days=1))).count() == batch.count() + 3
+    assert days.where(Spans.of(batch.limit(0), "at").contain("at")).isEmpty()
 
 
 @pytest.mark.parametrize(
@@ -201,7 +206,8 @@ def test_page_plans_cover_any_total(spark):
     assert [row[1:] for row in tuples(pages)] == [(n,) * 3 for n in (1, 1, 1, 2, 250_001)]
 
 
-def test_components_against_brute_force(spark):
+@pytest.mark.parametrize("last_edges", [0, 100, 10_000])
+def test_components_against_brute_force(spark, last_edges):
     dice = random.Random(5)
     chain = dice.sample(range(1000, 1500), 500)
     edges = [*zip(chain, chain[1:]), *((2000, 2001 + i) for i in range(300)), (9999, 9999)]
@@ -210,10 +216,10 @@ def test_components_against_brute_force(spark):
     for a, b in edges:
         united = members.get(a, {a}) | members.get(b, {b})
         members.update(dict.fromkeys(united, united))
-    found = connected_components(spark.createDataFrame(edges, "a int, b int"))
+    found = connected_components(spark.createDataFrame(edges, "a int, b int"), last_edges)
     groups = found.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     expected = {tuple(sorted(group)) for group in members.values() if len(group) > 1}
-    assert [tuple(nodes) for (nodes,) in tuples(groups, "nodes")] == sorted(expected)
+    assert tuples(groups) == [(nodes[0], list(nodes)) for nodes in sorted(expected)]
 
 
 def test_walks_against_brute_force(spark):

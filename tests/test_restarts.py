@@ -16,10 +16,10 @@ from feedloom.plans.work_queue import DetailQueue, track_detail_queue
 from feedloom.session import run_together
 from feedloom.sinks.warehouse import Warehouse
 from feedloom.sources.feeds import ALL_FEEDS, Feeds
-from feedloom.streaming import detail_matches, results_sql, totals
+from feedloom.streaming import detail_matches, message_log, totals
 from feedloom.streaming.runner import Streams
 from feedloom.windows import TimeWindow
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, tuples
 from tests.made_up import april, land, odd_rows
 
 BORDER = april(16)
@@ -42,17 +42,11 @@ CASES = [
     (*synced(Customers()), chat_sql.CURATED_CUSTOMERS),
     (track_invoice_history, lambda w: InvoiceHistory(w).read(), shop_sql.INVOICE_PERIODS),
     (track_detail_queue, lambda w: DetailQueue(w).read(), shop_sql.DETAIL_QUEUE),
-    (streamed(totals.start_chat_sessions), totals.read_chat_sessions, results_sql.CHAT_SESSIONS),
-    (
-        streamed(totals.start_hourly_checkins),
-        totals.read_hourly_checkins,
-        results_sql.HOURLY_CHECKINS,
-    ),
-    (
-        streamed(detail_matches.start_detail_matches),
-        detail_matches.read_detail_matches,
-        results_sql.DETAIL_MATCHES,
-    ),
+    # A stream is compared with itself, run without stops over everything at once.
+    (streamed(totals.start_chat_sessions), totals.read_chat_sessions, None),
+    (streamed(totals.start_hourly_checkins), totals.read_hourly_checkins, None),
+    (streamed(detail_matches.start_detail_matches), detail_matches.read_detail_matches, None),
+    (streamed(message_log.start_message_log), message_log.read_message_log, None),
 ]
 
 
@@ -87,5 +81,14 @@ def test_a_stop_at_any_write_loses_and_doubles_nothing(spark, tmp_path, monkeypa
         attempts = (partial(stop_ever_later, job, feeds, w) for w, (job, _, _) in cases.items())
         assert min(run_together(spark, *attempts)) >= 1
 
-    for warehouse, (_, read, statement) in cases.items():
-        assert assert_matches_sql(read(warehouse), statement, feed_dir) > 0
+    monkeypatch.undo()
+
+    def check(warehouse, job, read, statement):
+        if statement:
+            assert assert_matches_sql(read(warehouse), statement, feed_dir) > 0
+        else:
+            undisturbed = Warehouse.scratch(spark)
+            job(Feeds(spark, feed_dir), undisturbed)
+            assert tuples(read(warehouse)) == tuples(read(undisturbed)) != []
+
+    run_together(spark, *(partial(check, warehouse, *case) for warehouse, case in cases.items()))

@@ -1,6 +1,8 @@
 """Landing, CSV files, workbooks and sheets. All cells and broken files are made up."""
 
 import csv
+import io
+import json
 import random
 import zipfile
 from datetime import date, datetime
@@ -9,14 +11,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedloom.plans.attendance import Checkins
+from feedloom.plans.audit import all_rejects
+from feedloom.plans.crm import Deals
+from feedloom.plans.landed import landed_origins, sync_landed
+from feedloom.plans.spa import SpaCustomers
+from feedloom.plans.sync import Run
 from feedloom.reports.sheets import sheet_folder_table
 from feedloom.reports.sheets_sql import RECTANGLES
+from feedloom.session import Workspace
 from feedloom.sources import sheets
 from feedloom.sources.delimited import read_delimited
-from feedloom.sources.feeds import CHECKIN_LINES, CRM_OBJECTS, SHEET_ROWS, Feeds
-from feedloom.sources.landing import LandingZone, read_landed_lines
+from feedloom.sources.feeds import CRM_OBJECTS, SHEET_ROWS, Feeds
+from feedloom.sources.landing import LandingZone
+from feedloom.sources.lines import numbered_lines
 from feedloom.sources.uploads import list_uploads
 from feedloom.sources.workbooks import read_workbooks
+from feedloom.windows import TimeWindow
 from tests.comparing import run_duckdb, tuples
 from tests.made_up import april, delivery, sheet, write_workbook
 
@@ -48,22 +58,49 @@ def test_landing_a_day_again_replaces_only_that_day(spark, feeds_of, tmp_path):
     assert zone.read(kind="tickets").isEmpty()
 
 
-def test_landed_files_can_stand_in_for_the_check_in_feed(spark, feeds_of, tmp_path):
-    line = '{"FaceId": 7, "FacePersonId": "p", "CheckinTimeStr": "01/04/2025 08:00:00"}'
-    (tmp_path / "2025").mkdir()
-    (tmp_path / "2025" / "door.json").write_text(f"{line}\n{line}\n{line[:-1]}\n")
-    feeds = feeds_of().given(CHECKIN_LINES, read_landed_lines(spark, str(tmp_path)))
-    assert tuples(Checkins().compute(feeds), *Checkins.keys) == [(7, "p", april(1, 8))]
-    bad = Checkins().rejected(feeds.read(CHECKIN_LINES))
-    assert tuples(bad, "file_path", "reason") == [("2025/door.json", "corrupt")]
-
-
-@pytest.mark.parametrize("whole_up_to", [1 << 20, 100], ids=["whole", "split"])
-def test_csv_cells_survive_whatever_they_hold(spark, spark_settings, tmp_path, whole_up_to):
+def test_landed_folders_load_in_file_and_line_order(spark, warehouse, tmp_path):
+    def checkin(name):
+        time = "01/04/2025 08:00:00"
+        fields = {"FaceId": 7, "FacePersonId": "p", "CheckinTimeStr": time, "EmployeeName": name}
+        return json.dumps(fields)
+
+    deal = '{"object_id": "1", "properties": {"dealname": "%s"}}'
+    files = {
+        "checkin/2025/04/01/09/door_9.json": [checkin("early")],
+        "checkin/2025/04/01/09/door_10.json": [checkin("first"), "", checkin("last"), "{"],
+        "checkin/2025/04/01/10/door_1.json": [checkin("next hour")],
+        "deals/2025/04/01/1.json": [deal % "old", "{}", deal % "new"],
+        "deals/2025/04/02/1.json": [deal % "next day"],
+    }
+    for name, lines in files.items():
+        (tmp_path / "landed" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "landed" / name).write_text("\n".join(lines))
+
+    def load(window):
+        sync_landed(Run(Feeds(spark, str(tmp_path / "landed"), window), warehouse))
+        names = Checkins().read(warehouse).select("employee_name")
+        return tuples(names.union(Deals().read(warehouse).select("deal_name")))
+
+    assert load(TimeWindow.hour(april(1, 9))) == [("last",)]
+    assert tuples(landed_origins(warehouse), "file_no", "line_no") == [(10, 3)]
+    assert load(TimeWindow.day(date(2025, 4, 1))) == [("new",), ("next hour",)]
+    assert tuples(all_rejects(warehouse), "reason") == [("blank",), ("corrupt",), ("object_id",)]
+
+
+def test_lines_are_numbered_across_the_blocks_of_a_file(spark, spark_settings, tmp_path):
+    spark_settings({"spark.sql.files.maxPartitionBytes": "3000"})
+    (tmp_path / "numbers").write_text("\n".join(map(str, range(1, 5001))))
+    with Workspace(spark, "test") as work:
+        lines = numbered_lines(spark, work, str(tmp_path), [str(tmp_path)])
+        assert tuples(lines, "line_no", "line_text") == [(n, str(n)) for n in range(1, 5001)]
+
+
+@pytest.mark.parametrize("split_bytes", ["1g", "10000"], ids=["whole", "split"])
+def test_csv_cells_survive_whatever_they_hold(spark, spark_settings, tmp_path, split_bytes):
     spark_settings(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.files.maxPartitionBytes": "10000",
+            "spark.sql.files.maxPartitionBytes": split_bytes,
         }
     )
     dice = random.Random(1)
@@ -81,15 +118,58 @@ def test_csv_cells_survive_whatever_they_hold(spark, spark_settings, tmp_path, w
     filled = [row for row in rows if "".join(row).strip()]
     trimmed = [row[: max(i for i, cell in enumerate(row, 1) if cell)] for row in filled]
     expected = [(name, *record) for name in files for record in enumerate(trimmed, 1)]
-    records = read_delimited(spark, str(tmp_path), max_whole_file_bytes=whole_up_to)
+    records = read_delimited(spark, str(tmp_path))
     assert tuples(records, "file_path", "row_no", "cells") == [*expected, ("z.csv", 1, ["tiny"])]
 
 
-def test_a_broken_quote_is_never_read_as_data(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('h;i\n"open;1\n2;3\n')
-    assert tuples(read_delimited(spark, str(tmp_path), delimiter=";"), "row_no") == [(0,)]
-    with pytest.raises(Exception, match="a.csv has a malformed record at line 2"):
-        read_delimited(spark, str(tmp_path), delimiter=";", max_whole_file_bytes=1).collect()
+@pytest.mark.parametrize("split_bytes", ["1g", "7"], ids=["whole", "split"])
+def test_one_grammar_holds_at_any_size(spark, spark_settings, tmp_path, split_bytes):
+    spark_settings({"spark.sql.files.maxPartitionBytes": split_bytes})
+    files = {
+        "after.csv": b'h\n"a"b;1\n',
+        "inches.csv": b'TV;55" wide\n"two\nlines";say ""\n',
+        "latin.csv": b"h\ncaf\xe9\n",
+        "mac.csv": b"a;b\r1;2\r\r3;4\r",
+        "open.csv": b'h;i\n"open;1\n2;3\n',
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    records = read_delimited(spark, str(tmp_path), delimiter=";")
+    assert tuples(records, "file_path", "row_no", "cells") == [
+        ("after.csv", 0, ["line 2 is malformed"]),
+        ("inches.csv", 1, ["TV", '55" wide']),
+        ("inches.csv", 2, ["two\nlines", 'say ""']),
+        ("latin.csv", 0, ["line 2 is malformed"]),
+        ("mac.csv", 1, ["a", "b"]),
+        ("mac.csv", 2, ["1", "2"]),
+        ("mac.csv", 3, ["3", "4"]),
+        ("open.csv", 0, ["line 2 never closes"]),
+    ]
+
+
+def test_random_csv_files_read_as_in_the_standard_library(spark, tmp_path):
+    dice, expected = random.Random(2), []
+    for name in (f"{number:03}.csv" for number in range(300)):
+        text = "".join(dice.choices('aa,,""\n\r', k=dice.randrange(1, 14)))
+        (tmp_path / name).write_text(text, newline="")
+        try:
+            records = csv.reader(io.StringIO(text, newline=""), strict=True)
+            rows = [row for row in records if "".join(row).strip()]
+        except csv.Error:
+            expected.append((name, 0, None))
+            continue
+        widths = [max(i for i, cell in enumerate(row, 1) if cell) for row in rows]
+        expected += [(name, n + 1, row[: widths[n]]) for n, row in enumerate(rows)]
+    cells = F.when(F.col("row_no") > 0, F.col("cells"))
+    assert tuples(read_delimited(spark, str(tmp_path)), "file_path", "row_no", cells) == expected
+
+
+def test_other_sheets_exponents_and_the_1904_calendar(spark, tmp_path):
+    row = '<row><c s="1"><v>44255</v></c><c><v>9.12345678E8</v></c><c><v>2.5E-1</v></c></row>'
+    write_workbook(tmp_path / "a.xlsx", row, settings='date1904="1"')
+    files = list_uploads(spark, str(tmp_path), "*.xlsx")
+    assert read_workbooks(files).first().cells == ["01/03/2025 00:00:00", "912345678", "0.25"]
+    assert [tuples(read_workbooks(files, sheet), "row_no") for sheet in (2, 3)] == [[], [(0,)]]
 
 
 def test_workbook_cells_of_every_kind(spark, tmp_path):
@@ -132,10 +212,16 @@ def test_a_damaged_upload_loses_its_header_and_stops_no_other(spark, tmp_path):
 def test_sheets_become_one_table_under_their_headers(feeds_of):
     ragged = sheet("a", april(1), ["SĐT", " "], ["1"], [None, "2", "cut"], [" ", "", "beyond"])
     other = sheet("b", april(1), ["a.b", "SĐT", "SĐT"], ["x", "left", "right"])
-    table = sheets.sheets_to_table(feeds_of(sheet_rows=ragged + other).read(SHEET_ROWS))
-    assert table.columns[3:] == ["SĐT", "a.b", "col_2"]
-    cells = [row[3:] for row in tuples(table)]
-    assert cells == [("1", None, ""), ("", None, "2"), ("left", "x", None)]
+    junk = sheet("c", april(1), [str(n) for n in range(2500)], ["only"])
+    rows = feeds_of(sheet_rows=ragged + other + junk).read(SHEET_ROWS)
+    table = sheets.sheets_to_table(rows, ["SĐT"])
+    assert table.columns[3:] == ["SĐT", "other_columns"]
+    assert [row[3:] for row in tuples(table)] == [
+        ("1", {"col_2": ""}),
+        ("", {"col_2": "2"}),
+        ("left", {"a.b": "x"}),
+        (None, {str(n): "" if n else "only" for n in range(2500)}),
+    ]
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "empty_dir"])
@@ -143,15 +229,13 @@ def test_a_folder_table_against_brute_force(spark, request, folder):
     feed_dir = request.getfixturevalue(folder)
     statement = f"FROM ({RECTANGLES}) WHERE file_path LIKE 'customer/%' ORDER BY 1, 2, 3"
     rows = [tuple(row.values()) for row in run_duckdb(statement, feed_dir).to_pylist()]
-    places = sorted(place for row in rows for place in enumerate(row[3]))
-    headers = dict.fromkeys(name for _, name in places)
-    expected = [
-        (*line, *(cells[names.index(name)] if name in names else None for name in headers))
-        for *line, names, cells, _, _ in rows
-    ]
+    expected = []
+    for *line, names, cells, _, _ in rows:
+        by_name = {name: cells[names.index(name)] for name in names}
+        declared = [by_name.pop(name, None) for name in SpaCustomers.headers]
+        expected.append((*line, *declared, by_name))
     table = sheet_folder_table(spark, feed_dir)
-    assert tuples(table) == expected
-    assert ("ma_khach_hang" in table.columns) == bool(rows)
+    assert tuples(table) == expected and "ma_khach_hang" in table.columns
 
 
 def test_one_huge_file_is_spread_over_many_tasks(spark, like_a_cluster):

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from feedloom.plans.shop import Invoices
 from feedloom.sinks.keyed import KeyedTable
 from feedloom.sources.feeds import CHAT_MESSAGES, SHOP_INVOICE_DETAILS, SHOP_INVOICES
-from feedloom.sources.landing import read_landed_lines
+from feedloom.sources.landing import stream_landed_lines
 from feedloom.streaming import detail_matches, message_log, totals, upserts
 from feedloom.streaming.runner import Streams
 from tests.comparing import tuples
@@ -122,41 +122,53 @@ def test_hourly_counts_from_files_of_json_lines(spark, streams, tmp_path):
     for day, lines in files.items():
         (tmp_path / "checkin" / day).mkdir(parents=True)
         (tmp_path / "checkin" / day / "door.json").write_text("\n".join(lines))
-        arriving = read_landed_lines(spark, str(tmp_path / "checkin"), streaming=True)
+        arriving = stream_landed_lines(spark, str(tmp_path / "checkin"))
         totals.start_hourly_checkins(streams, arriving).awaitTermination()
     assert tuples(totals.read_hourly_checkins(streams.warehouse)) == [(7, april(1, 8), 3, 2)]
 
 
-def test_the_message_log_remembers_across_stops_and_then_forgets(streams):
+def test_the_message_log_remembers_across_stops_and_takes_runs_that_land_late(streams):
     batches = [
         [message(1, april(1), "a", april(1)), message(2, april(4), "b", april(4, 23, 59))],
         [message(3, april(4, 9), "a", april(1)), message(4, april(4, 9), "c", april(1))],
         [message(5, april(20), "d", april(20))],
+        [message(6, april(12), "e", april(11)), message(7, april(2), "a", april(1))],
     ]
     for rows in batches:
         land(streams.feeds.folder, CHAT_MESSAGES, rows)
         query = run_once(message_log.start_message_log, streams)
     logged = tuples(message_log.read_message_log(streams.warehouse), "message_id")
-    assert logged == [("a",), ("b",), ("c",), ("d",)]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    assert logged == [("a",), ("b",), ("c",), ("d",), ("e",)]
+    assert not query.lastProgress.stateOperators
 
 
-def test_reads_meet_answers_of_later_batches_and_are_then_forgotten(streams):
+def test_reads_and_answers_meet_however_late_either_lands(streams):
     def events(*pairs):
         return [delivery(seq, at, invoice_id=name) for seq, (name, at) in enumerate(pairs)]
 
     reads = events(("a", april(1, 9)), ("a", april(1, 9, 55)), ("b", april(1, 9)))
     answers = events(("a", april(1, 10)), ("a", april(1, 10, 5)), ("b", april(1, 10, 1)))
+    reads += events(("b", april(1, 8, 29)))
     much_later = events(("c", april(9)))
-    for invoices, details in ((reads + much_later, []), ([], answers), ([], much_later)):
+    days_late = events(("b", april(1, 10))), events(("b", april(1, 9, 30)))
+    for invoices, details in ((reads + much_later, []), ([], answers), ([], much_later), days_late):
         land(streams.feeds.folder, SHOP_INVOICES, invoices)
         land(streams.feeds.folder, SHOP_INVOICE_DETAILS, details)
         run_once(detail_matches.start_detail_matches, streams)
     assert tuples(detail_matches.read_detail_matches(streams.warehouse)) == [
         ("a", april(1, 9), april(1, 10), 3600, False),
         ("a", april(1, 9, 55), april(1, 10), 300, False),
-        ("b", april(1, 9), None, None, True),
+        ("b", april(1, 8, 29), None, None, True),
+        ("b", april(1, 9), april(1, 9, 30), 1800, False),
+        ("b", april(1, 10), april(1, 10, 1), 60, False),
         ("c", april(9), april(9), 0, False),
     ]
-    still_open = streams.warehouse.table("state/detail_matches_open").read()
-    assert tuples(still_open, "invoice_id") == [("c",), ("c",)]
+
+
+def test_an_amount_that_cannot_be_counted_is_set_aside(streams):
+    amounts = [5.0, 1e30, float("nan")]
+    reads = [sale(seq, 1, f"i{seq}", "b1", amount) for seq, amount in enumerate(amounts)]
+    land(streams.feeds.folder, SHOP_INVOICES, reads)
+    run_once(totals.start_branch_revenue, streams)
+    assert tuples(totals.read_branch_revenue(streams.warehouse), "invoices", "revenue") == [(1, 5)]
+    assert tuples(totals.read_uncounted_invoices(streams.warehouse), "seq") == [(1,), (2,)]

@@ -3,12 +3,19 @@
 All records are made up for these tests.
 """
 
+import json
+import re
 from dataclasses import astuple, replace
 from datetime import date, timedelta
 from functools import partial
 from hashlib import blake2b
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from feedloom.operators.projection import MissingColumnsError
 from feedloom.plans import accounting, attendance, chat, chat_sql, crm, sheets, shop, spa
@@ -17,12 +24,15 @@ from feedloom.plans.crm_sql import PATCHED_PROPERTIES
 from feedloom.plans.documents import track_crm_documents
 from feedloom.plans.history import track_invoice_history
 from feedloom.plans.shop_sql import DETAIL_QUEUE, INVOICE_PERIODS
-from feedloom.plans.sync import Run, Stages, read_rejected, sync
+from feedloom.plans.sync import Run, Stages, read_rejected, sync, sync_together
 from feedloom.plans.work_queue import track_detail_queue
 from feedloom.reports.adhoc import run_sql
 from feedloom.session import run_together
 from feedloom.sinks.keyed import KeyedTable
+from feedloom.sinks.warehouse import Warehouse
 from feedloom.sources.feeds import API_PAGES, CHAT_CUSTOMERS, CHECKIN_LINES, SHOP_INVOICES, Feeds
+from feedloom.streaming.runner import Streams
+from feedloom.streaming.upserts import start_invoices
 from feedloom.windows import TimeWindow, local_now
 from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, run_duckdb, tuples
 from tests.made_up import april, delivery, sheet
@@ -45,11 +55,19 @@ def test_overlapping_loads_out_of_order_equal_one_load(spark, odd_dir, warehouse
     def check(entity):
         for window in (LATE, EARLY):
             sync(Run(feeds.during(window), warehouse), entity)
-        expected = sorted(map(repr, entity.compute(feeds).collect()))
-        assert sorted(map(repr, entity.read(warehouse).collect())) == expected, entity.name
+        expected, loaded = (
+            sorted(map(repr, rows.drop(*entity.insert_only).collect()))
+            for rows in (entity.compute(feeds), entity.read(warehouse))
+        )
+        assert loaded == expected, entity.name
+        if entity.insert_only:
+            fixed = (*entity.keys, *entity.insert_only)
+            first, second = (tuples(entity.compute(feeds.during(w)), *fixed) for w in (LATE, EARLY))
+            as_inserted = {row[:-1]: row for row in second + first}
+            assert set(tuples(entity.read(warehouse), *fixed)) == set(as_inserted.values())
 
         version = entity.table(warehouse).current()
-        again = sync(Run(feeds, warehouse), entity)
+        again = sync(Run(feeds, warehouse, compare=True), entity)
         assert (again.inserted, again.updated, again.unchanged) == (0, 0, len(expected)), again
         assert entity.table(warehouse).current() == version, entity.name
 
@@ -80,7 +98,8 @@ def test_the_report_accounts_for_every_staged_row(feeds_of, warehouse):
     first = feeds_of(shop_invoices=[invoice(1, 2, "a", 10.0), invoice(2, 2, "b", 20.0)])
     sync(Run(first, warehouse), shop.Invoices())
     rows = [invoice(3, 3, "a")] * 2 + [invoice(9, 1, "b", 1.0), invoice(4, 3, "c", 5.0)]
-    report = sync(Run(feeds_of(shop_invoices=rows), warehouse), shop.Invoices())
+    run = Run(feeds_of(shop_invoices=rows), warehouse, compare=True, keep_staging=True)
+    report = sync(run, shop.Invoices())
     assert astuple(report) == ("invoices", 4, 3, 1, 1, 1)
     curated = tuples(shop.Invoices().read(warehouse), "invoice_id", "total_amount")
     assert curated == [("a", None), ("b", 20.0), ("c", 5.0)]
@@ -90,6 +109,15 @@ def test_the_report_accounts_for_every_staged_row(feeds_of, warehouse):
     assert astuple(nothing) == ("invoices", 0, 0, 0, 0, 0)
 
 
+def test_loaded_staging_leaves_no_files_behind(feeds_of, warehouse):
+    for day in (2, 7):
+        feeds = feeds_of(shop_invoices=[invoice(1, day, "a")], crm_objects=[contact(1, "7", None)])
+        run = Run(feeds, Warehouse(warehouse.spark, warehouse.path), started_at=april(day))
+        reports = sync_together(run, shop.Invoices(), crm.Contacts())
+        assert [report.staged_rows for report in reports] == [1, 1]
+    assert not list(Path(warehouse.path).glob("staging/**/*.parquet"))
+
+
 def test_each_stage_can_run_on_its_own(feeds_of, warehouse):
     def only(stage, feeds):
         stages = replace(Stages(False, False, False), **{stage: True})
@@ -158,7 +186,8 @@ def test_a_load_finds_only_its_own_runs_staging_while_that_lasts(feeds_of, wareh
 
     load = replace(extract, stages={"contacts": Stages(extract=False, transform=False)})
     assert sync(replace(load, run_id="daily 2"), crm.Contacts()).inserted == 0
-    assert sync(load, crm.Contacts()).inserted == 1
+    assert sync(replace(load, keep_staging=True), crm.Contacts()).inserted == 1
+    assert sync(replace(load, keep_staging=True, compare=True), crm.Contacts()).unchanged == 1
     assert sync(replace(load, started_at=april(3)), crm.Contacts()).unchanged == 0
 
 
@@ -188,6 +217,57 @@ def test_a_deal_keeps_its_creation_time_and_takes_a_lookup_that_lands_late(feeds
     assert load(2, [lookup]) == [("8", april(1))]
 
 
+def test_loading_an_earlier_day_afterwards_leaves_insert_only_columns(feeds_of, warehouse):
+    line = '{"FaceId": 1, "FacePersonId": "p", "CheckinTimeStr": "01/04/2025 08:00:00"}'
+    for day, created in ((2, None), (1, "2025-03-01T00:00:00Z")):
+        deal = delivery(day, april(day), object_type="deals", object_id="1", created_at=created)
+        lines = [delivery(day, april(day), line_text=line)]
+        run = Run(feeds_of(crm_objects=[deal], checkin_lines=lines), warehouse)
+        sync_together(run, crm.Deals(), attendance.Checkins())
+    assert tuples(crm.Deals().read(warehouse), "created_datetime") == [(None,)]
+    assert tuples(attendance.Checkins().read(warehouse), "inserted_datetime") == [(april(2),)]
+
+
+def test_a_reload_takes_the_records_whose_current_version_changed_then(feeds_of, warehouse):
+    def ticket(seq, key, modified):
+        sent = {"hs_lastmodifieddate": f"2025-04-0{modified}:00:00Z", "subject": str(seq)}
+        return delivery(seq, april(seq), object_type="tickets", object_id=key, properties=sent)
+
+    stored = [ticket(1, "updated", "1T00"), ticket(2, "moved on", "1T00")]
+    sync(Run(feeds_of(crm_objects=stored), warehouse), crm.Tickets())
+    later = [ticket(9, "updated", "2T17"), ticket(8, "new", "3T16"), ticket(7, "too late", "3T17")]
+    later += [ticket(5, "moved on", "3T00"), ticket(6, "moved on", "5T00")]
+    run = Run(feeds_of(crm_objects=stored + later), warehouse)
+    taken = crm.reload_modified(run, TimeWindow.day(date(2025, 4, 3)))
+    assert tuples(taken, "id", "action") == [("new", "inserted"), ("updated", "updated")]
+    curated = tuples(crm.Tickets().read(warehouse), "id", "ticket_name")
+    assert curated == [("moved on", "2"), ("new", "8"), ("updated", "9")]
+
+
+def test_wrongly_typed_values_are_null_but_stay_in_the_document(feeds_of, warehouse):
+    records = [
+        {"inventory_item_name": {"x": 1}, "inactive": "true", "unit_price": "5", "unit_id": 'a"b'},
+        {"tax_rate": 8, "Tax_Rate": [1, 2], "shelf": None},
+    ]
+    for seq, record in enumerate(records):
+        body = {"Success": True, "Data": {"PageData": [record | {"inventory_item_id": "g"}]}}
+        page = delivery(seq, april(1), entity="supply_goods", body=json.dumps(body))
+        sync(Run(feeds_of(api_pages=[page]), warehouse), accounting.SupplyGoods())
+    columns = f"{', '.join(records[0])}, tax_rate, document:Tax_Rate[1]::int"
+    goods = run_sql(warehouse, f"SELECT {columns} FROM curated_supply_goods")
+    assert tuples(goods) == [(None, None, None, 'a"b', 8.0, 2)]
+    assert [row[2:] for row in tuples(accounting.document_fields(warehouse))] == [
+        ("Tax_Rate", "list", "[1,2]", None),
+        ("inactive", "string", "true", None),
+        ("inventory_item_id", "string", "g", None),
+        ("inventory_item_name", "object", '{"x":1}', None),
+        ("shelf", "null", None, None),
+        ("tax_rate", "number", None, 8.0),
+        ("unit_id", "string", 'a"b', None),
+        ("unit_price", "string", "5", None),
+    ]
+
+
 def test_inventory_can_start_from_the_last_sync(feeds_of):
     modified = ["2025-04-01T23:59:59.9+07:00", "2025-04-02T00:00:00", None]
     rows = [delivery(i, april(3), item_id=str(i), modified_date=m) for i, m in enumerate(modified)]
@@ -210,6 +290,9 @@ def test_patches_keep_absent_fields_and_faulty_pages_are_reported(feeds_of, ware
     assert tuples(goods, "unit_name", "unit_price", "tax_rate") == [("box", None, None)]
     faults = read_rejected(warehouse, "supply_goods", API_PAGES.schema)
     assert tuples(faults, "seq", "fault") == [(2, "unreadable"), (3, "failed")]
+    reasons = run_sql(warehouse, "SELECT entity, reason FROM audit_rejects")
+    assert tuples(reasons) == [("supply_goods", "corrupt"), ("supply_goods", "failed")]
+    assert run_sql(warehouse, "SELECT line_text FROM audit_checkins_rejected").isEmpty()
 
 
 def test_bad_lines_are_counted_and_quarantined_once(feeds_of, warehouse):
@@ -252,6 +335,22 @@ def test_missing_columns_fail_the_shop_but_not_the_chat(spark, odd_dir, tmp_path
     assert set(tuples(customers, "phone_numbers")) == {(None,)}
 
 
+@pytest.mark.parametrize("name", ["a thin file", "z+thin"])
+def test_one_file_without_a_column_fails_syncs_and_streams(feeds_of, warehouse, name):
+    feeds = feeds_of(shop_invoices=[invoice(1, 1, "a", 10.0)])
+    sync(Run(feeds, warehouse), shop.Invoices())
+    thin = pa.Table.from_pylist([invoice(2, 2, "a")], to_arrow_schema(SHOP_INVOICES.schema))
+    pq.write_table(thin.drop("total_amount"), f"{feeds.path(SHOP_INVOICES)}/{name}.parquet")
+
+    feeds = Feeds(feeds.spark, feeds.folder)
+    named = f"lacks the columns total_amount in .*{re.escape(name)}"
+    with pytest.raises(MissingColumnsError, match=named):
+        sync(Run(feeds, warehouse), shop.Invoices())
+    with pytest.raises(StreamingQueryException, match=named):
+        start_invoices(Streams(feeds, warehouse, every=None)).awaitTermination()
+    assert tuples(shop.Invoices().read(warehouse), "total_amount") == [(10.0,)]
+
+
 def test_windows_and_unused_columns_reach_the_scan(spark, odd_dir, spark_settings):
     spark_settings({"spark.sql.maxMetadataStringLength": "1000"})
     feeds = Feeds(spark, odd_dir, TimeWindow.hour(april(16)))
@@ -332,3 +431,6 @@ def test_sql_sees_curated_tables_and_raises_on_failure(feeds_of, warehouse):
     assert not warehouse.spark.catalog.dropTempView("curated_invoices")
     with pytest.raises(Exception, match="UNRESOLVED_COLUMN"):
         run_sql(warehouse, "SELECT nothing FROM curated_invoices")
+    assert run_sql(warehouse, "DESCRIBE curated_invoices").first()[:2] == ("invoice_id", "string")
+    with pytest.raises(FileNotFoundError, match="no warehouse"):
+        run_sql(Warehouse(warehouse.spark, f"{warehouse.path}-misspelt"), "TABLE curated_invoices")
