@@ -3,7 +3,8 @@
 A set's elements are hashed into groups, and its point is how many fall into each. Two sets share
 at most the smaller count of every group. For two boxes the same sum of minima, taken over their
 upper corners, bounds every pair inside them, so whole subtrees are ruled out at once (Zhang and
-others, "An Efficient Framework for Exact Set Similarity Search using Tree Structure Indexes", 2017).
+others, "An Efficient Framework for Exact Set Similarity Search using Tree Structure
+Indexes", 2017).
 """
 
 from collections.abc import Iterator

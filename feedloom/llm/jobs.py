@@ -48,7 +48,7 @@ def embedding_neighbours(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The pieces of `docs` in sequences of 256, 512 and 1024 tokens, with ids and their checksum."""
+    """The pieces of `docs` in sequences of 256, 512 and 1024 tokens, with ids and checksum."""
     encoder = TextEncoder.from_file(tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
     pieces = pieces_of(pack_documents(docs, encoder, end_id=0))
     return pieces.withColumn("ids_crc32", F.crc32("ids"))

@@ -60,7 +60,7 @@ class Archive:
         return self._buffer[offset - self._buffer_at : offset - self._buffer_at + count]
 
     def record_at(self, offset: int) -> Record | None:
-        """The record at `offset`, if its gzip header, checksum, WARC header and length are right."""
+        """The record at `offset`, if its gzip and WARC headers, checksum and length are right."""
         inflater, content, position = zlib.decompressobj(_GZIP), bytearray(), offset
         while not inflater.eof:
             compressed = self._read(position, _FEED)

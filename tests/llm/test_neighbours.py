@@ -35,7 +35,7 @@ def checked_recall(rows: list, vectors: np.ndarray, query_ids: range, k: int) ->
 
 def test_probes_are_all_neighbouring_buckets_with_the_nearest_borders_first():
     probes = perturbations(3, 1000)
-    every = {frozenset(chosen) - {None} for chosen in product(*([None, j, 5 - j] for j in range(3)))}
+    every = {frozenset(ends) - {None} for ends in product(*([None, j, 5 - j] for j in range(3)))}
     assert len(probes) == 27 and set(map(frozenset, probes)) == every
     assert probes[:5] == [(), (0,), (1,), (0, 1), (2,)] and probes[-1] == (3, 4, 5)
 
@@ -43,7 +43,8 @@ def test_probes_are_all_neighbouring_buckets_with_the_nearest_borders_first():
 def test_clustered_rows_of_many_lengths_with_a_hot_vector(spark):
     chance = np.random.default_rng(0)
     vectors = chance.normal(size=(60, 24))[chance.integers(60, size=3000)]
-    vectors = (vectors + 0.3 * chance.normal(size=vectors.shape)) * chance.uniform(0.7, 1, (3000, 1))
+    vectors += 0.3 * chance.normal(size=vectors.shape)
+    vectors *= chance.uniform(0.7, 1, (3000, 1))
     vectors[::3] = vectors[0]
     vectors = vectors.astype(np.float32)
     rows = embeddings(spark, enumerate(vectors))

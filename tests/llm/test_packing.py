@@ -6,7 +6,6 @@ from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
-import pytest
 
 from feedloom.llm.corpus import tokenizer_file
 from feedloom.llm.jobs import packing_layout

@@ -47,7 +47,7 @@ def test_the_gradient_equals_finite_differences():
 
 
 def test_every_token_is_counted(docs_of):
-    counts = count_tokens(docs_of([(1, "The cat, the CAT. (the) dog"), (2, ""), (3, "dog dog the")]))
+    counts = count_tokens(docs_of(enumerate(["The cat, the CAT. (the) dog", "", "dog dog the"])))
     assert sorted(row.n for row in counts.collect()) == [2, 3, 4]
 
 

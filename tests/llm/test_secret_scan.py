@@ -102,8 +102,9 @@ def test_odd_rows_are_kept_and_only_secrets_change(docs_of):
 
 
 def test_the_corpus_has_the_spans_that_plain_matching_finds(spark, sample_dir, sample_texts):
+    assigned = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
     rules = {
-        "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
+        "assign": (assigned, 6),
         "access": ("()(AKIA[A-Z0-9]+)", 20),
         "hex": ("()([0-9a-f]+)", 24),
     }

@@ -36,7 +36,7 @@ def plain_kernel(kernel: SubsequenceKernel, first: str, second: str) -> float:
 @pytest.fixture(scope="module")
 def model(spark):
     rows = labelled_sentences(600, random.Random(0))
-    docs = documents(spark, [(n, text) for n, (text, _) in enumerate(rows)] + [(None, "x"), (-1, None)])
+    docs = documents(spark, [*enumerate(text for text, _ in rows), (None, "x"), (-1, None)])
     marks = [(n, toxic) for n, (_, toxic) in enumerate(rows)] + [(None, 1), (-1, 1), (0, None)]
     return train_toxicity(docs, spark.createDataFrame(marks * 2, "doc_id long, toxic int"))
 

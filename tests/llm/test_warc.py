@@ -87,4 +87,5 @@ def test_no_pages_give_no_records(spark, tmp_path):
 
 
 def test_the_archived_pages_equal_their_sql(spark, sample_dir):
-    assert assert_matches_sql(archived_pages(spark, sample_dir), jobs_sql.ARCHIVED_PAGES, sample_dir)
+    records = archived_pages(spark, sample_dir)
+    assert assert_matches_sql(records, jobs_sql.ARCHIVED_PAGES, sample_dir)
