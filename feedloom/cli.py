@@ -11,6 +11,7 @@ from inspect import signature
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.models import demand, leads, segments, topics
+from feedloom.operators.merge import DuplicateKeysError
 from feedloom.operators.paging import page_after
 from feedloom.operators.projection import MissingColumnsError
 from feedloom.plans import audit
@@ -22,6 +23,7 @@ from feedloom.plans.crm import backfill_contacts, reload_modified, sync_crm
 from feedloom.plans.documents import track_crm_documents
 from feedloom.plans.history import track_invoice_history
 from feedloom.plans.landed import sync_landed
+from feedloom.plans.merges import merge_upload_strictly
 from feedloom.plans.sheets import sync_sheets
 from feedloom.plans.shop import sync_shop
 from feedloom.plans.spa import load_drop_folder
@@ -203,6 +205,12 @@ def _reload(spark: SparkSession, arguments: Arguments) -> None:
     _deliver(reload_modified(run, _window(arguments)), arguments)
 
 
+def _merge_file(spark: SparkSession, arguments: Arguments) -> None:
+    """Merge one spa export into a table of its own, refusing it whole if it holds a key twice."""
+    feeds, warehouse = Feeds(spark, arguments.feeds), Warehouse(spark, arguments.warehouse)
+    _deliver(merge_upload_strictly(feeds, warehouse, arguments.file), arguments)
+
+
 def _land(spark: SparkSession, arguments: Arguments) -> None:
     """Write CRM records as JSON lines in a folder per type and day, replacing those days."""
     window = TimeWindow.day(arguments.day) if arguments.day else TimeWindow()
@@ -321,6 +329,8 @@ def _parser() -> argparse.ArgumentParser:
     modified.add_argument("--day", type=date.fromisoformat)
     modified.add_argument("--hour", type=datetime.fromisoformat, help="such as 2025-04-16T09")
 
+    command("merge-file", _merge_file, "--feeds", "--warehouse", "--output").add_argument("file")
+
     land = command("land-crm", _land, "--feeds")
     land.add_argument("folder")
     land.add_argument("--day", type=date.fromisoformat)
@@ -367,5 +377,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("feedloom").setLevel(logging.INFO)
     try:
         arguments.handler(SparkSession.getActiveSession() or build_session(), arguments)
-    except (FileNotFoundError, MissingColumnsError) as error:
+    except (DuplicateKeysError, FileNotFoundError, MissingColumnsError) as error:
         raise SystemExit(f"feedloom: {error}") from error

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from feedloom.operators.merge import ACTION, MergeRules, NullKeys
 from feedloom.operators.projection import stack_tagged
 from feedloom.plans.sheets import SheetEntity
+from feedloom.plans.spa import EXPORTS
 from feedloom.session import materialize, run_together
 from feedloom.sinks.merging import merge_into
 from feedloom.sinks.table import Table
 from feedloom.sinks.warehouse import Warehouse
+from feedloom.sources.feeds import SHEET_ROWS, Feeds
 
 
 def merge_file_strictly(table: Table, entity: SheetEntity, rows: DataFrame) -> DataFrame:
@@ -26,6 +28,17 @@ def merge_file_strictly(table: Table, entity: SheetEntity, rows: DataFrame) -> D
     return merge_into(table, source, MergeRules(entity.keys, null_keys=NullKeys.NULL_SAFE))
 
 
+def merge_upload_strictly(feeds: Feeds, warehouse: Warehouse, file_path: str) -> DataFrame:
+    """`merge_file_strictly` for a path's latest upload, into `curated/<name>_strict`."""
+    uploads = feeds.read(SHEET_ROWS).where(F.col("file_path") == file_path)
+    exports = [export() for export in EXPORTS if file_path.startswith(f"{export.folder}/")]
+    if not exports or uploads.isEmpty():
+        raise FileNotFoundError(f"{file_path} is no uploaded export")
+    latest = uploads.where(F.col("fetched_at") == uploads.agg(F.max("fetched_at")).scalar())
+    table = warehouse.table(f"curated/{exports[0].name}_strict")
+    return merge_file_strictly(table, exports[0], latest)
+
+
 def line_keys(answers: DataFrame, load_no: int) -> DataFrame:
     """The (invoice, sku) pairs in a load of detail answers, and when each was last seen."""
     return (

@@ -9,7 +9,7 @@ from feedloom.plans.shop import Invoices
 from feedloom.plans.spa import SpaProducts
 from feedloom.reports.adhoc import run_sql
 from tests.comparing import tuples
-from tests.made_up import april, delivery, write_workbook
+from tests.made_up import april, delivery, sheet, write_workbook
 
 
 @pytest.fixture
@@ -51,6 +51,18 @@ def test_landing_and_reloading_crm_records(feeds_of, warehouse, tmp_path, capsys
     assert tuples(run_sql(warehouse, "SELECT id FROM curated_deals")) == [("77",)]
 
 
+def test_a_strict_merge_takes_the_latest_upload_or_refuses_it(feeds_of, warehouse, capsys):
+    header = list(SpaProducts.headers)
+    rows = sheet("product/a.xlsx", april(1), header, ["old"], ["old"])
+    rows += sheet("product/a.xlsx", april(2), header, ["new"])
+    rows += sheet("product/b.xlsx", april(2), header, ["twice"], ["twice"])
+    paths = ["--feeds", feeds_of(sheet_rows=rows).folder, "--warehouse", warehouse.path]
+    main(["merge-file", "product/a.xlsx", *paths])
+    assert "new" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="twice"):
+        main(["merge-file", "product/b.xlsx", *paths])
+
+
 def test_stream_and_track(paths, warehouse):
     main(["stream", "invoices", "--once", *paths])
     main(["track", "invoice-history", "--start-date", "2025-04-03", *paths])
