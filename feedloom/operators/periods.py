@@ -36,8 +36,13 @@ class Spans:
 
     def contain(self, at: str, margin: timedelta = timedelta(0)) -> Column:
         """Whether a time is within `margin` of a stretch, in a form that the scan can use."""
+        return self.overlap(at, at, margin)
+
+    def overlap(self, start: str, end: str, margin: timedelta = timedelta(0)) -> Column:
+        """`contain` for any part of the period from `start` through `end`."""
         return any_of(
-            F.col(at).between(time_literal(first) - margin, time_literal(last) + margin)
+            (F.col(end) >= time_literal(first) - margin)
+            & (F.col(start) <= time_literal(last) + margin)
             for first, last in self.bounds
         )
 

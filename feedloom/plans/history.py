@@ -26,8 +26,8 @@ class InvoiceHistory:
         self._columns = schema_of(HISTORY_COLUMNS).names
         self._per_run = Newest(["invoice_id", "fetched_at"])
         self._copies = Summed(self._columns)
-        self._reads = warehouse.keyed("state/invoice_reads", self._per_run)
-        self._periods = warehouse.keyed("curated/invoice_history", self._copies)
+        self._reads = warehouse.searched("state/invoice_reads", self._per_run)
+        self._periods = warehouse.searched("curated/invoice_history", self._copies)
 
     def load(self, invoices: DataFrame) -> None:
         """Close and add periods for the invoices read. Periods that stay are not written again."""

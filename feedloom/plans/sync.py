@@ -49,8 +49,8 @@ class Run:
 
     With `resume`, the stages that an earlier attempt with this `run_id` finished are skipped.
     With `compare`, a load reads the stored rows of its keys, to count and leave out those that it
-    would not change; otherwise it reads nothing of the table. `keep_staging` keeps loaded rows in
-    staging until they are replaced or expire.
+    would not change. Otherwise only a load that is large for its table reads that at all.
+    `keep_staging` keeps loaded rows in staging until they are replaced or expire.
     """
 
     feeds: Feeds
@@ -81,7 +81,7 @@ class SyncReport:
     """What a sync did.
 
     The last three counts divide the rows that were loaded from staging. They are None if those
-    were added to an existing table without `Run.compare`.
+    were added to an existing table without being compared; see `Run`.
     """
 
     entity: str
@@ -246,7 +246,7 @@ def _load(run: Run, entity: Entity, staged: DataFrame, report: SyncReport) -> No
     if not curated.table.exists():
         report.inserted = curated.upsert_distinct(staged, run.run_id)
         return
-    if not run.compare:
+    if not (run.compare or curated.is_large_change(report.staged_rows)):
         curated.upsert_distinct(staged, run.run_id)
         report.inserted = report.updated = report.unchanged = None
         return

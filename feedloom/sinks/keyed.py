@@ -87,6 +87,10 @@ class KeyedTable:
             stored = stored.where(_among(keys, self.cluster_by))
         return self.fold.combine(keep_matching(stored, keys))
 
+    def is_large_change(self, rows: int) -> bool:
+        """Whether so many rows would make the table be rewritten all by themselves."""
+        return rows > MAX_CHANGE_SHARE * sum(part.rows for part in self.current().parts)
+
     def upsert(self, rows: DataFrame, label: str | None = None) -> int:
         """Fold `rows` into the table, creating it if needed. Returns the keys written."""
         return self.upsert_distinct(self.fold.combine(rows), label)

@@ -14,13 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.functions.columns import any_of
 from feedloom.functions.numbers import or_zero
-from feedloom.functions.times import (
-    HOUR,
-    SECOND,
-    floor_time,
-    parse_before_offset,
-    parse_local_seconds,
-)
+from feedloom.functions.times import HOUR, floor_time, parse_before_offset, parse_local_seconds
 from feedloom.operators.dedupe import DELIVERY_ORDER
 from feedloom.operators.folds import Distinct, Newest, Summed
 from feedloom.operators.joins import drop_matching
@@ -154,9 +148,8 @@ def add_messages(warehouse: Warehouse, batch: DataFrame) -> None:
     fresh = materialize(drop_matching(messages, known))
 
     pieces = bursts(fresh, ["conversation_id"], "inserted_at", SESSION_GAP)
-    reach = fresh.agg(F.min("inserted_at") - F.lit(SESSION_GAP // SECOND).cast("interval second"))
-    stored = sessions.lookup(fresh.select("conversation_id"), pieces.schema)
-    before = stored.where(F.col("session_end") >= reach.scalar())
+    near = Spans.of(fresh, "inserted_at").overlap("session_start", "session_end", SESSION_GAP)
+    before = sessions.lookup(fresh.select("conversation_id"), pieces.schema).where(near)
     after = join_sessions(pieces.unionByName(before), ["conversation_id"], SESSION_GAP)
     _count_once(sessions, after.unionByName(_SESSIONS.negate(before)), counted, fresh)
 
