@@ -84,6 +84,7 @@ def overlapping_shards(
         rows_per_child = count * (overlap if level > 1 else 1) / shards ** (level / depth)
         children, _ = work.store(_children(routed, rows_per_child, fanout, threshold))
         offers = map_tiles(
+            work,
             (routed, _ROUTED_PER_TASK),
             (children, fanout),
             key="shard",

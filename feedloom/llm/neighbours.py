@@ -29,6 +29,8 @@ log = logging.getLogger(__name__)
 
 _RESULT = "query_id long, rank int, vec_id long, score double"
 _PROBES_AT_ONCE = 1 << 20
+# So many doubles stay in a core's cache between being gathered and being multiplied.
+_CACHED_NUMBERS = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -57,30 +59,42 @@ class Search(NamedTuple):
     scored_share: float
 
 
+def _split(keys: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """The cell that holds each bucket, and the bucket's short name there."""
+    return (keys % cells).astype(np.min_scalar_type(cells)), (keys >> 32).astype(np.int32)
+
+
 def _index(rows: DataFrame, hashing: StableHashing, cells: int) -> DataFrame:
+    """Each row once per table, with the `cell` and `key` of its bucket."""
+
     def entries(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
             for keys in hashing.row_keys(matrix_of(batch["vector"])).T:
-                yield {"cell": keys % cells, "key": keys} | dict(zip(batch.schema.names, batch))
+                cell, key = _split(keys, cells)
+                yield {"cell": cell, "key": key} | dict(zip(batch.schema.names, batch))
 
-    return map_batches(rows, entries, f"cell long, key long, {rows.schema.toDDL()}")
+    return map_batches(rows, entries, f"cell long, key int, {rows.schema.toDDL()}")
 
 
 def _visits(queries: DataFrame, hashing: StableHashing, cells: int) -> DataFrame:
-    step = max(_PROBES_AT_ONCE // (hashing.tables * hashing.probes), 1)
+    """Each query once per `cell` that it probes, with the `keys` of its buckets there."""
+
+    def visits_of(batch: pa.RecordBatch) -> Columns:
+        probes = hashing.probe_keys(matrix_of(batch["vector"])).reshape(len(batch), -1)
+        cell, keys = _split(probes, cells)
+        order = np.argsort(cell, axis=1, kind="stable")
+        cell, keys = (np.take_along_axis(values, order, 1).ravel() for values in (cell, keys))
+        query = np.arange(len(batch)).repeat(order.shape[1])
+        offsets = run_offsets(query, cell)
+        visitors = dict(zip(batch.schema.names, batch.take(query[offsets[:-1]])))
+        return {"cell": cell[offsets[:-1]], "keys": list_array(offsets, keys)} | visitors
 
     def visits(batches: Batches) -> Iterator[Columns]:
-        for some in (batch[at : at + step] for batch in batches for at in range(0, len(batch), step)):
-            keys = hashing.probe_keys(matrix_of(some["vector"])).reshape(len(some), -1)
-            cell = (keys % cells).astype(np.min_scalar_type(cells))
-            order = np.argsort(cell, axis=1, kind="stable")
-            keys, cell = (np.take_along_axis(values, order, 1).ravel() for values in (keys, cell))
-            query = np.arange(len(some)).repeat(order.shape[1])
-            offsets = run_offsets(query, cell)
-            visitors = dict(zip(some.schema.names, some.take(query[offsets[:-1]])))
-            yield {"cell": cell[offsets[:-1]], "keys": list_array(offsets, keys)} | visitors
+        step = max(_PROBES_AT_ONCE // (hashing.tables * hashing.probes), 1)
+        for batch in batches:
+            yield from (visits_of(batch[at : at + step]) for at in range(0, len(batch), step))
 
-    return map_batches(queries, visits, f"cell long, keys array<long>, {queries.schema.toDDL()}")
+    return map_batches(queries, visits, f"cell long, keys array<int>, {queries.schema.toDDL()}")
 
 
 def _rerank(entries: pa.Table, visits: pa.Table, k: int) -> Columns:
@@ -94,10 +108,11 @@ def _rerank(entries: pa.Table, visits: pa.Table, k: int) -> Columns:
     for query_id, query, probes in zip(query_ids, matrix_of(visits["vector"]), visits["keys"]):
         hit = buckets.get_indexer(probes.values.to_numpy())
         hit = hit[hit >= 0]
-        rows = np.sort(row_of[ranges(offsets[hit], sizes[hit])])
-        rows = rows[(np.diff(rows, prepend=-1) > 0) & (ids[rows] != query_id)]
-        # Unlike a matrix product, this sums every row alike, so that equal vectors tie exactly.
-        products = np.einsum("ij,j->i", vectors.take(rows, axis=0), query)
+        merged = np.zeros(len(ids), bool)
+        merged[row_of[ranges(offsets[hit], sizes[hit])]] = True
+        rows = np.flatnonzero(merged)
+        rows = rows[ids[rows] != query_id]
+        products = _inner_products(vectors, rows, query)
         bar = np.partition(products, -k)[-k] if len(products) > k else -np.inf
         best = np.flatnonzero(products >= bar)
         best = best[np.argsort(-products[best], kind="stable")[:k]]
@@ -110,10 +125,20 @@ def _rerank(entries: pa.Table, visits: pa.Table, k: int) -> Columns:
     }
 
 
+def _inner_products(vectors: np.ndarray, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Unlike a matrix product, this sums every row alike, so that equal vectors tie exactly."""
+    products, step = np.empty(len(rows)), max(_CACHED_NUMBERS // len(query), 1)
+    for start in range(0, len(rows), step):
+        some = slice(start, start + step)
+        np.einsum("ij,j->i", vectors.take(rows[some], axis=0), query, out=products[some])
+    return products
+
+
 @dataclass(frozen=True)
 class _Searcher:
     """The `count` rows in which to look for each query's `k` nearest."""
 
+    work: Workspace
     rows: DataFrame
     count: int
     k: int
@@ -124,6 +149,7 @@ class _Searcher:
         probes_per_visit = math.ceil(hashing.tables * hashing.probes / cells)
         visitors = min(self.task_rows, max(4 * _PROBES_AT_ONCE // probes_per_visit, 1))
         found = map_tiles(
+            self.work,
             (_index(self.rows, hashing, cells), 2 * self.task_rows),
             (_visits(queries, hashing, cells), visitors),
             key="cell",
@@ -140,7 +166,8 @@ def _longest(rows: DataFrame) -> float:
     def per_batch(batches: Batches) -> Iterator[Columns]:
         return ({"norm": [norms_of(matrix_of(batch["vector"])).max()]} for batch in batches)
 
-    return map_batches(rows.select("vector"), per_batch, "norm double").agg(F.max("norm")).first()[0]
+    norms = map_batches(rows.select("vector"), per_batch, "norm double")
+    return norms.agg(F.max("norm")).first()[0]
 
 
 def _tune(
@@ -198,7 +225,7 @@ def nearest_neighbours(
         queries, asked = work.store(usable_vectors(queries, id_column, vector_column).where(fits))
         if not asked or k < 1:
             return Search(spark.createDataFrame([], _RESULT), 1.0, 0.0)
-        searcher = _Searcher(rows.where(fits), count, k, probing.task_rows)
+        searcher = _Searcher(work, rows.where(fits), count, k, probing.task_rows)
         exact = StableHashing(dimensions, _longest(searcher.rows), seed=probing.seed)
 
         sample, _ = work.store(random_rows(queries, probing.sample_queries, probing.seed))

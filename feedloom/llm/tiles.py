@@ -9,11 +9,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from feedloom.functions.columns import schema_of
 from feedloom.llm.batches import Columns
-from feedloom.operators.joins import join_null_safe
-from feedloom.session import ship_library
+from feedloom.operators.joins import broadcast_if_few, join_null_safe
+from feedloom.session import Workspace, ship_library
 
 
 def map_tiles(
+    work: Workspace,
     left: tuple[DataFrame, int],
     right: tuple[DataFrame, int],
     *,
@@ -22,7 +23,7 @@ def map_tiles(
     function: Callable[[pa.Table, pa.Table], Columns],
     columns: str,
 ) -> DataFrame:
-    """Call `function` so that each left row meets each right row of its key exactly once.
+    """Call `function` so that each left row meets each right row of its numeric key once.
 
     Each side is a table and about how many of its rows one call may get. A key with more is cut
     into slices by a hash of `spread_by`, and each left slice is paired with each right one.
@@ -34,7 +35,7 @@ def map_tiles(
         for side, (_, limit) in sides.items()
     ]
     slices = marked[0].union(marked[1]).groupBy(key).agg(*counts)
-    slices = slices.where("left_slices > 0 AND right_slices > 0")
+    slices = broadcast_if_few(*work.store(slices.where("left_slices > 0 AND right_slices > 0")))
 
     def grouped(own: str, other: str) -> GroupedData:
         rows, _ = sides[own]
