@@ -14,10 +14,16 @@ LONGEST_KEPT = 48
 _of_this_worker: dict[Hashable, object] = {}
 
 
+def release_worker_memory() -> None:
+    """Drop what `per_worker` keeps, before a task that needs the room."""
+    _of_this_worker.clear()
+    pa.default_memory_pool().release_unused()
+
+
 def per_worker[Kept](key: Hashable, build: Callable[[], Kept]) -> Kept:
     """What `build` makes, kept from task to task. A Python worker keeps one such thing."""
     if key not in _of_this_worker:
-        _of_this_worker.clear()
+        release_worker_memory()
         _of_this_worker[key] = build()
     return _of_this_worker[key]
 

@@ -1,15 +1,18 @@
 """Scoring documents for toxicity with a subsequence-kernel support vector machine.
 
-The model is fitted to a bounded sample of the labelled rows. It is a thousand words with a number
-each, so it travels with the tasks, and scoring maps over the rows without a shuffle.
+One task fits the model to a bounded sample of the labelled rows. It is a thousand words with a
+number each, so it travels with the tasks, and scoring maps over the rows without a shuffle.
 """
 
+import pickle
+from collections.abc import Iterator
+
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.llm.batches import map_texts, texts_of
+from feedloom.llm.batches import Batches, Columns, map_batches, map_texts, texts_of
+from feedloom.llm.memo import release_worker_memory
 from feedloom.llm.toxicity_model import ToxicityModel, Training, fit_model
 from feedloom.operators.dedupe import first_per_key
 from feedloom.session import Workspace
@@ -58,12 +61,20 @@ def train_toxicity(
         labelled, n_toxic = work.store(labelled, counted="toxic")
         prior = (n_toxic + 1) / (labelled.count() + 2)
         toxic, clean = (_draw(labelled.where(kind), training) for kind in ("toxic", "NOT toxic"))
-    drawn = pa.table({"ticket": pa.array(toxic + clean, pa.int64())})
+    if not toxic or not clean:
+        return ToxicityModel.uninformed(prior)
+
+    def fit(batches: Batches) -> Iterator[Columns]:
+        release_worker_memory()
+        sample = pa.concat_batches(list(batches)).sort_by("place")["text"]
+        model = fit_model(sample[: len(toxic)], sample[len(toxic) :], prior, training)
+        yield {"model": [pickle.dumps(model)]}
+
+    drawn = pa.table({"ticket": toxic + clean, "place": range(len(toxic + clean))})
     chosen = texts.join(F.broadcast(docs.sparkSession.createDataFrame(drawn)), "ticket")
-    sample = first_per_key(chosen, ["ticket"], ["doc_id"]).toArrow().sort_by("ticket")
-    is_toxic = pc.is_in(sample["ticket"], pa.array(toxic, pa.int64()))
-    kinds = (sample["text"].filter(mask) for mask in (is_toxic, pc.invert(is_toxic)))
-    return fit_model(*(kind.combine_chunks() for kind in kinds), prior, training)
+    sample = first_per_key(chosen, ["place"], ["doc_id"]).coalesce(1)
+    (fitted,) = map_batches(sample, fit, "model binary").collect()
+    return pickle.loads(fitted.model)
 
 
 def score_toxicity(

@@ -89,6 +89,11 @@ class ToxicityModel:
     slope: float
     intercept: float
 
+    @classmethod
+    def uninformed(cls, prior: float) -> Self:
+        """The model that gives every text the probability `prior`."""
+        return cls(KernelMachine(SubsequenceKernel()), 0.0, float(np.log(prior / (1 - prior))))
+
     def probabilities(self, texts: pa.Array) -> pa.Array:
         """The probability that each text, none of them null, is toxic."""
         words = _raw_words(_joined_letters(texts))
@@ -200,16 +205,11 @@ def _calibrate(toxic: np.ndarray, clean: np.ndarray, prior: float) -> tuple[floa
 
 
 def fit_model(toxic: pa.Array, clean: pa.Array, prior: float, training: Training) -> ToxicityModel:
-    """Fit to sampled texts, of which a share of `prior` was toxic before sampling.
+    """Fit to sampled texts of both kinds, of which a share of `prior` was toxic before sampling.
 
     Each pass labels the sentences of the toxic texts anew and adds the clean words that the last
-    machine got most wrong. The surest toxic words are also shown with a letter inserted. Without
-    examples of both kinds, every text scores `prior`.
+    machine got most wrong. The surest toxic words are also shown with a letter inserted.
     """
-    machine = KernelMachine(training.kernel)
-    uninformed = ToxicityModel(machine, 0.0, float(np.log(prior / (1 - prior))))
-    if not len(toxic) or not len(clean):
-        return uninformed
     numbers: dict[str, int] = {}
     bad, good = _Sentences.of(_without_copies(toxic), numbers), _Sentences.of(clean, numbers)
     words = np.array(list(numbers), object)
@@ -221,7 +221,7 @@ def fit_model(toxic: pa.Array, clean: pa.Array, prior: float, training: Training
     suspect = usable & (evidence > 0) & (in_toxic * odds > 2 * in_clean)
     innocent = np.flatnonzero(usable & ~suspect & (in_clean > 0))
     if not suspect.any():
-        return uninformed
+        return ToxicityModel.uninformed(prior)
 
     random = np.random.default_rng(training.seed)
     significant = np.log(len(words) + 1)
