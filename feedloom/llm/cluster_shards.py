@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from feedloom.llm.batches import Columns, map_groups
 from feedloom.llm.tiles import map_tiles
 from feedloom.llm.vectors import unit_rows
-from feedloom.operators.joins import join_null_safe
+from feedloom.operators.joins import broadcast_if_few
 from feedloom.session import Workspace
 
 _SAMPLE_PER_CENTRE = 24
@@ -24,7 +24,7 @@ _LLOYD_STEPS = 8
 
 
 def _fit_centres(sample: np.ndarray, count: int, threshold: float) -> np.ndarray:
-    """Spherical k-means in which near copies count once, or centres would crowd in and part them."""
+    """Spherical k-means. Near copies count once, or centres would crowd in and part them."""
     repeats = [
         np.tril(sample[at : at + _ROWS_AT_ONCE] @ sample.T >= 2 * threshold - 1, at - 1).any(axis=1)
         for at in range(0, len(sample), _ROWS_AT_ONCE)
@@ -38,7 +38,9 @@ def _fit_centres(sample: np.ndarray, count: int, threshold: float) -> np.ndarray
     return centres
 
 
-def _children(routed: DataFrame, rows_per_child: float, fanout: int, threshold: float) -> DataFrame:
+def _children(
+    work: Workspace, routed: DataFrame, rows_per_child: float, fanout: int, threshold: float
+) -> DataFrame:
     """For each `shard`, its children's numbers as `vec_id` and their centres as `vector`."""
 
     def fit(sample: pa.Table) -> Columns:
@@ -51,7 +53,7 @@ def _children(routed: DataFrame, rows_per_child: float, fanout: int, threshold:
     wanted = F.least(F.ceil(F.col("count") / rows_per_child), F.lit(fanout))
     sizes = routed.groupBy("shard").count().withColumn("wanted", wanted)
     drawn = F.pmod(F.xxhash64("vec_id", "shard"), "count") < F.col("wanted") * _SAMPLE_PER_CENTRE
-    sample = join_null_safe(routed, sizes, ["shard"], "inner").where(drawn)
+    sample = routed.join(broadcast_if_few(*work.store(sizes)), "shard").where(drawn)
     return map_groups(sample, ["shard"], fit, "shard long, vec_id long, vector array<float>")
 
 
@@ -82,7 +84,7 @@ def overlapping_shards(
     for level in range(1, depth + 1):
         routed = placed.select("vec_id", "vector", F.explode("shards").alias("shard"))
         rows_per_child = count * (overlap if level > 1 else 1) / shards ** (level / depth)
-        children, _ = work.store(_children(routed, rows_per_child, fanout, threshold))
+        children, _ = work.store(_children(work, routed, rows_per_child, fanout, threshold))
         offers = map_tiles(
             work,
             (routed, _ROUTED_PER_TASK),

@@ -28,7 +28,7 @@ from feedloom.llm.cluster_shards import overlapping_shards
 from feedloom.llm.pruned_graph import adjacency_matrix, build_graph, range_search
 from feedloom.llm.vectors import commonest_length, random_rows, unit_rows, usable_vectors
 from feedloom.operators.graph import connected_components, least_reachable
-from feedloom.operators.joins import join_null_safe
+from feedloom.operators.joins import broadcast_if_few, join_null_safe
 from feedloom.session import Workspace, write_scratch
 
 log = logging.getLogger(__name__)
@@ -58,18 +58,25 @@ class GraphPlan:
 
 
 class NearDuplicates(NamedTuple):
-    """The vectors with their classes, and the share of the audited vectors' links that was found."""
+    """The vectors' classes, and the share of the audited vectors' links that was found."""
 
     classes: DataFrame
     recall: float
 
 
-def _slices(placed: DataFrame, slice_rows: int) -> DataFrame:
+def _copies(vectors: DataFrame) -> DataFrame:
+    """Each `vec_id` whose vector occurs in several `copies`, with the least id as `original`."""
+    # Two hashes stand for a vector, so that the vectors themselves are not shuffled for this.
+    digests = vectors.selectExpr("vec_id", "xxhash64(vector) AS a", "xxhash64(1, vector) AS b")
+    totals = F.min("vec_id").alias("original"), F.count("*").alias("copies")
+    repeated = digests.groupBy("a", "b").agg(*totals).where("copies > 1")
+    return join_null_safe(digests, repeated, ["a", "b"], "inner").drop("a", "b")
+
+
+def _members(placed: DataFrame, slices: DataFrame) -> DataFrame:
     """Each vector once per `shard`, in one `slice` of that shard's `slices`."""
-    members = placed.withColumn("shard", F.explode("shards"))
-    sizes = members.groupBy("shard").agg(F.ceil(F.count("*") / slice_rows).alias("slices"))
-    sized = join_null_safe(members, sizes, ["shard"], "inner")
-    return sized.withColumn("slice", F.pmod(F.xxhash64("vec_id", "shard"), "slices"))
+    members = placed.withColumn("shard", F.explode("shards")).join(slices, "shard")
+    return members.withColumn("slice", F.pmod(F.xxhash64("vec_id", "shard"), "slices"))
 
 
 def _united_lists(members: DataFrame, plan: GraphPlan) -> DataFrame:
@@ -133,10 +140,13 @@ def _search_tile(tile: pa.Table, threshold: float, beam: int) -> Columns:
     return {"vec_id": ids[linked], "n_links": n_links[linked], "least": ids[least[linked]]}
 
 
-def _links(placed: DataFrame, threshold: float, plan: GraphPlan) -> DataFrame:
-    members = _slices(placed, 2 * plan.shard_rows)
+def _links(work: Workspace, placed: DataFrame, threshold: float, plan: GraphPlan) -> DataFrame:
+    per_shard = placed.select(F.explode("shards").alias("shard")).groupBy("shard")
+    needed = F.ceil(F.count("*") / (2 * plan.shard_rows)).alias("slices")
+    slices = broadcast_if_few(*work.store(per_shard.agg(needed)))
+    graph = placed.join(_united_lists(_members(placed, slices), plan), "vec_id")
     tiles = (
-        members.join(_united_lists(members, plan), "vec_id")
+        _members(graph, slices)
         .withColumn("met", F.expr("explode(sequence(0L, slices - 1))"))
         .withColumns({"asking": F.least("slice", "met"), "asked": F.greatest("slice", "met")})
     )
@@ -186,7 +196,7 @@ def _audited_links(
         placed = overlapping_shards(
             work, vectors, count, **tree, overlap=plan.overlap, threshold=threshold
         )
-        links, _ = work.store(_links(placed, threshold, plan))
+        links, _ = work.store(_links(work, placed, threshold, plan))
         recall = _recall(links, expected)
         log.info("overlap %d and beam %d have a recall of %.3f", plan.overlap, plan.beam, recall)
         if recall >= plan.target_recall:
@@ -215,25 +225,24 @@ def embedding_classes(
     with Workspace(rows.sparkSession, "embedding-classes") as work:
         usable, _ = work.store(usable_vectors(rows, id_column, vector_column))
         usable = usable.where(F.size("vector") == commonest_length(usable)[0])
-        equal = usable.groupBy("vector")
-        distinct, count = work.store(
-            equal.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
-        )
-        links, recall = _audited_links(work, distinct, count, threshold, plan)
-
-        components = connected_components(links.select("vec_id", "least")).toDF("vec_id", "root")
-        outcomes = (
-            distinct.join(links.groupBy("vec_id").agg(F.sum("n_links").alias("n")), "vec_id", "left")
-            .join(components, "vec_id", "left")
-            .selectExpr(
-                "vector", "copies - 1 + coalesce(n, 0) AS n", "coalesce(root, vec_id) AS root"
-            )
-        )
+        copies, n_copies = work.store(_copies(usable))
+        marked = usable.join(broadcast_if_few(copies, n_copies), "vec_id", "left")
+        distinct = marked.where("original IS NULL OR original = vec_id").drop("original")
+        distinct = distinct.fillna({"copies": 1})
+        links, recall = _audited_links(work, distinct, distinct.count(), threshold, plan)
+
+        components = connected_components(links.select("vec_id", "least"))
+        counts = links.groupBy(F.col("vec_id").alias("node")).agg(F.sum("n_links"))
+        outcomes = counts.join(components, "node").toDF("original", "n_others", "root")
         ids = rows.select(F.col(id_column).cast("long").alias("vec_id")).dropna().distinct()
+        original = F.coalesce("original", "vec_id")
+        represented = ids.join(copies, "vec_id", "left").withColumn("original", original)
         classes = (
-            ids.join(join_null_safe(usable, outcomes, ["vector"], "inner"), "vec_id", "left")
+            join_null_safe(represented, outcomes, ["original"], "left")
             .selectExpr(
-                "vec_id", "coalesce(n, 0) AS n_links", "coalesce(root, vec_id) AS component_id"
+                "vec_id",
+                "coalesce(copies - 1, 0) + coalesce(n_others, 0) AS n_links",
+                "coalesce(root, original) AS component_id",
             )
             .withColumn("kept", F.col("vec_id") == F.col("component_id"))
         )
