@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from feedloom.llm.batches import Batches, Columns, map_batches, map_groups
 from feedloom.llm.cluster_shards import overlapping_shards
 from feedloom.llm.pruned_graph import adjacency_matrix, build_graph, range_search
-from feedloom.llm.vectors import commonest_length, random_rows, unit_rows, usable_vectors
+from feedloom.llm.sampling import random_vectors
+from feedloom.llm.vectors import commonest_length, unit_rows, usable_vectors
 from feedloom.operators.graph import connected_components, least_reachable
 from feedloom.operators.joins import broadcast_if_few, join_null_safe
 from feedloom.session import Workspace, write_scratch
@@ -158,9 +159,8 @@ def _links(work: Workspace, placed: DataFrame, threshold: float, plan: GraphPlan
     )
 
 
-def _true_link_counts(vectors: DataFrame, threshold: float, plan: GraphPlan) -> DataFrame:
+def _true_link_counts(vectors: DataFrame, audited: pa.Table, threshold: float) -> DataFrame:
     """By brute force, how many links are `expected` of each audited vector that has any."""
-    audited = random_rows(vectors, plan.audit_rows, plan.seed).toArrow()
     ids, points = audited["vec_id"].to_numpy(), unit_rows(audited["vector"])
 
     def compare(batches: Batches) -> Iterator[Columns]:
@@ -190,7 +190,8 @@ def _audited_links(
 ) -> tuple[DataFrame, float]:
     if not count:
         return vectors.selectExpr("vec_id", "0L AS n_links", "vec_id AS least"), 1.0
-    expected, _ = work.store(_true_link_counts(vectors, threshold, plan))
+    audited = random_vectors(vectors, count, plan.audit_rows, plan.seed).toArrow()
+    expected, _ = work.store(_true_link_counts(vectors, audited, threshold))
     tree = {"shards": math.ceil(count * plan.overlap / plan.shard_rows), "fanout": plan.fanout}
     for _ in range(plan.widenings + 1):
         placed = overlapping_shards(

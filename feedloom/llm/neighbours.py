@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from feedloom.llm.arrays import list_array, owners, ranges, run_offsets
 from feedloom.llm.batches import Batches, Columns, map_batches
+from feedloom.llm.sampling import random_vectors
 from feedloom.llm.stable_hashing import MAX_HASHES, StableHashing
 from feedloom.llm.tiles import map_tiles
-from feedloom.llm.vectors import commonest_length, matrix_of, norms_of, random_rows, usable_vectors
+from feedloom.llm.vectors import commonest_length, matrix_of, norms_of, usable_vectors
 from feedloom.session import Workspace, write_scratch
 
 log = logging.getLogger(__name__)
@@ -228,13 +229,13 @@ def nearest_neighbours(
         searcher = _Searcher(work, rows.where(fits), count, k, probing.task_rows)
         exact = StableHashing(dimensions, _longest(searcher.rows), seed=probing.seed)
 
-        sample, _ = work.store(random_rows(queries, probing.sample_queries, probing.seed))
+        sample, _ = work.store(random_vectors(queries, asked, probing.sample_queries, probing.seed))
         truth = searcher.rows.join(F.broadcast(searcher.search(sample, exact)), "vec_id").toArrow()
-        others = random_rows(searcher.rows, probing.sample_rows, probing.seed + 1).toArrow()
+        others = random_vectors(searcher.rows, count, probing.sample_rows, probing.seed + 1)
         share, recall, hashing = 1.0, 1.0, exact
         if len(truth):
             tuners = sample.toArrow().sort_by("vec_id")
-            share, recall, hashing = _tune(exact, probing, tuners, truth, others)
+            share, recall, hashing = _tune(exact, probing, tuners, truth, others.toArrow())
         log.info("%s has a recall of %.3f and scores %.3f of the rows", hashing, recall, share)
 
         found, filled = work.store(searcher.search(queries, hashing), f"rank = {k}")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from feedloom.llm.batches import Batches, Columns, map_batches, map_texts, texts_of
 from feedloom.llm.memo import release_worker_memory
+from feedloom.llm.sampling import least_hashes
 from feedloom.llm.toxicity_model import ToxicityModel, Training, fit_model
 from feedloom.operators.dedupe import first_per_key
 from feedloom.session import Workspace
@@ -20,10 +21,10 @@ from feedloom.session import Workspace
 THRESHOLD = 0.7
 
 
-def _draw(candidates: DataFrame, training: Training) -> list[int]:
+def _draw(candidates: DataFrame, total: int, training: Training) -> list[int]:
     """The first tickets of a random order, as long as their texts fit the sample's bounds."""
     tickets, room = [], training.max_bytes
-    for row in candidates.orderBy("ticket").limit(training.max_texts).collect():
+    for row in least_hashes(candidates, total, F.col("ticket"), training.max_texts).collect():
         if row.n_bytes <= room:
             tickets.append(row.ticket)
             room -= row.n_bytes
@@ -59,8 +60,10 @@ def train_toxicity(
     )
     with Workspace(docs.sparkSession, "toxicity") as work:
         labelled, n_toxic = work.store(labelled, counted="toxic")
-        prior = (n_toxic + 1) / (labelled.count() + 2)
-        toxic, clean = (_draw(labelled.where(kind), training) for kind in ("toxic", "NOT toxic"))
+        n_clean = labelled.count() - n_toxic
+        toxic = _draw(labelled.where("toxic"), n_toxic, training)
+        clean = _draw(labelled.where("NOT toxic"), n_clean, training)
+    prior = (n_toxic + 1) / (n_toxic + n_clean + 2)
     if not toxic or not clean:
         return ToxicityModel.uninformed(prior)
 

@@ -29,11 +29,6 @@ def commonest_length(vectors: DataFrame) -> tuple[int, int]:
     return tuple(lengths.orderBy(F.desc("count"), "length").first() or (0, 0))
 
 
-def random_rows(vectors: DataFrame, count: int, seed: int) -> DataFrame:
-    """At most `count` rows, the same ones whenever they are drawn."""
-    return vectors.orderBy(F.xxhash64("vec_id", F.lit(seed)), "vec_id").limit(count)
-
-
 def matrix_of(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One or more vectors of one length as the rows of a matrix, in double precision."""
     whole = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
