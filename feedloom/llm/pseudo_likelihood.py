@@ -23,7 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.llm.arrays import buffers_of, owners, reduce_runs, scramble
-from feedloom.llm.batches import SLICE_BYTES, Batches, Columns, map_batches, sliced, texts_of
+from feedloom.llm.batches import (
+    SLICE_BYTES,
+    Batches,
+    Columns,
+    map_batches,
+    map_groups,
+    sliced,
+    texts_of,
+)
 from feedloom.llm.window_network import Descent, WindowNetwork
 from feedloom.llm.words import Words, hashes_of
 from feedloom.session import Workspace
@@ -32,7 +40,9 @@ _PUNCTUATION = ".,;:!?\"'()[]{}"
 # Input 0 stands beyond a text's ends. Rare words share the next inputs by how they end.
 _ENDING_INPUTS = 511
 _BATCH_TOKENS = 2048
-_AVERAGED_PER_TASK = 64
+# Parameters are averaged in so many blocks, each from at most so many tasks at a time.
+_BLOCKS = 16
+_AVERAGED_AT_ONCE = 256
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -93,7 +103,9 @@ class Vocabulary:
         """Count all tokens, and bin the `size` commonest into classes of about equal mass."""
         with Workspace(texts.sparkSession, "token-counts") as work:
             counts, total = work.store(count_tokens(texts), counted="n")
-            top = counts.orderBy(F.desc("n"), "token").limit(size).toArrow()
+            # Stored first, so that the tasks' candidates for the top meet on an executor.
+            commonest, _ = work.store(counts.orderBy(F.desc("n"), "token").limit(size))
+            top = commonest.toArrow().sort_by([("n", "descending"), ("token", "ascending")])
             other_tokens = counts.count() - len(top)
         known = top["n"].to_numpy()
         by_mass = (np.cumsum(known) - known) * (classes - 1) // max(known.sum(), 1)
@@ -142,7 +154,7 @@ class MaskedModel:
 
 def _trained_further(model: MaskedModel, texts: DataFrame, rate: float, seed: int) -> MaskedModel:
     """The mean, weighted by tokens, of the parameters that each task reaches on its own rows."""
-    network, columns = model.network, "n_tokens long, weighted binary"
+    network, columns = model.network, "block int, n_tokens long, weighted binary"
 
     def descend(batches: Batches) -> Iterator[Columns]:
         descent, random, seen = Descent(model.parameters, rate), np.random.default_rng(seed), 0
@@ -155,23 +167,29 @@ def _trained_further(model: MaskedModel, texts: DataFrame, rate: float, seed: in
                 windows = masked.windows(chosen, network.reach)
                 descent.step(network.gradient(descent.parameters, windows, targets[chosen]))
             seen += len(targets)
-        yield {"n_tokens": [seen], "weighted": [(descent.parameters * np.float64(seen)).tobytes()]}
-
-    def add_up(batches: Batches) -> Iterator[Columns]:
-        seen, weighted = 0, np.zeros(size)
-        for batch in batches:
-            seen += int(batch["n_tokens"].to_numpy().sum())
-            weighted += buffers_of(batch["weighted"], np.float64)[1].reshape(-1, size).sum(axis=0)
-        yield {"n_tokens": [seen], "weighted": [weighted.tobytes()]}
-
-    size, tasks = len(model.parameters), texts.rdd.getNumPartitions()
-    sums = map_batches(texts, descend, columns)
-    while tasks > 1:
-        tasks = math.ceil(tasks / _AVERAGED_PER_TASK)
-        sums = map_batches(sums.repartition(tasks), add_up, columns)
-    for seen, weighted in sums.where("n_tokens > 0").collect():
-        return replace(model, parameters=(np.frombuffer(weighted) / seen).astype(np.float32))
-    return model
+        blocks = np.array_split(descent.parameters * np.float64(seen), _BLOCKS)
+        weighted = [block.tobytes() for block in blocks]
+        yield {"block": range(_BLOCKS), "n_tokens": [seen] * _BLOCKS, "weighted": weighted}
+
+    sums = map_batches(texts, descend, columns).withColumn("group", F.spark_partition_id())
+    groups = max(texts.rdd.getNumPartitions(), 2)
+    while groups > 1:
+        groups = math.ceil(groups / _AVERAGED_AT_ONCE)
+        regrouped = sums.withColumn("group", F.col("group") % groups)
+        sums = map_groups(regrouped, ["group", "block"], _add_up, f"group int, {columns}")
+    blocks = sorted(sums.where("n_tokens > 0").collect())
+    means = [np.frombuffer(block.weighted) / block.n_tokens for block in blocks]
+    return replace(model, parameters=np.concatenate(means, dtype=np.float32)) if means else model
+
+
+def _add_up(sums: pa.Table) -> Columns:
+    _, weighted = buffers_of(sums["weighted"].combine_chunks(), np.float64)
+    return {
+        "group": sums["group"][:1],
+        "block": sums["block"][:1],
+        "n_tokens": [sums["n_tokens"].to_numpy().sum()],
+        "weighted": [weighted.reshape(len(sums), -1).sum(axis=0).tobytes()],
+    }
 
 
 def train_masked_model(
