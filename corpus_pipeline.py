@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from feedloom.llm.corpus import read_table, training_labels
 from feedloom.llm.jaccard_join import Similarity, drop_near_duplicates
 from feedloom.llm.jobs import packed_pieces
-from feedloom.llm.secret_scan import redact_secrets
+from feedloom.llm.secret_scan import MASK, redact_secrets
 from feedloom.llm.toxicity import drop_toxic, train_toxicity
+from feedloom.operators.projection import update_where
 from feedloom.session import Workspace, write_scratch
 
 
@@ -31,7 +32,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     if "n_chars" not in docs.columns:
         return masked
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return masked.withColumn("n_chars", F.coalesce(length, "n_chars"))
+    return update_where(masked, F.col("text").contains(MASK), n_chars=length)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
