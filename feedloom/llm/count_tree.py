@@ -5,6 +5,9 @@ at most the smaller count of every group. For two boxes the same sum of minima,
 upper corners, bounds every pair inside them, so whole subtrees are ruled out at once (Zhang and
 others, "An Efficient Framework for Exact Set Similarity Search using Tree Structure
 Indexes", 2017).
+
+In a group, an element that one set lacks hides one that the other lacks. So the tree holds sums of
+neighbouring groups, and the pairs that it leaves are bounded once more by all groups.
 """
 
 from collections.abc import Iterator
@@ -14,20 +17,20 @@ import numpy as np
 
 from feedloom.llm.arrays import owners, run_offsets
 
-GROUP_BITS = 7
+GROUP_BITS = 10
 GROUPS = 1 << GROUP_BITS
 # The label of a box whose points differ in it, or of a point that may pair with any other.
 MIXED = -1
 
+_GROUPS_PER_AXIS = 8
 _FANOUT = 8
-_PARENT_PAIRS_AT_ONCE = 1024
+_PAIRS_AT_ONCE = 1024
 
 
 def count_vectors(offsets: np.ndarray, hashes: np.ndarray) -> list[bytes]:
     """Each set's count per group, in the narrowest integers that hold its counts."""
     groups = (hashes >> np.uint64(64 - GROUP_BITS)).astype(np.int64)
-    cells = owners(np.diff(offsets)) * GROUPS + groups
-    counts = np.bincount(cells, minlength=(len(offsets) - 1) * GROUPS).reshape(-1, GROUPS)
+    counts = (np.bincount(own, minlength=GROUPS) for own in np.split(groups, offsets[1:-1]))
     return [row.astype(np.min_scalar_type(row.max())).tobytes() for row in counts]
 
 
@@ -111,8 +114,10 @@ def candidate_pairs(sets: Boxes, percent: int) -> Iterator[tuple[np.ndarray, ...
 
     Yields the row numbers of the pairs whose bound reaches `percent`, and that bound.
     """
-    order = _packing_order(sets)
-    levels = [Boxes(*(values[order] for values in sets))]
+    axes = np.add.reduceat(sets.corner, range(0, sets.corner.shape[1], _GROUPS_PER_AXIS), axis=1)
+    coarse = sets._replace(corner=axes.astype(np.min_scalar_type(axes.max())))
+    order = _packing_order(coarse)
+    levels = [Boxes(*(values[order] for values in coarse))]
     while len(levels[-1].corner) > _FANOUT:
         levels.append(levels[-1].parents())
     first_child, second_child = np.divmod(np.arange(_FANOUT**2), _FANOUT)
@@ -121,13 +126,14 @@ def candidate_pairs(sets: Boxes, percent: int) -> Iterator[tuple[np.ndarray, ...
         a = (first[:, None] * _FANOUT + first_child).ravel()
         b = (second[:, None] * _FANOUT + second_child).ravel()
         exists = (a <= b) & (b < len(levels[depth].corner))
-        a, b, overlap = levels[depth].surviving(a[exists], b[exists], percent)
-        if not depth:
-            yield order[a], order[b], overlap
-            return
-        for start in range(0, len(a), _PARENT_PAIRS_AT_ONCE):
-            some = slice(start, start + _PARENT_PAIRS_AT_ONCE)
-            yield from descend(depth - 1, a[some], b[some])
+        a, b, _ = levels[depth].surviving(a[exists], b[exists], percent)
+        parts = [slice(at, at + _PAIRS_AT_ONCE) for at in range(0, len(a), _PAIRS_AT_ONCE)]
+        if depth:
+            for part in parts:
+                yield from descend(depth - 1, a[part], b[part])
+        elif parts:
+            refined = (sets.surviving(order[a[part]], order[b[part]], percent) for part in parts)
+            yield tuple(map(np.concatenate, zip(*refined)))
 
     root = np.zeros(1, np.int64)
     yield from descend(len(levels) - 1, root, root)

@@ -31,6 +31,7 @@ from feedloom.llm.batches import (
     whole_text,
 )
 from feedloom.llm.count_tree import MIXED, Boxes, candidate_pairs, count_vectors, points_of, reaches
+from feedloom.llm.memo import release_worker_memory
 from feedloom.llm.prefix_blocks import Counting, prefix_blocks
 from feedloom.llm.words import shingle_sets
 from feedloom.operators.dedupe import first_per_key
@@ -39,7 +40,7 @@ from feedloom.operators.joins import broadcast_if_few, join_null_safe
 from feedloom.session import Workspace, write_scratch
 
 # How many times more partners a document may propose than in the pass before.
-_PROPOSAL_GROWTH = 32
+_PROPOSAL_GROWTH = 8
 
 
 @dataclass(frozen=True)
@@ -67,6 +68,7 @@ def _profiles(texts: DataFrame, similarity: Similarity, counting: Counting) -> D
     """Per `doc_id` its `n_rows`, and a summary of the text whose hash `version` is least."""
 
     def summarise(batches: Batches) -> Iterator[Columns]:
+        release_worker_memory()
         for batch in sliced(batches):
             offsets, hashes = shingle_sets(batch["text"], similarity.shingle_words)
             yield {
@@ -74,11 +76,10 @@ def _profiles(texts: DataFrame, similarity: Similarity, counting: Counting) -> D
                 "version": batch["version"],
                 "n_shingles": np.diff(offsets),
                 "digest": list(map(xxh3_128_digest, np.split(hashes, offsets[1:-1]))),
-                "counts": count_vectors(offsets, hashes),
                 "sightings": counting.sightings(batch["doc_id"].to_numpy(), offsets, hashes),
             }
 
-    columns = "version long, n_shingles long, digest binary, counts binary, sightings array<long>"
+    columns = "version long, n_shingles long, digest binary, sightings array<long>"
     rows = map_batches(texts, summarise, f"doc_id long, {columns}")
     least = F.min(F.struct(*rows.columns[1:])).alias("least")
     per_id = rows.groupBy("doc_id").agg(F.count("*").alias("n_rows"), least)
@@ -93,6 +94,18 @@ def _copies(profiles: DataFrame) -> DataFrame:
     return members.where("doc_id != original").select("doc_id", "original")
 
 
+def _with_points(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """Each `doc_id` with its `text` as bytes, `n_shingles` and count vector `counts`."""
+
+    def measure(batches: Batches) -> Iterator[Columns]:
+        for batch in sliced(batches):
+            offsets, hashes = shingle_sets(batch["text"], shingle_words)
+            point = {"n_shingles": np.diff(offsets), "counts": count_vectors(offsets, hashes)}
+            yield {"doc_id": batch["doc_id"], "text": batch["text"]} | point
+
+    return map_batches(texts, measure, "doc_id long, text binary, n_shingles long, counts binary")
+
+
 def _tiles(members: DataFrame, slice_rows: int, across_slices: bool) -> DataFrame:
     """Cut the blocks that hold several components into slices, and pair those up as tiles.
 
@@ -189,19 +202,13 @@ def _verified(proposals: DataFrame, texts: DataFrame, similarity: Similarity) ->
 
 
 def _components(
-    work: Workspace,
-    blocks: DataFrame,
-    texts: DataFrame,
-    profiles: DataFrame,
-    similarity: Similarity,
-    sizes: TaskSizes,
+    work: Workspace, blocks: DataFrame, texts: DataFrame, similarity: Similarity, sizes: TaskSizes
 ) -> DataFrame:
     """The `component` of each `doc_id` that links to another one in its blocks."""
     involved = broadcast_if_few(*work.store(blocks.select("doc_id").distinct()))
-    encoded = texts.select("doc_id", F.col("text").cast("binary"), "version")
-    once = first_per_key(encoded.join(involved, "doc_id", "left_semi"), ["doc_id"], ["version"])
-    texts, _ = work.store(once.drop("version"))
-    points = profiles.select("doc_id", "n_shingles", "counts").join(involved, "doc_id", "left_semi")
+    once = first_per_key(texts.join(involved, "doc_id", "left_semi"), ["doc_id"], ["version"])
+    candidates, _ = work.store(_with_points(once, similarity.shingle_words))
+    texts, points = candidates.select("doc_id", "text"), candidates.drop("text")
 
     components, limit = blocks.selectExpr("doc_id", "doc_id AS component").limit(0), 1
     while True:
@@ -255,7 +262,7 @@ def jaccard_classes(
         rule = similarity.shingle_words, similarity.percent
         dealt = prefix_blocks(representatives, profiles, entries, *rule, sizes.counting)
         blocks, _ = work.store(dealt)
-        components = _components(work, blocks, representatives, profiles, similarity, sizes)
+        components = _components(work, blocks, representatives, similarity, sizes)
         classes = (
             profiles.join(copies, "doc_id", "left")
             .withColumn("original", F.coalesce("original", "doc_id"))
