@@ -21,8 +21,9 @@ from feedloom.sinks.table import Table, Version
 # A day of five-minute loads. More folders than this are slow to list, so they are made into one.
 MAX_APPENDS = 288
 # Reading shuffles only the appended rows and those that they touch. Beyond this share of the full
-# copy that is too much, and the table is rewritten.
+# copy that is too much, and the table is rewritten. Only few rows may wait until they outweigh it.
 MAX_CHANGE_SHARE = 0.25
+FEW_CHANGES = 100_000
 # Up to so many keys of a lookup are handed to the scan. More would touch most pages anyway.
 MAX_PUSHED_KEYS = 500
 # Spark turns a list into single comparisons, which can skip pages, only if it is this short.
@@ -88,7 +89,7 @@ class KeyedTable:
         return self.fold.combine(keep_matching(stored, keys))
 
     def is_large_change(self, rows: int) -> bool:
-        """Whether so many rows would make the table be rewritten all by themselves."""
+        """Whether so many rows cost about as much to load as the table does to read."""
         return rows > MAX_CHANGE_SHARE * sum(part.rows for part in self.current().parts)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> int:
@@ -128,7 +129,8 @@ class KeyedTable:
     def _compact_if_due(self) -> None:
         version = self.table.current()
         appended = version.parts[1:]
-        if _changed_share(version) > MAX_CHANGE_SHARE:
+        few = sum(part.rows for part in appended) <= FEW_CHANGES
+        if _changed_share(version) > (1 if few else MAX_CHANGE_SHARE):
             self.compact()
         elif len(appended) > MAX_APPENDS:
             changes = self.fold.combine(self.table.read_parts(version, appended))
