@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from feedloom.llm.arrays import buffers_of, offsets_of, owners, reduce_runs
 from feedloom.llm.batches import text_slices
 from feedloom.llm.memo import PieceCache, per_worker
+from feedloom.llm.split_words import SplitWords
 from feedloom.llm.string_kernel import KernelMachine, SubsequenceKernel, fit_machine
 from feedloom.llm.words import Words, shingle_sets
 
@@ -83,11 +84,15 @@ def word_margins(machine: KernelMachine, words: Sequence[str], table: np.ndarray
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A kernel machine, and the logistic curve that turns a text's margin into a probability."""
+    """A kernel machine, and the logistic curve that turns a text's margin into a probability.
+
+    The machine also scores what `split_insults` puts together from neighbouring words.
+    """
 
     machine: KernelMachine
     slope: float
     intercept: float
+    split_insults: SplitWords = SplitWords()
 
     @classmethod
     def uninformed(cls, prior: float) -> Self:
@@ -97,12 +102,17 @@ class ToxicityModel:
     def probabilities(self, texts: pa.Array) -> pa.Array:
         """The probability that each text, none of them null, is toxic."""
         words = _raw_words(_joined_letters(texts))
-        found = per_worker(self, self._new_cache).lookup(words.values.cast(pa.binary()))
-        _, margins = buffers_of(found, np.float32)
+        margins = self._margins(words.values)
         worst = reduce_runs(np.maximum, margins, words.offsets.to_numpy(), self.machine.bias)
+        for rows, rejoined in self.split_insults.rejoined(words):
+            np.maximum.at(worst, rows, self._margins(rejoined))
         worst = np.maximum(worst, self.machine.bias, dtype=float)
         return pa.array(_logistic(self.slope * _damped(worst) + self.intercept))
 
+    def _margins(self, words: pa.Array) -> np.ndarray:
+        found = per_worker(self, self._new_cache).lookup(words.cast(pa.binary()))
+        return buffers_of(found, np.float32)[1]
+
     def _new_cache(self) -> PieceCache:
         table = self.machine.weight_table()
 
@@ -208,7 +218,8 @@ def fit_model(toxic: pa.Array, clean: pa.Array, prior: float, training: Training
     """Fit to sampled texts of both kinds, of which a share of `prior` was toxic before sampling.
 
     Each pass labels the sentences of the toxic texts anew and adds the clean words that the last
-    machine got most wrong. The surest toxic words are also shown with a letter inserted.
+    machine got most wrong. The surest toxic words are also shown with a letter inserted, and the
+    model looks for them across spaces.
     """
     numbers: dict[str, int] = {}
     bad, good = _Sentences.of(_without_copies(toxic), numbers), _Sentences.of(clean, numbers)
@@ -235,11 +246,8 @@ def fit_model(toxic: pa.Array, clean: pa.Array, prior: float, training: Training
         negatives = np.union1d(negatives, hardest)
         trust = np.minimum(evidence[positives] / significant, 1) ** 2
         certain = positives[(evidence[positives] > significant) & (in_clean[positives] == 0)]
-        disguises = [
-            disguise
-            for word in words[certain[: training.disguised_words]]
-            for disguise in _with_a_letter_inserted(word, random)
-        ]
+        insults = words[certain[: training.disguised_words]]
+        disguises = [form for word in insults for form in _with_a_letter_inserted(word, random)]
         examples = [*words[positives], *disguises]
         costs = np.concatenate([trust, np.ones(len(disguises) + len(negatives))])
         machine = fit_machine(
@@ -252,4 +260,5 @@ def fit_model(toxic: pa.Array, clean: pa.Array, prior: float, training: Training
         scores, bar = word_margins(machine, words, machine.weight_table()), 0.0
         difficulty = scores
     margins = bad.worst(scores, machine.bias), good.worst(scores, machine.bias)
-    return ToxicityModel(machine, *_calibrate(*margins, prior))
+    split_insults = SplitWords.of(insults, words[in_clean > 0])
+    return ToxicityModel(machine, *_calibrate(*margins, prior), split_insults)

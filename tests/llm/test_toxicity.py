@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedloom.llm.jobs import toxicity_scores
+from feedloom.llm.split_words import SplitWords
 from feedloom.llm.string_kernel import SubsequenceKernel, fit_machine
 from feedloom.llm.toxicity import THRESHOLD, drop_toxic, score_toxicity, train_toxicity
 from feedloom.llm.toxicity_model import Training
@@ -64,6 +65,21 @@ def test_disguised_insults_are_caught(model, insult):
     assert score >= THRESHOLD
 
 
+@pytest.mark.parametrize("insult", ["id iot", "St up id!", "im be ci le", "mo, ro . n", "m o ron"])
+def test_insults_cut_by_spaces_score_like_whole_ones(model, insult):
+    whole = "".join(filter(str.isalpha, insult))
+    texts = pa.array([f"the teacher said {said} today" for said in (insult, whole)])
+    cut_score, whole_score = model.probabilities(texts).to_pylist()
+    assert cut_score == whole_score >= THRESHOLD
+
+
+def test_words_are_not_rejoined_across_texts_or_from_ordinary_words_alone():
+    finder = SplitWords.of(["blockhead", "idiot"], ["block", "head", "id", "garden"])
+    texts = [["block", "head"], [], ["id"], ["iot"], ["a", "id", "iot"], ["blo", "ck", "head", "i"]]
+    found = [(rows.tolist(), words.to_pylist()) for rows, words in finder.rejoined(pa.array(texts))]
+    assert found == [([4], ["idiot"]), ([5], ["blockhead"])]
+
+
 def test_new_sentences_are_told_apart(model):
     texts, toxic = zip(*labelled_sentences(300, random.Random(1)))
     assert (model.probabilities(pa.array(texts)).to_numpy() >= THRESHOLD).tolist() == list(toxic)
