@@ -237,11 +237,12 @@ def jaccard_classes(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """One row per id: `doc_id`, `n_shingles`, `component_id` and the id's `n_rows`.
+    """One row per id: `doc_id`, `n_shingles`, `component_id`, `representative` and `n_rows`.
 
-    `component_id` is the least id that links reach. Words are what ASCII white space separates,
-    with A to Z in lower case. A text with too few words is one shingle, and a similarity of
-    exactly `percent` links. Whole texts are compared, however long.
+    `component_id` is the least id that links reach, and `representative` the least with the very
+    same shingles. Words are what ASCII white space separates, with A to Z in lower case. A text
+    with too few words is one shingle, and a similarity of exactly `percent` links. Whole texts are
+    compared, however long.
 
     A null or blank text has no shingles and links with nothing. Rows with a null id are left out.
     Of rows that share an id, the text with the least hash counts. An empty table gives no row, and
@@ -268,8 +269,10 @@ def jaccard_classes(
             .withColumn("original", F.coalesce("original", "doc_id"))
             .join(components.toDF("original", "component"), "original", "left")
             .withColumn("component_id", F.coalesce("component", "original"))
+            .withColumnRenamed("original", "representative")
+            .select("doc_id", "n_shingles", "component_id", "representative", "n_rows")
         )
-        return write_scratch(classes.select("doc_id", "n_shingles", "component_id", "n_rows"))[0]
+        return write_scratch(classes)[0]
 
 
 def drop_near_duplicates(

@@ -103,7 +103,8 @@ def archived_pages(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def shingle_classes(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every document with its class at a Jaccard similarity of 85 % of four-word shingles."""
     docs = read_table(spark, corpus_dir, "documents")
-    return jaccard_classes(docs, Similarity(shingle_words=4, percent=85)).drop("n_rows")
+    classes = jaccard_classes(docs, Similarity(shingle_words=4, percent=85))
+    return classes.select("doc_id", "n_shingles", "component_id")
 
 
 def byte_bpe_digests(

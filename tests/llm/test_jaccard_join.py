@@ -2,14 +2,15 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pytest
 
 from feedloom.llm import jobs_sql
 from feedloom.llm.count_tree import MIXED, Boxes, candidate_pairs
-from feedloom.llm.jaccard_join import Similarity, TaskSizes, drop_near_duplicates, jaccard_classes
+from feedloom.llm.jaccard_join import Similarity, TaskSizes, drop_near_duplicates
+from feedloom.llm.jaccard_links import jaccard_link_counts
 from feedloom.llm.jobs import shingle_classes
 from feedloom.llm.prefix_blocks import Counting
 from tests.comparing import assert_matches_sql
@@ -27,7 +28,8 @@ def plain_classes(rows: list[tuple], similarity: Similarity) -> list[tuple]:
         for a, b in combinations(sets, 2)
         if sets[a] and 100 * len(sets[a] & sets[b]) >= similarity.percent * len(sets[a] | sets[b])
     ]
-    return sorted((n, len(sets[n]), least) for n, least in least_linked(sets, links).items())
+    n_links, least = Counter(chain(*links)), least_linked(sets, links)
+    return sorted((n, len(sets[n]), least[n], n_links[n]) for n in sets)
 
 
 def edited_corpus(chance: random.Random) -> list[tuple]:
@@ -72,9 +74,10 @@ def test_the_tree_finds_exactly_the_pairs_whose_bound_allows_a_link():
     [(Similarity(4, 85), TaskSizes(4, 24, Counting(3000))), (Similarity(1, 93), TaskSizes())],
     ids=["small tasks", "single words"],
 )
-def test_classes_equal_comparing_every_pair(docs_of, similarity, sizes):
+def test_classes_and_link_counts_equal_comparing_every_pair(docs_of, similarity, sizes):
     rows = edited_corpus(random.Random(similarity.percent))
-    classes = jaccard_classes(docs_of(rows), similarity, sizes).drop("n_rows")
+    joined = jaccard_link_counts(docs_of(rows), similarity, sizes)
+    classes = joined.select("doc_id", "n_shingles", "component_id", "n_links")
     assert sorted(classes.collect()) == plain_classes(rows, similarity)
 
 
@@ -88,8 +91,18 @@ def test_one_row_of_each_class_stays(docs_of):
     assert ids == Counter([*range(-3, 3), *range(4, 9), 30, 32, None, None])
 
 
+def test_each_copy_is_a_link_but_a_repeated_id_is_not(docs_of):
+    chain_of_three = [(1, "a b c d"), (2, "a b c d e"), (3, "b c d e")]
+    odd = [(4, "D C B A"), (4, "D C B A"), (None, "a b c d"), (5, None), (6, None), (7, " ")]
+    joined = jaccard_link_counts(docs_of(chain_of_three + odd), Similarity(1, 80))
+    found = joined.select("doc_id", "representative", "component_id", "n_links").collect()
+    linked = [(1, 1, 1, 2), (2, 2, 1, 3), (3, 3, 1, 1), (4, 1, 1, 2)]
+    assert sorted(found) == [*linked, (5, 5, 5, 0), (6, 6, 6, 0), (7, 7, 7, 0)]
+
+
 def test_an_empty_table_has_no_classes(docs_of):
     assert drop_near_duplicates(docs_of([])).collect() == []
+    assert jaccard_link_counts(docs_of([])).collect() == []
 
 
 def test_the_corpus_classes_equal_their_sql(spark, sample_dir):
