@@ -17,12 +17,14 @@ from feedloom.functions.columns import ColumnOrName, as_column, quoted
 from feedloom.functions.numbers import or_zero
 from feedloom.operators.joins import join_null_safe
 from feedloom.operators.projection import stack
-from feedloom.session import materialize, shuffle_partitions
+from feedloom.session import materialize, shuffle_partitions, write_scratch
 
 _SLICE = "_slice"
 _PLACE = "_place"
 # `monotonically_increasing_id` keeps the partition above this many bits of row counter.
 _COUNTER_BITS = 33
+# One task sorts so many rows in less time than it takes to spread them.
+TASK_ROWS = 100_000
 
 
 def _nearest(function: str, name: str, window: WindowSpec) -> Column:
@@ -130,6 +132,38 @@ class OrderedGroups:
         return summaries.select(*self.keys, _SLICE, carried.alias("_carried"))
 
 
+def with_neighbours(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    *,
+    previous: Mapping[str, ColumnOrName],
+    following: Mapping[str, ColumnOrName],
+    task_rows: int = TASK_ROWS,
+) -> DataFrame:
+    """`OrderedGroups.scan` for `previous` and `following`, with one shuffle for most rows.
+
+    A group takes a plain window if it fits one task's share of the table, or `task_rows`. Only the
+    others are sliced. They are fewer than the tasks, so their keys can be broadcast.
+    """
+    values = {name: as_column(value) for name, value in {**previous, **following}.items()}
+    shifts = dict.fromkeys(previous, "lag") | dict.fromkeys(following, "lead")
+    group = Window.partitionBy(*keys).orderBy(*order)
+    nearest = {name: _nearest(shift, name, group) for name, shift in shifts.items()}
+
+    rows, total = write_scratch(rows)
+    fitting = max(total // shuffle_partitions(rows.sparkSession), task_rows)
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    large, any_large = write_scratch(sizes.where(F.col("_size") > fitting).drop("_size"))
+    if not any_large:
+        return rows.withColumns(values).withColumns(nearest)
+    in_small, in_large = (
+        join_null_safe(rows, F.broadcast(large), keys, how) for how in ("left_anti", "left_semi")
+    )
+    sliced = OrderedGroups.of(in_large, keys, order).scan(previous=previous, following=following)
+    return in_small.withColumns(values).withColumns(nearest).unionByName(sliced.rows)
+
+
 def join_as_of(
     rows: DataFrame,
     versions: DataFrame,

@@ -9,7 +9,7 @@ from feedloom.functions.text import slug
 from feedloom.functions.times import days_between, parse_local, seconds_between
 from feedloom.operators.dedupe import DELIVERY_ORDER, latest_per_key
 from feedloom.operators.joins import with_group_measures, with_listed_flag, with_match_flag
-from feedloom.operators.ordered import OrderedGroups
+from feedloom.operators.ordered import with_neighbours
 from feedloom.operators.paging import keyset_batches
 from feedloom.operators.projection import with_columns_once
 from feedloom.plans import chat
@@ -81,13 +81,16 @@ def chat_response_times(spark: SparkSession, feed_dir: str) -> DataFrame:
     turns = messages.where("sent_at IS NOT NULL AND by_agent IS NOT NULL").select(
         "conversation_id", "message_id", "page_id", "sent_at", "by_agent"
     )
-    neighboured = OrderedGroups.of(turns, ["conversation_id"], ["sent_at", "message_id"]).scan(
+    neighboured = with_neighbours(
+        turns,
+        ["conversation_id"],
+        ["sent_at", "message_id"],
         previous={"after_agent": "by_agent"},
         following={"answered_at": F.when(F.col("by_agent"), F.col("sent_at"))},
     )
     seconds = seconds_between("sent_at", "answered_at")
     return (
-        neighboured.rows.where("NOT by_agent AND after_agent IS NOT false")
+        neighboured.where("NOT by_agent AND after_agent IS NOT false")
         .groupBy("page_id", F.to_date("sent_at").alias("wait_date"))
         .agg(
             F.count("*").alias("waits"),

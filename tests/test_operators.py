@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedloom.operators import joins, paging, projection
 from feedloom.operators.dedupe import first_per_key, latest_per_key
 from feedloom.operators.graph import connected_components, follow_parents
-from feedloom.operators.ordered import OrderedGroups, join_as_of
+from feedloom.operators.ordered import OrderedGroups, join_as_of, with_neighbours
 from feedloom.operators.periods import MAX_SPANS, Spans, bursts, join_sessions, validity_periods
 from feedloom.operators.profile import profile
 from tests.comparing import plan_of, tuples
@@ -133,6 +133,31 @@ def test_scans_cross_slices_like_a_plain_window(spark, like_a_cluster):
     assert max(Counter(task for _, task in tuples(tasks)).values()) < len(data) / 8
 
 
+@pytest.mark.parametrize("task_rows", [1, 1000], ids=["hot groups sliced", "all groups fit"])
+def test_neighbours_do_not_depend_on_which_groups_are_sliced(spark, like_a_cluster, task_rows):
+    dice = random.Random(4)
+    data = [(at, skewed_key(dice), at if dice.random() < 0.05 else None) for at in range(900)]
+    rows = spark.createDataFrame(dice.sample(data, len(data)), "at int, key string, mark int")
+    found = with_neighbours(
+        rows,
+        ["key"],
+        ["at"],
+        previous={"back": "mark"},
+        following={"next": "mark"},
+        task_rows=task_rows,
+    )
+
+    def by_hand(at, key):
+        marks = [mark for _, other, mark in data if other == key and mark is not None]
+        before, after = [m for m in marks if m < at], [m for m in marks if m > at]
+        return at, key, max(before, default=None), min(after, default=None)
+
+    placed = sorted(found.select("at", "key", "back", "next", F.spark_partition_id()).collect())
+    assert [row[:4] for row in placed] == [by_hand(at, key) for at, key, _ in data]
+    hot_tasks = Counter(row[4] for row in placed if row.key == "hot")
+    assert max(hot_tasks.values()) <= max(task_rows, len(data) / 8)
+
+
 def test_as_of_join_against_brute_force(spark, like_a_cluster):
     dice = random.Random(3)
 
