@@ -15,7 +15,7 @@ from feedloom.operators.dedupe import DELIVERY_ORDER, each_delivery_once, latest
 from feedloom.operators.folds import VERSION, Newest, Recomputed
 from feedloom.operators.projection import stack_tagged
 from feedloom.plans.sync import Entity, Run, SyncReport, load_fresh, store_rejected, sync_together
-from feedloom.session import materialize
+from feedloom.session import materialize, run_together
 from feedloom.sinks.warehouse import Warehouse
 from feedloom.sources.api_pages import (
     LISTING_RECORDS,
@@ -77,9 +77,12 @@ class Listing(Entity):
         return self._derive(self.entries.combine(self._patches(parsed)), version=0)
 
     def prepare(self, run: Run, parsed: DataFrame) -> DataFrame:
-        self.set_aside(run, parsed)
         stored = run.warehouse.keyed(f"state/{self.name}_documents", self.entries)
-        touched = stored.upsert_and_reread(self._patches(parsed), self.keys)
+        touched, _ = run_together(
+            run.feeds.spark,
+            lambda: stored.upsert_and_reread(self._patches(parsed), self.keys),
+            lambda: self.set_aside(run, parsed),
+        )
         return self._derive(touched, stored.current().number)
 
     def winning(self, entries: DataFrame) -> DataFrame:
