@@ -7,7 +7,8 @@ counts give its share of that class.
 
 Spark counts every token and trains on every token once. Each task descends on its own rows from
 the same parameters, and the results are averaged up a tree (McDonald and others, 2010). Only the
-vocabulary and the parameters, both of a fixed size, are ever in one place.
+commonest tokens and the parameters, both of a fixed size, are ever in one place. The counts of all
+other tokens, the tail, stay in a table that grows with the corpus and is joined when scoring.
 """
 
 import math
@@ -22,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.llm.arrays import buffers_of, owners, reduce_runs, scramble
+from feedloom.llm.arrays import buffers_of, list_array, owners, reduce_runs, run_offsets, scramble
 from feedloom.llm.batches import (
     SLICE_BYTES,
     Batches,
@@ -34,7 +35,7 @@ from feedloom.llm.batches import (
 )
 from feedloom.llm.window_network import Descent, WindowNetwork
 from feedloom.llm.words import Words, hashes_of
-from feedloom.session import Workspace
+from feedloom.session import Workspace, write_scratch
 
 _PUNCTUATION = ".,;:!?\"'()[]{}"
 # Input 0 stands beyond a text's ends. Rare words share the next inputs by how they end.
@@ -81,6 +82,8 @@ class _Masked(NamedTuple):
     inputs: np.ndarray
     places: np.ndarray
     ranks: np.ndarray
+    # The hash of each token whose rank is -1, in order.
+    tail: np.ndarray
 
     def windows(self, chosen: np.ndarray | slice, reach: int) -> np.ndarray:
         """The inputs on both sides of the chosen tokens, without the tokens themselves."""
@@ -88,10 +91,18 @@ class _Masked(NamedTuple):
         sides = [distance for distance in range(-reach, reach + 1) if distance]
         return np.stack([self.inputs.take(places + side) for side in sides], 1, dtype=np.intp)
 
+    def tail_by_text(self) -> pa.Array:
+        """For each text, a list of each `token` of the tail with how many `times` it has it."""
+        texts = owners(np.diff(self.offsets))[self.ranks < 0]
+        tokens = self.tail[np.lexsort((self.tail, texts))]
+        runs = run_offsets(texts, tokens)
+        counted = pa.StructArray.from_arrays([tokens[runs[:-1]], np.diff(runs)], ["token", "times"])
+        return list_array(np.searchsorted(texts[runs[:-1]], np.arange(len(self.offsets))), counted)
+
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The commonest tokens by rank. The arrays' last entry is for each of the other tokens."""
+    """The commonest tokens by rank. The arrays' last entry is for one count of the tail."""
 
     tokens: pd.Index
     classes: np.ndarray
@@ -99,14 +110,8 @@ class Vocabulary:
     log_priors: np.ndarray
 
     @classmethod
-    def of(cls, texts: DataFrame, size: int, classes: int) -> Self:
-        """Count all tokens, and bin the `size` commonest into classes of about equal mass."""
-        with Workspace(texts.sparkSession, "token-counts") as work:
-            counts, total = work.store(count_tokens(texts), counted="n")
-            # Stored first, so that the tasks' candidates for the top meet on an executor.
-            commonest, _ = work.store(counts.orderBy(F.desc("n"), "token").limit(size))
-            top = commonest.toArrow().sort_by([("n", "descending"), ("token", "ascending")])
-            other_tokens = counts.count() - len(top)
+    def of(cls, top: pa.Table, total: int, classes: int) -> Self:
+        """Bin the `top` counts into classes of about equal mass, and the tail into one more."""
         known = top["n"].to_numpy()
         by_mass = (np.cumsum(known) - known) * (classes - 1) // max(known.sum(), 1)
         class_of = np.append(by_mass, classes - 1)
@@ -114,14 +119,15 @@ class Vocabulary:
         masses = np.append(known, total - known.sum() + 1)
         class_masses = np.bincount(class_of, masses, classes)
         log_shares = np.log(masses / class_masses[class_of])
-        log_shares[-1] -= math.log(other_tokens + 1)
+        log_shares[-1] -= math.log(masses[-1])
         log_priors = np.log((class_masses + 1e-3) / (total + 1))
         return cls(pd.Index(top["token"].to_numpy()), class_of, log_shares, log_priors)
 
     def mask(self, texts: pa.Array, network: WindowNetwork) -> _Masked:
         """Lay out texts for the network, with padding between them."""
         tokens = _tokens(texts)
-        ranks = self.tokens.get_indexer(hashes_of(tokens.distinct).view(np.int64))
+        hashes = hashes_of(tokens.distinct).view(np.int64)
+        ranks = self.tokens.get_indexer(hashes)
         own_inputs = ranks + 1 + _ENDING_INPUTS
         has_own = (ranks >= 0) & (own_inputs < network.inputs)
         input_of = np.where(has_own, own_inputs, _ending_inputs(tokens.distinct))
@@ -129,19 +135,31 @@ class Vocabulary:
         places += np.arange(len(places))
         inputs = np.zeros(len(places) + (len(texts) + 1) * network.reach, np.int32)
         inputs[places] = input_of.take(tokens.codes)
-        return _Masked(tokens.offsets, inputs, places, ranks.take(tokens.codes))
+        ranks = ranks.take(tokens.codes)
+        return _Masked(tokens.offsets, inputs, places, ranks, hashes.take(tokens.codes[ranks < 0]))
+
+
+def _vocabulary_and_tail(texts: DataFrame, size: int, classes: int) -> tuple[Vocabulary, DataFrame]:
+    """Count all tokens, and part them into the `size` commonest and a table of all the others."""
+    with Workspace(texts.sparkSession, "token-counts") as work:
+        counts, total = work.store(count_tokens(texts), counted="n")
+        # Stored first, so that the tasks' candidates for the top meet on an executor.
+        commonest, _ = work.store(counts.orderBy(F.desc("n"), "token").limit(size))
+        top = commonest.toArrow().sort_by([("n", "descending"), ("token", "ascending")])
+        tail_counts, _ = write_scratch(counts.join(F.broadcast(commonest), "token", "anti"))
+    return Vocabulary.of(top, total, classes), tail_counts
 
 
 @dataclass(frozen=True)
-class MaskedModel:
+class Predictor:
     """A trained network with its vocabulary: a few megabytes that travel with the tasks."""
 
     network: WindowNetwork
     vocabulary: Vocabulary
     parameters: np.ndarray
 
-    def token_scores(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The offsets of the texts' tokens, and each token's log-probability given its window."""
+    def partial_scores(self, texts: pa.Array) -> tuple[_Masked, np.ndarray]:
+        """The tokens and their log-probabilities, which in the tail lack the log of the count."""
         masked = self.vocabulary.mask(texts, self.network)
         targets = self.vocabulary.classes[masked.ranks]
         scores = self.vocabulary.log_shares[masked.ranks]
@@ -149,10 +167,36 @@ class MaskedModel:
             part = slice(start, start + _BATCH_TOKENS)
             windows = masked.windows(part, self.network.reach)
             scores[part] += self.network.log_probabilities(self.parameters, windows, targets[part])
+        return masked, scores
+
+
+@dataclass(frozen=True)
+class MaskedModel:
+    """A predictor, and a stored table with the count `n` of each `token` beyond its vocabulary."""
+
+    predictor: Predictor
+    tail_counts: DataFrame
+
+    def with_log_counts(self, tokens: DataFrame) -> DataFrame:
+        """The rows whose `token` of the tail has a `log_count` other than 0, with that column."""
+        recurring = self.tail_counts.where("n > 1").select("token", F.log("n").alias("log_count"))
+        return tokens.join(recurring, "token")
+
+    def token_scores(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The offsets of the texts' tokens, and each token's log-probability given its window.
+
+        This runs a Spark job for the tail, so it is for texts at hand and not for use in a task.
+        """
+        masked, scores = self.predictor.partial_scores(texts)
+        if len(masked.tail):
+            wanted = pa.table({"token": np.unique(masked.tail)})
+            found = self.with_log_counts(self.tail_counts.sparkSession.createDataFrame(wanted))
+            log_counts = found.toArrow().to_pandas().set_index("token").log_count
+            scores[masked.ranks < 0] += log_counts.reindex(masked.tail, fill_value=0).to_numpy()
         return masked.offsets, scores
 
 
-def _trained_further(model: MaskedModel, texts: DataFrame, rate: float, seed: int) -> MaskedModel:
+def _trained_further(model: Predictor, texts: DataFrame, rate: float, seed: int) -> Predictor:
     """The mean, weighted by tokens, of the parameters that each task reaches on its own rows."""
     network, columns = model.network, "block int, n_tokens long, weighted binary"
 
@@ -208,18 +252,21 @@ def train_masked_model(
     The documents are dealt into parts in the proportions of `shares`, and the tasks average after
     each part. Short parts come first, while the tasks would still drift apart. Null and empty
     texts add nothing, repeated rows count each time, and an empty table gives an untrained model.
+
+    Every token keeps its own count. Those of the `vocabulary_size` commonest travel with the tasks,
+    and the others stay in the shared folder. A token that the corpus lacks counts as seen once.
     """
     if network.inputs <= _ENDING_INPUTS or network.classes < 2:
         raise ValueError(f"the network needs over {_ENDING_INPUTS} inputs and at least 2 classes")
     texts = texts_of(docs, id_column, text_column)
-    vocabulary = Vocabulary.of(texts, vocabulary_size, network.classes)
-    model = MaskedModel(network, vocabulary, network.initial(vocabulary.log_priors, seed))
+    vocabulary, tail_counts = _vocabulary_and_tail(texts, vocabulary_size, network.classes)
+    model = Predictor(network, vocabulary, network.initial(vocabulary.log_priors, seed))
     lot, dealt = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(sum(shares))), 0
     for share in shares:
         part = texts.where(lot.between(dealt, dealt + share - 1)).select("text")
         model = _trained_further(model, part, rate, seed)
         dealt += share
-    return model
+    return MaskedModel(model, tail_counts)
 
 
 def score_pseudo_likelihood(
@@ -232,16 +279,29 @@ def score_pseudo_likelihood(
     no tokens, a sum of 0 and a null perplexity. Null and repeated ids pass through, an empty table
     gives no row, and other columns are ignored.
     """
+    predictor = model.predictor
 
     def score(batches: Batches) -> Iterator[Columns]:
         for batch in sliced(batches):
-            offsets, scores = model.token_scores(batch["text"])
+            masked, scores = predictor.partial_scores(batch["text"])
             yield {
                 "doc_id": batch["doc_id"],
-                "n_tokens": np.diff(offsets),
-                "log_likelihood": reduce_runs(np.add, scores, offsets, 0.0),
+                "n_tokens": np.diff(masked.offsets),
+                "partial": reduce_runs(np.add, scores, masked.offsets, 0.0),
+                "tail": masked.tail_by_text(),
             }
 
-    columns = "doc_id long, n_tokens long, log_likelihood double"
-    scored = map_batches(texts_of(docs, id_column, text_column), score, columns)
+    columns = (
+        "doc_id long, n_tokens long, partial double, tail array<struct<token long, times long>>"
+    )
+    partials = map_batches(texts_of(docs, id_column, text_column), score, columns)
+    with Workspace(docs.sparkSession, "pseudo-likelihood") as work:
+        # Ids may be null or repeated, so rows get numbers, which storing them makes final.
+        rows, _ = work.store(partials.withColumn("row", F.monotonically_increasing_id()))
+        tail = model.with_log_counts(rows.select("row", F.inline("tail")))
+        rests = tail.groupBy("row").agg(F.expr("sum(times * log_count) AS rest"))
+        whole = rows.join(rests, "row", "left").selectExpr(
+            "row", "doc_id", "n_tokens", "partial + coalesce(rest, 0) AS log_likelihood"
+        )
+        scored = write_scratch(whole)[0].orderBy("row").drop("row")
     return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))

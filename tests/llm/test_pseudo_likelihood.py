@@ -83,6 +83,22 @@ def test_any_table_gives_a_model(docs_of, rows):
     assert np.isfinite(scores_of(model, "word1 never seen")).all()
 
 
+def test_tokens_beyond_the_vocabulary_are_scored_by_their_own_counts(docs_of, like_a_cluster):
+    counts = {"the": 6000, "a": 5000, "garden": 20, "gate": 5, "xqzt": 1}
+    corpus = " ".join(Counter(counts).elements())
+    model = train_masked_model(docs_of([(1, corpus)]), vocabulary_size=2, shares=[1])
+    words = score_pseudo_likelihood(docs_of(enumerate([*counts, "unseen"])), model).collect()
+    chances = np.exp([row.log_likelihood for row in words])
+    assert chances[2:] / chances[-1] == pytest.approx([20, 5, 1, 1], rel=1e-4)
+    assert chances.sum() == pytest.approx(1, abs=1e-4)
+
+    texts = [(7, "gate the garden gate xqzt"), (7, "gate"), (None, "garden new"), (None, "")]
+    rows = score_pseudo_likelihood(docs_of(texts), model).collect()
+    for row, (doc_id, text) in zip(rows, texts, strict=True):
+        assert row.doc_id == doc_id
+        assert row.log_likelihood == pytest.approx(scores_of(model, text).sum(), rel=1e-5)
+
+
 def test_the_corpus_is_predicted_better_than_by_chance(spark, sample_dir, sample_texts):
     scores = pseudo_likelihoods(spark, sample_dir).toArrow().to_pandas()
     words = Counter(word for text in sample_texts.values() for word in text.encode().split())
