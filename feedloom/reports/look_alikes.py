@@ -1,9 +1,9 @@
 """Records that may be one person, although no phone or email links them.
 
-Records are sorted in several ways that bring likely spellings of a person together, and each is
-compared with its next few neighbours (Hernández and Stolfo, "The Merge/Purge Problem for Large
-Databases", 1995). So the work stays linear however common a name is. A pair's score depends on
-its two records alone, and so does not change as the data grows.
+Two records look alike if their names are alike, their birthdays do not contradict each other, and
+they share a birth year or a place. Equi-joins find all such pairs: first the alike ones among the
+distinct names, then the records that bear them and share a block. A pair's score depends on its
+two records alone, and so does not change as the data grows.
 """
 
 from collections.abc import Callable
@@ -14,16 +14,18 @@ from pyspark.sql import functions as F
 from feedloom.functions.text import empty_to_null, plain_words
 from feedloom.functions.times import parse_day_first_date, parse_local
 from feedloom.operators.dedupe import first_per_key
-from feedloom.operators.ordered import OrderedGroups
 from feedloom.operators.projection import with_columns_once
 from feedloom.reports.identity import linked_records, sightings_of_people, source_and_id
-from feedloom.session import materialize
+from feedloom.session import shuffle_partitions, write_scratch
 from feedloom.sources.feeds import WALKIN_FORMS, Feeds
 
-NEIGHBOURS = 4
 WALKIN = "walkin"
 
-# The log-odds that two neighbours are one person start here, and each comparison adds its weight.
+# Names that are two edits apart also share a variant of their beginnings, so keying by so many
+# letters loses no pair. Whole names are compared afterwards.
+_KEY_LETTERS = 24
+
+# The log-odds that two records are one person start here, and each comparison adds its weight.
 _PRIOR = -4.5
 _NAME_WEIGHTS = {"same": 3.0, "typo": 2.0, "middle_left_out": 1.5, "two_typos": -1.0}
 _BIRTHDAY_WEIGHTS = {"same": 4.5, "day_and_month_swapped": 3.5, "same_year": 1.5, "unknown": 0.0}
@@ -48,33 +50,75 @@ def _profiles(sightings: DataFrame) -> DataFrame:
     return profiles.where("words IS NOT NULL").withColumn("year", year)
 
 
-def _sort_keys() -> Column:
-    """The orders to try, each as a `block` that neighbours must share and a `key` within it."""
-    name = F.array_join(F.sort_array("words"), " ")
-    day_and_month = F.sort_array(F.array(F.day("birthday"), F.month("birthday")))
-    birthday = F.when(F.isnotnull("birthday"), F.array_append(day_and_month, F.col("year")))
-    orders = [
-        (birthday, name),
-        (birthday, F.reverse(name)),
-        (F.col("year"), name),
-        (F.col("place"), name),
-        (F.col("place"), F.reverse(name)),
-    ]
-    blocks = (F.concat(F.lit(f"{n}:"), block.cast("string")) for n, (block, _) in enumerate(orders))
-    pairs = (F.struct(block, key) for block, (_, key) in zip(blocks, orders))
-    return F.array(*(pair.cast("struct<block string, key string>") for pair in pairs))
-
-
-def _neighbours(people: DataFrame, count: int) -> DataFrame:
-    """The pairs of people, `a` and `b`, at most `count` places apart in some order."""
-    keyed = people.select(F.struct("*").alias("person"), F.inline(_sort_keys())).dropna()
-    in_order = OrderedGroups.of(keyed, ["block"], ["key", "person.record"])
-    placed = materialize(in_order.scan(number="place").rows.drop("key"))
-    later = F.explode(F.sequence(F.col("place") + 1, F.col("place") + count)).alias("place")
-    pairs = placed.select("block", later, F.col("person").alias("other")).join(
-        placed, ["block", "place"]
-    )
-    return pairs.selectExpr("greatest(person, other) AS a", "least(person, other) AS b")
+def _people(sightings: DataFrame) -> DataFrame:
+    """Each `record` that has a name, with its `component` and its `profile`."""
+    people = _profiles(sightings).join(linked_records(sightings), "record")
+    profile = F.struct("words", "birthday", "year", "place").alias("profile")
+    return write_scratch(people.select("record", "component", profile))[0]
+
+
+def _typo_keys(words: Column) -> Column:
+    """Hashes of which any two names at most two edits apart share one."""
+
+    def with_a_letter_less(text: Column) -> Column:
+        places = F.sequence(F.lit(1), F.length(text) + 1)
+        return F.transform(places, lambda place: F.overlay(text, F.lit(""), place, 1))
+
+    start = F.left(F.array_join(words, " "), F.lit(_KEY_LETTERS))
+    variants = F.flatten(F.transform(with_a_letter_less(start), with_a_letter_less))
+    return F.array_distinct(F.transform(variants, lambda variant: F.xxhash64(variant)))
+
+
+def _alike_names(people: DataFrame) -> DataFrame:
+    """All alike names, `words` and `other_words`, both ways round, and how the `name` agrees."""
+    names, words = people.select("profile.words").distinct(), F.col("words")
+    names = names.repartition(shuffle_partitions(people.sparkSession), "words")
+
+    def sharing(keys: Column, other_keys: Column) -> DataFrame:
+        own = names.select("words", F.explode(keys).alias("key"))
+        others = names.select("words", F.explode(other_keys)).toDF("other_words", "key")
+        # There are far more keys than names, which Spark's size estimate does not know.
+        return own.join(others.hint("merge"), "key").drop("key")
+
+    typo_keys = F.array_union(_typo_keys(words), _typo_keys(F.sort_array(words)))
+    # A name that contains another one has that one's first and last word.
+    ends = F.array(F.xxhash64(F.element_at(words, 1), F.element_at(words, -1)))
+    any_two = F.transform(words, lambda a: F.transform(words, lambda b: F.xxhash64(a, b)))
+    pairs = sharing(typo_keys, typo_keys).where("words <= other_words")
+    pairs = pairs.union(sharing(ends, F.array_distinct(F.flatten(any_two))))
+    ordered = F.least("words", "other_words"), F.greatest("words", "other_words")
+    pairs = pairs.select(*ordered).toDF("words", "other_words").distinct()
+    compared = with_columns_once(pairs, name=_name_agreement(words, F.col("other_words")))
+    alike, _ = write_scratch(compared.where("name IS NOT NULL"))
+    return alike.union(alike.where("words != other_words").select("other_words", "words", "name"))
+
+
+def _in_blocks(people: DataFrame, end: str, words: str) -> DataFrame:
+    """Each row as the struct `end`, once per `block`: its birthday, its year and its place."""
+    born, year, place = (F.col("profile")[trait] for trait in ("birthday", "year", "place"))
+    day_and_month = F.sort_array(F.array(F.day(born), F.month(born)))
+    traits = F.when(born.isNotNull(), F.array_append(day_and_month, year)), year, place
+    blocks = (F.concat(F.lit(f"{n}:"), trait.cast("string")) for n, trait in enumerate(traits))
+    numbered = F.posexplode(F.array_compact(F.array(*blocks))).alias(f"{end}_level", "block")
+    return people.select(F.struct("*").alias(end), F.col("profile.words").alias(words), numbered)
+
+
+def _look_alikes(some: DataFrame, others: DataFrame, names: DataFrame) -> DataFrame:
+    """Each pair of a row `a` of `some` and a row `b` of `others` that look alike, once.
+
+    They meet in the narrowest block of the one of whom less is known, so that people whose
+    birthdays contradict each other are not paired.
+    """
+    a, b = _in_blocks(some, "a", "words"), _in_blocks(others, "b", "other_words")
+    a_asks = a.where("a_level = 0").join(names, "words").join(b, ["other_words", "block"])
+    b_asks = b.where("b_level = 0").join(names, "other_words")
+    b_asks = b_asks.join(a.where("a_level > 0"), ["words", "block"])
+    return a_asks.unionByName(b_asks).select("a", "b", "name")
+
+
+def _representatives(people: DataFrame, *keys: str) -> DataFrame:
+    """The least `record` of those with equal profiles and `keys`, which all score the same."""
+    return people.groupBy("profile", *keys).agg(F.min("record").alias("record"))
 
 
 def _name_agreement(a: Column, b: Column) -> Column:
@@ -111,26 +155,44 @@ def _weight(name: str, weights: dict[str, float]) -> Column:
     return F.coalesce(*(F.when(F.col(name) == level, weight) for level, weight in weights.items()))
 
 
-def _scored_pairs(people: DataFrame, neighbours: int) -> DataFrame:
-    """The neighbours whose names are alike and whose birthdays do not contradict each other."""
-    a, b = F.col("a"), F.col("b")
+def _scored(pairs: DataFrame) -> DataFrame:
+    """Those pairs `a` and `b` of alike `name` whose birthdays do not contradict each other."""
+    a, b = F.col("a.profile"), F.col("b.profile")
     place = F.when(a.place == b.place, "same").when(a.place != b.place, "different")
-    pairs = _neighbours(people, neighbours).withColumn("birthday", _birthday_agreement(a, b))
     compared = with_columns_once(
-        pairs.where("birthday IS NOT NULL"),
-        name=_name_agreement(a.words, b.words),
-        place=place.otherwise("unknown"),
+        pairs, birthday=_birthday_agreement(a, b), place=place.otherwise("unknown")
     )
     weights = {"name": _NAME_WEIGHTS, "birthday": _BIRTHDAY_WEIGHTS, "place": _PLACE_WEIGHTS}
     log_odds = _PRIOR + sum(_weight(*entry) for entry in weights.items())
-    scored = compared.where("name IS NOT NULL").select(
-        a.record.alias("record"),
-        b.record.alias("matched"),
-        (a.component == b.component).alias("linked"),
-        *weights,
+    return compared.where("birthday IS NOT NULL").select(
+        "*",
+        F.col("a.record").alias("record"),
+        F.col("b.record").alias("matched"),
         (1 / (1 + F.exp(-log_odds))).alias("score"),
     )
-    return scored.distinct()
+
+
+def _best_matches(visitors: DataFrame, customers: DataFrame, names: DataFrame) -> DataFrame:
+    """Each visitor's `record` with the customer best `matched`, a `linked` one before any other."""
+    by_score = [F.desc("score"), "matched"]
+
+    def best(pairs: DataFrame, keys: list[str], linked: bool) -> DataFrame:
+        scored = _scored(pairs).select(*(f"a.{key}" for key in keys), "matched", "score")
+        matches = visitors.join(first_per_key(scored, keys, by_score), keys)
+        return matches.select("record", "matched", "score", F.lit(linked).alias("linked"))
+
+    def by_component(people: DataFrame, end: str, words: str) -> DataFrame:
+        columns = f"struct(*) AS {end}", f"profile.words AS {words}", "component"
+        return _representatives(people, "component").selectExpr(*columns)
+
+    alike = _look_alikes(_representatives(visitors), _representatives(customers), names)
+    linked = (
+        by_component(visitors, "a", "words")
+        .join(names, "words")
+        .join(by_component(customers, "b", "other_words"), ["other_words", "component"])
+    )
+    both = best(alike, ["profile"], False).union(best(linked, ["profile", "component"], True))
+    return first_per_key(both, ["record"], [F.desc("linked")])
 
 
 def _with_sources(pairs: DataFrame) -> DataFrame:
@@ -138,30 +200,30 @@ def _with_sources(pairs: DataFrame) -> DataFrame:
     return pairs.select(*records, "name", "birthday", "place", "score")
 
 
-def suggest_matches(sightings: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
+def suggest_matches(sightings: DataFrame) -> DataFrame:
     """Every candidate pair that no phone or email links, with a `score` from 0 to 1.
 
     `name`, `birthday` and `place` say how the two records agree. Names are compared without
     accents, case, emoji or word order. No pair is dropped for its score: above 0.5 a pair is more
     likely one person than not, and above 0.9 nearly certain.
+
+    A group of namesakes in one place or birth year gives all of its pairs.
     """
-    people = _profiles(sightings).join(linked_records(sightings), "record")
-    return _with_sources(_scored_pairs(people, neighbours).where("NOT linked"))
+    people = _people(sightings)
+    pairs = _look_alikes(people, people, _alike_names(people))
+    return _with_sources(_scored(pairs.where("a.record > b.record AND a.component != b.component")))
 
 
-def customer_fuzzy_match(
-    spark: SparkSession, feed_dir: str, neighbours: int = NEIGHBOURS
-) -> DataFrame:
+def customer_fuzzy_match(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Customers who share no phone or email, but whose names, birthdays and places are alike."""
-    return suggest_matches(sightings_of_people(Feeds(spark, feed_dir)), neighbours)
+    return suggest_matches(sightings_of_people(Feeds(spark, feed_dir)))
 
 
-def walkin_customer_match(
-    spark: SparkSession, feed_dir: str, neighbours: int = NEIGHBOURS
-) -> DataFrame:
+def walkin_customer_match(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every visitor's form with the known customer who most resembles it, if any does.
 
-    `phone_agrees` says whether phones link the two as well. Such a customer is preferred.
+    `phone_agrees` says whether phones link the two as well. Such a customer is preferred, and
+    needs no birth year or place in common with the form.
     """
     feeds = Feeds(spark, feed_dir)
     forms = feeds.read(WALKIN_FORMS).selectExpr(
@@ -173,11 +235,8 @@ def walkin_customer_match(
         "place",
     )
     sightings = sightings_of_people(feeds).unionByName(forms, allowMissingColumns=True)
-    people = _profiles(sightings).join(linked_records(sightings), "record")
-    # Forms sort after the other sources, so a form is always the `record` of its pairs.
-    is_form, matches_form = (F.col(end).startswith(f"{WALKIN}:") for end in ("record", "matched"))
-    candidates = _scored_pairs(people, neighbours).where(is_form & ~matches_form)
-    best = first_per_key(candidates, ["record"], [F.desc("linked"), F.desc("score"), "matched"])
+    people, is_form = _people(sightings), F.col("record").startswith(f"{WALKIN}:")
+    best = _best_matches(people.where(is_form), people.where(~is_form), _alike_names(people))
     return (
         forms.select("record")
         .distinct()

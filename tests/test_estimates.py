@@ -126,6 +126,40 @@ def test_each_form_gets_the_customer_who_most_resembles_it(spark, feeds_of):
     assert tuples(matches, "form_id", "matched_record_id") == [("1", "Gò Sao"), ("2", None)]
 
 
+def test_all_pairs_of_many_namesakes_are_suggested(spark, feeds_of):
+    # Made-up people.
+    names = ["Trần Văn An"] * 9 + ["Tran Van Am", "an tran van", "Xran Van An"]
+    rows = [
+        delivery(n, april(1), page_customer_id=f"{n:02}", customer_name=name, lives_in="Gò Sao")
+        | {"birthday": [None, "1990", "1990-01-02"][n % 3]}
+        for n, name in enumerate(names)
+    ]
+    pairs = look_alikes.customer_fuzzy_match(spark, feeds_of(chat_customers=rows).folder)
+    expected = [(f"{a:02}", f"{b:02}") for a in range(12) for b in range(a)]
+    # The last two are more than two edits apart, both as written and with their words sorted.
+    assert tuples(pairs, "record_id", "matched_record_id") == expected[:-1]
+
+
+def test_forms_find_their_customers_among_many_namesakes(spark, feeds_of):
+    # Made-up people and phone numbers.
+    known = {"customer_name": "Trần Văn An", "lives_in": "Gò Sao"}
+    customers = [
+        delivery(n, april(1), page_customer_id=f"{n:02}", **known)
+        | {"phone_numbers": [f"09100000{n:02}"]}
+        for n in range(12)
+    ]
+    visitor = {"full_name": "tran van an", "place": "go sao"}
+    forms = [
+        delivery(1, april(2), form_id="1", phone="0910000003", **visitor),
+        delivery(2, april(2), form_id="2", phone="0910000005", full_name="an tran"),
+        delivery(3, april(2), form_id="3", **visitor),
+    ]
+    folder = feeds_of(chat_customers=customers, walkin_forms=forms).folder
+    matches = look_alikes.walkin_customer_match(spark, folder)
+    found = tuples(matches, "form_id", "matched_record_id", "phone_agrees")
+    assert found == [("1", "03", True), ("2", "05", True), ("3", "00", False)]
+
+
 def test_suggestions_find_people_whose_phones_were_held_out(spark, large_dir):
     sightings = identity.sightings_of_people(Feeds(spark, large_dir))
     clusters = identity.identity_clusters(sightings).where("cluster_size > 1")
