@@ -113,7 +113,7 @@ def _search_tile(tile: pa.Table, threshold: float, beam: int) -> Columns:
     """Search one slice's graph for the vectors of another slice of its shard, or for its own.
 
     Gives each linked vector's number of links here and the least id that they lead to. A pair
-    counts only in the first shard that holds both.
+    counts only in the first shard that holds both, but connects them wherever it is found.
     """
     shard, asking, asked = (tile[name][0].as_py() for name in ("shard", "asking", "asked"))
     tile = tile.sort_by("vec_id")
@@ -129,15 +129,17 @@ def _search_tile(tile: pa.Table, threshold: float, beam: int) -> Columns:
     found = range_search(points[node_rows], graph, points[query_rows], own_nodes, threshold, beam)
     if asking == asked:
         found = np.triu(found | found.T, 1)
-    found &= ~_met_in_earlier_shard(tile.take(query_rows), tile.take(node_rows), shard)
+    counted = ~_met_in_earlier_shard(tile.take(query_rows), tile.take(node_rows), shard)
 
     n_links, least = np.zeros(len(ids), np.int64), np.arange(len(ids))
     for start in range(0, len(found), _ROWS_AT_ONCE):
         rows, nodes = np.nonzero(found[start : start + _ROWS_AT_ONCE])
         a, b = query_rows[start + rows], node_rows[nodes]
-        np.add.at(n_links, np.concatenate([a, b]), copies[np.concatenate([b, a])])
         least = least_reachable(len(ids), least[a], least[b])[least]
-    linked = n_links > 0
+        first_met = counted[start + rows, nodes]
+        a, b = a[first_met], b[first_met]
+        np.add.at(n_links, np.concatenate([a, b]), copies[np.concatenate([b, a])])
+    linked = np.bincount(least)[least] > 1
     return {"vec_id": ids[linked], "n_links": n_links[linked], "least": ids[least[linked]]}
 
 
@@ -217,7 +219,8 @@ def embedding_classes(
     """One row per id: `vec_id`, `n_links`, `component_id` and whether it is `kept`.
 
     Vectors link if the search finds them with a cosine of at least `threshold`, and never below.
-    `component_id` is the least id that links reach, and that vector is kept.
+    `component_id` is the least id that links reach, and that vector is kept. `n_links` is a lower
+    bound: a link that only a later shard of the pair finds connects it, but is not counted.
 
     A vector links with nothing if it is null, zero, not of the commonest length, or has a null or
     non-finite component. Equal vectors all link with each other. Rows with a null id are left out,

@@ -1,10 +1,11 @@
 """The pruned graph and the classes of embeddings against comparing every pair."""
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from feedloom.llm.embedding_dedup import GraphPlan, embedding_classes
+from feedloom.llm.embedding_dedup import GraphPlan, _search_tile, embedding_classes
 from feedloom.llm.jobs import embedding_duplicates
 from feedloom.llm.pruned_graph import build_graph, range_search, robust_prune
 from tests.llm.samples import embeddings, least_linked, unusable_vectors
@@ -60,6 +61,17 @@ def test_classes_against_comparing_every_pair(spark, plan):
     assert (kept == (components == np.arange(900))).all() and result.recall >= 0.95
 
 
+def test_a_hit_in_a_later_shard_connects_without_being_counted_again():
+    tile = {"shard": 1, "asking": 0, "asked": 0, "slice": 0, "copies": 1, "shards": [0, 1]}
+    rows = [
+        tile | {"vec_id": 4, "vector": [1.0, 0.0], "neighbours": [7]},
+        tile | {"vec_id": 7, "vector": [1.0, 0.1], "neighbours": [4]},
+        tile | {"vec_id": 9, "vector": [0.0, 1.0], "neighbours": [7]},
+    ]
+    found = pa.table(_search_tile(pa.Table.from_pylist(rows), 0.95, beam=16))
+    assert found.to_pydict() == {"vec_id": [4, 7], "n_links": [0, 0], "least": [4, 4]}
+
+
 def test_odd_rows_link_with_nothing(spark):
     usable = [(3, [1, 0, 0]), (1, [1, 0, 0]), (1, [1, 0, 0]), (2, [5, 1, 0]), (4, [-1, 0, 0])]
     unusable = list(enumerate(unusable_vectors(3) * 2, 10))
