@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from feedloom.llm.batches import Batches, Columns, map_batches, map_groups
 from feedloom.llm.cluster_shards import overlapping_shards
 from feedloom.llm.pruned_graph import adjacency_matrix, build_graph, range_search
-from feedloom.llm.sampling import random_vectors
 from feedloom.llm.vectors import commonest_length, unit_rows, usable_vectors
 from feedloom.operators.graph import connected_components, least_reachable
 from feedloom.operators.joins import broadcast_if_few, join_null_safe
@@ -42,8 +41,9 @@ class GraphPlan:
     """The shards, the graph and its audit.
 
     Each vector joins `overlap` shards of about `shard_rows`, and a task builds on twice as many at
-    most. `audit_rows` vectors are compared with all others. While less than `target_recall` of
-    their links are found, `overlap` and `beam` are doubled, at most `widenings` times.
+    most. Blocks of about `audit_rows` vectors are compared with all others, until `audit_linked` of
+    them have a link or none is left. While less than `target_recall` of their links are found,
+    `overlap` and `beam` are doubled, at most `widenings` times.
     """
 
     shard_rows: int = 1500
@@ -56,13 +56,17 @@ class GraphPlan:
     target_recall: float = 0.95
     widenings: int = 3
     seed: int = 0
+    audit_linked: int = 50
 
 
 class NearDuplicates(NamedTuple):
-    """The vectors' classes, and the share of the audited vectors' links that was found."""
+    """The vectors' classes, and the share of the audited vectors' links that was found.
+
+    `recall` is None if no two distinct vectors link, so that there was nothing to measure it on.
+    """
 
     classes: DataFrame
-    recall: float
+    recall: float | None
 
 
 def _copies(vectors: DataFrame) -> DataFrame:
@@ -179,21 +183,33 @@ def _true_link_counts(vectors: DataFrame, audited: pa.Table, threshold: float) -
     return counted.groupBy("vec_id").agg(F.sum("expected").alias("expected"))
 
 
-def _recall(links: DataFrame, expected: DataFrame) -> float:
-    """The share of links found, or the mean share per vector if that is less."""
+def _audit(vectors: DataFrame, count: int, threshold: float, plan: GraphPlan) -> DataFrame:
+    """The true link counts of random blocks of vectors, until enough have any or none is left."""
+    blocks = math.ceil(count / plan.audit_rows)
+    block_of, linked = F.pmod(F.xxhash64("vec_id", F.lit(plan.seed)), F.lit(blocks)), []
+    for block in range(blocks):
+        audited = vectors.where(block_of == block).toArrow()
+        if len(audited):
+            linked.append(_true_link_counts(vectors, audited, threshold).toArrow())
+            if sum(map(len, linked)) >= plan.audit_linked:
+                break
+    return vectors.sparkSession.createDataFrame(pa.concat_tables(linked).combine_chunks())
+
+
+def _recall(links: DataFrame, expected: DataFrame) -> float | None:
+    """The share of links found, or the mean share per vector if that is less. None without any."""
     matched = expected.join(links, "vec_id", "left").groupBy("vec_id", "expected")
     per_vector = matched.agg(F.coalesce(F.sum("n_links"), F.lit(0)).alias("found"))
-    shares = "coalesce(least(sum(found) / sum(expected), avg(found / expected)), 1D)"
+    shares = "least(sum(found) / sum(expected), avg(found / expected))"
     return per_vector.selectExpr(shares).first()[0]
 
 
 def _audited_links(
     work: Workspace, vectors: DataFrame, count: int, threshold: float, plan: GraphPlan
-) -> tuple[DataFrame, float]:
+) -> tuple[DataFrame, float | None]:
     if not count:
-        return vectors.selectExpr("vec_id", "0L AS n_links", "vec_id AS least"), 1.0
-    audited = random_vectors(vectors, count, plan.audit_rows, plan.seed).toArrow()
-    expected, _ = work.store(_true_link_counts(vectors, audited, threshold))
+        return vectors.selectExpr("vec_id", "0L AS n_links", "vec_id AS least"), None
+    expected = _audit(vectors, count, threshold, plan)
     tree = {"shards": math.ceil(count * plan.overlap / plan.shard_rows), "fanout": plan.fanout}
     for _ in range(plan.widenings + 1):
         placed = overlapping_shards(
@@ -201,6 +217,9 @@ def _audited_links(
         )
         links, _ = work.store(_links(work, placed, threshold, plan))
         recall = _recall(links, expected)
+        if recall is None:
+            log.info("the recall is unknown, because no two distinct vectors link")
+            return links, None
         log.info("overlap %d and beam %d have a recall of %.3f", plan.overlap, plan.beam, recall)
         if recall >= plan.target_recall:
             return links, recall

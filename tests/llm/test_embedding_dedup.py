@@ -72,6 +72,22 @@ def test_a_hit_in_a_later_shard_connects_without_being_counted_again():
     assert found.to_pydict() == {"vec_id": [4, 7], "n_links": [0, 0], "least": [4, 4]}
 
 
+def test_the_audit_goes_on_until_it_sees_that_rare_links_were_missed(spark, monkeypatch):
+    vectors = np.random.default_rng(0).normal(size=(60, 32)).astype(np.float32)
+    order = spark.range(60).selectExpr("id", "xxhash64(id, 0) AS lot").orderBy("lot").collect()
+    first, second = [row.id for row in order if row.lot % 3 == 2][-2:]
+    vectors[first] = vectors[second] + 0.01
+    nothing = spark.range(0).selectExpr("id AS vec_id", "id AS n_links", "id AS least")
+    monkeypatch.setattr("feedloom.llm.embedding_dedup._links", lambda *_: nothing)
+    plan = GraphPlan(audit_rows=20, widenings=0)
+    with pytest.raises(RuntimeError, match="recall stayed at 0.000"):
+        embedding_classes(embeddings(spark, enumerate(vectors)), 0.95, plan)
+
+
+def test_the_recall_is_unknown_without_links(spark):
+    assert embedding_classes(embeddings(spark, [(1, [1, 0]), (2, [0, 1])])).recall is None
+
+
 def test_odd_rows_link_with_nothing(spark):
     usable = [(3, [1, 0, 0]), (1, [1, 0, 0]), (1, [1, 0, 0]), (2, [5, 1, 0]), (4, [-1, 0, 0])]
     unusable = list(enumerate(unusable_vectors(3) * 2, 10))
