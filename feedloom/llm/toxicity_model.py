@@ -41,7 +41,6 @@ class Training:
     kernel: SubsequenceKernel = SubsequenceKernel()
     landmarks: int = 1024
     clean_words_per_pass: int = 2000
-    disguised_words: int = 200
     passes: int = 4
     cost: float = 10.0
     seed: int = 0
@@ -218,7 +217,7 @@ def fit_model(toxic: pa.Array, clean: pa.Array, prior: float, training: Training
     """Fit to sampled texts of both kinds, of which a share of `prior` was toxic before sampling.
 
     Each pass labels the sentences of the toxic texts anew and adds the clean words that the last
-    machine got most wrong. The surest toxic words are also shown with a letter inserted, and the
+    machine got most wrong. All surely toxic words are also shown with a letter inserted, and the
     model looks for them across spaces.
     """
     numbers: dict[str, int] = {}
@@ -241,21 +240,22 @@ def fit_model(toxic: pa.Array, clean: pa.Array, prior: float, training: Training
     for _ in range(training.passes):
         positives = bad.witnesses(np.where(suspect, scores, -np.inf), bar)
         positives = positives[suspect[positives]]
-        positives = positives[np.argsort(-evidence[positives])[: training.landmarks // 2]]
+        positives = positives[np.argsort(-evidence[positives])]
         hardest = innocent[np.argsort(-difficulty[innocent])[: training.clean_words_per_pass]]
         negatives = np.union1d(negatives, hardest)
         trust = np.minimum(evidence[positives] / significant, 1) ** 2
         certain = positives[(evidence[positives] > significant) & (in_clean[positives] == 0)]
-        insults = words[certain[: training.disguised_words]]
+        insults = words[certain]
         disguises = [form for word in insults for form in _with_a_letter_inserted(word, random)]
         examples = [*words[positives], *disguises]
         costs = np.concatenate([trust, np.ones(len(disguises) + len(negatives))])
+        toxic_landmarks = words[positives[: training.landmarks // 2]]
         machine = fit_machine(
             training.kernel,
             words=[*examples, *words[negatives]],
             signs=np.repeat([1.0, -1.0], [len(examples), len(negatives)]),
             costs=training.cost * costs,
-            landmarks=[*words[positives], *words[hardest]][: training.landmarks],
+            landmarks=[*toxic_landmarks, *words[hardest]][: training.landmarks],
         )
         scores, bar = word_margins(machine, words, machine.weight_table()), 0.0
         difficulty = scores

@@ -1,6 +1,7 @@
 """The subsequence kernel against brute force, and the classifier on texts that it has not seen."""
 
 import random
+import string
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -14,7 +15,7 @@ from feedloom.llm.jobs import toxicity_scores
 from feedloom.llm.split_words import SplitWords
 from feedloom.llm.string_kernel import SubsequenceKernel, fit_machine
 from feedloom.llm.toxicity import THRESHOLD, drop_toxic, score_toxicity, train_toxicity
-from feedloom.llm.toxicity_model import Training
+from feedloom.llm.toxicity_model import Training, fit_model
 from tests.llm.samples import ODD_ROWS, documents, labelled_sentences
 
 WORDS = ["idiot", "idxiot", "idiom", "banana", "a", "ñandú", "aaaa"]
@@ -80,6 +81,19 @@ def test_words_are_not_rejoined_across_texts_or_from_ordinary_words_alone():
     assert found == [([4], ["idiot"]), ([5], ["blockhead"])]
 
 
+def test_hundreds_of_insults_are_all_learned_and_rejoined():
+    # Made-up insults: random letters before one ending.
+    chance = random.Random(0)
+    insults = ["".join(chance.choices(string.ascii_lowercase, k=5)) + "zq" for _ in range(600)]
+    ordinary = [f"word{n}" for n in range(50)]
+    toxic = [f"{word} {insult}" for insult in insults for word in chance.sample(ordinary, 12)]
+    clean = [" ".join(chance.choices(ordinary, k=4)) for _ in toxic]
+    model = fit_model(pa.array(toxic), pa.array(clean), 0.5, Training())
+    assert set(model.split_insults.targets) == set(insults)
+    cut = pa.array([f"word1 {insult[:3]} {insult[3:]}" for insult in insults])
+    assert model.probabilities(cut).to_numpy().min() >= THRESHOLD
+
+
 def test_new_sentences_are_told_apart(model):
     texts, toxic = zip(*labelled_sentences(300, random.Random(1)))
     assert (model.probabilities(pa.array(texts)).to_numpy() >= THRESHOLD).tolist() == list(toxic)
