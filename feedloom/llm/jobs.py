@@ -10,7 +10,7 @@ from feedloom.llm.jaccard_join import Similarity, jaccard_classes
 from feedloom.llm.neighbours import nearest_neighbours
 from feedloom.llm.packing import pack_documents, pieces_of
 from feedloom.llm.pseudo_likelihood import score_pseudo_likelihood, train_masked_model
-from feedloom.llm.secret_scan import PATTERN_KINDS, find_secrets
+from feedloom.llm.secret_scan import KINDS, PATTERN_KINDS, find_secrets
 from feedloom.llm.token_store import read_token_store, write_token_store
 from feedloom.llm.tokenizing import TextEncoder
 from feedloom.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity
@@ -69,7 +69,18 @@ def embedding_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Every document's secrets as kind:start:end, with counts and a digest of the patterns' own."""
+    """Every document's secrets as kind:start:end, with counts and a digest of the patterns' own.
+
+    A pattern's span is its whole match, so that of an `assign` begins at the name.
+    """
+
+    def whole_match(found: Column) -> Column:
+        return F.struct(
+            (found.start - found.lead).alias("start"),
+            F.array_position(F.lit(list(KINDS)), found.kind).alias("kind_no"),
+            found.end.alias("end"),
+            found.kind.alias("kind"),
+        )
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda found: found.kind.isin(*kinds))
@@ -78,7 +89,8 @@ def secret_spans(spark: SparkSession, corpus_dir: str) -> DataFrame:
         spans = F.transform(secrets, lambda f: F.concat_ws(":", f.kind, f.start, f.end))
         return F.array_join(spans, ",")
 
-    return find_secrets(read_table(spark, corpus_dir, "documents")).select(
+    scanned = find_secrets(read_table(spark, corpus_dir, "documents"))
+    return scanned.withColumn("secrets", F.sort_array(F.transform("secrets", whole_match))).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
         F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),

@@ -101,6 +101,16 @@ def test_odd_rows_are_kept_and_only_secrets_change(docs_of):
     assert find_secrets(docs_of([])).collect() == []
 
 
+def test_listed_spans_are_whole_matches_in_order_of_their_starts(spark, docs_of, tmp_path):
+    texts = [f"😀 secret: {HEX}", "pwd = 'token=Zx81kqp!'", "token=abc12", None]
+    docs_of(list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(secret_spans(spark, str(tmp_path)).collect())
+    base = ["assign:2:34,hex:10:34", "assign:7:20", "", ""]
+    assert [row.spans for row in rows] == [base[0], f"{base[1]},literal:7:21,literal:13:21", "", ""]
+    assert [row.base_sha256 for row in rows] == [sha256(b.encode()).hexdigest() for b in base]
+    assert [row[1:4] for row in rows] == [(1, 0, 1), (1, 0, 0), (0, 0, 0), (0, 0, 0)]
+
+
 def test_the_corpus_has_the_spans_that_plain_matching_finds(spark, sample_dir, sample_texts):
     assigned = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
     rules = {
@@ -112,7 +122,7 @@ def test_the_corpus_has_the_spans_that_plain_matching_finds(spark, sample_dir, s
     assert len(rows) == len(sample_texts) and sum(row.n_assign for row in rows)
     for row in rows:
         spans = [
-            (kind, *match.span(2))
+            (kind, *match.span())
             for kind, (pattern, shortest) in rules.items()
             for match in re.finditer(pattern, sample_texts[row.doc_id], re.ASCII)
             if len(match[2]) >= shortest
