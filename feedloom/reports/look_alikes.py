@@ -4,6 +4,9 @@ Two records look alike if their names are alike, their birthdays do not contradi
 they share a birth year or a place. Equi-joins find all such pairs: first the alike ones among the
 distinct names, then the records that bear them and share a block. A pair's score depends on its
 two records alone, and so does not change as the data grows.
+
+The search for a visitor's best match lists no such pairs. Of customers who would score the same,
+only one is ever compared.
 """
 
 from collections.abc import Callable
@@ -14,6 +17,7 @@ from pyspark.sql import functions as F
 from feedloom.functions.text import empty_to_null, plain_words
 from feedloom.functions.times import parse_day_first_date, parse_local
 from feedloom.operators.dedupe import first_per_key
+from feedloom.operators.joins import drop_matching, keep_matching
 from feedloom.operators.projection import with_columns_once
 from feedloom.reports.identity import linked_records, sightings_of_people, source_and_id
 from feedloom.session import shuffle_partitions, write_scratch
@@ -24,6 +28,8 @@ WALKIN = "walkin"
 # Names that are two edits apart also share a variant of their beginnings, so keying by so many
 # letters loses no pair. Whole names are compared afterwards.
 _KEY_LETTERS = 24
+# Stands for every birthday or every place, known or not.
+_ANY = "*"
 
 # The log-odds that two records are one person start here, and each comparison adds its weight.
 _PRIOR = -4.5
@@ -36,7 +42,7 @@ def _profiles(sightings: DataFrame) -> DataFrame:
     """Each record's latest known name (as `words`), birthday, year and place, made comparable."""
     iso_date = parse_local(F.concat("birthday", F.lit("T00:00:00")))
     traits = {
-        "words": F.nullif(plain_words("name"), F.array()),
+        "words": empty_to_null(F.array_join(plain_words("name"), " ")),
         "birthday": F.to_date(F.coalesce(iso_date, parse_day_first_date("birthday"))),
         "year": F.regexp_extract("birthday", r"\A\s*(\d{4})\s*\z", 1).try_cast("int"),
         "place": empty_to_null(F.array_join(plain_words("place"), " ")),
@@ -69,36 +75,50 @@ def _typo_keys(words: Column) -> Column:
     return F.array_distinct(F.transform(variants, lambda variant: F.xxhash64(variant)))
 
 
-def _alike_names(people: DataFrame) -> DataFrame:
-    """All alike names, `words` and `other_words`, both ways round, and how the `name` agrees."""
-    names, words = people.select("profile.words").distinct(), F.col("words")
-    names = names.repartition(shuffle_partitions(people.sparkSession), "words")
+def _alike_names(some: DataFrame, others: DataFrame) -> DataFrame:
+    """The `words` of `some` with the alike `other_words` of `others`, and how the `name` agrees."""
+    partitions, words = shuffle_partitions(some.sparkSession), F.split("words", " ")
+    names, other_names = (
+        people.select("profile.words").repartition(partitions, "words").distinct()
+        for people in (some, others)
+    )
 
     def sharing(keys: Column, other_keys: Column) -> DataFrame:
         own = names.select("words", F.explode(keys).alias("key"))
-        others = names.select("words", F.explode(other_keys)).toDF("other_words", "key")
+        other = other_names.select("words", F.explode(other_keys)).toDF("other_words", "key")
         # There are far more keys than names, which Spark's size estimate does not know.
-        return own.join(others.hint("merge"), "key").drop("key")
+        return own.join(other.hint("merge"), "key").drop("key")
+
+    def ends_of_parts(length: int) -> Column:
+        any_two = F.transform(words, lambda a: F.transform(words, lambda b: F.xxhash64(a, b)))
+        keys = F.transform(F.flatten(any_two), lambda two: F.xxhash64(two, F.lit(length)))
+        return F.when(F.array_size(words) > length, keys).otherwise(F.array())
 
     typo_keys = F.array_union(_typo_keys(words), _typo_keys(F.sort_array(words)))
-    # A name that contains another one has that one's first and last word.
-    ends = F.array(F.xxhash64(F.element_at(words, 1), F.element_at(words, -1)))
-    any_two = F.transform(words, lambda a: F.transform(words, lambda b: F.xxhash64(a, b)))
-    pairs = sharing(typo_keys, typo_keys).where("words <= other_words")
-    pairs = pairs.union(sharing(ends, F.array_distinct(F.flatten(any_two))))
-    ordered = F.least("words", "other_words"), F.greatest("words", "other_words")
-    pairs = pairs.select(*ordered).toDF("words", "other_words").distinct()
-    compared = with_columns_once(pairs, name=_name_agreement(words, F.col("other_words")))
-    alike, _ = write_scratch(compared.where("name IS NOT NULL"))
-    return alike.union(alike.where("words != other_words").select("other_words", "words", "name"))
+    # A longer name that contains another one has that one's first and last word. The lengths in
+    # the key keep apart the many names of three words that differ only in the middle one.
+    first_and_last = F.xxhash64(F.element_at(words, 1), F.element_at(words, -1))
+    ends = F.array(F.xxhash64(first_and_last, F.least(F.array_size(words), F.lit(3))))
+    parts = F.array_union(ends_of_parts(2), ends_of_parts(3))
+    pairs = sharing(typo_keys, typo_keys).union(sharing(ends, parts)).union(sharing(parts, ends))
+    # Equal names share all of their keys, so they are paired directly instead.
+    equal = names.intersect(other_names).select("words", "words")
+    pairs = pairs.where("words != other_words").distinct().union(equal)
+    compared = with_columns_once(pairs, name=_name_agreement(words, F.split("other_words", " ")))
+    return write_scratch(compared.where("name IS NOT NULL"))[0]
+
+
+def _traits() -> list[Column]:
+    """A `profile`'s birthday with day and month in either order, its year and its place as text."""
+    born, year, place = (F.col("profile")[trait] for trait in ("birthday", "year", "place"))
+    day_and_month = F.sort_array(F.array(F.day(born), F.month(born)))
+    traits = F.when(born.isNotNull(), F.array_append(day_and_month, year)), year, place
+    return [trait.cast("string") for trait in traits]
 
 
 def _in_blocks(people: DataFrame, end: str, words: str) -> DataFrame:
     """Each row as the struct `end`, once per `block`: its birthday, its year and its place."""
-    born, year, place = (F.col("profile")[trait] for trait in ("birthday", "year", "place"))
-    day_and_month = F.sort_array(F.array(F.day(born), F.month(born)))
-    traits = F.when(born.isNotNull(), F.array_append(day_and_month, year)), year, place
-    blocks = (F.concat(F.lit(f"{n}:"), trait.cast("string")) for n, trait in enumerate(traits))
+    blocks = (F.concat(F.lit(f"{n}:"), trait) for n, trait in enumerate(_traits()))
     numbered = F.posexplode(F.array_compact(F.array(*blocks))).alias(f"{end}_level", "block")
     return people.select(F.struct("*").alias(end), F.col("profile.words").alias(words), numbered)
 
@@ -116,11 +136,6 @@ def _look_alikes(some: DataFrame, others: DataFrame, names: DataFrame) -> DataFr
     return a_asks.unionByName(b_asks).select("a", "b", "name")
 
 
-def _representatives(people: DataFrame, *keys: str) -> DataFrame:
-    """The least `record` of those with equal profiles and `keys`, which all score the same."""
-    return people.groupBy("profile", *keys).agg(F.min("record").alias("record"))
-
-
 def _name_agreement(a: Column, b: Column) -> Column:
     def distance(arrange: Callable[[Column], Column]) -> Column:
         return F.levenshtein(*(F.array_join(arrange(words), " ") for words in (a, b)))
@@ -172,27 +187,64 @@ def _scored(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _best_matches(visitors: DataFrame, customers: DataFrame, names: DataFrame) -> DataFrame:
-    """Each visitor's `record` with the customer best `matched`, a `linked` one before any other."""
-    by_score = [F.desc("score"), "matched"]
-
-    def best(pairs: DataFrame, keys: list[str], linked: bool) -> DataFrame:
-        scored = _scored(pairs).select(*(f"a.{key}" for key in keys), "matched", "score")
-        matches = visitors.join(first_per_key(scored, keys, by_score), keys)
-        return matches.select("record", "matched", "score", F.lit(linked).alias("linked"))
-
-    def by_component(people: DataFrame, end: str, words: str) -> DataFrame:
-        columns = f"struct(*) AS {end}", f"profile.words AS {words}", "component"
-        return _representatives(people, "component").selectExpr(*columns)
-
-    alike = _look_alikes(_representatives(visitors), _representatives(customers), names)
-    linked = (
-        by_component(visitors, "a", "words")
-        .join(names, "words")
-        .join(by_component(customers, "b", "other_words"), ["other_words", "component"])
+def _in_groups(people: DataFrame, linked: bool) -> DataFrame:
+    """Each row once per `group`: its birthday, its year or any birth, with its place or any.
+
+    `vague` says that more is known of the person's birth than the group tells. The groups of
+    `linked` people lie within a component, and only they may leave both birth and place open.
+    """
+    *births, place = _traits()
+    births, places = (F.array_compact(F.array(*own, F.lit(_ANY))) for own in (births, [place]))
+    rows = people.select("*", F.posexplode(births).alias("level", "birth"))
+    rows = rows.withColumn("place", F.explode(places))
+    if not linked:
+        rows = rows.where((F.col("birth") != _ANY) | (F.col("place") != _ANY))
+    return rows.select(
+        F.struct("record", "profile").alias("person"),
+        "profile.words",
+        F.concat_ws("|", "birth", "place", *(["component"] if linked else [])).alias("group"),
+        (F.col("level") > 0).alias("vague"),
     )
-    both = best(alike, ["profile"], False).union(best(linked, ["profile", "component"], True))
-    return first_per_key(both, ["record"], [F.desc("linked")])
+
+
+def _best_in_groups(
+    visitors: DataFrame, customers: DataFrame, names: DataFrame, linked: bool
+) -> DataFrame:
+    """Each visitor's `record` with the best `matched` of its look-alikes, or of its `linked` ones.
+
+    A visitor asks all customers in its narrowest groups, and in a vague group those of whom no more
+    is known. Per name, at most four of a group can win: the least record with and without a place,
+    for either order of day and month. A namesake from the visitor's own place has another group.
+    """
+    wanted, b = ["group", "vague"], F.col("b.profile")
+    asks = _in_groups(visitors, linked).withColumnRenamed("person", "a")
+    members = _in_groups(customers, linked).toDF("b", "other_words", "group", "knows_more")
+    answers_vague = ~F.col("knows_more") & b.birthday.isNull()
+    offers = members.select(
+        "b",
+        "other_words",
+        "group",
+        F.explode(F.array_distinct(F.array(F.lit(False), answers_vague))).alias("vague"),
+        F.when(~F.col("knows_more"), b.birthday).alias("born"),
+        b.place.isNull().alias("placeless"),
+    )
+    equals = [*wanted, "born", "placeless"]
+    least = first_per_key(offers, ["other_words", *equals], ["b.record"])
+    questions = keep_matching(asks.select("words", *wanted).distinct(), offers.select(*wanted))
+    answers = questions.join(names, "words").join(least, ["other_words", *wanted])
+    by_name = [_weight("name", _NAME_WEIGHTS).desc(), "b.record"]
+    pairs = asks.join(first_per_key(answers, ["words", *equals], by_name), ["words", *wanted])
+    scored = _scored(pairs).select("record", "matched", "score", F.lit(linked).alias("linked"))
+    return first_per_key(scored, ["record"], [F.desc("score"), "matched"])
+
+
+def _best_matches(visitors: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each visitor's `record` with the customer best `matched`, a `linked` one before any other."""
+    names = _alike_names(visitors, customers)
+    reached = keep_matching(customers, visitors.select("component"))
+    linked, _ = write_scratch(_best_in_groups(visitors, reached, names, linked=True))
+    others = drop_matching(visitors, linked.select("record"))
+    return linked.union(_best_in_groups(others, customers, names, linked=False))
 
 
 def _with_sources(pairs: DataFrame) -> DataFrame:
@@ -210,7 +262,7 @@ def suggest_matches(sightings: DataFrame) -> DataFrame:
     A group of namesakes in one place or birth year gives all of its pairs.
     """
     people = _people(sightings)
-    pairs = _look_alikes(people, people, _alike_names(people))
+    pairs = _look_alikes(people, people, _alike_names(people, people))
     return _with_sources(_scored(pairs.where("a.record > b.record AND a.component != b.component")))
 
 
@@ -236,7 +288,7 @@ def walkin_customer_match(spark: SparkSession, feed_dir: str) -> DataFrame:
     )
     sightings = sightings_of_people(feeds).unionByName(forms, allowMissingColumns=True)
     people, is_form = _people(sightings), F.col("record").startswith(f"{WALKIN}:")
-    best = _best_matches(people.where(is_form), people.where(~is_form), _alike_names(people))
+    best = _best_matches(people.where(is_form), people.where(~is_form))
     return (
         forms.select("record")
         .distinct()

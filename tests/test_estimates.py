@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedloom.reports import identity, look_alikes, sketches, sketches_sql
 from feedloom.reports.chat import surrogate_keys
+from feedloom.session import write_scratch
 from feedloom.sources.feeds import Feeds
 from feedloom.windows import TimeWindow
 from tests.comparing import run_duckdb, tuples
@@ -160,6 +161,68 @@ def test_forms_find_their_customers_among_many_namesakes(spark, feeds_of):
     assert found == [("1", "03", True), ("2", "05", True), ("3", "00", False)]
 
 
+@pytest.mark.parametrize("phone", [None, "0910000001"])
+def test_forms_are_not_compared_with_every_namesake(spark, feeds_of, monkeypatch, phone):
+    # Made-up namesakes of different ages, and forms with a made-up typo each.
+    known = {"customer_name": "Trần Văn An", "lives_in": "Gò Sao", "phone_numbers": [phone]}
+    customers = [
+        delivery(n, april(1), page_customer_id=f"{n:02}", birthday=f"{1960 + n}-01-02", **known)
+        for n in range(20)
+    ]
+    forms = [
+        delivery(n, april(2), form_id=typo, full_name=f"tran van a{typo}", place="go sao")
+        | {"phone": phone}
+        for n, typo in enumerate("abcdefghijklmopqrstu")
+    ]
+    compared, scored = [], look_alikes._scored
+
+    def counted(pairs):
+        stored, count = write_scratch(pairs)
+        compared.append(count)
+        return scored(stored)
+
+    monkeypatch.setattr(look_alikes, "_scored", counted)
+    folder = feeds_of(chat_customers=customers, walkin_forms=forms).folder
+    matches = look_alikes.walkin_customer_match(spark, folder)
+    assert tuples(matches, "matched_record_id", "phone_agrees") == [("00", bool(phone))] * 20
+    assert sum(compared) <= 2 * len(forms)
+
+
+def test_the_best_namesake_wins_whatever_is_known_of_birth_and_place(spark, feeds_of):
+    # Made-up people.
+    known = {
+        "a": ("1990-01-02", "Bến Mây"),
+        "b": ("1990-01-02", None),
+        "c": ("1990-02-01", "Gò Sao"),
+        "d": ("1990-01-02", "Đồi Lam"),
+        "e": ("1990", "Bến Mây"),
+        "f": (None, "Gò Sao"),
+    }
+    visitors = [
+        ("tran van an", "1990-01-02", "doi lam", "d"),
+        ("tran van an", "1990-01-02", "elsewhere", "b"),
+        ("tran van an", "1990-02-01", None, "c"),
+        ("tran van an", "1990-07-20", None, "e"),
+        ("tran van an", "1971-05-06", "go sao", "f"),
+        ("tran van an", "1971-05-06", "ben may", None),
+        ("tran van minh an", "1990", "doi lam", "d"),
+        ("tran an", None, "go sao", "c"),
+        ("tran van an", None, None, None),
+    ]
+    customers = [
+        delivery(n, april(1), page_customer_id=key, customer_name="Trần Văn An")
+        | {"birthday": born, "lives_in": place}
+        for n, (key, (born, place)) in enumerate(known.items())
+    ]
+    forms = [
+        delivery(n, april(2), form_id=str(n), full_name=name, birthday=born, place=place)
+        for n, (name, born, place, _) in enumerate(visitors)
+    ]
+    folder = feeds_of(chat_customers=customers, walkin_forms=forms).folder
+    found = tuples(look_alikes.walkin_customer_match(spark, folder), "form_id", "matched_record_id")
+    assert found == [(str(n), best) for n, (*_, best) in enumerate(visitors)]
+
+
 def test_suggestions_find_people_whose_phones_were_held_out(spark, large_dir):
     sightings = identity.sightings_of_people(Feeds(spark, large_dir))
     clusters = identity.identity_clusters(sightings).where("cluster_size > 1")
