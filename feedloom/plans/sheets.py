@@ -15,7 +15,6 @@ from feedloom.functions.numbers import or_zero, parse_number
 from feedloom.functions.text import is_blank, is_non_empty, null_to_empty
 from feedloom.functions.times import parse_day_first_date, parse_serial_day
 from feedloom.operators.folds import Newest
-from feedloom.operators.joins import drop_matching
 from feedloom.plans.sync import Entity, Run, SyncReport, load_fresh, sync_together
 from feedloom.sinks.warehouse import Warehouse
 from feedloom.sources.feeds import SHEET_ROWS, Feeds
@@ -27,6 +26,7 @@ from feedloom.sources.sheets import (
     in_folder,
     is_data_row,
     with_file_columns,
+    without_files,
 )
 
 log = logging.getLogger(__name__)
@@ -117,7 +117,7 @@ class SheetEntity(Entity):
         """The keyed rows of the accepted ones among checked `files`, repeated keys included."""
         keyed = parsed.where(is_data_row() & ~is_blank(self.keys[0]))
         own = keyed.where(F.col("entity") == self.folder)
-        return drop_matching(own, files.where("status = 'Fail'").select(*FILE))
+        return without_files(own, files.where("status = 'Fail'"))
 
     def typed_rows(self, parsed: DataFrame, files: DataFrame) -> DataFrame:
         """The `accepted_rows` with their cells as values."""

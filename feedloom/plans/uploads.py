@@ -9,7 +9,7 @@ from feedloom.plans.sync import Run, SyncReport, sync_together
 from feedloom.session import Workspace, materialize
 from feedloom.sources.delimited import read_delimited
 from feedloom.sources.feeds import SHEET_ROWS
-from feedloom.sources.sheets import FILE
+from feedloom.sources.sheets import FILE, spread_by_block
 from feedloom.sources.uploads import ERROR_ROW, list_uploads
 from feedloom.sources.workbooks import read_workbooks
 
@@ -38,7 +38,7 @@ def load_uploads(
         rows = read_uploads(spark, run.feeds.folder, sheet)
         if file_path is not None:
             rows = rows.where(F.col("file_path") == file_path)
-        run = run.reading(SHEET_ROWS, work.store(rows)[0])
+        run = run.reading(SHEET_ROWS, work.store(spread_by_block(rows))[0])
         rows = run.feeds.read(SHEET_ROWS)
         checked = check_files(rows, [load() for load in _LOADS])
         files = record_outcomes(run.warehouse, "drop_folder", checked)

@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.numbers import or_zero
 from feedloom.functions.text import matches_whole
-from feedloom.operators.joins import drop_matching
 from feedloom.operators.ordered import OrderedGroups
 from feedloom.operators.projection import with_columns_once
 from feedloom.session import Workspace, materialize
-from feedloom.sources.sheets import FILE, has_content
+from feedloom.sources.sheets import FILE, has_content, without_files
 from feedloom.sources.uploads import ERROR_ROW, upload_identity
 
 _LINE_END = r"(?:\r\n?|\n)"
@@ -41,14 +40,14 @@ def read_delimited(
         lines, _ = work.store(_in_records(_lines(spark, folder, pattern), cell, gap))
         broken = materialize(_broken_files(lines))
         written = F.regexp_extract_all(F.concat("text", F.lit(delimiter)), F.lit(f"({cell}){gap}"))
-        records = _records(drop_matching(lines, broken.select(*FILE)))
+        records = _records(without_files(lines, broken, "line_no"))
         split = with_columns_once(records, cells=F.transform(written, _unquoted)).drop("text")
         in_order = OrderedGroups.of(split.where(has_content("cells")), FILE, ["record"])
     width = F.array_max(F.transform("cells", lambda text, i: F.when(text != "", i + 1)))
     rows = in_order.scan(number="row_no").rows.select(
         *FILE, F.col("row_no").cast("int"), F.slice("cells", 1, width).alias("cells")
     )
-    return rows.unionByName(broken)
+    return rows.unionByName(broken.drop("last_row_no"))
 
 
 def _lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
@@ -100,7 +99,7 @@ def _in_records(lines: DataFrame, cell: str, gap: str) -> DataFrame:
 
 
 def _broken_files(lines: DataFrame) -> DataFrame:
-    """The error row of each file that cannot be read."""
+    """The error row of each file that cannot be read, with its last line as `last_row_no`."""
 
     def numbers(ending: str) -> Column:
         return F.when(F.col("ends") == ending, F.col("line_no"))
@@ -109,11 +108,12 @@ def _broken_files(lines: DataFrame) -> DataFrame:
         F.min(numbers("malformed")).alias("malformed"),
         (F.max(numbers("open")) == F.max("line_no")).alias("unclosed"),
         (or_zero(F.max(numbers("closed"))) + 1).alias("last_record"),
+        F.max("line_no").alias("last_row_no"),
     )
     error = F.when(F.isnotnull("malformed"), F.format_string("line %d is malformed", "malformed"))
     error = error.when(F.col("unclosed"), F.format_string("line %d never closes", "last_record"))
     return files.where(error.isNotNull()).select(
-        *FILE, F.lit(ERROR_ROW).alias("row_no"), F.array(error).alias("cells")
+        *FILE, F.lit(ERROR_ROW).alias("row_no"), F.array(error).alias("cells"), "last_row_no"
     )
 
 

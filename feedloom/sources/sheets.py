@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.columns import ColumnOrName, as_column
 from feedloom.functions.text import is_blank, null_to_empty
+from feedloom.operators.joins import drop_matching
 
 FILE = ("file_path", "fetched_at")
 HEADER_ROW = 1
@@ -61,19 +62,36 @@ def describe_files(rows: DataFrame) -> DataFrame:
     )
 
 
+def _block_of(row_no: str) -> Column:
+    return F.floor(F.greatest(row_no, F.lit(0)) / ROWS_PER_BLOCK)
+
+
+def _per_block(files: DataFrame) -> DataFrame:
+    return files.withColumn("_block", F.explode(F.sequence(F.lit(0), _block_of("last_row_no"))))
+
+
+def spread_by_block(rows: DataFrame) -> DataFrame:
+    """The same rows, dealt over the tasks in blocks, whichever task has read their file."""
+    return rows.repartition(*FILE, _block_of("row_no"))
+
+
+def without_files(rows: DataFrame, files: DataFrame, number: str = "row_no") -> DataFrame:
+    """The rows that are in none of `files`, whose `last_row_no` is their greatest `number`.
+
+    They are joined by block, so that the rows of one huge file never gather in one task.
+    """
+    in_blocks = rows.withColumn("_block", _block_of(number))
+    return drop_matching(in_blocks, _per_block(files).select(*FILE, "_block")).drop("_block")
+
+
 def with_file_columns(rows: DataFrame, files: DataFrame) -> DataFrame:
     """The rows of the described `files`, each with the columns that `files` has for its file.
 
     A file's columns are repeated for every block of its rows and joined by block, so one huge
     file spreads over many tasks while small files cost nothing extra.
     """
-
-    def block_of(row_no: str) -> Column:
-        return F.floor(F.greatest(row_no, F.lit(0)) / ROWS_PER_BLOCK)
-
-    per_block = files.withColumn("_block", F.explode(F.sequence(F.lit(0), block_of("last_row_no"))))
-    in_blocks = rows.withColumn("_block", block_of("row_no"))
-    return in_blocks.join(per_block, [*FILE, "_block"]).drop("_block")
+    in_blocks = rows.withColumn("_block", _block_of("row_no"))
+    return in_blocks.join(_per_block(files), [*FILE, "_block"]).drop("_block")
 
 
 def data_rows_with(rows: DataFrame, files: DataFrame) -> DataFrame:

@@ -10,11 +10,12 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from feedloom.plans import uploads
 from feedloom.plans.attendance import Checkins
 from feedloom.plans.audit import all_rejects
 from feedloom.plans.crm import Deals
 from feedloom.plans.landed import landed_origins, sync_landed
-from feedloom.plans.spa import SpaCustomers
+from feedloom.plans.spa import SpaCustomers, SpaServices
 from feedloom.plans.sync import Run
 from feedloom.reports.sheets import sheet_folder_table
 from feedloom.reports.sheets_sql import RECTANGLES
@@ -250,3 +251,34 @@ def test_one_huge_file_is_spread_over_many_tasks(spark, like_a_cluster):
     tasks = cells.withColumn("task", F.spark_partition_id()).groupBy("task").count()
     sizes = [size for (size,) in tuples(tasks, "count")]
     assert sum(sizes) == count - 1 and max(sizes) < count / 3
+
+
+def test_a_large_workbook_is_spread_over_tasks(warehouse, tmp_path, monkeypatch, like_a_cluster):
+    def row(*cells):
+        return f"<row>{''.join(f'<c><is><t>{cell}</t></is></c>' for cell in cells)}</row>"
+
+    def most_together(rows, part):
+        sizes = rows.select(part.alias("part")).groupBy("part").count()
+        return sizes.agg(F.max("count")).first()[0]
+
+    class Watched(SpaServices):
+        def parse(self, extracted):
+            largest["stored"] = most_together(extracted, F.input_file_name())
+            return super().parse(extracted)
+
+        def accepted_rows(self, parsed, files):
+            accepted = super().accepted_rows(parsed, files)
+            largest["accepted"] = most_together(accepted, F.spark_partition_id())
+            return accepted
+
+    largest, drop = {}, tmp_path / "drop"
+    services = "".join(row(f"S{n}", "name", "group") for n in range(300))
+    write_workbook(drop / "service" / "large.xlsx", row(*SpaServices.headers) + services)
+    refused = row("Mã dịch vụ") + "".join(row(f"R{n}") for n in range(30))
+    write_workbook(drop / "service" / "refused.xlsx", refused)
+    monkeypatch.setattr(sheets, "ROWS_PER_BLOCK", 10)
+    monkeypatch.setattr(uploads, "_LOADS", [Watched])
+    outcomes, _ = uploads.load_uploads(Run(Feeds(warehouse.spark, str(drop)), warehouse))
+    assert tuples(outcomes, "status", "data_rows") == [("Fail", 30), ("Success", 300)]
+    assert SpaServices().read(warehouse).count() == 300
+    assert largest["stored"] < 100 and largest["accepted"] < 100
