document_patch_upsert: skip shuffles of rows that already lie together

Symptom: Patching 9 MB of CRM deliveries wrote 164 MB of shuffle and read 200 MB.
Evidence: Ordering the deliveries already puts copies and nearly all of a document in one slice, yet 35 MB were shuffled by seq to drop copies, and 73 MB to merge 1,200,142 property summaries into 1,200,114.
Fix: Drop copies in the ordering's own sort, unless a narrow pass finds that they differ or are very many. On a first load, shuffle summaries only for documents at a slice border.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 692 -> 445 s, shuffle 1.72 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.25 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 503 -> 403 MB; at 6 GB of input CPU 1999 -> 1164 s, shuffle 10.35 -> 3.55 GB, spill 3.19 -> 0.21 GB, read 1.53 -> 1.53 GB, longest task 31 -> 20 s, peak JVM execution memory of a task 1107 -> 906 MB; with hot keys, at 1 GB of input CPU 608 -> 341 s, shuffle 1.65 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.24 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 503 -> 403 MB.

@@ -14,6 +14,8 @@ from feedloom.functions.columns import ColumnOrName, as_column
 
 # Deliveries are ordered by the run that fetched them, and within a run by their number.
 DELIVERY_ORDER = ("fetched_at", "seq")
+# So many copies of one delivery are no burden to the task in which they meet.
+FEW_COPIES = 100
 
 
 def first_per_key(
@@ -34,6 +36,16 @@ def latest_per_key(
     return first_per_key(rows, keys, [as_column(column).desc() for column in order])
 
 
-def each_delivery_once(rows: DataFrame) -> DataFrame:
-    """Drop the copies that a delivery leaves when it lands more than once."""
-    return first_per_key(rows, ["seq"], ["fetched_at"])
+def each_delivery_once(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Drop the copies that a delivery leaves when it lands more than once.
+
+    Copies must agree in `within`. Rows that are partitioned by that and `seq` need no shuffle.
+    """
+    return first_per_key(rows, [*within, "seq"], ["fetched_at"])
+
+
+def copies_are_few_and_alike(rows: DataFrame, columns: Sequence[str]) -> bool:
+    """Whether the rows of each delivery agree in `columns`, and are `FEW_COPIES` at most."""
+    content = F.xxhash64(*columns, *map(F.isnull, columns))
+    odd = (F.min(content) != F.max(content)) | (F.count("*") > FEW_COPIES)
+    return rows.groupBy("seq").agg(odd.alias("odd")).where("odd").isEmpty()

@@ -6,7 +6,7 @@ group spreads over as many slices as it needs. Windows run inside a slice, and w
 other slices comes from a summary with at most two rows per slice.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -41,12 +41,21 @@ class OrderedGroups:
     partitioned: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> Self:
-        """Lay out `rows`. `order` must be unique within a group; no keys make one big group."""
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[ColumnOrName],
+        dedupe: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> Self:
+        """Lay out `rows`. `order` must be unique within a group; no keys make one big group.
+
+        `dedupe` may make it unique. It gets the rows partitioned by `keys` and `order`.
+        """
         layout = [*keys, *order]
         # Range borders come from a sample, so the layout is stored before it is read twice.
         placed = materialize(
-            rows.repartitionByRange(*layout)
+            dedupe(rows.repartitionByRange(*layout))
             .sortWithinPartitions(*layout)
             .withColumn(_PLACE, F.monotonically_increasing_id())
         )
@@ -66,6 +75,14 @@ class OrderedGroups:
         """The rows, partitioned by their slice's number, which is in the column `name`."""
         return self._task_per_slice(self.sliced).withColumnRenamed(_SLICE, name).drop(_PLACE)
 
+    def at_border(self) -> Column:
+        """A condition on the keys, met by the first group of each slice and hardly any other.
+
+        A group that does not meet it lies in a single slice.
+        """
+        group = F.xxhash64(F.struct(*self.keys))
+        return group.isin([row[0] for row in self.border_groups.select(group).collect()])
+
     def where(self, condition: Column) -> Self:
         """Keep some rows, still in order, so that another scan sees only those."""
         return replace(self, sliced=self.sliced.where(condition))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedloom.operators.dedupe import DELIVERY_ORDER, each_delivery_once
+from feedloom.operators.dedupe import DELIVERY_ORDER, copies_are_few_and_alike, each_delivery_once
 from feedloom.operators.folds import VERSION, Newest
 from feedloom.operators.joins import join_null_safe
 from feedloom.operators.ordered import OrderedGroups
@@ -32,8 +32,8 @@ class DocumentStore:
         An entry sets its property even to null, and an absent key leaves it alone. A write that
         is not newer than the stored one is ignored, so loading anything again changes nothing.
         """
-        patches = each_delivery_once(deliveries).select(*self._keys, *DELIVERY_ORDER, properties)
-        slices = OrderedGroups.of(patches, self._keys, DELIVERY_ORDER).in_slices("slice")
+        patches = self._once_in_order(deliveries.select(*self._keys, *DELIVERY_ORDER, properties))
+        slices = patches.in_slices("slice")
         key = list(self._fold.keys)
         writes = (
             self._fold.stamp(slices, *DELIVERY_ORDER)
@@ -45,9 +45,12 @@ class DocumentStore:
         compared = join_null_safe(writes, known, key, "left")
         newer = compared.where(f"known IS NULL OR {VERSION} > known")
         # A document with very many deliveries spans many slices, and only their summaries meet.
-        per_slice = _chain(newer.withColumn("first_value", F.col("value")), [*key, "slice"])
-        continued = _chain(stack([stored, per_slice]), key)
-        return self._table.upsert_distinct(continued.drop("first_value"))
+        per_slice = _chain(newer, [*key, "slice"], first="value")
+        # A summary is final, and needs no shuffle, unless another slice or a stored row adds to it.
+        partial = F.lit(True) if self._table.table.exists() else patches.at_border()
+        continued = _chain(stack([stored, per_slice.where(partial)]), key)
+        patched = stack([continued, per_slice.where(~partial).drop("slice")])
+        return self._table.upsert_distinct(patched.drop("first_value"))
 
     def read(self) -> DataFrame:
         """All properties of all documents."""
@@ -59,15 +62,24 @@ class DocumentStore:
         set_at = F.col(VERSION)["fetched_at"].alias("set_at")
         return stored.select(*self._fold.keys, "value", set_at, "writes", "changes")
 
+    def _once_in_order(self, patches: DataFrame) -> OrderedGroups:
+        """Ordering brings copies together, unless they differ or are too many for one slice."""
+        place = [*self._keys, "fetched_at"]
+        if not copies_are_few_and_alike(patches, place):
+            return OrderedGroups.of(each_delivery_once(patches), self._keys, DELIVERY_ORDER)
+        return OrderedGroups.of(
+            patches, self._keys, DELIVERY_ORDER, lambda rows: each_delivery_once(rows, place)
+        )
+
 
-def _chain(stretches: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Join a group's consecutive stretches of writes, each from `first_value` to `value`."""
-    before = F.lag(F.struct("value")).over(Window.partitionBy(*group).orderBy(VERSION))
+def _chain(stretches: DataFrame, group: Sequence[str], first: str = "first_value") -> DataFrame:
+    """Join a group's consecutive stretches of writes, each from the column `first` to `value`."""
+    before = F.expr(f"lag(value, 1, {first})").over(Window.partitionBy(*group).orderBy(VERSION))
     return (
-        stretches.withColumn("breaks", before != F.struct("first_value"))
+        stretches.withColumn("breaks", ~before.eqNullSafe(F.col(first)))
         .groupBy(*group)
         .agg(
-            F.min_by("first_value", VERSION).alias("first_value"),
+            F.min_by(first, VERSION).alias("first_value"),
             F.max_by("value", VERSION).alias("value"),
             F.max(VERSION).alias(VERSION),
             F.sum("writes").alias("writes"),

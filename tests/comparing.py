@@ -55,3 +55,21 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(rows: DataFrame) -> list[int]:
+    """Compute the rows, and count how many each shuffle of their final plan was given."""
+
+    def below(node) -> list[int]:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        children = (node.children().apply(n) for n in range(node.children().size()))
+        counts = [count for child in children for count in below(child)]
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        return counts
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
