@@ -7,7 +7,8 @@
 
 A large group of near copies has a square number of links, but a linear number connects it. So
 steps 3 and 4 are repeated: first each document proposes only its best partner, and later passes
-look only between components. They end when every remaining candidate has been verified.
+look only between components. They end when every remaining candidate has been verified, and a block
+is left out as soon as that holds for all of its documents.
 """
 
 from collections.abc import Iterator
@@ -36,7 +37,7 @@ from feedloom.llm.prefix_blocks import Counting, prefix_blocks
 from feedloom.llm.words import shingle_sets
 from feedloom.operators.dedupe import first_per_key
 from feedloom.operators.graph import connected_components
-from feedloom.operators.joins import broadcast_if_few, join_null_safe
+from feedloom.operators.joins import broadcast_if_few, join_null_safe, keep_matching, prune_if_few
 from feedloom.session import Workspace, write_scratch
 
 # How many times more partners a document may propose than in the pass before.
@@ -178,8 +179,10 @@ def _proposals(tiles: DataFrame, percent: int, limit: int, rows_at_once: int) ->
     return found.withColumn("place", place).where(F.col("place") <= limit).distinct()
 
 
-def _verified(proposals: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The proposed pairs that link, judged by their words and not by hashes."""
+def _verified(
+    proposals: DataFrame, count: int, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Those of `count` proposed pairs that link, judged by their words and not by hashes."""
 
     def verify(batches: Batches) -> Iterator[Columns]:
         @lru_cache(maxsize=2)
@@ -196,11 +199,18 @@ def _verified(proposals: DataFrame, texts: DataFrame, similarity: Similarity) ->
             linked = pa.array(map(links, batch["text"], batch["partner_text"]), pa.bool_())
             yield {name: batch[name].filter(linked) for name in ("doc_id", "partner")}
 
-    pairs = proposals.select("doc_id", "partner").join(texts, "doc_id")
-    pairs = pairs.join(texts.toDF("partner", "partner_text"), "partner")
+    pairs = proposals.select("doc_id", "partner")
+    for end, text in (("doc_id", "text"), ("partner", "partner_text")):
+        pairs = pairs.join(prune_if_few(texts.toDF(end, text), proposals.select(end), count), end)
     return map_batches(pairs, verify, "doc_id long, partner long")
 
 
+def _unsettled(blocks: DataFrame, proposals: DataFrame, limit: int) -> DataFrame:
+    """The blocks of the documents that reached `limit`, which alone may have further candidates."""
+    cut_short = proposals.where(F.col("place") == limit)
+    return keep_matching(blocks, blocks.join(cut_short, "doc_id", "left_semi").select("block"))
+
+
 def _components(
     work: Workspace, blocks: DataFrame, texts: DataFrame, similarity: Similarity, sizes: TaskSizes
 ) -> DataFrame:
@@ -221,11 +231,14 @@ def _components(
         proposals, cut_short = work.store(
             _proposals(tiles, similarity.percent, limit, 2 * sizes.slice_rows), f"place = {limit}"
         )
-        links, n_links = work.store(_verified(proposals, texts, similarity))
+        links, n_links = work.store(_verified(proposals, proposals.count(), texts, similarity))
         if n_links:
             components = connected_components(links.union(components)).toDF("doc_id", "component")
-        if exhaustive and not cut_short:
-            return components
+        if exhaustive:
+            if not cut_short:
+                return components
+            blocks, left = work.store(_unsettled(blocks, proposals, limit))
+            points = prune_if_few(candidates.drop("text"), blocks.select("doc_id").distinct(), left)
         limit *= _PROPOSAL_GROWTH
 
 

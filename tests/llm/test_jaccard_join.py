@@ -7,13 +7,14 @@ from itertools import chain, combinations
 import numpy as np
 import pytest
 
-from feedloom.llm import jobs_sql
+from feedloom.llm import jaccard_join, jobs_sql
 from feedloom.llm.count_tree import MIXED, Boxes, candidate_pairs
-from feedloom.llm.jaccard_join import Similarity, TaskSizes, drop_near_duplicates
+from feedloom.llm.jaccard_join import Similarity, TaskSizes, drop_near_duplicates, jaccard_classes
 from feedloom.llm.jaccard_links import jaccard_link_counts
 from feedloom.llm.jobs import shingle_classes
 from feedloom.llm.prefix_blocks import Counting
-from tests.comparing import assert_matches_sql
+from feedloom.operators import joins
+from tests.comparing import assert_matches_sql, shuffled_rows, tuples
 from tests.llm.samples import ODD_ROWS, ODD_TEXTS, least_linked
 
 
@@ -53,6 +54,18 @@ def edited_corpus(chance: random.Random) -> list[tuple]:
     return list(zip(ids, [*map(" ".join, texts), *ODD_TEXTS]))
 
 
+def pairs_and_a_star() -> list[tuple]:
+    """Made-up texts: 60 lone pairs, and from id 1000 on 12 pairs that only the last id connects."""
+
+    def words(stem: str, count: int) -> str:
+        return " ".join(f"{stem}-{n}" for n in range(count))
+
+    hub = words("hub", 20)
+    lone = [(n, words(f"pair{n // 2}", 10 + n % 2)) for n in range(120)]
+    rays = [(1000 + n, f"{hub} {words(f'ray{n // 2}', 4 + n % 2)}") for n in range(24)]
+    return [*lone, *rays, (2000, hub)]
+
+
 def test_the_tree_finds_exactly_the_pairs_whose_bound_allows_a_link():
     chance, count = np.random.default_rng(0), 700
     points = chance.integers(9, size=(12, 16))[chance.integers(12, size=count)]
@@ -81,6 +94,36 @@ def test_classes_and_link_counts_equal_comparing_every_pair(docs_of, similarity,
     assert sorted(classes.collect()) == plain_classes(rows, similarity)
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_later_passes_leave_settled_documents_alone(docs_of, monkeypatch):
+    tiles, verified, searched, shuffled = jaccard_join._tiles, jaccard_join._verified, [], []
+
+    def watched_tiles(members, *others):
+        searched.append({row.doc_id for row in members.collect()})
+        return tiles(members, *others)
+
+    def watched_verified(*arguments):
+        shuffled.append(max(shuffled_rows(verified(*arguments)), default=0))
+        return verified(*arguments)
+
+    monkeypatch.setattr(jaccard_join, "_tiles", watched_tiles)
+    monkeypatch.setattr(jaccard_join, "_verified", watched_verified)
+    rows, similarity = pairs_and_a_star(), Similarity(1, 80)
+    classes = jaccard_classes(docs_of(rows), similarity)
+    wanted = [row[:3] for row in plain_classes(rows, similarity)]
+    assert tuples(classes, "doc_id", "n_shingles", "component_id") == wanted
+    assert [min(ids) for ids in searched] == [0, 0, 1000]
+    assert 0 < max(shuffled[1:]) <= 24
+
+
+def test_odd_rows_keep_their_classes_when_no_ids_may_be_broadcast(docs_of, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    rows, similarity = [(-2, None), (-1, ""), *pairs_and_a_star()], Similarity(1, 80)
+    classes = jaccard_classes(docs_of([*rows, *rows[::2], (None, rows[-1][1])]), similarity)
+    wanted = [row[:3] for row in plain_classes(rows, similarity)]
+    assert tuples(classes, "doc_id", "n_shingles", "component_id") == wanted
+
+
 def test_one_row_of_each_class_stays(docs_of):
     letters = "a b c d e f g h i"
     at_the_threshold = [(30, letters.upper()), (31, letters[:-2]), (32, letters[:-6])]
