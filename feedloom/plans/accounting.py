catalogue_reconciliation: shuffle only the code and price of goods

Symptom: Comparing 13 MB of products and listing pages wrote and read 67 MB of shuffle.
Evidence: Goods are patched as one row per field, which Spark cannot prune. 793,733 such rows took 47 MB, and 18 MB more to regroup, though the report uses two fields.
Fix: SupplyGoods can be told which fields a report needs, and filters out the others before the first shuffle. Syncs still keep every field.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 324 -> 266 s, shuffle 0.91 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 201 -> 69 MB; at 6 GB of input CPU 911 -> 560 s, shuffle 5.80 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 36 -> 24 s, peak JVM execution memory of a task 738 -> 126 MB; with hot keys, at 1 GB of input CPU 302 -> 241 s, shuffle 0.91 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 201 -> 69 MB.

@@ -1,5 +1,6 @@
 """The accounting system: paged listings of goods and warehouses, and its partner dictionary."""
 
+from collections.abc import Iterable
 from dataclasses import replace
 from datetime import datetime
 
@@ -74,7 +75,7 @@ class Listing(Entity):
         return faulty_pages(parsed)
 
     def transform(self, parsed: DataFrame, feeds: Feeds) -> DataFrame:
-        return self._derive(self.entries.combine(self._patches(parsed)), version=0)
+        return self._derive(self.entries.combine(self.needed(self._patches(parsed))), version=0)
 
     def prepare(self, run: Run, parsed: DataFrame) -> DataFrame:
         stored = run.warehouse.keyed(f"state/{self.name}_documents", self.entries)
@@ -85,6 +86,10 @@ class Listing(Entity):
         )
         return self._derive(touched, stored.current().number)
 
+    def needed(self, entries: DataFrame) -> DataFrame:
+        """The entries that `transform` has to combine. A load stores all of them."""
+        return entries
+
     def winning(self, entries: DataFrame) -> DataFrame:
         """The one `value` of each `field` that a record's curated state has."""
         return entries
@@ -129,7 +134,11 @@ class Listing(Entity):
 
 
 class SupplyGoods(Listing):
-    """Goods, with the last value that was sent for each field."""
+    """Goods, with the last value that was sent for each field.
+
+    Fields are shuffled as rows, so Spark cannot prune the unused ones. Given `only` some fields,
+    `compute` shuffles and returns just those and the key, for the goods that ever had one of them.
+    """
 
     name = "supply_goods"
     keys = ("inventory_item_id",)
@@ -141,6 +150,16 @@ class SupplyGoods(Listing):
         created_date timestamp_ntz, modified_by string, modified_date timestamp_ntz,
         edit_version bigint"""
 
+    def __init__(self, only: Iterable[str] = ()) -> None:
+        self._only = list(only)
+
+    def needed(self, entries: DataFrame) -> DataFrame:
+        return entries.where(F.col("field").isin(self._only)) if self._only else entries
+
+    def compute(self, feeds: Feeds) -> DataFrame:
+        goods = super().compute(feeds)
+        return goods.select(*dict.fromkeys([*self.keys, *self._only])) if self._only else goods
+
 
 class Stocks(Listing):
     """Warehouses, each in the most recently modified state that any run left it in.

@@ -80,10 +80,11 @@ def catalogue_reconciliation(spark: SparkSession, feed_dir: str) -> DataFrame:
         ["item_id"],
         [parse_before_offset("modified_date"), *DELIVERY_ORDER],
     )
+    goods = SupplyGoods(only=["inventory_item_code", "sale_price1"])
     sides = {
         "shop": select_renamed(products, {"item_code": "code", "selling_price": "price"}),
         "accounting": select_renamed(
-            SupplyGoods().compute(feeds), {"inventory_item_code": "code", "sale_price1": "price"}
+            goods.compute(feeds), {"inventory_item_code": "code", "sale_price1": "price"}
         ),
     }
     in_shop = F.col("side") == "shop"
